@@ -34,7 +34,7 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         for name in QUANTILE_MEASURES
     }
     measures = (
-        {"measure": f"'{name}'", "trips": "trips", **{point: f"{name}[{index}]" for index, point in enumerate(QUANTILES)}}
+        {"measure": f"'{name}'", "trips": "trips", **{point: f"{name}[{n}]" for n, point in enumerate(QUANTILES)}}
         for name in QUANTILE_MEASURES
     )
     return (

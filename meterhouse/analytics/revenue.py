@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named, rows_of
-from meterhouse.functions.money import as_money, mean, mean_in_cents, money_sum, ratio
+from meterhouse.functions.money import as_money, cents, mean, mean_in_cents, money_sum, ratio
 from meterhouse.functions.text import folded
 from meterhouse.model import CHARGES, PAYMENT, PICKUP_TIME, RATE, VENDOR, Role
-from meterhouse.star import TRIPS_AND_REVENUE, Star
+from meterhouse.star import SUMMED_TRIPS_AND_REVENUE, TRIPS_AND_REVENUE, Star
 
 TIP_BAND_PERCENT = 5
 TOP_TIP_BAND = 50
@@ -47,7 +47,8 @@ def vendor_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "mean_duration": mean("duracion_minutos"),
         "mean_tip": mean("propina_usd"),
     }
-    return _per_member(spark, folder, VENDOR, labels, **means).selectExpr(*labels, "trips", _TRIP_SHARE, "revenue", *means)
+    vendors = _per_member(spark, folder, VENDOR, labels, **means)
+    return vendors.selectExpr(*labels, "trips", _TRIP_SHARE, "revenue", *means)
 
 
 def payment_tips(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def rate_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def tip_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per payment method: how its trips spread over bands of the tip as a percentage of the fare."""
     star = Star(spark, folder)
-    whole_bands = f"(propina_usd * {100 // TIP_BAND_PERCENT}) DIV tarifa_base_usd"
+    whole_bands = f"100 * {cents('propina_usd')} DIV ({TIP_BAND_PERCENT} * {cents('tarifa_base_usd')})"
     bands = (
         star.facts.where("tarifa_base_usd > 0 AND propina_usd >= 0")
         .groupBy(PAYMENT.key, *named(band=f"CAST(least({whole_bands} * {TIP_BAND_PERCENT}, {TOP_TIP_BAND}) AS INT)"))
@@ -119,7 +120,5 @@ def vendor_payment_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*axes)
         .agg(*named(**TRIPS_AND_REVENUE, tips="sum(propina_usd)", passengers="sum(pasajeros_cantidad)"))
         .cube(*axes)
-        .agg(
-            *named(trips="sum(trips)", revenue=money_sum("revenue"), tips=money_sum("tips"), passengers="sum(passengers)")
-        )
+        .agg(*named(**SUMMED_TRIPS_AND_REVENUE, tips=money_sum("tips"), passengers="sum(passengers)"))
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import first_label, named
-from meterhouse.functions.money import ratio
+from meterhouse.functions.money import cents, ratio
 from meterhouse.model import DROPOFF_ZONE, PICKUP_ZONE, RATE
 from meterhouse.operators.joins import join_groups
 from meterhouse.operators.quantiles import exact_percentiles
 from meterhouse.star import ROUTE_IDS, ROUTE_KEYS, ROUTE_LABELS, TRIPS_AND_REVENUE, Star
 
 FEWEST_FARES_TO_JUDGE = 8
-FENCE_IN_QUARTILE_RANGES = "1.5"
+FENCE_IN_QUARTILE_RANGES = 1.5
 
 
 def route_totals(star: Star) -> DataFrame:
@@ -64,8 +64,9 @@ def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     peers = [*ROUTE_KEYS, RATE.key]
     paid = Star(spark, folder).facts.where("tarifa_base_usd > 0").select("viaje_id", "tarifa_base_usd", *peers)
     quartiles = exact_percentiles(paid, peers, "tarifa_base_usd", {"q1": 25, "q3": 75})
-    fence = f"{FENCE_IN_QUARTILE_RANGES} * (q3 - q1)"
-    side = first_label({"high": f"tarifa_base_usd > q3 + {fence}", "low": f"tarifa_base_usd < q1 - {fence}"})
+    fare, q1, q3 = map(cents, ("tarifa_base_usd", "q1", "q3"))
+    fence = f"{FENCE_IN_QUARTILE_RANGES}D * ({q3} - {q1})"
+    side = first_label({"high": f"{fare} > {q3} + {fence}", "low": f"{fare} < {q1} - {fence}"})
     return (
         join_groups(paid, quartiles.where(f"n >= {FEWEST_FARES_TO_JUDGE}"), peers, "viaje_id")
         .selectExpr("viaje_id", "tarifa_base_usd", "q1", "q3", f"{side} AS side")

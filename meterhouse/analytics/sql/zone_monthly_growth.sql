@@ -2,7 +2,8 @@ WITH facts AS (
     SELECT pickup_location_id AS location_id, anio_mes, pickup_date, monto_total_usd
     FROM ({{labelled_facts}})
     WHERE pickup_date IS NOT NULL AND pickup_location_id IS NOT NULL),
-months AS (SELECT generate_series(date_trunc('month', min(pickup_date)), max(pickup_date), INTERVAL 1 MONTH) FROM facts),
+months AS (
+    SELECT generate_series(date_trunc('month', min(pickup_date)), max(pickup_date), INTERVAL 1 MONTH) FROM facts),
 grid AS (
     SELECT location_id, strftime(unnest((FROM months)), '%Y-%m') AS anio_mes
     FROM (SELECT DISTINCT location_id FROM facts)),

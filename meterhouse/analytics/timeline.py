@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, minute_number, minute_start
 from meterhouse.functions.columns import first_label, named, rows_of, union_all
-from meterhouse.functions.money import as_money, mean, money_sum, ratio
+from meterhouse.functions.money import as_money, cents, mean, money_sum, ratio
 from meterhouse.model import PICKUP_TIME, PICKUP_ZONE
 from meterhouse.star import PICKUP_DATE, SUMMED_TRIPS_AND_REVENUE, TRIPS_AND_REVENUE, Star
 
@@ -51,7 +51,7 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     every_day = (
         days.selectExpr("*", f"sequence(pickup_date, {last_quiet_day}) AS dates")
         .selectExpr("trips", "revenue", "posexplode(dates) AS (days_later, pickup_date)")
-        .select("pickup_date", *named(trips="IF(days_later = 0, trips, 0)", revenue="IF(days_later = 0, revenue, 0.00)"))
+        .selectExpr("pickup_date", *(f"IF(days_later = 0, {figure}, 0) AS {figure}" for figure in TRIPS_AND_REVENUE))
     )
     week = "OVER (ORDER BY pickup_date ROWS 6 PRECEDING)"
     return every_day.select(
@@ -82,8 +82,9 @@ def zone_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     figures = "try_element_at(by_month, month)"
+    all_months = "sequence(min(first_month) OVER (), max(last_month) OVER (), INTERVAL 1 MONTH)"
     return (
-        served.selectExpr("*", "sequence(min(first_month) OVER (), max(last_month) OVER (), INTERVAL 1 MONTH) AS months")
+        served.selectExpr("*", f"{all_months} AS months")
         .selectExpr("location_id", "by_month", "explode(months) AS month")
         .select(
             "location_id",
@@ -130,8 +131,8 @@ def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     ).select("day_no", *named(opening="IF(days_later = 0, closing - net, closing)"))
     hour_marks = (
         openings.repartition("day_no")
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .select(*named(minute=f"day_no * {MINUTES_PER_DAY} + hour * {MINUTES_PER_HOUR}", change="IF(hour = 0, opening, 0)"))
+        .selectExpr("*", f"explode(sequence(0, {MINUTES_PER_DAY - 1}, {MINUTES_PER_HOUR})) AS of_day")
+        .select(*named(minute=f"day_no * {MINUTES_PER_DAY} + of_day", change="IF(of_day = 0, opening, 0)"))
     )
     in_day = f"OVER (PARTITION BY {day_no} ORDER BY minute)"
     stretches = union_all([changes, hour_marks]).select(
@@ -157,19 +158,24 @@ def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
 def zone_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Each pickup zone's busiest 60 minutes, wherever they start; ties go to the earliest.
 
-    The window slides over counts per minute, one zone and day at a time. The first hour of a day
-    is also lent to the day before, for the spans that cross midnight.
+    A span is the difference of two running sums over counts per minute, one zone and day at a time.
+    The first hour of a day is also lent to the day before, for the spans that cross midnight.
     """
     star = Star(spark, folder)
     reach = MINUTES_PER_HOUR - 1
     own_day = f"floor(minute_no / {MINUTES_PER_DAY})"
-    span = f"OVER (PARTITION BY location_id, day_no ORDER BY minute_no RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING)"
+
+    def in_span(figure: str) -> str:
+        so_far = "OVER (PARTITION BY location_id, day_no ORDER BY minute_no RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
+        at_end, before = so_far.format(f"{reach} FOLLOWING"), so_far.format("1 PRECEDING")
+        return f"sum({figure}) {at_end} - coalesce(sum({figure}) {before}, 0)"
+
     return (
         star.trips({PICKUP_TIME: [_PICKUP_MINUTE], PICKUP_ZONE: ["location_id"]})
         .groupBy("location_id", "minute_no")
-        .agg(*named(trips="count(*)", cents="CAST(sum(monto_total_usd) * 100 AS BIGINT)"))
+        .agg(*named(trips="count(*)", cents=f"sum({cents('monto_total_usd')})"))
         .selectExpr("*", f"explode(sequence(floor((minute_no - {reach}) / {MINUTES_PER_DAY}), {own_day})) AS day_no")
-        .select("*", *named(span_trips=f"sum(trips) {span}", span_cents=f"sum(cents) {span}"))
+        .select("*", *named(span_trips=in_span("trips"), span_cents=in_span("cents")))
         .where(f"day_no = {own_day}")
         .groupBy("location_id")
         .agg(*named(best="max(struct(span_trips, -minute_no AS earliness, span_cents))"))

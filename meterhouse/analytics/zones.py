@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named, rows_of
-from meterhouse.functions.money import mean, money_sum, ratio
+from meterhouse.functions.money import cents, mean, money_sum, ratio
 from meterhouse.model import DROPOFF_TIME, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, ZONE_LIST
 from meterhouse.operators.zones import screen_zone_list
 from meterhouse.star import SUMMED_TRIPS_AND_REVENUE, TRIPS_AND_REVENUE, Star
 
-FASTEST_MILES_PER_MINUTE = "1.5"
+TOP_SPEED_MPH = 90
 
 _VOLUMES = {"trips": "count(*)", "passengers": "sum(pasajeros_cantidad)", "revenue": money_sum("monto_total_usd")}
 
@@ -105,7 +105,7 @@ def zone_net_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Travel speed by pickup borough, kind of day and hour. Trips that stand still or top 90 mph are set aside."""
-    plausible = f"distancia_millas > 0 AND distancia_millas <= {FASTEST_MILES_PER_MINUTE} * duracion_minutos"
+    plausible = f"distancia_millas > 0 AND 60 * {cents('distancia_millas')} <= 100 * {TOP_SPEED_MPH} * duracion_minutos"
     miles, minutes = (f"sum({name}) FILTER (WHERE plausible)" for name in ("distancia_millas", "duracion_minutos"))
     return (
         Star(spark, folder)

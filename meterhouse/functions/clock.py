@@ -1,8 +1,8 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` values that no session time zone can disturb.
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass zone-less values through the session's
-zone and are an hour off around a daylight-saving change. Subtraction and interval addition are
-not, so everything here is built on those two.
+zone and are an hour off around a daylight-saving change. ``unix_timestamp`` and interval addition
+take them as they are, so everything here is built on those two.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ def wall_time(moment: date | datetime) -> str:
 
 def elapsed_minutes(start: str, end: str) -> str:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return f"(CAST({end} - {start} AS BIGINT) DIV 60)"
+    return f"((unix_timestamp({end}) - unix_timestamp({start})) DIV 60)"
 
 
 def period_number(time: str, minutes: int) -> str:
     """The number of the period of ``minutes`` minutes that holds ``time``, counted from 1970."""
-    return f"floor(CAST({time} - {EPOCH} AS BIGINT) / {60 * minutes})"
+    return f"floor(unix_timestamp({time}) / {60 * minutes})"
 
 
 def minute_number(time: str) -> str:

@@ -8,6 +8,23 @@ def as_money(amount: str) -> str:
     return f"CAST({amount} AS DECIMAL(20,2))"
 
 
+def or_zero(amount: str) -> str:
+    """The amount with null as 0, in its own type.
+
+    Spark holds a decimal literal as a ``BigDecimal``, which slows every sum and comparison that it
+    enters. A cast integer is held as a plain long, as the stored amounts are.
+    """
+    return f"coalesce({amount}, CAST(0 AS DECIMAL(3,2)))"
+
+
+def cents(amount: str) -> str:
+    """A stored amount as a whole number of hundredths, for exact arithmetic without ``BigDecimal``.
+
+    Amounts have at most ten digits, so the detour through a double loses nothing.
+    """
+    return f"CAST(rint(CAST({amount} AS DOUBLE) * 100) AS BIGINT)"
+
+
 def money_sum(amount: str, where: str | None = None) -> str:
     """The exact sum over the rows that meet ``where``; nulls and an empty group count as 0."""
     rows = f" FILTER (WHERE {where})" if where else ""

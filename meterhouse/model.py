@@ -233,6 +233,7 @@ ZONE_LIST = Table(
 )
 
 # Tables that the loads keep beside the star.
+STAGED_FILES = Table("staged_files", {"file_name": "string"})
 LOAD_LOG = Table("load_log", {"stage_id": "bigint", "processed_at": "timestamp_ntz"})
 REJECTS = Table("rejected_trips", {**STAGE.stored_columns, "reason": "string", "rejected_at": "timestamp_ntz"})
 REJECTED_ZONES = Table("rejected_zones", {**ZONE_LIST.columns, "reason": "string"})
@@ -280,7 +281,9 @@ DAILY_SUMMARY = Table(
         "merge_action": "string",
     },
 )
-DAILY_SUMMARY_COVERAGE = Table("daily_summary_coverage", {"last_id": "bigint", "created_before": "timestamp_ntz"})
+DAILY_SUMMARY_COVERAGE = Table(
+    "daily_summary_coverage", {"edition": "string", "last_id": "bigint", "created_before": "timestamp_ntz"}
+)
 
 # Tables that streams keep current.
 VENDOR_TOTALS = Table(
@@ -319,6 +322,7 @@ FILE_QUALITY = Table(
 DISTINCT_TRIPS = Table("distinct_trips", TRIP_FIELDS, tracking={"pickup_month": "date"}, partition_by="pickup_month")
 
 DERIVED_TABLES = (
+    STAGED_FILES,
     LOAD_LOG,
     REJECTS,
     REJECTED_ZONES,

@@ -16,18 +16,17 @@ from meterhouse.star import Star
 
 FEWEST_PEERS = 30
 REVIEW_SCORE = 8
+USUAL_MINUTES_PER_MILE = 4
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
+_SHOWN = ("viaje_id", "distancia_millas", "duracion_minutos", "tarifa_base_usd", "monto_total_usd")
+_EXTRAS = ("recargo_usd", "impuesto_mta_usd", "peaje_usd", "mejora_recargo_usd")
 
-def _scale(value: str) -> str:
-    """The value on a logarithmic scale that also takes zero and negative values, in percent."""
-    return f"100 * asinh(CAST({value} AS DOUBLE))"
 
-
-def _total(*charges: str) -> str:
-    return " + ".join(f"coalesce(CAST({charge} AS DOUBLE), 0)" for charge in charges)
+def _dollars(*charges: str) -> str:
+    return "(" + " + ".join(f"coalesce(CAST({charge} AS DOUBLE), 0)" for charge in charges) + ")"
 
 
 @dataclass(frozen=True)
@@ -37,18 +36,17 @@ class Signal:
     name: str
     value: str
     peers: str
-    least_spread: int
-
+    least_spread: float
 
-_TARIFF_FARE = "base_usd + per_mile_usd * distancia_millas + per_minute_usd * duracion_minutos"
 
+# asinh is a logarithmic scale that also takes zero and negative values.
 SIGNALS = (
-    Signal("fare", f"{_scale('tarifa_base_usd')} - {_scale(f'coalesce({_TARIFF_FARE}, usual_fare)')}", "rate_code_id", 12),
-    Signal("duration", f"{_scale('duracion_minutos')} - {_scale('4 * distancia_millas')}", "pickup_borough, hora", 25),
-    Signal("distance", _scale("distancia_millas"), "pickup_borough, dropoff_borough", 40),
-    Signal("tip", _scale(f"({_total('propina_usd')}) / greatest(abs(tarifa_base_usd), 1)"), "rate_code_id", 15),
-    Signal("extras", _scale(_total("recargo_usd", "impuesto_mta_usd", "peaje_usd", "mejora_recargo_usd")), "rate_code_id", 60),
-    Signal("total", _scale(f"monto_total_usd - ({_total(*CHARGES)})"), "rate_code_id", 40),
+    Signal("fare", "asinh(tarifa_base_usd) - asinh(tariff_fare)", "rate_code_id", 0.12),
+    Signal("duration", "asinh(duracion_minutos) - asinh(usual_minutes)", "pickup_borough, hora", 0.25),
+    Signal("distance", "asinh(distancia_millas)", "pickup_borough, dropoff_borough", 0.4),
+    Signal("tip", f"asinh({_dollars('propina_usd')} / greatest(abs(tarifa_base_usd), 1))", "rate_code_id", 0.15),
+    Signal("extras", f"asinh({_dollars(*_EXTRAS)})", "rate_code_id", 0.6),
+    Signal("total", f"asinh(monto_total_usd - {_dollars(*CHARGES)})", "rate_code_id", 0.4),
 )
 
 
@@ -58,7 +56,32 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     Each signal is measured in spreads from the median of the trip's peers. Medians and quartiles
     aren't moved by the faults being looked for. The score is the length of that vector of signals.
     """
-    star = Star(spark, folder)
+    trips = _with_expectations(Star(spark, folder)).selectExpr(
+        *_SHOWN,
+        *(f"{signal.value} AS {signal.name}" for signal in SIGNALS),
+        *(f"xxhash64({signal.peers}) AS {signal.name}_peers" for signal in SIGNALS),
+    )
+    norms = freeze(_norms(trips))
+    for signal in SIGNALS:
+        peers = f"{signal.name}_peers"
+        norm = norms.where(f"signal = '{signal.name}'").selectExpr(f"peers AS {peers}", "median", "spread")
+        deviation = f"abs({signal.name} - median) / greatest(spread, {signal.least_spread}D) AS {signal.name}"
+        trips = trips.join(broadcast_if_small(norm), peers, "left")
+        trips = trips.selectExpr(f"* EXCEPT ({signal.name}, median, spread)", deviation)
+
+    score = f"sqrt({' + '.join(f'{signal.name} * {signal.name}' for signal in SIGNALS)})"
+    by_size = ", ".join(f"struct({signal.name} AS size, '{signal.name}' AS name)" for signal in SIGNALS)
+    return trips.select(
+        *_SHOWN,
+        *named(anomaly_score=score, main_signal=f"greatest({by_size}).name", needs_review=f"{score} >= {REVIEW_SCORE}"),
+    )
+
+
+def _with_expectations(star: Star) -> DataFrame:
+    """All facts with their peers' labels, and the fare and duration that their distance leads one to expect.
+
+    A rate with too few trips for a tariff of its own takes that of the commonest rate.
+    """
     labels = {
         PICKUP_TIME: ["hora"],
         PICKUP_ZONE: ["distrito AS pickup_borough"],
@@ -67,47 +90,28 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     }
     tariffs = freeze(fit_tariffs(star.facts).where("base_usd IS NOT NULL"))
     commonest = tariffs.orderBy(["trips", RATE.key], ascending=[False, True]).first()
-    usual_fare = "0"
-    if commonest:
-        usual_fare = (
-            f"{commonest.base_usd}D + {commonest.per_mile_usd}D * distancia_millas"
-            f" + {commonest.per_minute_usd}D * duracion_minutos"
-        )
-    shown = ["viaje_id", "distancia_millas", "duracion_minutos", "tarifa_base_usd", "monto_total_usd"]
-    trips = (
+    units = {"base_usd": "1", "per_mile_usd": "distancia_millas", "per_minute_usd": "duracion_minutos"}
+    parts = (f"coalesce({price}, {commonest[price] if commonest else 0}D) * {unit}" for price, unit in units.items())
+    return (
         star.trips(labels, keep_unknown=True)
         .join(broadcast_if_small(tariffs), RATE.key, "left")
-        .selectExpr("*", f"{usual_fare} AS usual_fare")
-        .selectExpr(
-            *shown,
-            *(f"floor({signal.value} + 0.5D) AS {signal.name}" for signal in SIGNALS),
-            *(f"xxhash64({signal.peers}) AS {signal.name}_peers" for signal in SIGNALS),
-        )
-    )
-    norms = freeze(_norms(trips))
-    overall = {row.signal: row for row in norms.where("peers IS NULL").collect()}
-    for signal in SIGNALS:
-        own = norms.where(f"signal = '{signal.name}' AND n >= {FEWEST_PEERS}")
-        fallback = overall.get(signal.name, {"median": 0, "spread": 0})
-        spread = f"greatest(coalesce(spread, {fallback['spread']}D), {signal.least_spread})"
-        deviation = f"abs({signal.name} - coalesce(median, {fallback['median']})) / {spread}"
-        trips = trips.join(
-            broadcast_if_small(own.selectExpr(f"peers AS {signal.name}_peers", "median", "spread")),
-            f"{signal.name}_peers",
-            "left",
-        ).selectExpr(f"* EXCEPT ({signal.name}, median, spread)", f"{deviation} AS {signal.name}")
-
-    score = f"sqrt({' + '.join(f'{signal.name} * {signal.name}' for signal in SIGNALS)})"
-    by_size = ", ".join(f"struct({signal.name} AS size, '{signal.name}' AS name)" for signal in SIGNALS)
-    return trips.select(
-        *shown, *named(anomaly_score=score, main_signal=f"greatest({by_size}).name", needs_review=f"{score} >= {REVIEW_SCORE}")
+        .select("*", *named(tariff_fare=" + ".join(parts)))
+        .select("*", *named(usual_minutes=f"{USUAL_MINUTES_PER_MILE}D * distancia_millas"))
     )
 
 
 def _norms(trips: DataFrame) -> DataFrame:
-    """The ``median`` and ``spread`` of each signal per group of peers, and over all trips where ``peers`` is null."""
-    values = ({"signal": f"'{each.name}'", "peers": f"{each.name}_peers", "value": each.name} for each in SIGNALS)
-    counts = trips.selectExpr(rows_of(values)).groupBy("signal", "peers", "value").count()
-    with_overall = counts.selectExpr("signal", "explode(array(peers, NULL)) AS peers", "value", "count")
-    quartiles = percentiles_of_counts(with_overall, ["signal", "peers"], "value", {"q1": 25, "median": 50, "q3": 75})
-    return quartiles.selectExpr("signal", "peers", "n", "median", f"(q3 - q1) / {_QUARTILE_RANGE}D AS spread")
+    """The ``median`` and ``spread`` of each signal per group of peers. A small group takes those of all trips."""
+    values = (
+        {"signal": f"'{signal.name}'", "peers": f"{signal.name}_peers", "step": f"floor({signal.name} * 100 + 0.5D)"}
+        for signal in SIGNALS
+    )
+    counts = trips.selectExpr(rows_of(values)).groupBy("signal", "peers", "step").count()
+    with_overall = counts.selectExpr("signal", "explode(array(peers, NULL)) AS peers", "step", "count")
+    norm = f"struct(median / 100 AS median, (q3 - q1) / 100 / {_QUARTILE_RANGE}D AS spread)"
+    overall = f"max(IF(peers IS NULL, {norm}, NULL)) OVER (PARTITION BY signal)"
+    return (
+        percentiles_of_counts(with_overall, ["signal", "peers"], "step", {"q1": 25, "median": 50, "q3": 75})
+        .selectExpr("signal", "peers", f"IF(n >= {FEWEST_PEERS}, {norm}, {overall}) AS norm")
+        .select("signal", "peers", "norm.*")
+    )

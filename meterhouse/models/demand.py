@@ -48,7 +48,8 @@ def forecast_zone_demand(spark: SparkSession, folder: str, first_day: date = FIR
         .agg(*named(seen="count_if(hours_ahead < 0)", actual="count_if(hours_ahead >= 0)", earliest="min(hours_ahead)"))
     )
     days = slots.selectExpr("coalesce(-floor(min(earliest) / 24), 0)").first()[0]
-    every_slot = slots.select("location_id").distinct().selectExpr("*", f"explode(sequence(0L, {HOURS_PER_WEEK - 1})) AS slot")
+    zones = slots.select("location_id").distinct()
+    every_slot = zones.selectExpr("*", f"explode(sequence(0L, {HOURS_PER_WEEK - 1})) AS slot")
     weeks = f"({days} + slot DIV 24) DIV 7"
     grid = (
         union_all([slots, every_slot])
@@ -64,7 +65,8 @@ def forecast_zone_demand(spark: SparkSession, folder: str, first_day: date = FIR
         )
     )
     for hours, prior in _REFINEMENTS:
-        seen, expected = (f"sum({trips}) OVER (PARTITION BY {hours}) + {prior}" for trips in ("seen", f"forecast * ({weeks})"))
+        seen = f"{prior} + sum(seen) OVER (PARTITION BY {hours})"
+        expected = f"{prior} + sum(forecast * ({weeks})) OVER (PARTITION BY {hours})"
         grid = grid.selectExpr("* EXCEPT (forecast)", f"forecast * try_divide({seen}, {expected}) AS forecast")
     return (
         grid.selectExpr("*", "sum(seen) OVER (PARTITION BY location_id) AS history")
@@ -104,7 +106,8 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.selectExpr("*", "0 AS cluster_id")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    with persisted(profiles.repartition(_PROFILE_PARTITIONS, "location_id").sortWithinPartitions("location_id")) as points:
+    points = profiles.repartition(_PROFILE_PARTITIONS, "location_id").sortWithinPartitions("location_id")
+    with persisted(points):
         for seed in range(_CLUSTERING_ATTEMPTS):
             model = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=500, tol=1e-9).fit(points)
             if all(model.summary.clusterSizes):

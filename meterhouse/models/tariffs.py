@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named
+from meterhouse.functions.money import cents
 from meterhouse.model import RATE
 from meterhouse.star import Star
 
@@ -21,19 +22,21 @@ _COLLINEAR = "1e-14"
 def fit_tariffs(facts: DataFrame) -> DataFrame:
     """Per rate key: the least-squares fit of fare = base + per mile * distance + per minute * duration.
 
-    One aggregation gives the sums and cross products as whole numbers. They are centred exactly,
-    and only the closing two-by-two solve uses floating point. Without a unique fit, it is null.
+    One scan gives the sums and cross products as whole numbers: longs within a task, decimals across
+    tasks. They are centred exactly, and only the closing two-by-two solve uses floating point.
+    Without a unique fit, the coefficients are null.
     """
-    terms = {"x": "distancia_millas * 100", "z": "duracion_minutos", "y": "tarifa_base_usd * 100"}
+    terms = {"x": cents("distancia_millas"), "z": "duracion_minutos", "y": cents("tarifa_base_usd")}
     pairs = list(combinations_with_replacement(terms, 2))
-    sums = {f"sum_{a}": f"CAST(sum({a}) AS DECIMAL(19,0))" for a in terms}
-    products = {f"sum_{a}{b}": f"sum(CAST({a} * {b} AS DECIMAL(14,0)))" for a, b in pairs}
+    sums = {**{f"sum_{a}": f"sum({a})" for a in terms}, **{f"sum_{a}{b}": f"sum({a} * {b})" for a, b in pairs}}
     centred = {f"{a}{b}": f"CAST(trips * sum_{a}{b} - sum_{a} * sum_{b} AS DOUBLE)" for a, b in pairs}
     return (
         facts.where(f"{ORDINARY_RIDE} AND {ORDINARY_FARE}")
-        .select(RATE.key, *named(**{name: f"CAST({term} AS BIGINT)" for name, term in terms.items()}))
+        .select(RATE.key, *named(**terms, task="spark_partition_id()"))
+        .groupBy(RATE.key, "task")
+        .agg(*named(trips="count(*)", **sums))
         .groupBy(RATE.key)
-        .agg(*named(trips="count(*)", **sums, **products))
+        .agg(*named(trips="sum(trips)", **{name: f"sum(CAST({name} AS DECIMAL(20,0)))" for name in sums}))
         .where(f"trips >= {FEWEST_TRIPS_PER_TARIFF}")
         .select("*", *named(**centred))
         .select("*", *named(determinant=f"IF(xx * zz - xz * xz > {_COLLINEAR} * xx * zz, xx * zz - xz * xz, NULL)"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import wall_time
@@ -22,57 +23,68 @@ from meterhouse.sources.scratch import freeze
 from meterhouse.star import Star
 
 FIRST_PREDICTED_DAY = date(2018, 12, 15)
+ORDINARY_TIP = "tarifa_base_usd > 0 AND tarifa_base_usd <= 200 AND propina_usd BETWEEN 0 AND 200"
 FEWEST_TIPS_PER_GROUP = 200
 
 _LOG_MILES = "ln(1 + least(greatest(distancia_millas, 0), 100))"
-_HASHED_FEATURES = 2**14
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-5}
 
 
 def _described_trips(star: Star, first_predicted_day: date) -> DataFrame:
-    """Facts with a known pickup time, what is known of them at the pickup, and whether they are ``training`` rows."""
+    """Facts with a known pickup time: when, where and how far they go, and whether they are ``training`` rows."""
     when = [f"fecha_completa < {wall_time(first_predicted_day)} AS training", "es_fin_semana * 24 + hora AS time_slot"]
     where = {
         PICKUP_ZONE: ["distrito AS pickup_borough", "location_id AS pickup_zone"],
         DROPOFF_ZONE: ["distrito AS dropoff_borough"],
     }
-    return star.label(star.trips({PICKUP_TIME: when}), where, keep_unknown=True).selectExpr("*", f"{_LOG_MILES} AS log_miles")
+    trips = star.label(star.trips({PICKUP_TIME: when}), where, keep_unknown=True)
+    return trips.selectExpr("*", f"{_LOG_MILES} AS log_miles")
 
 
-def _training_cells(trips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """The training rows as weighted cells of like trips within a narrow band of distance, and their number."""
+def _predict_later_trips(
+    trips: DataFrame, categories: Sequence[str], hash_size: int, regression: Estimator, prediction: Column
+) -> DataFrame:
+    """Learn ``label`` from the training rows, and give all other rows their ``predicted`` value.
+
+    Training rows of the same categories and a narrow band of distance become one weighted cell.
+    The regression's ``regParam`` is read as a number of trips, so the penalty fades as data grows.
+    Hashing the categories takes no pass over the data, and copes with those that training never saw.
+    """
+    classes = ["label AS class"] if isinstance(regression, LogisticRegression) else []
     cells = freeze(
         trips.where("training")
-        .groupBy(*by, *named(distance_band="floor(log_miles * 3)"))
+        .groupBy(*categories, *map(F.expr, ["floor(log_miles * 3) AS distance_band", *classes]))
         .agg(*named(weight="count(*)", log_miles="avg(log_miles)", label="avg(label)"))
     )
+    later = trips.where("NOT training")
     trained_on = cells.selectExpr("sum(weight)").first()[0]
+    if not trained_on and later.isEmpty():
+        return later.selectExpr("*", "0D AS predicted")
     if not trained_on:
         raise ValueError("there are no trips to learn from before the first predicted day")
-    return cells, trained_on
-
-
-def _features(categories: Sequence[str]) -> FeatureHasher:
-    """Hashing needs no pass over the data, and a category never seen in training simply has no effect."""
-    return FeatureHasher(
-        inputCols=["log_miles", *categories], categoricalCols=categories, outputCol="features", numFeatures=_HASHED_FEATURES
-    )
+    stages = [
+        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="hashed", numFeatures=hash_size),
+        VectorAssembler(inputCols=["log_miles", "hashed"], outputCol="features"),
+        regression.setWeightCol("weight").setRegParam(regression.getRegParam() / trained_on),
+    ]
+    return Pipeline(stages=stages).fit(cells).transform(later).withColumn("predicted", prediction)
 
 
-def predict_trip_duration(spark: SparkSession, folder: str, first_predicted_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
+def predict_trip_duration(
+    spark: SparkSession, folder: str, first_predicted_day: date = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Actual and predicted minutes of later trips.
 
     A ridge regression on the logarithm of the duration, so that the hour and the places scale the
     time that the distance takes.
     """
-    categories = ["time_slot", "pickup_borough", "dropoff_borough"]
     trips = _described_trips(Star(spark, folder), first_predicted_day).where(ORDINARY_RIDE)
-    cells, trained_on = _training_cells(trips.selectExpr("*", "ln(duracion_minutos) AS label"), categories)
-    features = _features(categories)
-    model = LinearRegression(regParam=1 / trained_on, solver="l-bfgs", **_SOLVER).fit(features.transform(cells))
-    return model.transform(features.transform(trips.where("NOT training"))).selectExpr(
-        "viaje_id", "duracion_minutos", "least(exp(prediction), 180) AS predicted_minutes"
-    )
+    return _predict_later_trips(
+        trips.selectExpr("*", "ln(duracion_minutos) AS label"),
+        categories=["time_slot", "pickup_borough", "dropoff_borough"],
+        hash_size=2**9,
+        regression=LinearRegression(regParam=1, solver="normal"),
+        prediction=F.expr("least(exp(prediction), 180)"),
+    ).selectExpr("viaje_id", "duracion_minutos", "predicted AS predicted_minutes")
 
 
 def predict_electronic_payment(
@@ -80,15 +92,13 @@ def predict_electronic_payment(
 ) -> DataFrame:
     """Whether later trips were paid electronically, and the chance of it by a logistic regression."""
     star = Star(spark, folder)
-    categories = ["time_slot", "pickup_borough", "pickup_zone"]
-    method = {PAYMENT: [f"{flag('es_electronico = 1')} AS electronic"]}
-    trips = star.label(_described_trips(star, first_predicted_day), method)
-    cells, trained_on = _training_cells(trips.selectExpr("*", "electronic AS label"), [*categories, "electronic"])
-    features = _features(categories)
-    model = LogisticRegression(regParam=10 / trained_on, family="binomial", **_SOLVER).fit(features.transform(cells))
-    return model.transform(features.transform(trips.where("NOT training"))).select(
-        "viaje_id", "electronic", vector_to_array("probability")[1].alias("probability")
-    )
+    return _predict_later_trips(
+        star.label(_described_trips(star, first_predicted_day), {PAYMENT: [f"{flag('es_electronico = 1')} AS label"]}),
+        categories=["time_slot", "pickup_borough", "pickup_zone"],
+        hash_size=2**12,
+        regression=LogisticRegression(regParam=10, standardization=False, family="binomial", maxIter=30, tol=1e-5),
+        prediction=vector_to_array("probability")[1],
+    ).selectExpr("viaje_id", "label AS electronic", "predicted AS probability")
 
 
 def predict_tip_amount(spark: SparkSession, folder: str, first_predicted_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
@@ -100,7 +110,7 @@ def predict_tip_amount(spark: SparkSession, folder: str, first_predicted_day: da
     star = Star(spark, folder)
     trips = (
         star.label(_described_trips(star, first_predicted_day), {PAYMENT: ["es_electronico"]})
-        .where("es_electronico = 1 AND tarifa_base_usd > 0 AND tarifa_base_usd <= 200 AND propina_usd BETWEEN 0 AND 200")
+        .where(f"es_electronico = 1 AND {ORDINARY_TIP}")
         .selectExpr("*", "xxhash64(pickup_borough, floor(log2(tarifa_base_usd))) AS peers")
     )
     per_mille = "floor(1000 * CAST(propina_usd AS DOUBLE) / tarifa_base_usd + 0.5)"

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.columns import named
 from meterhouse.operators.joins import join_groups
+from meterhouse.sources.scratch import freeze
 
 
-def later_copies(rows: DataFrame, row_id: str, content: Sequence[str]) -> DataFrame:
+def later_copies(rows: DataFrame, row_id: str, content: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """The rows whose ``content`` equals that of a row with a lower id; null equals null.
 
-    Each gains ``original_id``, the lowest id in its group, and ``copies``, the group's size.
-    Groups are reduced to those two numbers before the shuffle, so their size doesn't matter.
+    Each has ``original_id``, the lowest id in its group, and ``copies``, the group's size. Every
+    ``carried`` column comes with its value in the original, as ``original_<column>``.
+
+    Counting 8-byte fingerprints narrows the search to the few suspects, and only they are grouped
+    by their full content. Both steps aggregate before they shuffle, so a group's size doesn't matter.
     """
-    repeated = (
-        rows.groupBy(*content).agg(*named(original_id=f"min({row_id})", copies="count(*)")).where("copies > 1")
-    )
-    return join_groups(rows, repeated, content, row_id).where(f"{row_id} > original_id")
+    rows = rows.selectExpr(row_id, *content, *carried, f"xxhash64({', '.join(content)}) AS fingerprint")
+    shared = rows.groupBy("fingerprint").count().where("count > 1").drop("count")
+    suspects = freeze(join_groups(rows, shared, ["fingerprint"], row_id).drop("fingerprint"))
+    of_original = {f"original_{column}": f"min_by({column}, {row_id})" for column in carried}
+    groups = suspects.groupBy(*content).agg(*named(original_id=f"min({row_id})", copies="count(*)", **of_original))
+    return join_groups(suspects, groups, content, row_id, nulls_match=True).where(f"{row_id} > original_id")

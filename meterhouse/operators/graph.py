@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.columns import named, union_all
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, is_small
 from meterhouse.sources.scratch import freeze
 
-_RANK_STEPS_PER_CHECK = 8
+_RANK_STEPS_PER_WRITE = 10
+_PATH_STEPS_PER_WRITE = 4
+_LINK_STEPS_PER_WRITE = 7
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-5) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-5) -> DataFrame:
     """Each node's ``score``: the share of time that a random walker spends there.
 
     The walker follows an edge in proportion to its ``weight`` with probability ``damping``, and
@@ -25,75 +27,83 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     All jumps land evenly, so the scores are proportional to the solution of x = 1 + damping * Px.
     If one more step moves no x by more than e, every x is within e of its limit, relatively.
     """
-    moves = freeze(edges.selectExpr("src", "dst", f"{damping}D * weight / sum(weight) OVER (PARTITION BY src) AS chance"))
-    nodes = nodes.select("id")
-    jumps = nodes.selectExpr("id", "1D AS visits")
-    stays = f"IF(has_edges, {1 - damping}D, 1D)"
-    senders = moves.selectExpr("src AS id", "true AS has_edges").distinct()
-
-    def step(state: DataFrame) -> DataFrame:
-        """One more move. ``before`` keeps the old value, so that the state is read only once."""
-        routes = union_all([moves, nodes.selectExpr("id AS src", "id AS dst")])
-        arrivals = routes.join(state.selectExpr("id AS src", "visits"), "src").select(
-            *named(id="dst", before="IF(chance IS NULL, visits, NULL)", visits="visits * chance")
-        )
-        return union_all([arrivals, jumps]).groupBy("id").agg(*named(visits="sum(visits)", before="max(before)"))
-
-    state = jumps
+    chance = f"{damping}D * weight / sum(weight) OVER (PARTITION BY src)"
+    jump_chance = f"IF(count(weight) OVER (PARTITION BY src) > 0, {1 - damping}D, 1D)"
+    # Each node's row without a weight keeps it in the state, and carries its previous value along.
+    moves = union_all([edges.select("src", "dst", "weight"), nodes.selectExpr("id AS src", "id AS dst")])
+    moves = freeze(moves.select("src", "dst", *named(chance=chance, jump_chance=jump_chance)))
+    state = nodes.selectExpr("id AS src", "1D AS visits")
+    small = is_small(moves)
+    receiver, visits, *for_check = named(
+        src="dst",
+        visits="1 + coalesce(sum(visits * chance), 0)",
+        before="max(visits) FILTER (WHERE chance IS NULL)",
+        jump_chance="max(jump_chance) FILTER (WHERE chance IS NULL)",
+    )
+    progress = named(change="max(abs(visits - before))", visits="sum(visits)", scale="1 / avg(visits * jump_chance)")
+    if small:
+        moves = moves.hint("broadcast")
     while True:
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            state = step(state)
-        state = freeze(state.join(senders, "id", "left"))
-        totals = state.select(
-            *named(change="max(abs(visits - before))", visits="sum(visits)", scale=f"count(*) / sum(visits * {stays})")
-        ).first()
+        # For a graph within the broadcast limit, a shuffle per step would cost more than the step itself.
+        state = state.coalesce(1) if small else state
+        for _ in range(_RANK_STEPS_PER_WRITE - 1):
+            state = state.join(moves, "src").groupBy(receiver).agg(visits)
+        state = freeze(state.join(moves, "src").groupBy(receiver).agg(visits, *for_check))
+        totals = state.select(*progress).first()
         if totals.change is None or totals.change <= tolerance:
-            return state.selectExpr("id", f"visits / {totals.visits or 1.0}D AS score")
+            return state.selectExpr("src AS id", f"visits / {totals.visits or 1.0}D AS score")
         # In the limit as many walkers jump off as land. Restoring that removes the slowest part of the error.
-        state = state.selectExpr("id", f"visits * {totals.scale}D AS visits")
+        state = state.selectExpr("src", f"visits * {totals.scale}D AS visits")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For every two different nodes that a path joins: its least ``cost``, and the fewest ``hops`` at that cost.
 
     Edges have a positive ``cost``. A step extends only the paths that the step before improved.
+    Paths never change their ``src``, so while the edges can be broadcast, steps need no shuffle.
     """
     edges = freeze(edges.where("src <> dst").select("src", "dst", "cost"))
-    onward = broadcast_if_small(edges.selectExpr("src AS via", "dst", "cost AS added"))
+    onward = edges.selectExpr("src AS via", "true AS improved", "dst", "cost AS added")
+    stay = edges.select("dst").distinct().selectExpr("dst AS via", "explode(array(true, false)) AS improved", "dst")
+    moves = broadcast_if_small(union_all([onward, stay]))
+    candidates = named(
+        cost="min(cost) FILTER (WHERE added IS NULL)",
+        hops="min(hops) FILTER (WHERE added IS NULL)",
+        new_cost="min(cost + added)",
+        new_hops="max(hops) + 1",
+    )
+    is_better = "coalesce(new_cost < cost, cost IS NULL)"
+    best = named(cost="least(cost, new_cost)", hops=f"IF({is_better}, new_hops, hops)", improved=is_better)
+
     paths = edges.selectExpr("*", "1 AS hops", "true AS improved")
     while not paths.where("improved").isEmpty():
-        extended = (
-            paths.where("improved")
-            .withColumnRenamed("dst", "via")
-            .join(onward, "via")
-            .where("src <> dst")
-            .select("src", "dst", *named(new_cost="cost + added", new_hops="hops + 1"))
-        )
-        best = (
-            union_all([paths, extended])
-            .groupBy("src", "dst")
-            .agg(*named(cost="min(cost)", hops="min(hops)", new_cost="min(new_cost)", new_hops="min(new_hops)"))
-            .selectExpr("*", "coalesce(new_cost < cost, cost IS NULL) AS improved")
-        )
-        paths = freeze(
-            best.select("src", "dst", "improved", *named(cost="least(cost, new_cost)", hops="IF(improved, new_hops, hops)"))
-        )
-    return paths.select("src", "dst", "cost", "hops")
+        paths = paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src")
+        for _ in range(_PATH_STEPS_PER_WRITE):
+            extended = paths.withColumnRenamed("dst", "via").join(moves, ["via", "improved"]).where("src <> dst")
+            paths = extended.groupBy("src", "dst").agg(*candidates).select("src", "dst", *best)
+        paths = freeze(paths)
+    return paths.drop("improved")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """The connected ``group`` of every node, where each ``id`` links to one ``target``, which may be itself.
 
     Following links always ends in a cycle, and a group is everything that drains into one. Each
-    step doubles the distance that a node has looked ahead, so n nodes need log2(n) steps. The
-    group is named by the lowest id on its cycle.
+    pass multiplies the distance that a node has looked ahead, so the passes grow only with the
+    logarithm of the number of nodes. The group is named by the lowest id on its cycle.
     """
 
-    def look_ahead(state: DataFrame) -> DataFrame:
-        ahead = state.selectExpr("id AS target", "target AS next_target", "lowest AS next_lowest")
-        return state.join(broadcast_if_small(ahead), "target")
-
-    state = freeze(links.selectExpr("id", "target", "id AS lowest"))
-    for _ in range(max(state.count() - 1, 0).bit_length()):
-        state = freeze(look_ahead(state).select("id", *named(target="next_target", lowest="least(lowest, next_lowest)")))
-    return look_ahead(state).selectExpr("id", "next_lowest AS group")
+    def view_from_target(state: DataFrame) -> DataFrame:
+        return broadcast_if_small(state.selectExpr("id AS target", "target AS next_target", "lowest AS next_lowest"))
+
+    state = links.selectExpr("id", "target", "id AS lowest")
+    reach, nodes = 1, links.count()
+    while reach < nodes:
+        ahead = view_from_target(state)
+        for _ in range(_LINK_STEPS_PER_WRITE):
+            state = state.join(ahead, "target").selectExpr(
+                "id", "next_target AS target", "least(lowest, next_lowest) AS lowest"
+            )
+        state = freeze(state)
+        reach *= _LINK_STEPS_PER_WRITE + 1
+    return state.join(view_from_target(state), "target").selectExpr("id", "next_lowest AS group")

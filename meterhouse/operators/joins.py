@@ -1,9 +1,8 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that broadcast only what is known to be small, and stay even when one key holds many rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,12 @@ from meterhouse.sources.files import Files
 from meterhouse.sources.scratch import freeze
 
 BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+
+# What a row takes in memory: its entry in a hash table, a word per column, and room for each text.
+_ROW_BYTES = 16
+_COLUMN_BYTES = 8
+_TEXT_BYTES = 64
 
 # A key with more than this share of the rows is hot, and its rows are spread over that many tasks.
 HOT_KEY_SHARE = 0.001
@@ -20,17 +24,23 @@ HOT_KEY_SALTS = 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are within the broadcast limit.
+    """Whether ``rows``, which only project, filter or group Parquet files, fit the broadcast limit.
 
-    That bounds the rows as long as they only project, filter or group those files.
+    The files' footers give a bound on the number of rows. Their size alone would not do, since
+    keys and codes compress to almost nothing.
     """
+    files = rows.inputFiles()
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return False
     spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = None
-    for size in accumulate(Files(spark).input_sizes(rows)):
-        if size > limit:
+    room = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    width = _ROW_BYTES + sum(_COLUMN_BYTES + _TEXT_BYTES * kind.count("string") for _, kind in rows.dtypes)
+    storage = Files(spark)
+    for file in files:
+        room -= storage.parquet_rows(file) * width
+        if room < 0:
             return False
-    return size is not None
+    return True
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,27 +48,30 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if is_small(rows) else rows
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Keep the rows whose group is in ``groups`` and give each its group's columns. Null equals null.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: str, nulls_match: bool = False
+) -> DataFrame:
+    """Keep the rows whose group is in ``groups``, which has one row per key, and give each its group's columns.
 
-    ``groups`` has one row per key. If it turns out small, it is broadcast and the rows don't move.
-    Otherwise the rows of hot keys are salted by ``row_id``, and only those groups are repeated.
+    If ``groups`` turns out small, it is broadcast and the rows don't move. Otherwise the rows of
+    hot keys are salted by ``row_id``, and only those groups are repeated for every salt.
     """
     renamed = {key: f"group_{key}" for key in keys}
     groups = freeze(groups).withColumnsRenamed(renamed)
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    same_key = " AND ".join(f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in renamed.items())
     if is_small(groups):
         return rows.join(groups.hint("broadcast"), F.expr(same_key)).drop(*renamed.values())
 
-    def key_hash(columns) -> str:
-        return f"xxhash64({', '.join(columns)})"
-
-    hashes = rows.selectExpr(f"{key_hash(keys)} AS key_hash")
-    hot = ", ".join(f"{value}L" for value in hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]) or "NULL"
-    salt = f"IF({key_hash(keys)} IN ({hot}), pmod(xxhash64({row_id}), {HOT_KEY_SALTS}), 0)"
-    salts = f"sequence(0L, IF({key_hash(renamed.values())} IN ({hot}), {HOT_KEY_SALTS - 1}, 0))"
+    hot_hashes = rows.selectExpr(f"{_hash(keys)} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+    hot = ", ".join(f"{value}L" for value in hot_hashes) or "NULL"
+    salt = f"IF({_hash(keys)} IN ({hot}), pmod(xxhash64({row_id}), {HOT_KEY_SALTS}), 0)"
+    salts = f"sequence(0L, IF({_hash(renamed.values())} IN ({hot}), {HOT_KEY_SALTS - 1}, 0))"
     return (
         rows.selectExpr("*", f"{salt} AS salt")
         .join(groups.selectExpr("*", f"explode({salts}) AS group_salt"), F.expr(f"{same_key} AND salt = group_salt"))
         .drop("salt", "group_salt", *renamed.values())
     )
+
+
+def _hash(columns: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

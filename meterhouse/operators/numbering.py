@@ -9,14 +9,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RANGE_ROWS_SETTING = "spark.meterhouse.rowsPerRange"
-DEFAULT_RANGE_ROWS = 250_000
-MOST_RANGES = 20_000
+TASK_ROWS_SETTING = "spark.meterhouse.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
+# Ranges reach their tasks by hash, and it takes several per task for that to come out even.
+_RANGES_PER_TASK = 16
+_MOST_RANGES = 20_000
 
-def rows_per_range(spark: SparkSession) -> int:
+
+def rows_per_task(spark: SparkSession) -> int:
     """How many rows one task is asked to put in order."""
-    return int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 def number_rows(
@@ -35,10 +38,11 @@ def number_rows(
     or a bound on it, if the caller knows one.
     """
     count = rows.count() if count is None else count
-    ranges = min(math.ceil(count / rows_per_range(rows.sparkSession)), MOST_RANGES)
-    if ranges <= 1:
+    tasks = math.ceil(count / rows_per_task(rows.sparkSession))
+    if tasks <= 1:
         return rows.selectExpr("*", f"CAST(row_number() {_over(within, order)} AS BIGINT) AS {name}")
 
+    ranges = min(tasks * _RANGES_PER_TASK, _MOST_RANGES)
     spread_by = spread_by or order[-1]
     cuts = rows.approxQuantile(spread_by, [step / ranges for step in range(1, ranges)], 0.2 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
@@ -62,6 +66,19 @@ def number_rows(
     )
 
 
+def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest unique ids. Only the ids are searched; the rest is a filter on the scan."""
+    if count < 1:
+        raise ValueError(f"cannot take the first {count} rows")
+    ids = rows.select(row_id)
+    if count <= rows_per_task(rows.sparkSession):
+        lowest = ids.orderBy(row_id).limit(count)
+    else:
+        lowest = number_rows(ids, "place", [row_id]).where(f"place <= {count}")
+    last = lowest.selectExpr(f"max({row_id})").first()[0]
+    return rows.where("false" if last is None else f"{row_id} <= {last}L")
+
+
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"OVER ({partitioning}ORDER BY {', '.join(order)})"

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from meterhouse.functions.clock import MINUTES_PER_HOUR, elapsed_minutes, wall_time
 from meterhouse.functions.columns import all_present
+from meterhouse.functions.money import or_zero
 from meterhouse.model import DROPOFF_TIME, DROPOFF_ZONE, PAYMENT, PICKUP_TIME, PICKUP_ZONE, RATE, VENDOR
 from meterhouse.sources.seeds import DEFAULT_MEMBERS, UNKNOWN_PAYMENT, UNKNOWN_RATE, Seed
 
@@ -66,7 +67,7 @@ class LoadPolicy:
             "distancia_millas": "trip_distance",
             "duracion_minutos": elapsed_minutes(PICKUP_TIME.field, DROPOFF_TIME.field),
             "tarifa_base_usd": "fare_amount",
-            "recargo_usd": " + ".join(f"coalesce({amount}, 0.00)" for amount in self.surcharge_fields),
+            "recargo_usd": " + ".join(map(or_zero, self.surcharge_fields)),
             "impuesto_mta_usd": "mta_tax",
             "propina_usd": "tip_amount",
             "peaje_usd": "tolls_amount",

@@ -18,7 +18,9 @@ def exact_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percen
     return percentiles_of_counts(rows.groupBy(*groups, value).count(), groups, value, percents)
 
 
-def percentiles_of_counts(counts: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def percentiles_of_counts(
+    counts: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
     """As ``exact_percentiles``, from rows that each stand for ``count`` rows."""
     group = f"PARTITION BY {', '.join(groups)}"
     running = counts.select(

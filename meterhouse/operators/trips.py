@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,38 +10,21 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import period_number
 from meterhouse.functions.columns import first_label, flag, named
+from meterhouse.functions.money import or_zero
 from meterhouse.model import CALENDAR, MEASURES, ROLES, Measure, Table, roles_of
-from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.operators.numbering import number_rows, rows_per_range
+from meterhouse.operators.joins import is_small
 from meterhouse.operators.policy import LoadPolicy
 
 OUT_OF_RANGE = "out_of_range"
 
 
-def next_batch(eligible: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows with the lowest ``stage_id``, as a filter that reaches the scan."""
-    if size < 1:
-        raise ValueError("a batch holds at least one row")
-    ids = eligible.select("stage_id")
-    if size <= rows_per_range(eligible.sparkSession):
-        lowest = ids.orderBy("stage_id").limit(size)
-    else:
-        lowest = number_rows(ids, "place", ["stage_id"]).where(f"place <= {size}")
-    last = lowest.selectExpr("max(stage_id)").first()[0]
-    return eligible.where("false" if last is None else f"stage_id <= {last}L")
-
-
 def with_keys(trips: DataFrame, dimensions: Mapping[Table, DataFrame], policy: LoadPolicy) -> DataFrame:
     """Add the surrogate key of every role that the given dimensions play; null if there is no member.
 
     Each dimension is first reduced to its lowest key per value, so a lookup never multiplies a trip.
     """
     for table, members in dimensions.items():
-        lookup = broadcast_if_small(
-            members.groupBy(*named(member=_match_value(table, table.natural_key, policy))).agg(
-                *named(member_key=f"min({table.key})")
-            )
-        )
+        lookup = _lowest_keys(members, table, policy)
         for role in roles_of(table):
             wanted = trips.selectExpr("*", f"{_match_value(table, policy.value_of(role.field), policy)} AS member")
             trips = wanted.join(lookup.withColumnRenamed("member_key", role.key), "member", "left").drop("member")
@@ -49,9 +33,11 @@ def with_keys(trips: DataFrame, dimensions: Mapping[Table, DataFrame], policy: L
 
 def with_measures(trips: DataFrame, policy: LoadPolicy) -> DataFrame:
     """Add the ten measures, not yet narrowed to the fact's types. Null means one passenger, or else 0."""
+    sources = policy.measure_sources
     filled = {
-        name: f"coalesce({source}, {1 if name == 'pasajeros_cantidad' else 0})"
-        for name, source in policy.measure_sources.items()
+        **{name: or_zero(source) for name, source in sources.items()},
+        "duracion_minutos": sources["duracion_minutos"],
+        "pasajeros_cantidad": f"coalesce({sources['pasajeros_cantidad']}, 1)",
     }
     return trips.select("*", *named(**filled))
 
@@ -85,9 +71,18 @@ def outcome(policy: LoadPolicy) -> str:
     return first_label({"loaded": f"{policy.eligible} AND reason IS NULL", "rejected": policy.eligible}, "pending")
 
 
+def _lowest_keys(members: DataFrame, table: Table, policy: LoadPolicy) -> DataFrame:
+    """A dimension small enough to broadcast is also small enough to be grouped without a shuffle."""
+    value, lowest = named(member=_match_value(table, table.natural_key, policy), member_key=f"min({table.key})")
+    if is_small(members.select(table.key, table.natural_key)):
+        return members.coalesce(1).groupBy(value).agg(lowest).hint("broadcast")
+    return members.groupBy(value).agg(lowest)
+
+
 def _match_value(table: Table, value: str, policy: LoadPolicy) -> str:
     return period_number(value, policy.grain_minutes) if table is CALENDAR else value
 
 
 def _outside(measure: Measure) -> str:
-    return f"({measure.name} < {measure.low} OR {measure.name} > {measure.high})"
+    """The first values beyond the limits are whole numbers, which Spark compares faster than decimal literals."""
+    return f"({measure.name} <= {math.ceil(measure.low) - 1} OR {measure.name} >= {math.floor(measure.high) + 1})"

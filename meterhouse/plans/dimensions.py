@@ -85,16 +85,18 @@ def update_dimensions(
 
 def dimension_growth(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per dimension: its rows in two states of a warehouse, the difference, and the highest key afterwards."""
-    keys = union_all(
-        state.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key", f"{is_after} AS is_after")
-        for table in DIMENSIONS
-        for state, is_after in ((before, False), (after, True))
-    )
-    return keys.groupBy("table_name").agg(
-        *named(
-            rows_before="count_if(NOT is_after)",
-            rows_inserted="count_if(is_after) - count_if(NOT is_after)",
-            rows_after="count_if(is_after)",
-            highest_key="max(key) FILTER (WHERE is_after)",
+
+    def growth(table: Table) -> DataFrame:
+        old = before.read(table).selectExpr(f"{table.key} AS old")
+        new = after.read(table).selectExpr(f"{table.key} AS new")
+        return union_all([old, new]).select(
+            *named(
+                table_name=f"'{table.name}'",
+                rows_before="count(old)",
+                rows_inserted="count(new) - count(old)",
+                rows_after="count(new)",
+                highest_key="max(new)",
+            )
         )
-    )
+
+    return union_all(map(growth, DIMENSIONS))

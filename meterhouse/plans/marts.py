@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import wall_time
-from meterhouse.functions.columns import first_label, named
+from meterhouse.functions.columns import first_label, literal, named
 from meterhouse.functions.money import money_sum
 from meterhouse.model import (
     DAILY_SUMMARY,
@@ -47,8 +47,9 @@ def export_wide_trips(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Coverage:
-    """The facts that the daily summary holds. Loads hand out rising ids, so none can slip in behind it."""
+    """The facts that the daily summary holds. Within an edition of the fact table, ids only rise."""
 
+    edition: str
     last_id: int
     created_before: datetime
 
@@ -63,16 +64,18 @@ def refresh_daily_summary(warehouse: Warehouse, created_before: datetime = datet
 
     Facts created at or after ``created_before`` are left for a later refresh. The summary and the
     record of what it covers change together, so a repeated or interrupted refresh counts nothing
-    twice. Use ``rebuild`` after facts were removed or orphans got their members.
+    twice. It starts anew by itself if the fact table was rewritten; ask for a ``rebuild`` after
+    orphans got their members.
     """
-    covered = None if rebuild else _stored_coverage(warehouse)
-    target = _Coverage(warehouse.highest_key(FACTS), created_before)
+    star = Star(warehouse.spark, warehouse.folder)
+    edition = warehouse.edition(FACTS)
+    covered = None if rebuild else _stored_coverage(warehouse, edition)
     if covered:
-        target = _Coverage(max(target.last_id, covered.last_id), max(created_before, covered.created_before))
+        created_before = max(created_before, covered.created_before)
+    target = _Coverage(edition, warehouse.highest_key(FACTS), created_before)
     if target == covered:
         return
 
-    star = Star(warehouse.spark, warehouse.folder)
     fresh = star.facts.where(f"{target.condition} AND NOT {covered.condition if covered else 'false'}")
     rows = star.label(fresh, {PICKUP_TIME: [PICKUP_DATE], PICKUP_ZONE: ["location_id"]}).select(
         "pickup_date", "location_id", *named(trips="1L", revenue="monto_total_usd", tips="propina_usd", is_new="true")
@@ -83,12 +86,12 @@ def refresh_daily_summary(warehouse: Warehouse, created_before: datetime = datet
     summary = rows.groupBy("pickup_date", "location_id").agg(
         *named(trips="sum(trips)", revenue=money_sum("revenue"), tips=money_sum("tips"), merge_action=action)
     )
-    coverage = warehouse.spark.sql(
-        f"SELECT {target.last_id}L AS last_id, {wall_time(target.created_before)} AS created_before"
+    coverage = warehouse.spark.range(1, numPartitions=1).select(
+        *named(edition=literal(edition), last_id=literal(target.last_id), created_before=wall_time(created_before))
     )
     warehouse.replace_together({DAILY_SUMMARY: summary, DAILY_SUMMARY_COVERAGE: coverage})
 
 
-def _stored_coverage(warehouse: Warehouse) -> _Coverage | None:
-    stored = warehouse.read(DAILY_SUMMARY_COVERAGE, missing_ok=True).first()
+def _stored_coverage(warehouse: Warehouse, edition: str) -> _Coverage | None:
+    stored = warehouse.read(DAILY_SUMMARY_COVERAGE, missing_ok=True).where(f"edition = {literal(edition)}").first()
     return _Coverage(**stored.asDict()) if stored else None

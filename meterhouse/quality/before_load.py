@@ -69,8 +69,8 @@ def unknown_members_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def clamp_out_of_range_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The eligible trips whose measures don't fit the fact table, as a clamping load would store them."""
-    eligible = Star(spark, folder).staging.where(STRICT.eligible)
-    return clamp_measures(with_measures(eligible, STRICT)).where("clamped > 0").select("stage_id", *MEASURE_NAMES, "clamped")
+    measured = with_measures(Star(spark, folder).staging.where(STRICT.eligible), STRICT)
+    return clamp_measures(measured).where("clamped > 0").select("stage_id", *MEASURE_NAMES, "clamped")
 
 
 def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:

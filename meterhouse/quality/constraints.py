@@ -148,7 +148,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         missing_keys="coalesce(keys, 0)",
         orphan_revenue=as_money("coalesce(revenue, 0)"),
     )
-    return spark.sql(f"SELECT {checks}").join(broken, "column_name", "left").select("column_name", "dimension_name", *figures)
+    every_key = spark.sql(f"SELECT {checks}")
+    return every_key.join(broken, "column_name", "left").select("column_name", "dimension_name", *figures)
 
 
 def require_no_orphans(spark: SparkSession, folder: str) -> None:
@@ -164,15 +165,14 @@ def check_calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
     Reports group by these stored attributes, so an imported calendar with other week or weekday
     rules would silently disagree with the minutes added later.
     """
-    wrong = ({"column_name": f"'{name}'", "wrong": f"NOT {name} <=> ({rule})"} for name, rule in CALENDAR_ATTRIBUTES.items())
+    checks = (
+        {"column_name": f"'{name}'", "wrong_at": f"IF({name} <=> ({rule}), NULL, fecha_completa)"}
+        for name, rule in CALENDAR_ATTRIBUTES.items()
+    )
     return (
         Star(spark, folder)
         .table(CALENDAR)
-        .selectExpr("fecha_completa", rows_of(wrong))
+        .selectExpr(rows_of(checks))
         .groupBy("column_name")
-        .agg(
-            *named(
-                checked="count(*)", violations="count_if(wrong)", first_violation="min(fecha_completa) FILTER (WHERE wrong)"
-            )
-        )
+        .agg(*named(checked="count(*)", violations="count(wrong_at)", first_violation="min(wrong_at)"))
     )

@@ -5,33 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named
-from meterhouse.model import MALFORMED_LINES, PICKUP_TIME, TRIP_FIELDS, TRIP_LINES
-from meterhouse.sources.trip_csv import IS_BLANK, IS_HEADER, IS_MALFORMED, parse_lines
+from meterhouse.model import PICKUP_TIME, TRIP_FIELDS, TRIP_LINES
+from meterhouse.sources import trip_csv
 from meterhouse.sources.warehouse import Warehouse
 
-_IS_DATA = f"line_no > 1 AND NOT {IS_BLANK}"
+_IS_DATA = f"(line_no > 1 AND NOT {trip_csv.IS_BLANK})"
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines that don't have exactly 18 fields or hold an invalid value, with their raw text."""
-    return parse_lines(lines.where(_IS_DATA)).where(IS_MALFORMED).select(*MALFORMED_LINES.columns)
+    return (
+        lines.where(f"{_IS_DATA} AND NOT {trip_csv.IS_REGULAR}")
+        # As a generator's output, the values are split once instead of once per use in the filter.
+        .selectExpr("*", f"explode(array({trip_csv.VALUES})) AS texts")
+        .where(trip_csv.is_malformed("texts"))
+        .selectExpr("*", f"{trip_csv.invalid_fields('texts')} AS invalid")
+        .select(
+            "file_name",
+            "line_no",
+            *named(field_count="size(texts)", invalid_fields="size(invalid)", first_invalid="get(invalid, 0)"),
+            "line_text",
+        )
+    )
 
 
 def csv_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: whether its header is right, its kinds of lines, and the span of its pickups."""
-    lines = Warehouse(spark, folder).read(TRIP_LINES)
     return (
-        parse_lines(lines.select("*", *named(is_data=f"({_IS_DATA})", is_header=f"(line_no = 1 AND {IS_HEADER})")))
+        Warehouse(spark, folder)
+        .read(TRIP_LINES)
+        .select("*", *named(is_data=_IS_DATA, texts=trip_csv.VALUES))
+        .select("*", *named(pickup=f"IF(is_data, {trip_csv.typed_field(PICKUP_TIME.field, 'texts')}, NULL)"))
         .groupBy("file_name")
         .agg(
             *named(
-                header_ok="any(is_header)",
+                header_ok=f"any(line_no = 1 AND {trip_csv.IS_HEADER})",
                 data_lines="count_if(is_data)",
                 blank_lines="count_if(line_no > 1 AND NOT is_data)",
-                short_lines=f"count_if(is_data AND field_count < {len(TRIP_FIELDS)})",
-                long_lines=f"count_if(is_data AND field_count > {len(TRIP_FIELDS)})",
-                first_pickup=f"min({PICKUP_TIME.field}) FILTER (WHERE is_data)",
-                last_pickup=f"max({PICKUP_TIME.field}) FILTER (WHERE is_data)",
+                short_lines=f"count_if(is_data AND size(texts) < {len(TRIP_FIELDS)})",
+                long_lines=f"count_if(is_data AND size(texts) > {len(TRIP_FIELDS)})",
+                first_pickup="min(pickup)",
+                last_pickup="max(pickup)",
             )
         )
     )

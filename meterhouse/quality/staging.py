@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.clock import EPOCH
-from meterhouse.functions.columns import all_present, first_label, flag, named
+from meterhouse.functions.columns import all_present, first_label, flag, named, union_all
+from meterhouse.functions.money import cents
 from meterhouse.model import STAGE, TRIP_FIELDS, TRIP_IDENTITY
 from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import join_groups
-from meterhouse.operators.numbering import number_rows
+from meterhouse.operators.numbering import first_rows, number_rows
 from meterhouse.operators.policy import HAS_TIMES, HAS_VENDOR, HAS_ZONES, IS_WAITING
 from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import Warehouse
 
+PREVIEW_ROWS = 10
+
 FAULTS = {
     "null_vendor": "vendorid IS NULL",
     "null_pickup_time": "tpep_pickup_datetime IS NULL",
@@ -30,9 +32,9 @@ def stage_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).read(STAGE).select(*named(**QUALITY_COUNTERS))
 
 
-def stage_preview(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
+def stage_preview(spark: SparkSession, folder: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first staged rows, for a look at how the fields were read."""
-    return Warehouse(spark, folder).read(STAGE).drop(*STAGE.tracking).orderBy("stage_id").limit(rows)
+    return first_rows(Warehouse(spark, folder).read(STAGE), STAGE.key, rows).drop(*STAGE.tracking).orderBy(STAGE.key)
 
 
 def stage_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,22 +54,16 @@ def stage_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     One scan counts every value of every field. Numbers and times share one integer column for that.
     """
-    as_integer = {
-        "bigint": "{}",
-        "int": "{}",
-        "decimal(10,2)": "{} * 100",
-        "timestamp_ntz": f"{{}} - {EPOCH}",
-        "string": "NULL",
-    }
-    numbers = ", ".join(f"CAST({as_integer[kind].format(name)} AS BIGINT)" for name, kind in TRIP_FIELDS.items())
+    as_integer = {"decimal(10,2)": cents("{}"), "timestamp_ntz": "unix_timestamp({})", "string": "NULL"}
+    numbers = ", ".join(as_integer.get(kind, "{}").format(name) for name, kind in TRIP_FIELDS.items())
     names = ", ".join(f"'{name}'" for name in TRIP_FIELDS)
-    flag_position = list(TRIP_FIELDS).index("store_and_fwd_flag")
+    text = f"IF(field = {list(TRIP_FIELDS).index('store_and_fwd_flag')}, store_and_fwd_flag, NULL)"
     filled = "(number IS NOT NULL OR text IS NOT NULL)"
     return (
         Warehouse(spark, folder)
         .read(STAGE)
         .selectExpr("archivo_origen", "store_and_fwd_flag", f"posexplode(array({numbers})) AS (field, number)")
-        .groupBy("archivo_origen", "field", "number", *named(text=f"IF(field = {flag_position}, store_and_fwd_flag, NULL)"))
+        .groupBy("archivo_origen", "field", "number", *named(text=text))
         .count()
         .groupBy("archivo_origen", *named(column_name=f"array({names})[field]"))
         .agg(
@@ -83,15 +79,9 @@ def stage_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows that repeat an earlier row's 18 trip fields, and whether both came in one file."""
-    staged = Warehouse(spark, folder).read(STAGE)
-    copies = later_copies(staged, "stage_id", list(TRIP_FIELDS))
-    copies = freeze(copies.select("stage_id", "original_id", "copies", "archivo_origen"))
-    originals = staged.selectExpr("stage_id AS original_id", "archivo_origen AS original_file").join(
-        copies.select("original_id").distinct(), "original_id", "left_semi"
-    )
-    return join_groups(copies, originals, ["original_id"], "stage_id").selectExpr(
-        "stage_id", "original_id AS original_stage_id", "copies", "archivo_origen <=> original_file AS same_file"
-    )
+    copies = later_copies(Warehouse(spark, folder).read(STAGE), "stage_id", list(TRIP_FIELDS), ["archivo_origen"])
+    same_file = "archivo_origen <=> original_archivo_origen AS same_file"
+    return copies.selectExpr("stage_id", "original_id AS original_stage_id", "copies", same_file)
 
 
 def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,4 +111,4 @@ def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
         .select("refund_stage_id", "charge_stage_id", "total_amount")
     )
     incomplete = refunds.where(f"NOT {all_present(TRIP_IDENTITY)}")
-    return pairs.unionByName(incomplete.selectExpr("stage_id AS refund_stage_id", "total_amount"), allowMissingColumns=True)
+    return union_all([pairs, incomplete.selectExpr("stage_id AS refund_stage_id", "total_amount")])

@@ -57,8 +57,7 @@ def calendar_extend(
     highest = warehouse.highest_key(CALENDAR)
     for first_day, last_day in ranges:
         extend_calendar(warehouse, first_day, last_day, now)
-    attributes = [name for name in list(CALENDAR.columns)[2:] if name not in AUDIT_COLUMNS]
-    return warehouse.read(CALENDAR).where(f"tiempo_id > {highest}L").selectExpr("fecha_completa", "tiempo_id", *attributes)
+    return _natural_key_first(warehouse.read(CALENDAR).where(f"tiempo_id > {highest}L").drop(*AUDIT_COLUMNS))
 
 
 def zones_upsert(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:

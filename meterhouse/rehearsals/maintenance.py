@@ -50,7 +50,9 @@ def star_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_wide_trips(private_branch(spark, folder, FACTS, *DIMENSIONS))
 
 
-def daily_summary_refresh(spark: SparkSession, folder: str, last_refresh: datetime = datetime(2018, 12, 1)) -> DataFrame:
+def daily_summary_refresh(
+    spark: SparkSession, folder: str, last_refresh: datetime = datetime(2018, 12, 1)
+) -> DataFrame:
     """The daily summary as of ``last_refresh`` after the facts loaded since are merged into it."""
     warehouse = private_branch(spark, folder, FACTS, CALENDAR, ZONES)
     refresh_daily_summary(warehouse, created_before=last_refresh)

@@ -36,7 +36,12 @@ from meterhouse.rehearsals.setting import (
     replay_table,
 )
 from meterhouse.star import ROUTE_IDS, ROUTE_LABELS, TRIPS_AND_REVENUE, Star
-from meterhouse.streaming.loads import keep_distinct_trips, load_arriving_files, load_arriving_rows, stage_arriving_files
+from meterhouse.streaming.loads import (
+    keep_distinct_trips,
+    load_arriving_files,
+    load_arriving_rows,
+    stage_arriving_files,
+)
 from meterhouse.streaming.summaries import track_file_quality, track_hourly_demand, track_vendor_totals
 
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import lru_cache, partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+
+@lru_cache
+def _java_member(jvm, name: str):
+    return reduce(getattr, name.split("."), jvm)
 
 
 class Files:
     """The few Hadoop file system calls that the library needs. They only ever touch metadata."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(_java_member, spark._jvm)
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
-        location = self._path(path)
+        location = self._java("org.apache.hadoop.fs.Path")(path)
         return location.getFileSystem(self._configuration), location
 
     def absolute(self, path: str) -> str:
@@ -24,6 +29,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         system, location = self._locate(folder)
@@ -32,11 +41,16 @@ class Files:
         entries = system.listStatus(location)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def input_sizes(self, rows: DataFrame) -> Iterator[int]:
-        """The size in bytes of each file that ``rows`` reads."""
-        for uri in rows.inputFiles():
-            system, location = self._locate(unquote(uri))
-            yield system.getFileStatus(location).getLen()
+    def parquet_rows(self, uri: str) -> int:
+        """The number of rows in a Parquet file, from its footer."""
+        location = self._java("org.apache.hadoop.fs.Path")(unquote(uri))
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile.fromPath")(location, self._configuration)
+        options = self._java("org.apache.parquet.HadoopReadOptions.builder")(self._configuration).build()
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")(file, options)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -59,7 +73,7 @@ class Files:
         """Move a file or folder to a path that doesn't exist yet."""
         system, destination = self._locate(target)
         system.mkdirs(destination.getParent())
-        if system.exists(destination) or not system.rename(self._path(source), destination):
+        if system.exists(destination) or not system.rename(self._locate(source)[1], destination):
             raise OSError(f"cannot move {source} to {target}")
 
     def make_temporary(self, folder: str) -> None:

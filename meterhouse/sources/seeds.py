@@ -69,7 +69,11 @@ STANDARD_RATES = Seed(
 STANDARD_CODES = (STANDARD_PAYMENTS, STANDARD_VENDORS, STANDARD_RATES)
 
 # Catch-all members for codes that trips carry but the standard lists lack.
-DEFAULT_VENDORS = Seed(VENDORS, ("vendor_id", "proveedor_nombre"), ((0, "Proveedor Desconocido"), (4, "Otro Proveedor")))
+DEFAULT_VENDORS = Seed(
+    VENDORS,
+    ("vendor_id", "proveedor_nombre"),
+    ((0, "Proveedor Desconocido"), (4, "Otro Proveedor")),
+)
 DEFAULT_RATES = Seed(RATES, ("rate_code_id", "tarifa_tipo"), ((UNKNOWN_RATE, "Desconocido"),))
 
 DEFAULT_MEMBERS = (DEFAULT_VENDORS, DEFAULT_RATES)

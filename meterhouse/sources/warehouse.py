@@ -15,7 +15,7 @@ import json
 import posixpath
 import re
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from uuid import uuid4
 
@@ -66,17 +66,12 @@ class Warehouse:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table's current rows. An absent table is an error unless ``missing_ok``."""
-        parts = self._parts(table)
-        if not parts and missing_ok:
-            return empty_table(self.spark, table)
-        if not parts:
-            raise FileNotFoundError(f"no table {table.name} in {self.folder}")
-        rows = self._open(table, parts)
+        rows = self._open(table, self._parts(table) if missing_ok else self._existing_parts(table))
         return self._with_load_state(rows) if table is STAGE else rows
 
     def stored_types(self, table: Table) -> dict[str, str]:
         """The column types found in the table's files, whatever is declared."""
-        return dict(self.spark.read.parquet(self._parts(table)[0]).dtypes)
+        return dict(self.spark.read.parquet(self._existing_parts(table)[0]).dtypes)
 
     def highest_key(self, table: Table) -> int:
         """The greatest primary key, 0 without rows. Appends raise it, so only the newest rows are read."""
@@ -86,9 +81,17 @@ class Warehouse:
                 return highest
         return 0
 
+    def edition(self, table: Table) -> str:
+        """A name that changes whenever the table is replaced, but not when rows are appended."""
+        return posixpath.basename(self._existing_parts(table)[0])
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add all of the rows or none. ``has_commit(label)`` tells later runs that it happened."""
-        self._commit({table: rows}, "add", label)
+        self.append_together({table: rows}, label)
+
+    def append_together(self, contents: Mapping[Table, DataFrame], label: str | None = None) -> None:
+        """Add rows to several tables so that readers see all of them or none."""
+        self._commit(contents, "add", label)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
@@ -115,8 +118,7 @@ class Warehouse:
     def read_commit(self, table: Table, label: str) -> DataFrame:
         """The rows that the append with this label added, as it wrote them."""
         commits = tuple(commit for commit, its_label in self._commits().items() if its_label == label)
-        parts = [part for part in self._parts(table) if part.endswith(commits)]
-        return self._open(table, parts) if parts else empty_table(self.spark, table)
+        return self._open(table, [part for part in self._parts(table) if part.endswith(commits)])
 
     def superseded(self, table: Table) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention policy may expire."""
@@ -135,24 +137,32 @@ class Warehouse:
         self._files.create(f"{folder}/{_ORIGIN}", json.dumps({table.name: self._parts(table) for table in tables}))
         return Warehouse(self.spark, folder)
 
+    @cached_property
+    def _origin(self) -> dict[str, list[str]]:
+        """Per table, the parts of another warehouse that this one was branched from."""
+        path = f"{self.folder}/{_ORIGIN}"
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+
     def _commits(self) -> dict[str, str]:
         markers = (name.partition(".") for name in self._files.names(f"{self.folder}/{_COMMITS}"))
         return {commit: label for commit, _, label in markers}
 
     def _parts(self, table: Table) -> list[str]:
         """The paths that make up the table now, oldest first."""
-        entries = self._files.names(self.folder)
-        parts = []
-        if _ORIGIN in entries:
-            parts = json.loads(self._files.read_text(f"{self.folder}/{_ORIGIN}")).get(table.name, [])
-        if f"{table.name}.parquet" in entries:
-            parts = [f"{self.folder}/{table.name}.parquet"]
-        if table.name in entries:
-            commits = self._commits()
-            for write in self._writes(table):
-                if write["commit"] in commits:
-                    path = f"{self.folder}/{table.name}/{write.string}"
-                    parts = [path] if write["kind"] == "full" else [*parts, path]
+        imported = f"{self.folder}/{table.name}.parquet"
+        parts = self._origin.get(table.name) or ([imported] if self._files.exists(imported) else [])
+        writes = self._writes(table)
+        commits = self._commits() if writes else {}
+        for write in writes:
+            if write["commit"] in commits:
+                path = f"{self.folder}/{table.name}/{write.string}"
+                parts = [path] if write["kind"] == "full" else [*parts, path]
+        return parts
+
+    def _existing_parts(self, table: Table) -> list[str]:
+        parts = self._parts(table)
+        if not parts:
+            raise FileNotFoundError(f"no table {table.name} in {self.folder}")
         return parts
 
     def _writes(self, table: Table) -> list[re.Match[str]]:
@@ -170,7 +180,7 @@ class Warehouse:
             else:
                 reader = self.spark.read.schema(ddl(table.stored_columns)).option("basePath", parent)
                 frames.append(reader.parquet(*paths).drop("part"))
-        return union_all(frames)
+        return union_all(frames) if frames else empty_table(self.spark, table)
 
     def _with_load_state(self, staged: DataFrame) -> DataFrame:
         """Staging as the loads left it. They log the ids they took instead of rewriting the table."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.money import money_sum
 from meterhouse.model import DIMENSIONS, DROPOFF_ZONE, FACTS, PICKUP_ZONE, STAGE, Role, Table
-from meterhouse.operators.joins import is_small
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.sources.warehouse import Warehouse
 
 Labels = Mapping[Role, Sequence[str]]
@@ -22,7 +22,10 @@ SUMMED_TRIPS_AND_REVENUE = {"trips": "sum(trips)", "revenue": money_sum("revenue
 # A route is an ordered pair of zones: its keys in a fact, and the labels that name it in a report.
 ROUTE_KEYS = (PICKUP_ZONE.key, DROPOFF_ZONE.key)
 ROUTE_IDS = ("pickup_location_id", "dropoff_location_id")
-ROUTE_LABELS = {PICKUP_ZONE: ["location_id AS pickup_location_id"], DROPOFF_ZONE: ["location_id AS dropoff_location_id"]}
+ROUTE_LABELS = {
+    PICKUP_ZONE: ["location_id AS pickup_location_id"],
+    DROPOFF_ZONE: ["location_id AS dropoff_location_id"],
+}
 
 
 class Star:
@@ -31,7 +34,6 @@ class Star:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._warehouse = Warehouse(spark, folder)
         self._tables: dict[Table, DataFrame] = {}
-        self._small: dict[Table, bool] = {}
 
     def table(self, table: Table) -> DataFrame:
         if table not in self._tables:
@@ -56,16 +58,10 @@ class Star:
         A row whose key has no member is dropped, or gets null labels with ``keep_unknown``.
         """
         for role, expressions in labels.items():
-            members = self._for_join(role.dimension).selectExpr(f"{role.dimension.key} AS {role.key}", *expressions)
-            rows = rows.join(members, role.key, "left" if keep_unknown else "inner")
+            members = self.table(role.dimension).selectExpr(f"{role.dimension.key} AS {role.key}", *expressions)
+            rows = rows.join(broadcast_if_small(members), role.key, "left" if keep_unknown else "inner")
         return rows
 
     def trips(self, labels: Labels, keep_unknown: bool = False) -> DataFrame:
         """The facts with the labels of their members."""
         return self.label(self.facts, labels, keep_unknown)
-
-    def _for_join(self, dimension: Table) -> DataFrame:
-        members = self.table(dimension)
-        if dimension not in self._small:
-            self._small[dimension] = is_small(members)
-        return members.hint("broadcast") if self._small[dimension] else members

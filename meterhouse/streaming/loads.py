@@ -14,7 +14,7 @@ from meterhouse.plans.dimensions import add_placeholder_zones
 from meterhouse.plans.facts import FactLoad
 from meterhouse.plans.staging import append_to_staging
 from meterhouse.sources.landing import scan_lines
-from meterhouse.sources.scratch import persisted
+from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import arriving_rows, file_stream, run_stream
 
@@ -25,9 +25,9 @@ def stage_arriving_files(
     """Append each CSV file that arrives under ``landing`` to staging, exactly once."""
 
     def stage(scan: DataFrame, label: str) -> None:
-        append_to_staging(warehouse, scan, now or current_run_time(), label)
+        append_to_staging(warehouse, scan, landing, now or current_run_time(), label)
 
-    run_stream(warehouse, "landing", scan_lines(file_stream(warehouse.spark), landing), stage, every=every)
+    run_stream(warehouse, "stage_files", scan_lines(file_stream(warehouse.spark), landing), stage, every=every)
 
 
 def load_arriving_files(
@@ -39,15 +39,14 @@ def load_arriving_files(
 ) -> None:
     """Stage each arriving CSV file once and carry its trips on into the fact table.
 
-    A batch reads only its own staged rows, so its cost doesn't grow with the warehouse. This stream
-    shares its progress with ``stage_arriving_files``: neither stages a file that the other has.
+    A batch reads only its own staged rows, so its cost doesn't grow with the warehouse.
     """
 
     def stage_and_load(scan: DataFrame, label: str) -> None:
         run_time = now or current_run_time()
-        _load(warehouse, append_to_staging(warehouse, scan, run_time, label), policy, run_time, mark=True)
+        _load(warehouse, append_to_staging(warehouse, scan, landing, run_time, label), policy, run_time, mark=True)
 
-    run_stream(warehouse, "landing", scan_lines(file_stream(warehouse.spark), landing), stage_and_load, every=every)
+    run_stream(warehouse, "load_files", scan_lines(file_stream(warehouse.spark), landing), stage_and_load, every=every)
 
 
 def load_arriving_rows(
@@ -60,10 +59,12 @@ def load_arriving_rows(
     """Load the waiting rows among staged rows that another system delivers. A row sent again adds nothing."""
 
     def load(batch: DataFrame, label: str) -> None:
-        with persisted(batch.dropDuplicates(["stage_id"])) as staged:
-            _load(warehouse, staged, policy, now or current_run_time(), mark=False)
+        # Looking for repeated ids shuffles one column, whereas dropping them shuffles whole rows.
+        if not batch.groupBy("stage_id").count().where("count > 1").isEmpty():
+            batch = freeze(batch.dropDuplicates(["stage_id"]))
+        _load(warehouse, batch, policy, now or current_run_time(), mark=False)
 
-    run_stream(warehouse, "staged_rows", arriving_rows(warehouse.spark, inbox, STAGE), load, every=every)
+    run_stream(warehouse, "load_rows", arriving_rows(warehouse.spark, inbox, STAGE), load, every=every)
 
 
 def _load(warehouse: Warehouse, staged: DataFrame, policy: LoadPolicy, now: datetime, mark: bool) -> None:
@@ -90,6 +91,6 @@ def keep_distinct_trips(warehouse: Warehouse, inbox: str, every: str | None = No
             stored = warehouse.read(DISTINCT_TRIPS).where(f"{month} IS NULL OR unix_date({month}) IN ({months})")
             marked = marked.unionByName(stored.selectExpr("*", "true AS seen"))
         unseen = marked.groupBy(*TRIP_FIELDS, month).agg(*named(seen="any(seen)")).where("NOT seen")
-        warehouse.append(DISTINCT_TRIPS, unseen.hint("rebalance", month), label)
+        warehouse.append(DISTINCT_TRIPS, unseen, label)
 
     run_stream(warehouse, DISTINCT_TRIPS.name, arriving_rows(warehouse.spark, inbox, STAGE), append_unseen, every=every)

@@ -63,7 +63,11 @@ def track_file_quality(warehouse: Warehouse, inbox: str, every: str | None = Non
 
 def track_hourly_demand(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
     """Keep pickups per zone and hour current while staged rows arrive. A late trip revises its own hour."""
-    figures = {"trips": "count(*)", "passengers": "sum(coalesce(passenger_count, 1))", "amount": money_sum("total_amount")}
+    figures = {
+        "trips": "count(*)",
+        "passengers": "sum(coalesce(passenger_count, 1))",
+        "amount": money_sum("total_amount"),
+    }
     demand = (
         arriving_rows(warehouse.spark, inbox, STAGE)
         .where(all_present([PICKUP_TIME.field, PICKUP_ZONE.field]))
