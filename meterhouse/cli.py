@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from meterhouse.analytics.ad_hoc import star_ad_hoc_sql
@@ -18,6 +19,7 @@ from meterhouse.model import DERIVED_TABLES, STAR_TABLES
 from meterhouse.operators.policy import LENIENT, STRICT, LoadPolicy
 from meterhouse.plans import dimensions, end_to_end, facts, maintenance, marts, setup, staging
 from meterhouse.quality.after_load import file_outcomes, load_summary, table_counts
+from meterhouse.quality.constraints import IntegrityError
 from meterhouse.session import build_session
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.sources.zone_list import read_zone_list
@@ -114,19 +116,19 @@ def _dimensions(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load waiting staged trips into the fact table."""
     facts.load_facts(warehouse, _policy(args), _now(args), args.limit)
-    return file_outcomes(warehouse.spark, warehouse.folder)
+    return file_outcomes(warehouse.spark, warehouse.folder).orderBy("archivo_origen")
 
 
 @_command("load-batches", "batch_size", *_POLICY, "--now", *_RESULT)
 def _load_batches(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the whole backlog, with a log per batch."""
-    return facts.load_in_batches(warehouse, args.batch_size, _now(args), _policy(args))
+    return facts.load_in_batches(warehouse, args.batch_size, _now(args), _policy(args)).orderBy("batch_no")
 
 
 @_command("backfill", *_DAYS, "--now", *_RESULT)
 def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load a range of pickup days at hour grain, with a log per day."""
-    return facts.backfill(warehouse, args.first_day, args.last_day, _now(args))
+    return facts.backfill(warehouse, args.first_day, args.last_day, _now(args)).orderBy("pickup_date")
 
 
 @_command("retry", *_POLICY, "--now", *_RESULT)
@@ -147,7 +149,7 @@ def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _monthly(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Add a month to the calendar and load the files not seen before."""
     end_to_end.load_month(warehouse, args.landing, args.first_day, args.last_day, _now(args))
-    return file_outcomes(warehouse.spark, warehouse.folder)
+    return file_outcomes(warehouse.spark, warehouse.folder).orderBy("archivo_origen")
 
 
 @_command("stream", "stream", "landing", "--every")
@@ -224,6 +226,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _run(args: Namespace) -> None:
+    handler, _ = _COMMANDS[args.command]
+    result = handler(Warehouse(build_session(), args.warehouse), args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.show, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -231,9 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
-    handler, _ = _COMMANDS[args.command]
-    result = handler(Warehouse(build_session(), args.warehouse), args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.show, truncate=False)
+    try:
+        _run(args)
+    except (AnalysisException, FileNotFoundError, IntegrityError, ValueError) as error:
+        raise SystemExit(f"meterhouse {args.command}: {error}") from None

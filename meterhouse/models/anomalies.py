@@ -80,7 +80,8 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _with_expectations(star: Star) -> DataFrame:
     """All facts with their peers' labels, and the fare and duration that their distance leads one to expect.
 
-    A rate with too few trips for a tariff of its own takes that of the commonest rate.
+    A rate with too few trips for a tariff of its own takes that of the commonest rate. Only a
+    believable duration is charged for, so that a clock left running isn't blamed on the fare.
     """
     labels = {
         PICKUP_TIME: ["hora"],
@@ -90,13 +91,14 @@ def _with_expectations(star: Star) -> DataFrame:
     }
     tariffs = freeze(fit_tariffs(star.facts).where("base_usd IS NOT NULL"))
     commonest = tariffs.orderBy(["trips", RATE.key], ascending=[False, True]).first()
-    units = {"base_usd": "1", "per_mile_usd": "distancia_millas", "per_minute_usd": "duracion_minutos"}
+    charged_minutes = "IF(duracion_minutos <= 180, duracion_minutos, usual_minutes)"
+    units = {"base_usd": "1", "per_mile_usd": "distancia_millas", "per_minute_usd": charged_minutes}
     parts = (f"coalesce({price}, {commonest[price] if commonest else 0}D) * {unit}" for price, unit in units.items())
     return (
         star.trips(labels, keep_unknown=True)
         .join(broadcast_if_small(tariffs), RATE.key, "left")
-        .select("*", *named(tariff_fare=" + ".join(parts)))
         .select("*", *named(usual_minutes=f"{USUAL_MINUTES_PER_MILE}D * distancia_millas"))
+        .select("*", *named(tariff_fare=" + ".join(parts)))
     )
 
 

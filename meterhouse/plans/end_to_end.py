@@ -15,6 +15,7 @@ from meterhouse.plans.setup import create_tables
 from meterhouse.plans.staging import reload_staging
 from meterhouse.quality.constraints import require_no_orphans
 from meterhouse.session import run_together
+from meterhouse.sources.files import Files
 from meterhouse.sources.seeds import STANDARD_CODES
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.sources.zone_list import read_zone_list
@@ -30,10 +31,16 @@ def build_warehouse(
     now: datetime,
     policy: LoadPolicy = STRICT,
 ) -> None:
-    """Start from empty tables, stage the files, fill the dimensions, load the facts and verify their keys."""
+    """Start from empty tables, stage the files, fill the dimensions, load the facts and verify their keys.
+
+    Both inputs are located first, so that a mistyped path leaves an existing warehouse as it is.
+    """
+    if not Files(warehouse.spark).exists(landing):
+        raise FileNotFoundError(f"no landing folder {landing}")
+    zone_list = read_zone_list(warehouse.spark, zone_file)
     create_tables(warehouse, "replace")
     reload_staging(warehouse, landing, now)
-    update_dimensions(warehouse, read_zone_list(warehouse.spark, zone_file), first_day, last_day, now)
+    update_dimensions(warehouse, zone_list, first_day, last_day, now)
     load_facts(warehouse, policy, now)
     require_no_orphans(warehouse.spark, warehouse.folder)
 

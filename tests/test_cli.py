@@ -1,7 +1,8 @@
 import pytest
 
 from meterhouse.cli import main
-from tests.support import FIRST_DAY, csv_line, lookup, write_csv
+from meterhouse.model import FACTS
+from tests.support import FIRST_DAY, csv_line, fact, lookup, write_csv
 
 
 def test_a_warehouse_is_built_step_by_step(spark, tmp_path, capsys):
@@ -21,6 +22,15 @@ def test_a_warehouse_is_built_step_by_step(spark, tmp_path, capsys):
     assert lookup(spark.read.parquet(str(tmp_path / "report")), "vendor_id", "trips") == {1: 1, 2: 1, 4: 1}
 
 
+@pytest.mark.parametrize("mistyped", ["landing", "zones"])
+def test_a_mistyped_path_does_not_empty_the_warehouse(make_warehouse, tmp_path, mistyped):
+    warehouse, day = make_warehouse(fact_trips=[fact(1)]), str(FIRST_DAY)
+    paths = {"landing": str(tmp_path), "zones": str(tmp_path), mistyped: str(tmp_path / "typo")}
+    with pytest.raises(SystemExit, match="typo"):
+        main(["build", warehouse.folder, paths["landing"], day, day, "--zones", paths["zones"]])
+    assert warehouse.read(FACTS).count() == 1
+
+
 def test_reports_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "  vendor_summary: Trips and mean total per vendor name" in capsys.readouterr().out

@@ -6,6 +6,7 @@ from meterhouse.model import STAGE, ZONE_LIST
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
 from meterhouse.plans.staging import reload_staging, reset_processed
+from meterhouse.sources.landing import open_delivery, scan_lines
 from meterhouse.sources.zone_list import read_zone_list, write_zone_list
 from tests.support import HEADER, NOW, csv_line, lookup, records, settings, trip, write_csv
 
@@ -28,6 +29,17 @@ def test_rows_are_numbered_by_file_and_line_however_files_are_split(spark, make_
     assert [(row["archivo_origen"], row["fila_origen"], row["passenger_count"]) for row in rows] == expected
 
 
+def test_line_numbers_survive_the_loss_of_persisted_lines(spark, tmp_path):
+    """Dropping the cached blocks stands in for lost executors, with which the size of a split changes too."""
+    write_csv(tmp_path / "a.csv", map(str, range(1, 500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        with open_delivery(scan_lines(spark.read, str(tmp_path)), str(tmp_path)) as delivery:
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+            assert lookup(delivery.lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
+
+
 def test_a_reload_leaves_nothing_of_the_earlier_staging_and_reports_on_the_new(make_warehouse, tmp_path):
     warehouse = make_warehouse(stage_trips=[trip(1), trip(50)])
     load_facts(warehouse, STRICT, NOW)
