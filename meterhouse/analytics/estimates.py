@@ -19,8 +19,8 @@ QUANTILE_ACCURACY = 2000
 
 ROUTE_SKETCH_BITS = 14
 
-# A lottery ticket is a signed 64-bit hash. Its top 12 bits are its lot.
-_LOT_SHIFT = 52
+# A lottery ticket is a signed 64-bit hash. Its top 8 bits are its lot.
+_LOT_SHIFT = 56
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,12 @@ def _create(warehouse: Warehouse, args: Namespace) -> None:
     setup.create_tables(warehouse, args.mode)
 
 
+@_command("check-files", "landing", *_RESULT)
+def _check_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Describe the landing folder's CSV files and quarantine their malformed lines."""
+    return staging.check_delivery(warehouse, args.landing).orderBy("file_name")
+
+
 @_command("stage", "landing", "--now")
 def _stage(warehouse: Warehouse, args: Namespace) -> None:
     """Replace staging with the trips in the landing folder's CSV files."""
@@ -172,8 +178,8 @@ def _quarantine_orphans(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("compact")
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite the fact table with few, large files per pickup date."""
-    maintenance.compact_facts(warehouse)
+    """Merge the small files that frequent loads leave behind."""
+    maintenance.compact_tables(warehouse)
 
 
 @_command("superseded")

@@ -219,7 +219,13 @@ FACTS = Table(
         "store_and_fwd_flag": "string",
         **AUDIT_COLUMNS,
     },
-    tracking={"stage_id": "bigint", "archivo_origen": "string", "fila_origen": "bigint", "fecha_recogida": "date"},
+    tracking={
+        "stage_id": "bigint",
+        "archivo_origen": "string",
+        "fila_origen": "bigint",
+        "rekeyed_at": "timestamp_ntz",
+        "fecha_recogida": "date",
+    },
     defaults=dict.fromkeys(CHARGES[1:], "0"),
     partition_by="fecha_recogida",
 )

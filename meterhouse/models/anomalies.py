@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named, rows_of
 from meterhouse.model import CHARGES, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, RATE
-from meterhouse.models.tariffs import fit_tariffs
+from meterhouse.models.tariffs import LONGEST_RIDE_MINUTES, fit_tariffs
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.quantiles import percentiles_of_counts
 from meterhouse.sources.scratch import freeze
@@ -80,8 +80,8 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _with_expectations(star: Star) -> DataFrame:
     """All facts with their peers' labels, and the fare and duration that their distance leads one to expect.
 
-    A rate with too few trips for a tariff of its own takes that of the commonest rate. Only a
-    believable duration is charged for, so that a clock left running isn't blamed on the fare.
+    A rate with too few trips for a tariff of its own takes that of the commonest rate. A clock
+    left running may or may not have been charged for, so neither case is blamed on the fare.
     """
     labels = {
         PICKUP_TIME: ["hora"],
@@ -91,14 +91,21 @@ def _with_expectations(star: Star) -> DataFrame:
     }
     tariffs = freeze(fit_tariffs(star.facts).where("base_usd IS NOT NULL"))
     commonest = tariffs.orderBy(["trips", RATE.key], ascending=[False, True]).first()
-    charged_minutes = "IF(duracion_minutos <= 180, duracion_minutos, usual_minutes)"
-    units = {"base_usd": "1", "per_mile_usd": "distancia_millas", "per_minute_usd": charged_minutes}
-    parts = (f"coalesce({price}, {commonest[price] if commonest else 0}D) * {unit}" for price, unit in units.items())
+    base, per_mile, per_minute = (
+        f"coalesce({price}, {commonest[price] if commonest else 0}D)"
+        for price in ("base_usd", "per_mile_usd", "per_minute_usd")
+    )
+    by_clock, by_distance = (
+        f"({base} + {per_mile} * distancia_millas + {per_minute} * {minutes})"
+        for minutes in ("duracion_minutos", "usual_minutes")
+    )
+    clock_not_charged = f"""duracion_minutos > {LONGEST_RIDE_MINUTES}
+                            AND abs(tarifa_base_usd - {by_distance}) < abs(tarifa_base_usd - {by_clock})"""
     return (
         star.trips(labels, keep_unknown=True)
         .join(broadcast_if_small(tariffs), RATE.key, "left")
         .select("*", *named(usual_minutes=f"{USUAL_MINUTES_PER_MILE}D * distancia_millas"))
-        .select("*", *named(tariff_fare=" + ".join(parts)))
+        .select("*", *named(tariff_fare=f"IF({clock_not_charged}, {by_distance}, {by_clock})"))
     )
 
 

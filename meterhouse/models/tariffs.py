@@ -11,7 +11,10 @@ from meterhouse.functions.money import cents
 from meterhouse.model import RATE
 from meterhouse.star import Star
 
-ORDINARY_RIDE = "distancia_millas > 0 AND distancia_millas <= 100 AND duracion_minutos BETWEEN 1 AND 180"
+LONGEST_RIDE_MINUTES = 180
+ORDINARY_RIDE = (
+    f"distancia_millas > 0 AND distancia_millas <= 100 AND duracion_minutos BETWEEN 1 AND {LONGEST_RIDE_MINUTES}"
+)
 ORDINARY_FARE = "tarifa_base_usd > 0 AND tarifa_base_usd <= 500"
 FEWEST_TRIPS_PER_TARIFF = 30
 

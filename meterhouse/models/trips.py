@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import wall_time
 from meterhouse.functions.columns import flag, named
 from meterhouse.model import DROPOFF_ZONE, PAYMENT, PICKUP_TIME, PICKUP_ZONE
-from meterhouse.models.tariffs import ORDINARY_RIDE
+from meterhouse.models.tariffs import LONGEST_RIDE_MINUTES, ORDINARY_RIDE
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.quantiles import percentiles_of_counts
 from meterhouse.sources.scratch import freeze
@@ -83,7 +83,7 @@ def predict_trip_duration(
         categories=["time_slot", "pickup_borough", "dropoff_borough"],
         hash_size=2**9,
         regression=LinearRegression(regParam=1, solver="normal"),
-        prediction=F.expr("least(exp(prediction), 180)"),
+        prediction=F.expr(f"least(exp(prediction), {LONGEST_RIDE_MINUTES})"),
     ).selectExpr("viaje_id", "duracion_minutos", "predicted AS predicted_minutes")
 
 

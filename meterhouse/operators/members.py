@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import wall_time
@@ -72,11 +72,14 @@ def judge_deletes(requests: DataFrame, facts: DataFrame, table: Table) -> DataFr
     )
 
 
-def rekey(dimension: DataFrame, facts: DataFrame, table: Table, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rekey(
+    dimension: DataFrame, facts: DataFrame, table: Table, mapping: DataFrame, now: datetime
+) -> tuple[DataFrame, DataFrame]:
     """The dimension and the facts after every ``old_key`` in ``mapping`` has become its ``new_key``.
 
     All keys change at once, so old and new keys may overlap. Members that aren't mapped, and fact
-    keys without a member, stay. Raises ``ValueError`` unless each member ends with one key of its own.
+    keys without a member, stay. Facts that change get ``now`` as their ``rekeyed_at``. Raises
+    ``ValueError`` unless each member ends with one key of its own.
     """
     members = dimension.selectExpr(f"{table.key} AS old_key")
     moves = freeze(
@@ -89,10 +92,10 @@ def rekey(dimension: DataFrame, facts: DataFrame, table: Table, mapping: DataFra
         raise ValueError(f"the mapping must leave each member of {table.name} with one key that no other has")
     moves = broadcast_if_small(moves)
 
-    def moved(rows: DataFrame, key: str) -> DataFrame:
+    def moved(rows: DataFrame, key: str, **others: Column) -> DataFrame:
         matched = rows.join(moves.withColumnRenamed("old_key", key), key, "left")
-        return matched.withColumn(key, F.expr(f"coalesce(new_key, {key})")).drop("new_key")
+        return matched.withColumns({key: F.expr(f"coalesce(new_key, {key})"), **others}).drop("new_key")
 
     for role in roles_of(table):
-        facts = moved(facts, role.key)
+        facts = moved(facts, role.key, rekeyed_at=F.expr(f"IF(new_key <> {role.key}, {wall_time(now)}, rekeyed_at)"))
     return moved(dimension, table.key), facts

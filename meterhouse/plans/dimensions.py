@@ -14,22 +14,23 @@ from meterhouse.operators.calendar import calendar_minutes
 from meterhouse.operators.members import absent_members, as_new_members, upsert
 from meterhouse.operators.zones import PLACEHOLDER_ORDER, placeholder_zones, screen_zone_list
 from meterhouse.session import for_each, run_together
-from meterhouse.sources.scratch import persisted
+from meterhouse.sources.scratch import count_frozen, freeze
 from meterhouse.sources.seeds import STANDARD_CODES, Seed
 from meterhouse.sources.warehouse import Warehouse
 
 
-def add_absent(warehouse: Warehouse, table: Table, candidates: DataFrame, order: Sequence[str], now: datetime) -> int:
-    """Append the candidates that the dimension lacks, keyed in ``order``, and return their number."""
+def add_absent(
+    warehouse: Warehouse, table: Table, candidates: DataFrame, order: Sequence[str], now: datetime
+) -> DataFrame:
+    """Append the candidates that the dimension lacks, keyed in ``order``, and return those candidates."""
     dimension = warehouse.read(table)
-    with persisted(absent_members(dimension, candidates, table)) as absent:
-        count = absent.count()
-        if count:
-            warehouse.append(table, as_new_members(dimension, absent, table, now, order, count))
-    return count
+    absent = freeze(absent_members(dimension, candidates, table))
+    if count := count_frozen(absent):
+        warehouse.append(table, as_new_members(dimension, absent, table, now, order, count))
+    return absent
 
 
-def extend_calendar(warehouse: Warehouse, first_day: date, last_day: date, now: datetime) -> int:
+def extend_calendar(warehouse: Warehouse, first_day: date, last_day: date, now: datetime) -> DataFrame:
     """Add the minutes of the days, both included, that the calendar lacks. Ranges may overlap.
 
     The range is given rather than taken from the trips, since one wrong clock would stretch it by years.
@@ -37,7 +38,7 @@ def extend_calendar(warehouse: Warehouse, first_day: date, last_day: date, now:
     return add_absent(warehouse, CALENDAR, calendar_minutes(warehouse.spark, first_day, last_day), ["minute_no"], now)
 
 
-def add_placeholder_zones(warehouse: Warehouse, trips: DataFrame, now: datetime) -> int:
+def add_placeholder_zones(warehouse: Warehouse, trips: DataFrame, now: datetime) -> DataFrame:
     """Add a placeholder for each zone of the staged ``trips`` that has no member."""
     return add_absent(warehouse, ZONES, placeholder_zones(trips), PLACEHOLDER_ORDER, now)
 

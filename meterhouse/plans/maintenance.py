@@ -1,10 +1,24 @@
-"""Repairs to a loaded warehouse: deleting and re-keying members, and clearing bad facts."""
+"""Repairs to a loaded warehouse: deleting and re-keying members, clearing bad facts, and compaction."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from meterhouse.model import FACTS, FOREIGN_KEYS, MEASURE_NAMES, ORPHANS, PICKUP_TIME, Table
+from meterhouse.model import (
+    DIMENSIONS,
+    DISTINCT_TRIPS,
+    FACTS,
+    FOREIGN_KEYS,
+    MEASURE_NAMES,
+    ORPHANS,
+    PICKUP_TIME,
+    REJECTS,
+    STAGE,
+    STAGED_FILES,
+    Table,
+)
 from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.members import judge_deletes, rekey
@@ -22,9 +36,9 @@ def delete_members(warehouse: Warehouse, table: Table, requests: DataFrame) -> D
     return verdicts
 
 
-def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame) -> None:
+def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: datetime) -> None:
     """Change surrogate keys from ``old_key`` to ``new_key``, in the dimension and all facts at once."""
-    dimension, facts = rekey(warehouse.read(table), warehouse.read(FACTS), table, mapping)
+    dimension, facts = rekey(warehouse.read(table), warehouse.read(FACTS), table, mapping, now)
     warehouse.replace_together({table: dimension, FACTS: facts})
 
 
@@ -53,3 +67,10 @@ def compact_facts(warehouse: Warehouse) -> None:
     pickup_date = f"CAST(fecha_completa AS DATE) AS {FACTS.partition_by}"
     dated = star.label(star.facts.drop(FACTS.partition_by), {PICKUP_TIME: [pickup_date]}, keep_unknown=True)
     warehouse.replace(FACTS, dated.hint("rebalance", FACTS.partition_by))
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Rewrite every table that jobs append to as one part. Staging absorbs its load log on the way."""
+    compact_facts(warehouse)
+    appended = filter(warehouse.exists, (STAGE, STAGED_FILES, REJECTS, DISTINCT_TRIPS, *DIMENSIONS))
+    warehouse.replace_together({table: warehouse.read(table) for table in appended})

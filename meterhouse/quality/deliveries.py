@@ -30,11 +30,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered file: whether its header is right, its kinds of lines, and the span of its pickups."""
+    """The header, line counts and span of pickups of each file whose lines the folder archives."""
+    return file_manifest(Warehouse(spark, folder).read(TRIP_LINES))
+
+
+def file_manifest(lines: DataFrame) -> DataFrame:
+    """Per file: whether its header is right, its kinds of lines, and the span of its pickups."""
     return (
-        Warehouse(spark, folder)
-        .read(TRIP_LINES)
-        .select("*", *named(is_data=_IS_DATA, texts=trip_csv.VALUES))
+        lines.select("*", *named(is_data=_IS_DATA, texts=trip_csv.VALUES))
         .select("*", *named(pickup=f"IF(is_data, {trip_csv.typed_field(PICKUP_TIME.field, 'texts')}, NULL)"))
         .groupBy("file_name")
         .agg(

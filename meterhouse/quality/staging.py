@@ -11,7 +11,7 @@ from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import join_groups
 from meterhouse.operators.numbering import first_rows, number_rows
 from meterhouse.operators.policy import HAS_TIMES, HAS_VENDOR, HAS_ZONES, IS_WAITING
-from meterhouse.sources.scratch import freeze
+from meterhouse.sources.scratch import count_frozen, freeze
 from meterhouse.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 10
@@ -98,7 +98,7 @@ def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
     )
     mirrored = freeze(join_groups(comparable, comparable.where("is_refund").select(*trip).distinct(), trip, "stage_id"))
     pairs = (
-        number_rows(mirrored, "place", ["stage_id"], within=[*trip, "is_refund"])
+        number_rows(mirrored, "place", ["stage_id"], within=[*trip, "is_refund"], count=count_frozen(mirrored))
         .groupBy(*trip, "place")
         .agg(
             *named(

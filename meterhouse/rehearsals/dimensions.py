@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.model import AUDIT_COLUMNS, CALENDAR, DIMENSIONS, STAGE, ZONE_LIST, ZONES
-from meterhouse.operators.zones import placeholder_zones
 from meterhouse.plans.dimensions import (
     add_codes,
     add_placeholder_zones,
@@ -71,9 +70,8 @@ def zones_infer_placeholders(spark: SparkSession, folder: str, now: datetime = S
     """The placeholders that staging's unknown zones get, and in which role each was first needed."""
     warehouse = private_branch(spark, folder, ZONES, STAGE)
     highest = warehouse.highest_key(ZONES)
-    staged = warehouse.read(STAGE)
-    add_placeholder_zones(warehouse, staged, now)
-    roles = placeholder_zones(staged).selectExpr("location_id", "IF(dropoff_only = 1, 'dropoff', 'pickup') AS seen_as")
+    added = add_placeholder_zones(warehouse, warehouse.read(STAGE), now)
+    roles = added.selectExpr("location_id", "IF(dropoff_only = 1, 'dropoff', 'pickup') AS seen_as")
     return warehouse.read(ZONES).where(f"ubicacion_id > {highest}L").drop(*AUDIT_COLUMNS).join(roles, "location_id")
 
 

@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.clock import wall_time
 from meterhouse.model import CALENDAR, DAILY_SUMMARY, DIMENSIONS, FACTS, ZONE_LIST, ZONES
 from meterhouse.operators.numbering import number_rows
 from meterhouse.plans.maintenance import deduplicate_facts, delete_members, quarantine_orphans, rekey_members
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
-from meterhouse.rehearsals.setting import private_branch
+from meterhouse.rehearsals.setting import STAGED_RUN_TIME, private_branch
 from meterhouse.star import ROUTE_KEYS
 
 
@@ -24,14 +25,12 @@ def zones_delete_restricted(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zones_rekey_cascade(spark: SparkSession, folder: str) -> DataFrame:
+def zones_rekey_cascade(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
     """Every fact's zone keys after the zones are renumbered from 1 in id order, and whether they changed."""
     warehouse = private_branch(spark, folder, ZONES, FACTS)
-    before = warehouse.read(FACTS).selectExpr("viaje_id", *(f"{key} AS old_{key}" for key in ROUTE_KEYS))
     mapping = number_rows(warehouse.read(ZONES), "new_key", ["location_id"]).withColumnRenamed(ZONES.key, "old_key")
-    rekey_members(warehouse, ZONES, mapping)
-    changed = " OR ".join(f"{key} <> old_{key}" for key in ROUTE_KEYS)
-    return warehouse.read(FACTS).join(before, "viaje_id").selectExpr("viaje_id", *ROUTE_KEYS, f"{changed} AS changed")
+    rekey_members(warehouse, ZONES, mapping, now)
+    return warehouse.read(FACTS).selectExpr("viaje_id", *ROUTE_KEYS, f"rekeyed_at <=> {wall_time(now)} AS changed")
 
 
 def fact_deduplicate(spark: SparkSession, folder: str) -> DataFrame:

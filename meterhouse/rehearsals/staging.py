@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import named, union_all
-from meterhouse.model import FACTS, MALFORMED_LINES, PAYMENTS, STAGE, TRIP_LINES, ZONES
+from meterhouse.model import FACTS, PAYMENTS, STAGE, TRIP_LINES, ZONES
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.setup import MODES, create_tables, describe_tables
-from meterhouse.plans.staging import reload_staging, reset_processed
-from meterhouse.quality.deliveries import malformed_lines
+from meterhouse.plans.staging import quarantine_malformed_lines, reload_staging, reset_processed
 from meterhouse.rehearsals.setting import FILES_RUN_TIME, land_files, private_branch
 
 
@@ -35,8 +34,7 @@ def stage_reload_from_csv(spark: SparkSession, folder: str, now: datetime = FILE
 def csv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of delivered lines with the wrong number of fields or invalid values."""
     warehouse = private_branch(spark, folder, TRIP_LINES)
-    warehouse.replace(MALFORMED_LINES, malformed_lines(warehouse.read(TRIP_LINES)))
-    return warehouse.read(MALFORMED_LINES)
+    return quarantine_malformed_lines(warehouse, warehouse.read(TRIP_LINES))
 
 
 def stage_reset_processed(spark: SparkSession, folder: str) -> DataFrame:

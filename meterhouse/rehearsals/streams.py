@@ -77,7 +77,7 @@ def stream_files_to_facts(
 def stream_load_facts(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
     """The facts that a stream of the staged rows loads into an empty fact table."""
     warehouse = private_branch(spark, folder, *DIMENSIONS)
-    for inbox in replay_table(spark, folder, STAGE):
+    for inbox in replay_table(spark, folder, STAGE, count=3):
         load_arriving_rows(warehouse, inbox, now)
     return (
         Star(spark, warehouse.folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -37,7 +38,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import lru_cache, partial, reduce
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +40,10 @@ class Files:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        entries = system.listStatus(location)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = self._java("org.apache.hadoop.fs.FileUtil.stat2Paths")(system.listStatus(location))
+        # The whole listing crosses over from the JVM as one "{path,path}" text instead of three calls per entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils.toString")(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{system.makeQualified(location).toString()}/")[1:])
 
     def parquet_rows(self, uri: str) -> int:
         """The number of rows in a Parquet file, from its footer."""
@@ -76,10 +80,13 @@ class Files:
         if system.exists(destination) or not system.rename(self._locate(source)[1], destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def make_temporary(self, folder: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def temporary_folder(self, parent: str, prefix: str, until: ExitStack | None = None) -> str:
+        """Create a folder with a new random name. It goes when ``until`` closes, or else with the application."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         system, location = self._locate(folder)
-        if system.exists(location):
-            raise FileExistsError(folder)
         system.mkdirs(location)
-        system.deleteOnExit(location)
+        if until is None:
+            system.deleteOnExit(location)
+        else:
+            until.callback(system.delete, location, True)
+        return folder

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.sources.files import Files
 
+_FEW_FILES = 16
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without the setting."""
@@ -25,10 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/meterhouse-{purpose}-{uuid4().hex}"
-    Files(spark).make_temporary(folder)
-    return folder
+    """A new, empty shared folder that lasts as long as the application, or the enclosing ``scratch_scope``."""
+    return Files(spark).temporary_folder(shared_folder(spark), f"meterhouse-{purpose}", _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside the context when it closes, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def freeze(rows: DataFrame) -> DataFrame:
@@ -42,6 +52,12 @@ def freeze(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def count_frozen(frozen: DataFrame) -> int:
+    """The number of rows that ``freeze`` wrote. For a few files, reading their footers is quicker than a job."""
+    files = frozen.inputFiles()
+    return sum(map(Files(frozen.sparkSession).parquet_rows, files)) if len(files) <= _FEW_FILES else frozen.count()
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the context is open. Lost blocks are computed again."""

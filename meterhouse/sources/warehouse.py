@@ -69,6 +69,10 @@ class Warehouse:
         rows = self._open(table, self._parts(table) if missing_ok else self._existing_parts(table))
         return self._with_load_state(rows) if table is STAGE else rows
 
+    def read_as_staged(self) -> DataFrame:
+        """Staging as it was written, before the load log marks any of its rows as processed."""
+        return self._open(STAGE, self._existing_parts(STAGE))
+
     def stored_types(self, table: Table) -> dict[str, str]:
         """The column types found in the table's files, whatever is declared."""
         return dict(self.spark.read.parquet(self._existing_parts(table)[0]).dtypes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from meterhouse.model import Table, ddl
+from meterhouse.sources.scratch import scratch_scope
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -35,10 +36,15 @@ def run_stream(
     failure, ``store`` gets the same batch again with the same label and must not count it twice.
     """
     stream = f"{name}-{warehouse.generation}"
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, f"{stream}-{number}")
+
     query = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{stream}")
-        .foreachBatch(lambda batch, number: store(batch, f"{stream}-{number}"))
+        .foreachBatch(store_batch)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

@@ -33,7 +33,7 @@ def test_overlapping_ranges_add_each_minute_once_in_time_order(make_warehouse, r
     warehouse = make_warehouse(dim_tiempo=[minute(at("2019-01-02 12:00"), tiempo_id=70, es_feriado=1)])
     ranges = [(date(2019, 1, 1), date(2019, 1, 2)), (date(2019, 1, 2), date(2019, 1, 3))]
 
-    added = [extend_calendar(warehouse, *days, NOW) for days in (*ranges, ranges[0])]
+    added = [extend_calendar(warehouse, *days, NOW).count() for days in (*ranges, ranges[0])]
 
     old, *new = records(warehouse.read(CALENDAR), "tiempo_id")
     assert added == [2879, 1440, 0]

@@ -5,7 +5,7 @@ import pytest
 from meterhouse.model import DAILY_SUMMARY, FACTS, VENDORS, ZONES
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
-from meterhouse.plans.maintenance import compact_facts, deduplicate_facts, delete_members, rekey_members
+from meterhouse.plans.maintenance import compact_tables, deduplicate_facts, delete_members, rekey_members
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
 from meterhouse.quality.constraints import IntegrityError, require_no_orphans
 from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, fact, lookup, records, trip
@@ -28,10 +28,10 @@ def test_swapped_keys_reach_both_roles_and_leave_orphans_alone(spark, make_wareh
     warehouse = make_warehouse(fact_trips=[fact(1, origin=1, destination=2), fact(2, origin=3, destination=9)])
     swapped, untouched = records(warehouse.read(FACTS), "viaje_id")
 
-    rekey_members(warehouse, ZONES, mapping(spark, "(101, 102), (102, 101), (109, 500)"))
+    rekey_members(warehouse, ZONES, mapping(spark, "(101, 102), (102, 101), (109, 500)"), NOW)
 
     assert lookup(warehouse.read(ZONES), "location_id", "ubicacion_id") == {1: 102, 2: 101, 3: 103}
-    swapped.update(ubicacion_recogida_id=102, ubicacion_destino_id=101)
+    swapped.update(ubicacion_recogida_id=102, ubicacion_destino_id=101, rekeyed_at=NOW)
     assert records(warehouse.read(FACTS), "viaje_id") == [swapped, untouched]
 
 
@@ -39,7 +39,7 @@ def test_swapped_keys_reach_both_roles_and_leave_orphans_alone(spark, make_wareh
 def test_a_mapping_that_breaks_the_key_is_refused(spark, make_warehouse, pairs):
     warehouse = make_warehouse()
     with pytest.raises(ValueError, match="one key"):
-        rekey_members(warehouse, ZONES, mapping(spark, pairs))
+        rekey_members(warehouse, ZONES, mapping(spark, pairs), NOW)
     assert lookup(warehouse.read(ZONES), "location_id", "ubicacion_id") == {1: 101, 2: 102, 3: 103}
 
 
@@ -60,12 +60,13 @@ def test_compaction_files_imported_facts_under_their_dates(make_warehouse):
     load_facts(warehouse, STRICT, NOW)
     before = records(warehouse.read(FACTS).drop("fecha_recogida"), "viaje_id")
 
-    compact_facts(warehouse)
+    compact_tables(warehouse)
 
     facts = warehouse.read(FACTS)
     assert records(facts.drop("fecha_recogida"), "viaje_id") == before
     assert lookup(facts, "viaje_id", "fecha_recogida") == {1: FIRST_DAY, 2: LAST_DAY, 3: None, 4: FIRST_DAY}
     assert len(facts.inputFiles()) == 3
+    assert lookup(warehouse.read_as_staged(), "stage_id", "fecha_procesamiento") == {1: NOW}
 
 
 def test_orphans_fail_the_integrity_guard(spark, make_warehouse):

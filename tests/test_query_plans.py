@@ -58,7 +58,7 @@ def test_trips_are_judged_in_one_scan_without_a_shuffle(spark, sample_folder, ex
 def test_staging_numbers_and_parses_lines_without_a_shuffle(spark, tmp_path, explain):
     write_csv(tmp_path / "a.csv", [csv_line()])
     with open_delivery(scan_lines(spark.read, str(tmp_path)), str(tmp_path)) as delivery:
-        rows = conform(staged_rows(delivery.lines, NOW), STAGE)
+        rows = conform(staged_rows(delivery.data_lines, NOW), STAGE)
         plan = explain(rows)
         assert not re.search(r"(?<!Broadcast)Exchange|Sort", plan) and plan.count("from_csv") == 1
         assert longest_method(explain(rows, "codegen")) < LONGEST_COMPILED_METHOD

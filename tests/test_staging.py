@@ -2,12 +2,13 @@ import gzip
 
 import pytest
 
-from meterhouse.model import STAGE, ZONE_LIST
+from meterhouse.model import MALFORMED_LINES, STAGE, TRIP_LINES, ZONE_LIST
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
-from meterhouse.plans.staging import reload_staging, reset_processed
-from meterhouse.sources.landing import open_delivery, scan_lines
+from meterhouse.plans.staging import check_delivery, reload_staging, reset_processed
+from meterhouse.sources.landing import open_delivery, scan_lines, write_files
 from meterhouse.sources.zone_list import read_zone_list, write_zone_list
+from tests.odd_tables import odd_tables
 from tests.support import HEADER, NOW, csv_line, lookup, records, settings, trip, write_csv
 
 
@@ -37,7 +38,7 @@ def test_line_numbers_survive_the_loss_of_persisted_lines(spark, tmp_path):
             for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
                 blocks.unpersist(True)
             spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-            assert lookup(delivery.lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
+            assert lookup(delivery.data_lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
 
 
 def test_a_reload_leaves_nothing_of_the_earlier_staging_and_reports_on_the_new(make_warehouse, tmp_path):
@@ -55,6 +56,28 @@ def test_a_reload_leaves_nothing_of_the_earlier_staging_and_reports_on_the_new(m
     assert [row.stage_id for row in report.first_rows] == list(range(1, 11))
 
 
+def test_archived_lines_survive_being_laid_out_as_files(spark, make_warehouse, tmp_path):
+    archived, landing = make_warehouse(trip_lines=odd_tables()["trip_lines"]).read(TRIP_LINES), str(tmp_path / "files")
+    write_files(archived, landing)
+    with open_delivery(scan_lines(spark.read, landing), landing) as delivery:
+        read_back = records(delivery.lines, "file_name", "line_no")
+    lines = records(archived, "file_name", "line_no")
+    assert read_back == [{**line, "line_text": line["line_text"].removeprefix("\ufeff")} for line in lines]
+
+
+def test_a_delivery_is_checked_without_being_staged(make_warehouse, tmp_path):
+    write_csv(tmp_path / "a.csv", [csv_line(), "", csv_line(extra="free"), "1,2"])
+    write_csv(tmp_path / "b.csv", [], header="something else")
+    warehouse = make_warehouse()
+
+    manifest = check_delivery(warehouse, str(tmp_path)).collect()
+
+    assert sorted(row[:6] for row in manifest) == [("a.csv", True, 3, 1, 1, 0), ("b.csv", False, 0, 0, 0, 0)]
+    quarantined = lookup(warehouse.read(MALFORMED_LINES), "line_no", "first_invalid")
+    assert quarantined == {4: "extra", 5: "tpep_pickup_datetime"}
+    assert warehouse.read(STAGE).isEmpty()
+
+
 def test_a_single_compressed_file_can_be_staged(make_warehouse, tmp_path):
     path = tmp_path / "april.csv.gz"
     path.write_bytes(gzip.compress(f"{HEADER}\r\n{csv_line()}\r\n{csv_line()}".encode()))

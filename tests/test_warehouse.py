@@ -1,4 +1,5 @@
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,9 @@ from meterhouse.model import FACTS, RATES, REJECTS, STAR_TABLES, VENDORS, ZONES
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
 from meterhouse.plans.setup import create_tables, describe_tables
-from meterhouse.sources.scratch import freeze, shared_folder
+from meterhouse.session import for_each
+from meterhouse.sources.files import Files
+from meterhouse.sources.scratch import freeze, scratch_folder, scratch_scope, shared_folder
 from meterhouse.sources.warehouse import Warehouse, conform
 from tests.support import NOW, lookup, records, trip
 
@@ -51,7 +54,7 @@ def test_a_failed_write_changes_none_of_its_tables(spark, make_warehouse):
 def test_a_branch_and_its_origin_change_apart(spark, make_warehouse, tmp_path):
     origin = make_warehouse()
     origin.append(VENDORS, vendor(spark, 200))
-    branch = origin.branch(str(tmp_path / "with space"), [VENDORS])
+    branch = origin.branch(str(tmp_path / "with space, and comma"), [VENDORS])
 
     origin.append(VENDORS, vendor(spark, 300))
     branch.append(VENDORS, vendor(spark, 400))
@@ -89,6 +92,14 @@ def test_frozen_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in frozen.inputFiles())
 
 
+def test_a_scope_gives_back_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = for_each(spark, partial(scratch_folder, spark), ["test", "test"])
+        assert all(map(Files(spark).exists, inside))
+    assert list(map(Files(spark).exists, [outside, *inside])) == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
