@@ -39,6 +39,11 @@ def minute_number(time: str) -> str:
     return period_number(time, 1)
 
 
+def day_number(time: str) -> str:
+    """The number of the day that holds ``time``, as ``unix_date`` counts."""
+    return period_number(time, MINUTES_PER_DAY)
+
+
 def minute_start(number: str) -> str:
     """The time at which the numbered minute starts."""
     return f"({EPOCH} + CAST({number} AS INTERVAL MINUTE))"

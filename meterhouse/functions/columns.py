@@ -26,6 +26,11 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def one_of(value: str, numbers: Iterable[int]) -> str:
+    """Whether the value is one of the numbers, of which there may be none."""
+    return f"{value} IN ({', '.join(f'{number}L' for number in numbers) or 'NULL'})"
+
+
 def flag(condition: str) -> str:
     """1 if the condition holds, 0 if it is false or unknown."""
     return f"IF({condition}, 1, 0)"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.columns import one_of
+from meterhouse.session import shuffle_partitions
 from meterhouse.sources.files import Files
 from meterhouse.sources.scratch import freeze
 
@@ -18,9 +20,9 @@ _ROW_BYTES = 16
 _COLUMN_BYTES = 8
 _TEXT_BYTES = 64
 
-# A key with more than this share of the rows is hot, and its rows are spread over that many tasks.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SALTS = 1024
+# Salts reach their partitions by hash, and it takes several per partition for that to come out even.
+_SALTS_PER_PARTITION = 8
+_MOST_SALTS = 2048
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -48,30 +50,50 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if is_small(rows) else rows
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """Give each row the columns of its match in ``table``, a stored table with one row per key.
+
+    A small table is broadcast and the rows don't move. A large one is joined with salt.
+    """
+    if is_small(table):
+        return _join(rows, table.hint("broadcast"), keys, how, nulls_match)
+    return salted_join(rows, table, keys, row_id, how, nulls_match)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: str, nulls_match: bool = False
 ) -> DataFrame:
-    """Keep the rows whose group is in ``groups``, which has one row per key, and give each its group's columns.
+    """Keep the rows whose group is in ``groups`` and give each its group's columns.
+
+    The groups are written out first, since only then is it known whether they are few.
+    """
+    return look_up(rows, freeze(groups), keys, row_id, nulls_match=nulls_match)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str, nulls_match: bool = False
+) -> DataFrame:
+    """A shuffle join in which the rows of each hot key are spread by ``row_id``.
 
-    If ``groups`` turns out small, it is broadcast and the rows don't move. Otherwise the rows of
-    hot keys are salted by ``row_id``, and only those groups are repeated for every salt.
+    A key is hot if it has more rows than one salt's share. One pass with a fixed-size sketch finds
+    those keys, and only their matches are repeated per salt.
     """
-    renamed = {key: f"group_{key}" for key in keys}
-    groups = freeze(groups).withColumnsRenamed(renamed)
-    same_key = " AND ".join(f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in renamed.items())
-    if is_small(groups):
-        return rows.join(groups.hint("broadcast"), F.expr(same_key)).drop(*renamed.values())
-
-    hot_hashes = rows.selectExpr(f"{_hash(keys)} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    hot = ", ".join(f"{value}L" for value in hot_hashes) or "NULL"
-    salt = f"IF({_hash(keys)} IN ({hot}), pmod(xxhash64({row_id}), {HOT_KEY_SALTS}), 0)"
-    salts = f"sequence(0L, IF({_hash(renamed.values())} IN ({hot}), {HOT_KEY_SALTS - 1}, 0))"
-    return (
-        rows.selectExpr("*", f"{salt} AS salt")
-        .join(groups.selectExpr("*", f"explode({salts}) AS group_salt"), F.expr(f"{same_key} AND salt = group_salt"))
-        .drop("salt", "group_salt", *renamed.values())
-    )
-
-
-def _hash(columns: Iterable[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
+    salts = min(shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION, _MOST_SALTS)
+    # Equal values of different types have different hashes.
+    table = table.withColumns({key: F.expr(f"CAST({key} AS {kind})") for key, kind in rows.dtypes if key in keys})
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], 1 / salts).first()[0]
+    is_hot = one_of(key_hash, hot_hashes)
+    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64({row_id}), {salts}), 0) AS salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {salts - 1}, 0))) AS salt")
+    return _join(salted, repeated, [*keys, "salt"], how, nulls_match).drop("salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return rows.join(table, list(keys), how)
+    renamed = {key: f"matched_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import wall_time
 from meterhouse.functions.columns import named, rows_of
-from meterhouse.model import AUDIT_COLUMNS, Table, roles_of
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.model import AUDIT_COLUMNS, FACTS, Table, roles_of
+from meterhouse.operators.joins import broadcast_if_small, look_up
 from meterhouse.operators.numbering import number_rows
 from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import conform
@@ -90,12 +90,12 @@ def rekey(
     keys = moves.select(*named(rows="count(*)", old="count(DISTINCT old_key)", new="count(DISTINCT new_key)")).first()
     if not keys.rows == keys.old == keys.new:
         raise ValueError(f"the mapping must leave each member of {table.name} with one key that no other has")
-    moves = broadcast_if_small(moves)
 
-    def moved(rows: DataFrame, key: str, **others: Column) -> DataFrame:
-        matched = rows.join(moves.withColumnRenamed("old_key", key), key, "left")
+    def moved(rows: DataFrame, row_id: str, key: str, **others: Column) -> DataFrame:
+        matched = look_up(rows, moves.withColumnRenamed("old_key", key), [key], row_id, "left")
         return matched.withColumns({key: F.expr(f"coalesce(new_key, {key})"), **others}).drop("new_key")
 
     for role in roles_of(table):
-        facts = moved(facts, role.key, rekeyed_at=F.expr(f"IF(new_key <> {role.key}, {wall_time(now)}, rekeyed_at)"))
-    return moved(dimension, table.key), facts
+        stamp = F.expr(f"IF(new_key <> {role.key}, {wall_time(now)}, rekeyed_at)")
+        facts = moved(facts, FACTS.key, role.key, rekeyed_at=stamp)
+    return moved(dimension, table.key, table.key), facts

@@ -12,7 +12,7 @@ from meterhouse.functions.clock import period_number
 from meterhouse.functions.columns import first_label, flag, named
 from meterhouse.functions.money import or_zero
 from meterhouse.model import CALENDAR, MEASURES, ROLES, Measure, Table, roles_of
-from meterhouse.operators.joins import is_small
+from meterhouse.operators.joins import is_small, salted_join
 from meterhouse.operators.policy import LoadPolicy
 
 OUT_OF_RANGE = "out_of_range"
@@ -24,10 +24,17 @@ def with_keys(trips: DataFrame, dimensions: Mapping[Table, DataFrame], policy: L
     Each dimension is first reduced to its lowest key per value, so a lookup never multiplies a trip.
     """
     for table, members in dimensions.items():
-        lookup = _lowest_keys(members, table, policy)
+        small = is_small(members.select(table.key, table.natural_key))
+        value, lowest = named(member=_match_value(table, table.natural_key, policy), member_key=f"min({table.key})")
+        # A dimension small enough to broadcast is also small enough to be grouped without a shuffle.
+        lowest_keys = (members.coalesce(1) if small else members).groupBy(value).agg(lowest)
         for role in roles_of(table):
+            keys = lowest_keys.withColumnRenamed("member_key", role.key)
             wanted = trips.selectExpr("*", f"{_match_value(table, policy.value_of(role.field), policy)} AS member")
-            trips = wanted.join(lookup.withColumnRenamed("member_key", role.key), "member", "left").drop("member")
+            if small:
+                trips = wanted.join(keys.hint("broadcast"), "member", "left").drop("member")
+            else:
+                trips = salted_join(wanted, keys, ["member"], "stage_id", "left").drop("member")
     return trips
 
 
@@ -71,14 +78,6 @@ def outcome(policy: LoadPolicy) -> str:
     return first_label({"loaded": f"{policy.eligible} AND reason IS NULL", "rejected": policy.eligible}, "pending")
 
 
-def _lowest_keys(members: DataFrame, table: Table, policy: LoadPolicy) -> DataFrame:
-    """A dimension small enough to broadcast is also small enough to be grouped without a shuffle."""
-    value, lowest = named(member=_match_value(table, table.natural_key, policy), member_key=f"min({table.key})")
-    if is_small(members.select(table.key, table.natural_key)):
-        return members.coalesce(1).groupBy(value).agg(lowest).hint("broadcast")
-    return members.groupBy(value).agg(lowest)
-
-
 def _match_value(table: Table, value: str, policy: LoadPolicy) -> str:
     return period_number(value, policy.grain_minutes) if table is CALENDAR else value
 

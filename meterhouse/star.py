@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.money import money_sum
 from meterhouse.model import DIMENSIONS, DROPOFF_ZONE, FACTS, PICKUP_ZONE, STAGE, Role, Table
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, look_up
 from meterhouse.sources.warehouse import Warehouse
 
 Labels = Mapping[Role, Sequence[str]]
@@ -53,13 +53,18 @@ class Star:
         return {table: self.table(table) for table in DIMENSIONS}
 
     def label(self, rows: DataFrame, labels: Labels, keep_unknown: bool = False) -> DataFrame:
-        """Join rows that hold fact keys to their members, adding the expressions listed for each role.
+        """Join facts, or totals per key, to their members, adding the expressions listed for each role.
 
         A row whose key has no member is dropped, or gets null labels with ``keep_unknown``.
         """
+        how = "left" if keep_unknown else "inner"
+        are_facts = FACTS.key in rows.columns
         for role, expressions in labels.items():
             members = self.table(role.dimension).selectExpr(f"{role.dimension.key} AS {role.key}", *expressions)
-            rows = rows.join(broadcast_if_small(members), role.key, "left" if keep_unknown else "inner")
+            if are_facts:
+                rows = look_up(rows, members, [role.key], FACTS.key, how)
+            else:
+                rows = rows.join(broadcast_if_small(members), role.key, how)
         return rows
 
     def trips(self, labels: Labels, keep_unknown: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import current_run_time
-from meterhouse.functions.columns import named
+from meterhouse.functions.columns import named, one_of
 from meterhouse.model import DISTINCT_TRIPS, PICKUP_TIME, STAGE, TRIP_FIELDS
 from meterhouse.operators.policy import STRICT, LoadPolicy
 from meterhouse.plans.dimensions import add_placeholder_zones
@@ -87,8 +87,8 @@ def keep_distinct_trips(warehouse: Warehouse, inbox: str, every: str | None = No
         trips = batch.selectExpr(*TRIP_FIELDS, f"trunc(CAST({PICKUP_TIME.field} AS DATE), 'month') AS {month}")
         marked = trips.selectExpr("*", "false AS seen")
         if warehouse.exists(DISTINCT_TRIPS):
-            months = ", ".join(map(str, trips.selectExpr(f"collect_set(unix_date({month}))").first()[0])) or "NULL"
-            stored = warehouse.read(DISTINCT_TRIPS).where(f"{month} IS NULL OR unix_date({month}) IN ({months})")
+            touched = one_of(f"unix_date({month})", trips.selectExpr(f"collect_set(unix_date({month}))").first()[0])
+            stored = warehouse.read(DISTINCT_TRIPS).where(f"{month} IS NULL OR {touched}")
             marked = marked.unionByName(stored.selectExpr("*", "true AS seen"))
         unseen = marked.groupBy(*TRIP_FIELDS, month).agg(*named(seen="any(seen)")).where("NOT seen")
         warehouse.append(DISTINCT_TRIPS, unseen, label)

@@ -8,11 +8,13 @@ import pyarrow as pa
 import pytest
 
 from meterhouse.functions.columns import literal
+from meterhouse.model import PICKUP_ZONE
 from meterhouse.operators.graph import linked_groups, page_rank, shortest_paths
 from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING, is_small, join_groups
 from meterhouse.operators.numbering import TASK_ROWS_SETTING, number_rows
 from meterhouse.sources.scratch import freeze
-from tests.support import lookup, records, settings
+from meterhouse.star import Star
+from tests.support import fact, lookup, records, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -58,6 +60,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
         assert largest_share_of_a_task(joined) < 0.25
 
 
+def test_a_hot_member_of_a_large_dimension_is_looked_up_by_many_tasks(spark, make_warehouse, as_if_huge):
+    origins = {n: 1 if n % 10 else 9 for n in range(2000)}
+    star = Star(spark, make_warehouse(fact_trips=[fact(n, origin=origin) for n, origin in origins.items()]).folder)
+    with settings(spark, FIXED_PARTITIONS):
+        trips = star.trips({PICKUP_ZONE: ["location_id"]}, keep_unknown=True)
+        assert lookup(trips, "viaje_id", "location_id") == {n: 1 if n % 10 else None for n in origins}
+        assert largest_share_of_a_task(trips) < 0.25
+
+
 def test_rows_that_compress_well_are_not_taken_for_few(spark):
     zeros = freeze(spark.range(100_000).selectExpr("0 AS key"))
     assert is_small(zeros)
