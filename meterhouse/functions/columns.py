@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LONGEST_LIST = 5000
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
@@ -31,6 +33,13 @@ def one_of(value: str, numbers: Iterable[int]) -> str:
     return f"{value} IN ({', '.join(f'{number}L' for number in numbers) or 'NULL'})"
 
 
+def covering(value: str, numbers: Collection[int]) -> str:
+    """A filter for pruning that lets at least these numbers through: a list if they are few, else their range."""
+    if len(numbers) > _LONGEST_LIST:
+        return f"{value} BETWEEN {min(numbers)} AND {max(numbers)}"
+    return one_of(value, numbers)
+
+
 def flag(condition: str) -> str:
     """1 if the condition holds, 0 if it is false or unknown."""
     return f"IF({condition}, 1, 0)"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.columns import named, union_all
 from meterhouse.operators.joins import broadcast_if_small, is_small
-from meterhouse.session import shuffle_partitions
 from meterhouse.sources.scratch import freeze
 
 _RANK_STEPS_PER_WRITE = 10
@@ -78,7 +77,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     paths = edges.selectExpr("*", "1 AS hops", "true AS improved")
     while not paths.where("improved").isEmpty():
-        paths = paths.repartition(shuffle_partitions(paths.sparkSession), "src")
+        paths = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "src")
         for _ in range(_PATH_STEPS_PER_WRITE):
             extended = paths.withColumnRenamed("dst", "via").join(moves, ["via", "improved"]).where("src <> dst")
             paths = extended.groupBy("src", "dst").agg(*candidates).select("src", "dst", *best)

@@ -37,7 +37,10 @@ def delete_members(warehouse: Warehouse, table: Table, requests: DataFrame) -> D
 
 
 def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: datetime) -> None:
-    """Change surrogate keys from ``old_key`` to ``new_key``, in the dimension and all facts at once."""
+    """Change surrogate keys from ``old_key`` to ``new_key``, in the dimension and all facts at once.
+
+    Look at the orphans first: their keys stay, so one that equals a new key gains a wrong member.
+    """
     dimension, facts = rekey(warehouse.read(table), warehouse.read(FACTS), table, mapping, now)
     warehouse.replace_together({table: dimension, FACTS: facts})
 

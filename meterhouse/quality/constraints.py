@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.functions.columns import all_present, flag, named, rows_of, union_all
 from meterhouse.functions.money import as_money, money_sum
 from meterhouse.model import (
+    AUDIT_COLUMNS,
     CALENDAR,
     DIMENSIONS,
     FACTS,
@@ -40,10 +41,29 @@ REQUIRED_COLUMNS = {
 
 NATURAL_KEYS = {STAGE: TRIP_IDENTITY, FACTS: FOREIGN_KEYS, **{table: (table.natural_key,) for table in DIMENSIONS}}
 
-# Per source table: the warehouse column that a text feeds, the text, and the column's greatest length.
+# The columns of a dimension that may be null, besides its audit times.
+OPTIONAL_ATTRIBUTES = ("es_feriado", "nombre_feriado", "servicio_zona", "es_aeropuerto", "tarifa_descripcion")
+
+# The greatest length, in characters, of each text column.
 TEXT_LENGTHS = {
-    STAGE: (("store_and_fwd_flag", "store_and_fwd_flag", 1),),
-    ZONE_LIST: (("zona", "zone_name", 100), ("distrito", "borough", 50), ("servicio_zona", "service_zone", 50)),
+    "nombre_dia_semana": 10,
+    "nombre_mes": 10,
+    "anio_mes": 7,
+    "nombre_feriado": 50,
+    "zona": 100,
+    "distrito": 50,
+    "servicio_zona": 50,
+    "proveedor_nombre": 100,
+    "metodo_pago_nombre": 50,
+    "tarifa_tipo": 50,
+    "tarifa_descripcion": 255,
+    "store_and_fwd_flag": 1,
+}
+
+# Per source table: the warehouse's text columns, and the incoming text that feeds each.
+INCOMING_TEXTS = {
+    STAGE: {"store_and_fwd_flag": "store_and_fwd_flag"},
+    ZONE_LIST: {"zona": "zone_name", "distrito": "borough", "servicio_zona": "service_zone"},
 }
 
 
@@ -101,8 +121,8 @@ def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming values against the numeric ranges and text lengths of the columns they feed."""
     star = Star(spark, folder)
     ranges = {
-        table: [(name, f"length({text})", 0, longest) for name, text, longest in texts]
-        for table, texts in TEXT_LENGTHS.items()
+        table: [(name, f"length({text})", 0, TEXT_LENGTHS[name]) for name, text in texts.items()]
+        for table, texts in INCOMING_TEXTS.items()
     }
     ranges[STAGE] += [(each.name, STRICT.measure_sources[each.name], each.low, each.high) for each in MEASURES]
 
@@ -120,6 +140,25 @@ def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of each dimension: the members in which a required value is missing or a text is too long."""
+    star = Star(spark, folder)
+
+    def summary(name: str) -> str:
+        missing = "false" if name in OPTIONAL_ATTRIBUTES else f"{name} IS NULL"
+        too_long = f"length({name}) > {TEXT_LENGTHS[name]}" if name in TEXT_LENGTHS else "false"
+        return f"""named_struct(
+            'column_name', '{name}', 'checked', count(*),
+            'missing', count_if({missing}), 'too_long', count_if({too_long}))"""
+
+    def check(table: Table) -> DataFrame:
+        summaries = ", ".join(summary(name) for name in table.columns if name not in AUDIT_COLUMNS)
+        columns = star.table(table).selectExpr(f"array({summaries}) AS columns")
+        return columns.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+
+    return union_all(map(check, DIMENSIONS))
+
+
 def find_orphans(star: Star) -> DataFrame:
     """The facts with keys that have no member: ``broken_keys`` names them and ``broken_count`` counts them."""
     found = {role: f"{role.name}_found" for role in ROLES}

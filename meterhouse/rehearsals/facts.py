@@ -30,15 +30,8 @@ from meterhouse.operators.numbering import number_rows
 from meterhouse.operators.policy import LENIENT, STRICT
 from meterhouse.operators.trips import with_keys
 from meterhouse.plans.dimensions import add_codes, add_placeholder_zones, extend_calendar
-from meterhouse.plans.facts import (
-    FactLoad,
-    backfill,
-    fetch_batch,
-    freeze_batch,
-    load_facts,
-    load_in_batches,
-    retry_rejects,
-)
+from meterhouse.plans.fact_load import FactLoad
+from meterhouse.plans.facts import backfill, fetch_batch, freeze_batch, load_facts, load_in_batches, retry_rejects
 from meterhouse.quality.after_load import fact_preview
 from meterhouse.quality.before_load import compare_policies
 from meterhouse.rehearsals.setting import STAGED_FIRST_DAY, STAGED_LAST_DAY, STAGED_RUN_TIME, private_branch
@@ -123,8 +116,7 @@ def load_policy_comparison(
 def rejected_trips(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
     """The quarantine of waiting trips that the minute-grain load can't place, each with its first failing check."""
     warehouse = private_branch(spark, folder, STAGE, *DIMENSIONS)
-    load = FactLoad(warehouse, warehouse.read(STAGE), STRICT, now)
-    load.store_rejects(load.judged)
+    FactLoad(warehouse, warehouse.read(STAGE), STRICT, now).store_rejects()
     return warehouse.read(REJECTS).select("stage_id", "reason", "archivo_origen", "total_amount")
 
 
@@ -137,7 +129,7 @@ def resume_interrupted_load(
     """
     warehouse = private_branch(spark, folder, *STAR_TABLES)
     cut_off = FactLoad(warehouse, warehouse.read(STAGE), STRICT.between(date.min, stopped_at), now)
-    cut_off.store_facts(cut_off.judged)
+    cut_off.store_facts()
 
     load_facts(Warehouse(spark, warehouse.folder), STRICT, now)
 

@@ -7,12 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.clock import wall_time
+from meterhouse.functions.columns import named
 from meterhouse.model import CALENDAR, DAILY_SUMMARY, DIMENSIONS, FACTS, ZONE_LIST, ZONES
 from meterhouse.operators.numbering import number_rows
-from meterhouse.plans.maintenance import deduplicate_facts, delete_members, quarantine_orphans, rekey_members
+from meterhouse.plans.maintenance import (
+    compact_facts,
+    deduplicate_facts,
+    delete_members,
+    quarantine_orphans,
+    rekey_members,
+)
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
 from meterhouse.rehearsals.setting import STAGED_RUN_TIME, private_branch
-from meterhouse.star import ROUTE_KEYS
+from meterhouse.star import ROUTE_KEYS, TRIPS_AND_REVENUE
 
 
 def zones_delete_restricted(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +51,13 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.select("viaje_id", "broken_keys", "broken_count", "monto_total_usd")
 
 
+def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips and revenue in each date folder after the fact table is compacted; null holds the undated ones."""
+    warehouse = private_branch(spark, folder, FACTS, CALENDAR)
+    compact_facts(warehouse)
+    return warehouse.read(FACTS).groupBy(*named(pickup_date=FACTS.partition_by)).agg(*named(**TRIPS_AND_REVENUE))
+
+
 def star_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table of labelled facts, as exported."""
     return export_wide_trips(private_branch(spark, folder, FACTS, *DIMENSIONS))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import current_run_time
-from meterhouse.functions.columns import named, one_of
+from meterhouse.functions.columns import covering, named
 from meterhouse.model import DISTINCT_TRIPS, PICKUP_TIME, STAGE, TRIP_FIELDS
 from meterhouse.operators.policy import STRICT, LoadPolicy
 from meterhouse.plans.dimensions import add_placeholder_zones
-from meterhouse.plans.facts import FactLoad
+from meterhouse.plans.fact_load import FactLoad
 from meterhouse.plans.staging import append_to_staging
+from meterhouse.session import run_together
 from meterhouse.sources.landing import scan_lines
 from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import Warehouse
@@ -69,8 +71,12 @@ def load_arriving_rows(
 
 def _load(warehouse: Warehouse, staged: DataFrame, policy: LoadPolicy, now: datetime, mark: bool) -> None:
     """Nobody is there to add a zone in time, so each new one gets its placeholder before its trips load."""
-    add_placeholder_zones(warehouse, staged, now)
-    FactLoad(warehouse, staged, policy, now).run(mark)
+    load, _ = run_together(
+        warehouse.spark,
+        partial(FactLoad, warehouse, staged, policy, now),
+        partial(add_placeholder_zones, warehouse, staged, now),
+    )
+    load.run(mark)
 
 
 def keep_distinct_trips(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
@@ -87,7 +93,7 @@ def keep_distinct_trips(warehouse: Warehouse, inbox: str, every: str | None = No
         trips = batch.selectExpr(*TRIP_FIELDS, f"trunc(CAST({PICKUP_TIME.field} AS DATE), 'month') AS {month}")
         marked = trips.selectExpr("*", "false AS seen")
         if warehouse.exists(DISTINCT_TRIPS):
-            touched = one_of(f"unix_date({month})", trips.selectExpr(f"collect_set(unix_date({month}))").first()[0])
+            touched = covering(f"unix_date({month})", trips.selectExpr(f"collect_set(unix_date({month}))").first()[0])
             stored = warehouse.read(DISTINCT_TRIPS).where(f"{month} IS NULL OR {touched}")
             marked = marked.unionByName(stored.selectExpr("*", "true AS seen"))
         unseen = marked.groupBy(*TRIP_FIELDS, month).agg(*named(seen="any(seen)")).where("NOT seen")

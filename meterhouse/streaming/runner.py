@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from meterhouse.model import Table, ddl
+from meterhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from meterhouse.sources.scratch import scratch_scope
 from meterhouse.sources.warehouse import Warehouse
 
@@ -41,14 +42,29 @@ def run_stream(
         with scratch_scope():
             store(batch, f"{stream}-{number}")
 
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{stream}")
         .foreachBatch(store_batch)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    query = writer.start() if output_mode == "append" else _start_with_few_stores(warehouse.spark, writer)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start_with_few_stores(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start an aggregating stream with at most one state store per core.
+
+    A stream gets one store per shuffle partition and saves every one of them in every batch. That
+    setting is sized for the fact table, whereas the state holds only a summary. The stream copies
+    the session's settings as it starts, so they can be put back at once.
+    """
+    partitions = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

@@ -6,7 +6,7 @@ from meterhouse.functions.clock import week_in_year
 from meterhouse.model import CALENDAR, DIMENSIONS, REJECTED_ZONES, ZONE_LIST, ZONES
 from meterhouse.operators.calendar import calendar_minutes
 from meterhouse.plans.dimensions import extend_calendar, merge_zone_list, update_dimensions
-from meterhouse.quality.constraints import check_calendar_attributes
+from meterhouse.quality.constraints import check_calendar_attributes, check_dimension_values
 from meterhouse.sources.zone_list import read_zone_list
 from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, at, calendar, lookup, minute, records, trip, zone
 
@@ -89,3 +89,10 @@ def test_calendar_attributes_that_break_their_rule_are_found(spark, make_warehou
     warehouse = make_warehouse(dim_tiempo=[minute(at("08:00"), dia_semana=7), minute(at("09:00")), minute(year_end)])
     broken = check_calendar_attributes(spark, warehouse.folder).where("violations > 0")
     assert lookup(broken, "column_name", "first_violation") == {"dia_semana": at("08:00"), "semana_anio": year_end}
+
+
+def test_missing_and_overlong_attributes_are_found(spark, make_warehouse):
+    zones = [zone(1, zona="ñ" * 100), zone(2, zona="n" * 101), zone(3, distrito=None, es_aeropuerto=None)]
+    checks = check_dimension_values(spark, make_warehouse(dim_ubicacion=zones).folder)
+    broken = sorted(map(tuple, checks.where("missing + too_long > 0").collect()))
+    assert broken == [("dim_ubicacion", "distrito", 3, 1, 0), ("dim_ubicacion", "zona", 3, 0, 1)]
