@@ -65,12 +65,14 @@ def judge(trips: DataFrame, dimensions: Mapping[Table, DataFrame], policy: LoadP
     The checks are the roles of the given dimensions, in the fact's column order, and then the
     measures' ranges.
     """
-    measured = with_measures(with_keys(trips, dimensions, policy), policy)
+    measured = with_measures(trips, policy)
     if policy.clamps:
         measured = clamp_measures(measured)
+    # Below the joins the range check runs once. Above them, a filter on the reason would repeat it.
+    checked = measured.selectExpr("*", f"{' OR '.join(map(_outside, MEASURES))} AS {OUT_OF_RANGE}")
     failures = {role.name: f"{role.key} IS NULL" for role in ROLES if role.dimension in dimensions}
-    failures[OUT_OF_RANGE] = " OR ".join(map(_outside, MEASURES))
-    return measured.selectExpr("*", f"{first_label(failures)} AS reason")
+    reason = first_label({**failures, OUT_OF_RANGE: OUT_OF_RANGE})
+    return with_keys(checked, dimensions, policy).selectExpr(f"* EXCEPT ({OUT_OF_RANGE})", f"{reason} AS reason")
 
 
 def outcome(policy: LoadPolicy) -> str:
