@@ -10,7 +10,7 @@ from meterhouse.functions.columns import named, rows_of, union_all
 from meterhouse.model import PICKUP_TIME, PICKUP_ZONE
 from meterhouse.operators.joins import join_groups
 from meterhouse.operators.numbering import number_rows
-from meterhouse.sources.scratch import freeze
+from meterhouse.sources.scratch import freeze, gathered
 from meterhouse.star import PICKUP_DATE, ROUTE_IDS, ROUTE_KEYS, Star
 
 QUANTILE_MEASURES = ("distancia_millas", "duracion_minutos", "monto_total_usd")
@@ -102,7 +102,7 @@ def stratified_trip_sample(spark: SparkSession, folder: str, one_in: int = 100,
         .select("*", *named(quota=f"(stratum_trips + {one_in - 1}) DIV {one_in}", before_lot="through_lot - in_lot"))
         .where("before_lot < quota AND quota <= through_lot")
     )
-    contenders = freeze(join_groups(tickets, quotas, [zone], "viaje_id").where("lot <= last_lot"))
+    contenders = freeze(gathered(join_groups(tickets, quotas, [zone], "viaje_id").where("lot <= last_lot")))
     last_lot = number_rows(contenders.where("lot = last_lot"), "place", ["ticket", "viaje_id"], [zone], "ticket")
     return union_all([contenders.where("lot < last_lot"), last_lot.where("before_lot + place <= quota")]).selectExpr(
         "viaje_id", zone, "monto_total_usd", "stratum_trips", "stratum_trips / quota AS weight"

@@ -50,10 +50,12 @@ def _predict_later_trips(
     Hashing the categories takes no pass over the data, and copes with those that training never saw.
     """
     classes = ["label AS class"] if isinstance(regression, LogisticRegression) else []
+    # On a binary grid, equal means are exactly equal. The solver would blow floating-point noise up into a feature.
+    mean_log_miles = "rint(avg(log_miles) * 1024) / 1024"
     cells = freeze(
         trips.where("training")
         .groupBy(*categories, *map(F.expr, ["floor(log_miles * 3) AS distance_band", *classes]))
-        .agg(*named(weight="count(*)", log_miles="avg(log_miles)", label="avg(label)"))
+        .agg(*named(weight="count(*)", log_miles=mean_log_miles, label="avg(label)"))
     )
     later = trips.where("NOT training")
     trained_on = cells.selectExpr("sum(weight)").first()[0]

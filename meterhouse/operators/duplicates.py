@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.columns import named
 from meterhouse.operators.joins import join_groups
-from meterhouse.sources.scratch import freeze
+from meterhouse.sources.scratch import freeze, gathered
 
 
 def later_copies(rows: DataFrame, row_id: str, content: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +22,7 @@ def later_copies(rows: DataFrame, row_id: str, content: Sequence[str], carried:
     """
     rows = rows.selectExpr(row_id, *content, *carried, f"xxhash64({', '.join(content)}) AS fingerprint")
     shared = rows.groupBy("fingerprint").count().where("count > 1").drop("count")
-    suspects = freeze(join_groups(rows, shared, ["fingerprint"], row_id).drop("fingerprint"))
+    suspects = freeze(gathered(join_groups(rows, shared, ["fingerprint"], row_id).drop("fingerprint")))
     of_original = {f"original_{column}": f"min_by({column}, {row_id})" for column in carried}
     groups = suspects.groupBy(*content).agg(*named(original_id=f"min({row_id})", copies="count(*)", **of_original))
     return join_groups(suspects, groups, content, row_id, nulls_match=True).where(f"{row_id} > original_id")

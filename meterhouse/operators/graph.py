@@ -65,7 +65,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = freeze(edges.where("src <> dst").select("src", "dst", "cost"))
     onward = edges.selectExpr("src AS via", "true AS improved", "dst", "cost AS added")
     stay = edges.select("dst").distinct().selectExpr("dst AS via", "explode(array(true, false)) AS improved", "dst")
-    moves = broadcast_if_small(union_all([onward, stay]))
+    moves = broadcast_if_small(freeze(union_all([onward, stay])))
     candidates = named(
         cost="min(cost) FILTER (WHERE added IS NULL)",
         hops="min(hops) FILTER (WHERE added IS NULL)",

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.columns import one_of
 from meterhouse.session import shuffle_partitions
-from meterhouse.sources.files import Files
-from meterhouse.sources.scratch import freeze
+from meterhouse.sources.scratch import freeze, row_bound
 
 BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -26,23 +25,14 @@ _MOST_SALTS = 2048
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows``, which only project, filter or group Parquet files, fit the broadcast limit.
+    """Whether ``rows``, which only project, filter or group a stored table, fit the broadcast limit.
 
-    The files' footers give a bound on the number of rows. Their size alone would not do, since
-    keys and codes compress to almost nothing.
+    This goes by the number of rows. The files' size would not do, since keys and codes compress to
+    almost nothing.
     """
-    files = rows.inputFiles()
-    if not files or not all(file.endswith(".parquet") for file in files):
-        return False
-    spark = rows.sparkSession
-    room = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     width = _ROW_BYTES + sum(_COLUMN_BYTES + _TEXT_BYTES * kind.count("string") for _, kind in rows.dtypes)
-    storage = Files(spark)
-    for file in files:
-        room -= storage.parquet_rows(file) * width
-        if room < 0:
-            return False
-    return True
+    return row_bound(rows) * width < limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from meterhouse.operators.calendar import calendar_minutes
 from meterhouse.operators.members import absent_members, as_new_members, upsert
 from meterhouse.operators.zones import PLACEHOLDER_ORDER, placeholder_zones, screen_zone_list
 from meterhouse.session import for_each, run_together
-from meterhouse.sources.scratch import count_frozen, freeze
+from meterhouse.sources.scratch import freeze, row_bound
 from meterhouse.sources.seeds import STANDARD_CODES, Seed
 from meterhouse.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def add_absent(
     """Append the candidates that the dimension lacks, keyed in ``order``, and return those candidates."""
     dimension = warehouse.read(table)
     absent = freeze(absent_members(dimension, candidates, table))
-    if count := count_frozen(absent):
+    if count := row_bound(absent):
         warehouse.append(table, as_new_members(dimension, absent, table, now, order, count))
     return absent
 

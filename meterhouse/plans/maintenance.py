@@ -20,10 +20,10 @@ from meterhouse.model import (
     Table,
 )
 from meterhouse.operators.duplicates import later_copies
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, is_small
 from meterhouse.operators.members import judge_deletes, rekey
 from meterhouse.quality.constraints import find_orphans
-from meterhouse.sources.scratch import freeze
+from meterhouse.sources.scratch import freeze, gathered, row_bound
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.star import Star
 
@@ -41,8 +41,9 @@ def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: d
 
     Look at the orphans first: their keys stay, so one that equals a new key gains a wrong member.
     """
-    dimension, facts = rekey(warehouse.read(table), warehouse.read(FACTS), table, mapping, now)
-    warehouse.replace_together({table: dimension, FACTS: facts})
+    members = warehouse.read(table)
+    dimension, facts = rekey(members, warehouse.read(FACTS), table, mapping, now)
+    warehouse.replace_together({table: dimension, FACTS: _still_by_day(facts, members)})
 
 
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
@@ -50,14 +51,15 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.read(FACTS)
     copies = later_copies(facts, "viaje_id", [*FOREIGN_KEYS, *MEASURE_NAMES, "store_and_fwd_flag"])
     removed = freeze(copies.selectExpr("viaje_id", "original_id AS kept_viaje_id", "monto_total_usd"))
-    if not removed.isEmpty():
-        warehouse.replace(FACTS, facts.join(broadcast_if_small(removed), "viaje_id", "left_anti"))
+    if row_bound(removed):
+        ids = removed.select("viaje_id")
+        warehouse.replace(FACTS, _still_by_day(facts.join(broadcast_if_small(ids), "viaje_id", "left_anti"), ids))
     return removed
 
 
 def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     """Store a copy of every fact with a key that has no member, and return the stored table."""
-    warehouse.replace(ORPHANS, find_orphans(Star(warehouse.spark, warehouse.folder)))
+    warehouse.replace(ORPHANS, gathered(find_orphans(Star(warehouse.spark, warehouse.folder))))
     return warehouse.read(ORPHANS)
 
 
@@ -77,3 +79,8 @@ def compact_tables(warehouse: Warehouse) -> None:
     compact_facts(warehouse)
     appended = filter(warehouse.exists, (STAGE, STAGED_FILES, REJECTS, DISTINCT_TRIPS, *DIMENSIONS))
     warehouse.replace_together({table: warehouse.read(table) for table in appended})
+
+
+def _still_by_day(facts: DataFrame, joined_with: DataFrame) -> DataFrame:
+    """A join that can't broadcast scatters the days, and every task would then write a file for each of them."""
+    return facts if is_small(joined_with) else facts.hint("rebalance", FACTS.partition_by)

@@ -29,9 +29,11 @@ from meterhouse.star import PICKUP_DATE, Star
 
 def export_wide_trips(warehouse: Warehouse) -> DataFrame:
     """Replace the wide table: every fact with the labels of its seven roles, divided by pickup date."""
-    labels = {
+    times = {
         PICKUP_TIME: [PICKUP_DATE, "fecha_completa AS pickup_time"],
         DROPOFF_TIME: ["fecha_completa AS dropoff_time"],
+    }
+    texts = {
         PICKUP_ZONE: ["zona AS pickup_zone", "distrito AS pickup_borough"],
         DROPOFF_ZONE: ["zona AS dropoff_zone", "distrito AS dropoff_borough"],
         VENDOR: ["proveedor_nombre"],
@@ -40,8 +42,8 @@ def export_wide_trips(warehouse: Warehouse) -> DataFrame:
     }
     star = Star(warehouse.spark, warehouse.folder)
     # The texts are joined on after the shuffle, which then moves only keys and measures.
-    dated = star.trips({PICKUP_TIME: labels.pop(PICKUP_TIME)}, keep_unknown=True).hint("rebalance", "pickup_date")
-    warehouse.replace(WIDE_TRIPS, star.label(dated, labels, keep_unknown=True))
+    dated = star.trips(times, keep_unknown=True).hint("rebalance", "pickup_date")
+    warehouse.replace(WIDE_TRIPS, star.label(dated, texts, keep_unknown=True))
     return warehouse.read(WIDE_TRIPS).select(*WIDE_TRIPS.columns)
 
 

@@ -11,7 +11,7 @@ from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import join_groups
 from meterhouse.operators.numbering import first_rows, number_rows
 from meterhouse.operators.policy import HAS_TIMES, HAS_VENDOR, HAS_ZONES, IS_WAITING
-from meterhouse.sources.scratch import count_frozen, freeze
+from meterhouse.sources.scratch import freeze, gathered, row_bound
 from meterhouse.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 10
@@ -34,7 +34,8 @@ def stage_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_preview(spark: SparkSession, folder: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first staged rows, for a look at how the fields were read."""
-    return first_rows(Warehouse(spark, folder).read(STAGE), STAGE.key, rows).drop(*STAGE.tracking).orderBy(STAGE.key)
+    staged = Warehouse(spark, folder).read(STAGE).drop(*STAGE.tracking)
+    return first_rows(staged, STAGE.key, rows).orderBy(STAGE.key).limit(rows)
 
 
 def stage_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +97,10 @@ def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
     comparable = staged.where(f"total_amount <> 0 AND {all_present(TRIP_IDENTITY)}").selectExpr(
         "stage_id", *TRIP_IDENTITY, "total_amount", "abs(total_amount) AS amount", "total_amount < 0 AS is_refund"
     )
-    mirrored = freeze(join_groups(comparable, comparable.where("is_refund").select(*trip).distinct(), trip, "stage_id"))
+    refunded = comparable.where("is_refund").select(*trip).distinct()
+    mirrored = freeze(gathered(join_groups(comparable, refunded, trip, "stage_id")))
     pairs = (
-        number_rows(mirrored, "place", ["stage_id"], within=[*trip, "is_refund"], count=count_frozen(mirrored))
+        number_rows(mirrored, "place", ["stage_id"], within=[*trip, "is_refund"], count=row_bound(mirrored))
         .groupBy(*trip, "place")
         .agg(
             *named(

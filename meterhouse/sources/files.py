@@ -7,7 +7,9 @@ from functools import lru_cache, partial, reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FEW_FILES = 16
 
 
 @lru_cache
@@ -45,8 +47,15 @@ class Files:
         listing = self._java("org.apache.commons.lang3.ArrayUtils.toString")(paths)[1:-1]
         return sorted(f",{listing}".split(f",{system.makeQualified(location).toString()}/")[1:])
 
-    def parquet_rows(self, uri: str) -> int:
-        """The number of rows in a Parquet file, from its footer."""
+    def rows_in_footers(self, rows: DataFrame) -> int | None:
+        """The number of rows in the files that ``rows`` reads; None unless they are a few Parquet files."""
+        uris = rows._jdf.inputFiles()
+        if not 0 < len(uris) <= _FEW_FILES:
+            return None
+        uris = list(uris)
+        return sum(map(self._parquet_rows, uris)) if all(uri.endswith(".parquet") for uri in uris) else None
+
+    def _parquet_rows(self, uri: str) -> int:
         location = self._java("org.apache.hadoop.fs.Path")(unquote(uri))
         file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile.fromPath")(location, self._configuration)
         options = self._java("org.apache.parquet.HadoopReadOptions.builder")(self._configuration).build()

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.sources.files import Files
 
-_FEW_FILES = 16
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,10 +50,18 @@ def freeze(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def count_frozen(frozen: DataFrame) -> int:
-    """The number of rows that ``freeze`` wrote. For a few files, reading their footers is quicker than a job."""
-    files = frozen.inputFiles()
-    return sum(map(Files(frozen.sparkSession).parquet_rows, files)) if len(files) <= _FEW_FILES else frozen.count()
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows that a filter has left thinly spread over a large scan, regrouped so that they make few files."""
+    return rows.hint("rebalance")
+
+
+def row_bound(rows: DataFrame) -> int:
+    """The number of stored rows, or an upper bound on it if they are filtered or grouped.
+
+    For a few files, reading their footers is quicker than a job. Not for joined or exploded rows.
+    """
+    count = Files(rows.sparkSession).rows_in_footers(rows)
+    return rows.count() if count is None else count
 
 
 @contextmanager

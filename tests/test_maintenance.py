@@ -8,7 +8,7 @@ from meterhouse.plans.facts import load_facts
 from meterhouse.plans.maintenance import compact_tables, deduplicate_facts, delete_members, rekey_members
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
 from meterhouse.quality.constraints import IntegrityError, require_no_orphans
-from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, fact, lookup, records, trip
+from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, fact, lookup, records, settings, trip
 
 
 def mapping(spark, pairs):
@@ -54,6 +54,14 @@ def test_deduplication_keeps_the_first_copy_and_tells_null_from_zero(make_wareho
     assert deduplicate_facts(warehouse).isEmpty()
 
 
+def test_a_rewrite_that_shuffles_still_leaves_few_files_per_day(make_warehouse, as_if_huge):
+    warehouse = make_warehouse(fact_trips=[fact(n, duracion_minutos=n // 2) for n in range(200)])
+    with settings(warehouse.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        deduplicate_facts(warehouse)
+    assert warehouse.read(FACTS).count() == 100
+    assert len(warehouse.read(FACTS).inputFiles()) == 1
+
+
 def test_compaction_files_imported_facts_under_their_dates(make_warehouse):
     imported = [fact(1), fact(2, "2019-03-10 02:30"), fact(3, tiempo_recogida_id=-1)]
     warehouse = make_warehouse(fact_trips=imported, stage_trips=[trip(1)])

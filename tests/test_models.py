@@ -80,6 +80,25 @@ def test_odd_later_trips_get_predictions_that_ignore_their_outcome(spark, make_w
     assert predicted(102) == pytest.approx(first)
 
 
+def test_plain_rules_are_learned_from_one_day_and_hold_on_the_next(spark, make_warehouse):
+    """Trips from zone 1 take twice as long, and nine in ten of them are paid by card, against one in ten."""
+
+    def ride(n, day):
+        origin, fare = 1 + n % 2, 10 + n % 7
+        by_card = (n // 2 % 10 > 0) == (origin == 1)
+        outcome = {"duracion_minutos": 40 // origin, "pago_id": 101 if by_card else 102, "propina_usd": fare / 5}
+        return fact(n, f"{day} 10:00", origin, tarifa_base_usd=fare, **outcome)
+
+    rides = [ride(n, FIRST_DAY if n < 2000 else LAST_DAY) for n in range(2040)]
+    folder = make_warehouse(fact_trips=rides).folder
+    minutes, tips, chances = (lookup(job(spark, folder, LAST_DAY), "viaje_id", it) for it, job in PREDICTIONS.items())
+
+    later = {row["viaje_id"]: row for row in rides[2000:]}
+    assert minutes == pytest.approx({n: row["duracion_minutos"] for n, row in later.items()}, rel=0.01)
+    assert tips == pytest.approx({n: row["propina_usd"] for n, row in later.items() if row["pago_id"] == 101})
+    assert chances == pytest.approx({n: 0.1 if n % 2 else 0.9 for n in later}, abs=0.02)
+
+
 def test_predicting_without_earlier_trips_is_refused(spark, make_warehouse):
     with pytest.raises(ValueError, match="no trips to learn from"):
         predict_trip_duration(spark, make_warehouse(fact_trips=[fact(1)]).folder, FIRST_DAY)

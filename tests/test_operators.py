@@ -69,10 +69,11 @@ def test_a_hot_member_of_a_large_dimension_is_looked_up_by_many_tasks(spark, mak
         assert largest_share_of_a_task(trips) < 0.25
 
 
-def test_rows_that_compress_well_are_not_taken_for_few(spark):
-    zeros = freeze(spark.range(100_000).selectExpr("0 AS key"))
+@pytest.mark.parametrize("files", [0, 1, 40])
+def test_rows_that_compress_well_are_not_taken_for_few(spark, files):
+    zeros = spark.range(100_000, numPartitions=files or 1).selectExpr("0 AS key")
+    zeros = freeze(zeros) if files else zeros
     assert is_small(zeros)
-    assert not is_small(spark.range(1))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
         assert not is_small(zeros)
 

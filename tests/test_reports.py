@@ -78,6 +78,14 @@ def test_quantiles_are_close_in_rank(spark, larger_folder):
     assert not exact
 
 
+def test_wild_values_and_undated_trips_do_not_move_the_quartiles(spark, make_warehouse):
+    totals = ["-999999.99", 0, 10, 10, 20, 30, "999999.99"]
+    rows = [fact(n, monto_total_usd=total) for n, total in enumerate(totals)] + [fact(9, tiempo_recogida_id=-1)]
+    quantiles = approx_measure_quantiles(spark, make_warehouse(fact_trips=rows).folder)
+    (row,) = quantiles.where("measure = 'monto_total_usd'").collect()
+    assert tuple(row) == ("2019-03", "monto_total_usd", 7, 0, 10, 30, 999999.99)
+
+
 def test_distinct_routes_are_close_even_beyond_the_sketch_size(spark, make_warehouse):
     routes = [(origin, destination) for origin in range(250) for destination in range(200)]
     rides = [("10:00", route) for route in routes[:40_000]] + [("2019-03-10 10:00", route) for route in routes[20_000:]]
