@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,6 +13,9 @@ from meterhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from meterhouse.sources.scratch import scratch_scope
 from meterhouse.sources.warehouse import Warehouse
 
+# Starting a stream touches state that the whole session shares, so threads take turns at it.
+_STARTING = Lock()
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every unseen file. By default Spark skips those a week older than the newest."""
@@ -42,13 +46,14 @@ def run_stream(
         with scratch_scope():
             store(batch, f"{stream}-{number}")
 
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{stream}")
-        .foreachBatch(store_batch)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    query = writer.start() if output_mode == "append" else _start_with_few_stores(warehouse.spark, writer)
+    with _STARTING:
+        writer = (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.folder}/_streams/{stream}")
+            .foreachBatch(store_batch)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        query = writer.start() if output_mode == "append" else _start_with_few_stores(warehouse.spark, writer)
     try:
         query.awaitTermination()
     finally:

@@ -1,9 +1,12 @@
 """Every job that has a DuckDB statement must return exactly what the statement does."""
 
+from functools import partial
+
 import pytest
 
 from meterhouse.catalog import reports
 from meterhouse.crosscheck import sql_file, sql_for
+from meterhouse.session import for_each
 from tests.odd_tables import odd_tables
 from tests.support import INPUT_TABLES, ask_duckdb, assert_same_rows, write_tables
 
@@ -57,13 +60,9 @@ def crosscheck(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_folder, name):
-    crosscheck(spark, sample_folder, name)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows(spark, odd_folder, name):
-    crosscheck(spark, odd_folder, name)
+def test_on_sample_tables_and_odd_rows(spark, sample_folder, odd_folder, name):
+    """Both run at once, which also shows that two runs of a job in one session stay out of each other's way."""
+    for_each(spark, partial(crosscheck, spark, name=name), [sample_folder, odd_folder])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
