@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from meterhouse.analytics.ad_hoc import star_ad_hoc_sql
 from meterhouse.catalog import PACKAGES, reports
 from meterhouse.functions.clock import current_run_time
-from meterhouse.model import DERIVED_TABLES, STAR_TABLES
+from meterhouse.model import DERIVED_TABLES, STAR_TABLES, ZONES
 from meterhouse.operators.policy import LENIENT, STRICT, LoadPolicy
 from meterhouse.plans import dimensions, end_to_end, facts, maintenance, marts, setup, staging
 from meterhouse.quality.after_load import file_outcomes, load_summary, table_counts
@@ -45,6 +45,7 @@ _ARGUMENTS = {
     "landing": {"help": "the folder that files arrive in"},
     "first_day": {**_DAY, "help": "YYYY-MM-DD"},
     "last_day": {**_DAY, "help": "YYYY-MM-DD, included"},
+    "zone_file": {"help": "the zone list as CSV"},
     "batch_size": {"type": int, "help": "staged rows per batch"},
     "stream": {"choices": STREAMS},
     "name": {"choices": reports(), "metavar": "name", "help": "one of those that the list command shows"},
@@ -164,6 +165,18 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     STREAMS[args.stream](warehouse, args.landing, every=args.every)
 
 
+@_command("prune-zones", "zone_file", *_RESULT)
+def _prune_zones(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Delete the zones that a zone list omits and no fact points to."""
+    return maintenance.delete_unlisted_zones(warehouse, read_zone_list(warehouse.spark, args.zone_file))
+
+
+@_command("renumber-zones", "--now")
+def _renumber_zones(warehouse: Warehouse, args: Namespace) -> None:
+    """Give the zones the keys from 1 up, and carry the change into all facts."""
+    maintenance.renumber_members(warehouse, ZONES, _now(args))
+
+
 @_command("deduplicate", *_RESULT)
 def _deduplicate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Remove repeated facts, keeping the first of each."""

@@ -23,26 +23,34 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def number_rows(
+    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = (), count: int | None = None
+) -> DataFrame:
+    """Add ``name``: each row's exact position by ``order``, from 1, in its group of ``within``.
+
+    For rows that are usually few, such as new members. If they fit one task, a plain window numbers
+    them; otherwise ``number_in_ranges`` does. ``count`` is their number or a bound on it, if known.
+    """
+    count = rows.count() if count is None else count
+    if count > rows_per_task(rows.sparkSession):
+        return number_in_ranges(rows, name, order, count, within)
+    return rows.selectExpr("*", f"CAST(row_number() {_over(within, order)} AS BIGINT) AS {name}")
+
+
+def number_in_ranges(
     rows: DataFrame,
     name: str,
     order: Sequence[str],
+    count: int,
     within: Sequence[str] = (),
     spread_by: str | None = None,
-    count: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: each row's exact position by ``order``, from 1, in its group of ``within``.
+    """As ``number_rows``, for about ``count`` rows, and always spread over many tasks.
 
     ``spread_by`` is an order column, by default the last, that holds non-null numbers with few
     repeats. Its values are cut into ranges of about equal size. Rows are numbered within their
-    range, and only the ranges' sizes pass through a running sum. ``count`` is the number of rows,
-    or a bound on it, if the caller knows one.
+    range, and only the ranges' sizes pass through a running sum.
     """
-    count = rows.count() if count is None else count
-    tasks = math.ceil(count / rows_per_task(rows.sparkSession))
-    if tasks <= 1:
-        return rows.selectExpr("*", f"CAST(row_number() {_over(within, order)} AS BIGINT) AS {name}")
-
-    ranges = min(tasks * _RANGES_PER_TASK, _MOST_RANGES)
+    ranges = min((count // rows_per_task(rows.sparkSession) + 1) * _RANGES_PER_TASK, _MOST_RANGES)
     spread_by = spread_by or order[-1]
     cuts = rows.approxQuantile(spread_by, [step / ranges for step in range(1, ranges)], 0.2 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
@@ -74,7 +82,7 @@ def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     if count <= rows_per_task(rows.sparkSession):
         lowest = ids.orderBy(row_id).limit(count)
     else:
-        lowest = number_rows(ids, "place", [row_id]).where(f"place <= {count}")
+        lowest = number_in_ranges(ids, "place", [row_id], ids.count()).where(f"place <= {count}")
     last = lowest.selectExpr(f"max({row_id})").first()[0]
     return rows.where("false" if last is None else f"{row_id} <= {last}L")
 

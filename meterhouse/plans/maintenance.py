@@ -17,11 +17,13 @@ from meterhouse.model import (
     REJECTS,
     STAGE,
     STAGED_FILES,
+    ZONES,
     Table,
 )
 from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import broadcast_if_small, is_small
 from meterhouse.operators.members import judge_deletes, rekey
+from meterhouse.operators.numbering import number_rows
 from meterhouse.quality.constraints import find_orphans
 from meterhouse.sources.scratch import freeze, gathered, row_bound
 from meterhouse.sources.warehouse import Warehouse
@@ -36,6 +38,15 @@ def delete_members(warehouse: Warehouse, table: Table, requests: DataFrame) -> D
     return verdicts
 
 
+def delete_unlisted_zones(warehouse: Warehouse, zone_list: DataFrame) -> DataFrame:
+    """Delete the zones that the list omits unless a fact points to them, and return the verdict on each."""
+    listed = zone_list.selectExpr("locationid AS location_id")
+    omitted = warehouse.read(ZONES).join(listed, "location_id", "left_anti").select("location_id", "ubicacion_id")
+    return delete_members(warehouse, ZONES, omitted).withColumnsRenamed(
+        {"pickup_zone_facts": "pickup_facts", "dropoff_zone_facts": "dropoff_facts"}
+    )
+
+
 def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: datetime) -> None:
     """Change surrogate keys from ``old_key`` to ``new_key``, in the dimension and all facts at once.
 
@@ -46,6 +57,12 @@ def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: d
     warehouse.replace_together({table: dimension, FACTS: _still_by_day(facts, members)})
 
 
+def renumber_members(warehouse: Warehouse, table: Table, now: datetime) -> None:
+    """Close the gaps in a code dimension's keys: each becomes its member's position, from 1, in code order."""
+    mapping = number_rows(warehouse.read(table), "new_key", [table.natural_key]).withColumnRenamed(table.key, "old_key")
+    rekey_members(warehouse, table, mapping, now)
+
+
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep only the first of facts that agree in all keys, measures and the flag; return the removed ones."""
     facts = warehouse.read(FACTS)

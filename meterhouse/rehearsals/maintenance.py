@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.functions.clock import wall_time
 from meterhouse.functions.columns import named
 from meterhouse.model import CALENDAR, DAILY_SUMMARY, DIMENSIONS, FACTS, ZONE_LIST, ZONES
-from meterhouse.operators.numbering import number_rows
 from meterhouse.plans.maintenance import (
     compact_facts,
     deduplicate_facts,
-    delete_members,
+    delete_unlisted_zones,
     quarantine_orphans,
-    rekey_members,
+    renumber_members,
 )
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
 from meterhouse.rehearsals.setting import STAGED_RUN_TIME, private_branch
@@ -25,18 +24,13 @@ from meterhouse.star import ROUTE_KEYS, TRIPS_AND_REVENUE
 def zones_delete_restricted(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on deleting each zone that the newest list omits: refused while a fact points to it."""
     warehouse = private_branch(spark, folder, ZONES, ZONE_LIST, FACTS)
-    listed = warehouse.read(ZONE_LIST).selectExpr("locationid AS location_id")
-    omitted = warehouse.read(ZONES).join(listed, "location_id", "left_anti").select("location_id", "ubicacion_id")
-    return delete_members(warehouse, ZONES, omitted).withColumnsRenamed(
-        {"pickup_zone_facts": "pickup_facts", "dropoff_zone_facts": "dropoff_facts"}
-    )
+    return delete_unlisted_zones(warehouse, warehouse.read(ZONE_LIST))
 
 
 def zones_rekey_cascade(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
     """Every fact's zone keys after the zones are renumbered from 1 in id order, and whether they changed."""
     warehouse = private_branch(spark, folder, ZONES, FACTS)
-    mapping = number_rows(warehouse.read(ZONES), "new_key", ["location_id"]).withColumnRenamed(ZONES.key, "old_key")
-    rekey_members(warehouse, ZONES, mapping, now)
+    renumber_members(warehouse, ZONES, now)
     return warehouse.read(FACTS).selectExpr("viaje_id", *ROUTE_KEYS, f"rekeyed_at <=> {wall_time(now)} AS changed")
 
 

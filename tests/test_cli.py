@@ -1,7 +1,7 @@
 import pytest
 
 from meterhouse.cli import main
-from meterhouse.model import FACTS
+from meterhouse.model import DAILY_SUMMARY, FACTS, ORPHANS, WIDE_TRIPS, ZONES
 from tests.support import FIRST_DAY, csv_line, fact, lookup, write_csv
 
 
@@ -22,6 +22,25 @@ def test_a_warehouse_is_built_step_by_step(spark, tmp_path, capsys):
     assert lookup(spark.read.parquet(str(tmp_path / "report")), "vendor_id", "trips") == {1: 1, 2: 1, 4: 1}
 
 
+def test_a_loaded_warehouse_is_maintained(make_warehouse, tmp_path, capsys):
+    warehouse = make_warehouse(fact_trips=[fact(1), fact(2), fact(3, pago_id=9)])
+    (tmp_path / "zones.csv").write_text("id,borough,zone,service\n1,North,Quarter 1,\n")
+
+    main(["prune-zones", warehouse.folder, str(tmp_path / "zones.csv")])
+    for command in ("deduplicate", "quarantine-orphans", "renumber-zones", "compact", "export", "refresh-summary"):
+        main([command, warehouse.folder])
+    capsys.readouterr()
+    main(["superseded", warehouse.folder])
+
+    assert lookup(warehouse.read(ZONES), "location_id", "ubicacion_id") == {1: 1, 2: 2}
+    assert lookup(warehouse.read(ORPHANS), "viaje_id", "broken_keys") == {3: "pago_id"}
+    assert lookup(warehouse.read(WIDE_TRIPS), "viaje_id", "dropoff_zone") == {1: "Quarter 2", 3: "Quarter 2"}
+    assert lookup(warehouse.read(DAILY_SUMMARY), "location_id", "trips") == {1: 2}
+    expendable = [folder.removeprefix("file:") for folder in capsys.readouterr().out.splitlines()]
+    in_use = " ".join(warehouse.read(FACTS).inputFiles())
+    assert expendable and not any(folder in in_use for folder in expendable)
+
+
 @pytest.mark.parametrize("mistyped", ["landing", "zones"])
 def test_a_mistyped_path_does_not_empty_the_warehouse(make_warehouse, tmp_path, mistyped):
     warehouse, day = make_warehouse(fact_trips=[fact(1)]), str(FIRST_DAY)
