@@ -10,7 +10,7 @@ from meterhouse.functions.columns import named, rows_of, union_all
 from meterhouse.model import PICKUP_TIME, PICKUP_ZONE
 from meterhouse.operators.joins import join_groups
 from meterhouse.operators.numbering import number_rows
-from meterhouse.sources.scratch import freeze, gathered
+from meterhouse.sources.scratch import freeze, gathered, row_bound
 from meterhouse.star import PICKUP_DATE, ROUTE_IDS, ROUTE_KEYS, Star
 
 QUANTILE_MEASURES = ("distancia_millas", "duracion_minutos", "monto_total_usd")
@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 2000
 
 ROUTE_SKETCH_BITS = 14
 
-# A lottery ticket is a signed 64-bit hash. Its top 8 bits are its lot.
+# A lottery ticket is a signed 64-bit hash, which no two 64-bit ids share. Its top 8 bits are its lot.
 _LOT_SHIFT = 56
 
 
@@ -103,7 +103,7 @@ def stratified_trip_sample(spark: SparkSession, folder: str, one_in: int = 100,
         .where("before_lot < quota AND quota <= through_lot")
     )
     contenders = freeze(gathered(join_groups(tickets, quotas, [zone], "viaje_id").where("lot <= last_lot")))
-    last_lot = number_rows(contenders.where("lot = last_lot"), "place", ["ticket", "viaje_id"], [zone], "ticket")
+    last_lot = number_rows(contenders.where("lot = last_lot"), "place", ["ticket"], [zone], row_bound(contenders))
     return union_all([contenders.where("lot < last_lot"), last_lot.where("before_lot + place <= quota")]).selectExpr(
         "viaje_id", zone, "monto_total_usd", "stratum_trips", "stratum_trips / quota AS weight"
     )
