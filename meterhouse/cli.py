@@ -21,7 +21,7 @@ from meterhouse.plans import dimensions, end_to_end, facts, maintenance, marts,
 from meterhouse.quality.after_load import file_outcomes, load_summary, table_counts
 from meterhouse.quality.constraints import IntegrityError
 from meterhouse.session import build_session
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 from meterhouse.sources.zone_list import read_zone_list
 from meterhouse.streaming import loads, summaries
 
@@ -263,5 +263,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     try:
         _run(args)
-    except (AnalysisException, FileNotFoundError, IntegrityError, ValueError) as error:
+    except (AnalysisException, ConcurrentWriteError, FileNotFoundError, IntegrityError, ValueError) as error:
         raise SystemExit(f"meterhouse {args.command}: {error}") from None

@@ -13,6 +13,7 @@ from meterhouse.operators.joins import broadcast_if_small, is_small
 from meterhouse.sources.scratch import freeze
 
 _RANK_STEPS_PER_WRITE = 10
+_MOST_RANK_WRITES = 200
 _PATH_STEPS_PER_WRITE = 4
 _LINK_STEPS_PER_WRITE = 7
 
@@ -43,7 +44,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     progress = named(change="max(abs(visits - before))", visits="sum(visits)", scale="1 / avg(visits * jump_chance)")
     if small:
         moves = moves.hint("broadcast")
-    while True:
+    for _ in range(_MOST_RANK_WRITES):
         # For a graph within the broadcast limit, a shuffle per step would cost more than the step itself.
         state = state.coalesce(1) if small else state
         for _ in range(_RANK_STEPS_PER_WRITE - 1):
@@ -54,6 +55,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             return state.selectExpr("src AS id", f"visits / {totals.visits or 1.0}D AS score")
         # In the limit as many walkers jump off as land. Restoring that removes the slowest part of the error.
         state = state.selectExpr("src", f"visits * {totals.scale}D AS visits")
+    raise RuntimeError(f"the scores still change by {totals.change}; lower the damping or raise the tolerance")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

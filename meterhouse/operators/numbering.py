@@ -9,6 +9,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.sources.scratch import freeze
+
 TASK_ROWS_SETTING = "spark.meterhouse.rowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
@@ -69,7 +72,7 @@ def number_in_ranges(
     same_range = F.expr(" AND ".join(f"{column} <=> offset_{column}" for column in range_key))
     return (
         ranged.selectExpr("*", f"row_number() {_over(range_key, order)} AS place_in_range")
-        .join(offsets, same_range)
+        .join(broadcast_if_small(freeze(offsets)), same_range)
         .selectExpr(*rows.columns, f"rows_before + place_in_range AS {name}")
     )
 

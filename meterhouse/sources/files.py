@@ -18,7 +18,7 @@ def _java_member(jvm, name: str):
 
 
 class Files:
-    """The few Hadoop file system calls that the library needs. They only ever touch metadata."""
+    """The few Hadoop file system calls that the library needs. None of them reads or writes rows."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._java = partial(_java_member, spark._jvm)

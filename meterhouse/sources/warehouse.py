@@ -34,6 +34,10 @@ _PART = re.compile(r"part=(?P<number>\d+)-(?P<kind>add|full)-(?P<commit>\w+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWriteError(Exception):
+    """Another job committed to a table during a write to it. This is a safety net, not a lock."""
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with exactly the table's columns and types.
 
@@ -125,7 +129,7 @@ class Warehouse:
         return self._open(table, [part for part in self._parts(table) if part.endswith(commits)])
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders of replaced or abandoned writes, which a retention policy may expire."""
+        """Folders of replaced or unfinished writes, which may be expired while no job is running."""
         folder = f"{self.folder}/{table.name}"
         written = [f"{folder}/{name}" for name in self._files.names(folder) if _PART.fullmatch(name)]
         return sorted(set(written) - set(self._parts(table)))
@@ -199,7 +203,10 @@ class Warehouse:
 
     def _commit(self, contents: Mapping[Table, DataFrame], kind: str, label: str | None) -> None:
         commit = uuid4().hex
+        before = {table: self._parts(table) for table in contents}
         run_together(self.spark, *(partial(self._write, table, rows, kind, commit) for table, rows in contents.items()))
+        if overtaken := [table.name for table in contents if self._parts(table) != before[table]]:
+            raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)} meanwhile; run this one again")
         self._files.create(f"{self.folder}/{_COMMITS}/{commit}" + (f".{label}" if label else ""))
 
     def _write(self, table: Table, rows: DataFrame, kind: str, commit: str) -> None:

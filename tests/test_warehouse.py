@@ -12,7 +12,7 @@ from meterhouse.plans.setup import create_tables, describe_tables
 from meterhouse.session import for_each
 from meterhouse.sources.files import Files
 from meterhouse.sources.scratch import freeze, scratch_folder, scratch_scope, shared_folder
-from meterhouse.sources.warehouse import Warehouse, conform
+from meterhouse.sources.warehouse import ConcurrentWriteError, Warehouse, conform
 from tests.support import NOW, lookup, records, trip
 
 
@@ -51,6 +51,21 @@ def test_a_failed_write_changes_none_of_its_tables(spark, make_warehouse):
     assert warehouse.read(RATES).count() == 1
 
 
+def test_a_write_that_another_job_overtakes_is_refused(spark, make_warehouse, monkeypatch):
+    rival = make_warehouse()
+    warehouse = Warehouse(spark, rival.folder)
+    write = warehouse._write
+
+    def slow_write(*arguments):
+        write(*arguments)
+        rival.append(VENDORS, vendor(spark, 200))
+
+    monkeypatch.setattr(warehouse, "_write", slow_write)
+    with pytest.raises(ConcurrentWriteError, match="dim_proveedor"):
+        warehouse.append(VENDORS, vendor(spark, 200))
+    assert vendor_keys(warehouse.read(VENDORS)) == [101, 102, 200]
+
+
 def test_a_branch_and_its_origin_change_apart(spark, make_warehouse, tmp_path):
     origin = make_warehouse()
     origin.append(VENDORS, vendor(spark, 200))
