@@ -20,6 +20,10 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # On tiny local tables, checksum files, listing jobs and plan descriptions cost more than the work.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
