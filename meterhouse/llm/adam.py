@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.95
 
 
 class Adam:
-    """Changes the parameter arrays in place. Those with an ``l1`` penalty are shrunk to exact zeros."""
+    """Changes the parameter arrays in place."""
 
-    def __init__(self, parameters: Sequence[np.ndarray], l1: Sequence[float] | None = None) -> None:
+    def __init__(self, parameters: Sequence[np.ndarray]) -> None:
         self._parameters = parameters
-        self._penalties = l1 or [0.0] * len(parameters)
         self._moments = [np.zeros((2, *values.shape), values.dtype) for values in parameters]
         self._steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray], size: float) -> None:
+    def step(self, gradients: Sequence[np.ndarray], size: float, penalties: Sequence[ArrayLike] = ()) -> None:
+        """Move against the gradients. ``penalties`` on the absolute values of the first arrays make exact zeros."""
         self._steps += 1
-        for values, gradient, (mean, square), l1 in zip(self._parameters, gradients, self._moments, self._penalties):
+        arrays = zip_longest(self._parameters, gradients, self._moments, penalties, fillvalue=0.0)
+        for values, gradient, (mean, square), penalty in arrays:
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-            rate = size / (np.sqrt(square / (1 - _SQUARE_DECAY**self._steps)) + 1e-7)
+            rate = size / (np.sqrt(square / (1 - _SQUARE_DECAY**self._steps)) + penalty + 1e-7)
             values -= rate * mean / (1 - _MEAN_DECAY**self._steps)
-            if l1:
-                values -= np.clip(values, -rate * l1, rate * l1)
+            values -= np.clip(values, -rate * penalty, rate * penalty)

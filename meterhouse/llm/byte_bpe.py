@@ -30,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ENCODED_COLUMNS = ("token_ids", "token_starts", "token_ends")
 _BYTES_AT_ONCE = 1 << 22
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 64
+_WORDS_REMEMBERED = 500_000
 
 
 def byte_characters() -> str:
@@ -69,7 +70,7 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id, by the reverse of ``byte_characters``. Unused ids, and one more, have those of U+FFFD."""
     to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
     spelled = {rank: token.translate(to_byte).encode("latin-1") for token, rank in tokenizer.get_vocab().items()}
-    return pa.array([spelled.get(rank, "�".encode()) for rank in range(max(spelled) + 2)], pa.binary())
+    return pa.array([spelled.get(rank, "\ufffd".encode()) for rank in range(max(spelled) + 2)], pa.binary())
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -82,7 +83,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("
     rows = docs.select(*(name for name in keep if name not in _ENCODED_COLUMNS), valid_text("text").alias("token_ids"))
     added = [StructField(name, ArrayType(IntegerType())) for name in _ENCODED_COLUMNS]
     vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
-    return map_batches(rows, partial(_encode, vocabulary), StructType(rows.schema.fields[:-1] + added))
+    return rows.mapInArrow(partial(_encode, vocabulary), StructType(rows.schema.fields[:-1] + added))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -98,46 +99,64 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def _encode(vocabulary: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    tokenizer, spellings = vocabulary.value
-    spelled, spelled_bounds = flat_bytes(spellings)
-    begins_character = spelled & 0xC0 != 0x80
-    sizes = np.diff(spelled_bounds)
-    characters = np.diff(bounds_of(begins_character)[spelled_bounds]).astype(np.int32)
-    widths = characters + ~begins_character[spelled_bounds[:-1]]
+def _encode(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(*vocabulary.value)
+    for batch in batches:
+        for part in text_portions(batch.columns[-1], _BYTES_AT_ONCE):
+            *kept, texts = batch[part].columns
+            yield pa.record_batch([*kept, *encoder.encode(texts)], [*batch.schema.names[:-1], *_ENCODED_COLUMNS])
 
-    for part in text_portions(batch.columns[-1], _BYTES_AT_ONCE):
-        *kept, texts = batch[part].columns
-        ids, bounds = _token_ids(tokenizer, sizes, texts)
-        read = bounds_of(characters[ids]).astype(np.int32)
-        ends = read[1:] - np.repeat(read[bounds[:-1]], np.diff(bounds))
-        added = [cut_lists(values, bounds) for values in (ids, ends - widths[ids], ends)]
-        yield pa.record_batch([*kept, *added], [*batch.schema.names[:-1], *_ENCODED_COLUMNS])
 
+class _Encoder:
+    """Encodes the texts of one task. It remembers the ids of the first words, so the tokenizer sees those only once."""
 
-def _token_ids(tokenizer: Tokenizer, sizes: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and each text's bounds among them. The tokenizer sees every distinct word once.
+    def __init__(self, tokenizer: Tokenizer, spellings: pa.Array) -> None:
+        spelled, bounds = flat_bytes(spellings)
+        begins_character = spelled & 0xC0 != 0x80
+        self._tokenizer, self._sizes = tokenizer, np.diff(bounds)
+        self._characters_begun = np.diff(bounds_of(begins_character)[bounds]).astype(np.int32)
+        self._characters_touched = self._characters_begun + ~begins_character[bounds[:-1]]
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    A space next to a visible ASCII character always begins a match of the split pattern, so cutting
-    the texts into words there changes no token.
-    """
-    data, bounds = flat_bytes(texts)
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """Per text, its ids and their start and end offsets."""
+        data, text_bounds = flat_bytes(texts)
+        cuts = _word_bounds(data, text_bounds)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        ids, word_bounds = flat_lists(self._look_up(words.dictionary).take(words.indices))
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
+
+        read = bounds_of(self._characters_begun[ids]).astype(np.int32)
+        ends = read[1:] - np.repeat(read[bounds[:-1]], np.diff(bounds))
+        return [cut_lists(values, bounds) for values in (ids, ends - self._characters_touched[ids], ends)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        if len(self._words) < _WORDS_REMEMBERED and self._words.nbytes < 4 * _BYTES_AT_ONCE:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        ids = []
+        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        ids = np.array(ids, np.int32)
+        return cut_lists(ids, np.searchsorted(bounds_of(self._sizes[ids]), flat_bytes(words)[1]))
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cuts that change no token: a space next to a visible ASCII character always begins a match of the pattern."""
     visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     # What follows the last byte of a text belongs to another.
-    is_cut[bounds - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = cut_bytes(data, cuts).dictionary_encode()
-
-    ids = []
-    for some in batched(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
-        ids += tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-    ids = np.array(ids, np.int32)
-    per_word = cut_lists(ids, np.searchsorted(bounds_of(sizes[ids]), flat_bytes(words.dictionary)[1]))
-    ids, word_bounds = flat_lists(per_word.take(words.indices))
-    return ids, word_bounds[np.searchsorted(cuts, bounds)]
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _decode(spellings: pa.Array, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

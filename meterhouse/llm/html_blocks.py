@@ -77,7 +77,7 @@ class Page:
         self._texts: list[str] = []
         self._holder, self._link_chars = None, 0
 
-        html, read = html.removeprefix("﻿"), 0
+        html, read = html.removeprefix("\ufeff"), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > read:
                 self._add_text(html[read : markup.start()])
@@ -92,7 +92,7 @@ class Page:
         current = self._open[-1]
         if self.elements[current].is_unread:
             return
-        self._texts.append(unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text)
+        self._texts.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text)
         if text and not text.isspace():
             self._link_chars += len(text) * self.elements[current].in_link
             self._holder = current if self._holder is None else self._common_ancestor(self._holder, current)

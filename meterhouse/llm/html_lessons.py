@@ -31,7 +31,7 @@ _PHRASES = {
 _TAG_OF_PART = {part: tag for tag, part in reversed(PART_TAGS.items())}
 _PLAIN_NAMES = ["", "", "box", "row", "wrapper", "container"]
 # Texts of the article begin with this private-use character while a page is being laid out.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def self_labelled(page: Page) -> Lesson | None:

@@ -56,7 +56,7 @@ class LatticeHash:
     tables: int = 16
     blocks: int = 4
     probes: int = 5
-    spread: float = 0.1
+    spread: float = 0.11
     seed: int = 0
 
     def cells(self, units: np.ndarray, table: int, threshold: float) -> np.ndarray:

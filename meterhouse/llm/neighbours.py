@@ -37,8 +37,9 @@ class ListPlan:
     Each list is the home of about ``list_size`` vectors. At most ``sample_size`` vectors are collected to
     fit at most ``max_lists`` centroids, which bounds what every task is sent. A vector is posted to up
     to ``replicas`` lists whose centroids are within ``replica_ratio`` times the distance of its nearest.
-    A query finds ``probes`` centroids and keeps the first ``min_probes`` and those within ``probe_ratio``.
-    The defaults suit even vectors without any clusters; clustered ones are pruned far more.
+    A query finds ``breadth`` times the root of the number of lists, and keeps the first ``min_probes`` and
+    those within ``probe_ratio`` times the distance of its nearest. The defaults suit even vectors without
+    any clusters; clustered ones are pruned far more.
     """
 
     list_size: int = 24
@@ -46,7 +47,7 @@ class ListPlan:
     sample_size: int = 65_536
     replicas: int = 6
     replica_ratio: float = 1.25
-    probes: int = 160
+    breadth: float = 3.0
     min_probes: int = 16
     probe_ratio: float = 1.5
     tile_side: int = 1024
@@ -68,7 +69,8 @@ class ListPlan:
 
     def probed(self, graph: CentroidGraph, units: np.ndarray) -> Links:
         """Pairs of a query and a list that it searches."""
-        lists, distances = graph.search(units, self.probes)
+        probes = max(math.ceil(self.breadth * math.sqrt(len(graph.centroids))), self.min_probes)
+        lists, distances = graph.search(units, probes)
         chosen = distances <= self.probe_ratio * distances[:, :1]
         chosen[:, : self.min_probes] = True
         return np.nonzero(chosen)[0], lists[chosen]
@@ -97,8 +99,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, plan: Lis
     lists = min(math.ceil(count / plan.list_size), plan.max_lists, len(sample))
     centroids = balanced_centroids(unit_rows(sample).astype(np.float32), lists)
     graph = CentroidGraph.over(np.unique(centroids, axis=0))
-    postings, probes = _to_lists(candidates, partial(plan.posted, graph)), _to_lists(queries, partial(plan.probed, graph))
-    return _best_in_lists(postings, probes, k, plan.tile_side)
+    postings = _to_lists(candidates, partial(plan.posted, graph))
+    return _best_in_lists(postings, _to_lists(queries, partial(plan.probed, graph)), k, plan.tile_side)
 
 
 @stores_result

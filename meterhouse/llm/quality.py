@@ -18,13 +18,13 @@ HASH_BITS = 20
 def ngram_features(texts: pa.Array) -> SparseRows:
     """Single tokens and pairs, each valued by the root of its share of the text, so that every row has length 1.
 
-    All pairs of a token with itself are one term: stuttering shows even in words that no example has.
+    All triples that end as they begin are one more term, so stuttering shows even in words that no example has.
     """
     text, hashes, _ = tokenize(texts)
-    first, second = hashes[:-1], hashes[1:]
-    pairs = scramble((first - second) * (first | 1))
     within = text[1:] == text[:-1]
-    counts = count_terms(len(texts), HASH_BITS, (text, hashes), (text[1:][within], pairs[within]))
+    pairs = text[1:][within], scramble(3 * hashes[:-1] + hashes[1:])[within]
+    stutters = text[2:][(text[2:] == text[:-2]) & (hashes[2:] == hashes[:-2])]
+    counts = count_terms(len(texts), HASH_BITS, (text, hashes), pairs, (stutters, np.zeros(len(stutters), np.uint64)))
     return counts._replace(values=np.sqrt(counts.values / counts.spread(counts.totals(counts.values))))
 
 
@@ -48,7 +48,7 @@ class Ftrl:
     beta: float = 0.1
     l1: float = 0.1
     l2: float = 0.01
-    epochs: int = 4
+    epochs: int = 3
 
     def fit(self, rows: SparseRows, labels: np.ndarray) -> QualityModel:
         bias_column = 1 << HASH_BITS

@@ -49,11 +49,10 @@ class FactorizationMachine:
     def margins(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's log-odds, and their derivative by the factors of each of its terms.
 
-        The sum over all pairs is half the square of the sum less the sum of the squares. It is divided
-        by the number of terms, so that it grows with a text no faster than the weights do.
+        Each term is paired with the sum of all others, so the work grows with the terms and not the pairs.
         """
         factors = self.factors[rows.columns]
-        others = (rows.spread(rows.totals(factors)) - factors) / rows.spread(np.diff(rows.bounds))[:, None]
+        others = rows.spread(rows.totals(factors)) - factors
         effects = self.weights[rows.columns] + 0.5 * np.einsum("ij,ij->i", factors, others)
         return self.bias + rows.totals(effects), others
 
@@ -62,36 +61,44 @@ class FactorizationMachine:
 class MachineTrainer:
     """Fits ``rank`` factors for the ``max_terms`` terms that say most about the label, by proximal Adam.
 
-    ``l1`` keeps the weights of chance terms at zero, and ``l2`` shrinks the factors.
+    The penalties keep the weights and factors of chance terms at zero. That on the factors is the
+    higher, so that pairs explain only what single terms cannot. It sets in gradually, since a factor
+    can only grow while its partner isn't zero.
     """
 
     rank: int = 8
-    max_terms: int = 2048
-    l1: float = 0.3
-    l2: float = 0.05
+    max_terms: int = 512
+    weight_penalty: float = 0.02
+    factor_penalty: float = 3.0
     steps: int = 200
-    step_size: float = 0.3
+    step_size: float = 0.5
 
     def fit(self, rows: SparseRows, labels: np.ndarray) -> FactorizationMachine:
-        terms = _telling_terms(rows, labels, self.max_terms)
+        terms, doubt = _telling_terms(rows, labels, self.max_terms)
         rows = _only(rows, terms)
         factors = np.random.default_rng(0).normal(0, 0.1, (len(terms), self.rank))
         prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         model = FactorizationMachine(terms, np.zeros(len(terms)), factors, np.array([prior]))
 
-        optimiser = Adam([model.weights, model.factors, model.bias], l1=[self.l1, 0, 0])
-        for step in range(self.steps):
+        optimiser = Adam([model.weights, model.factors, model.bias])
+        for progress in np.arange(self.steps) / self.steps:
             margins, by_factors = model.margins(rows)
             errors = sigmoid(margins) - labels
             blame = rows.spread(errors)
             by_weights, *by_rank = (np.bincount(rows.columns, blame * by, len(terms)) for by in (1, *by_factors.T))
-            gradients = [by_weights, np.transpose(by_rank) + self.l2 * model.factors, errors.sum(keepdims=True)]
-            optimiser.step(gradients, self.step_size * (1 - step / self.steps))
+            optimiser.step(
+                [by_weights, np.transpose(by_rank), errors.sum(keepdims=True)],
+                self.step_size * (1 - progress),
+                [self.weight_penalty * (1 + doubt**4), self.factor_penalty * min(10 * progress, 1)],
+            )
         return model
 
 
-def _telling_terms(rows: SparseRows, labels: np.ndarray, count: int) -> np.ndarray:
-    """The sorted terms, of those in several examples, whose presence leaves the least entropy in the label."""
+def _telling_terms(rows: SparseRows, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms, of those in several examples, whose presence tells most about the label, and the doubt in each.
+
+    The doubt is over 1 unless a term tells twice as much as the best of so many terms would by chance.
+    """
     terms, having = np.unique(rows.columns, return_counts=True)
     terms, having = terms[having > 1], having[having > 1]
     in_toxic = np.sort(rows.columns[rows.spread(labels == 1)])
@@ -101,7 +108,9 @@ def _telling_terms(rows: SparseRows, labels: np.ndarray, count: int) -> np.ndarr
         return -sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (ones, total - ones))
 
     left = entropy(toxic, having) + entropy(labels.sum() - toxic, len(labels) - having)
-    return np.sort(terms[np.argsort(left, kind="stable")[:count]])
+    gain = entropy(labels.sum(), len(labels)) - left
+    best = np.sort(np.argsort(left, kind="stable")[:count])
+    return terms[best], 2 * np.log1p(len(terms)) / np.maximum(gain[best], 1)
 
 
 def fit_toxicity(
