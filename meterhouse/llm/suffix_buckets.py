@@ -50,10 +50,10 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     cuts = run_bounds(anchor)
     inside = anchor[cuts[:-1]] >= 0
     starts, ends = cuts[:-1][inside], cuts[1:][inside] + length - 1
-    is_new = ~_echoes(data.tobytes(), starts, ends, hashes[anchor[starts]], length)
-    echo_ends = ends[np.roll(is_new, -1)]
-    starts, ends = starts[is_new], ends[is_new]
     text = np.searchsorted(bounds, starts, "right") - 1
+    is_new = ~_echoes(data.tobytes(), text, starts, ends, hashes[anchor[starts]])
+    echo_ends = ends[np.roll(is_new, -1)]
+    text, starts, ends = text[is_new], starts[is_new], ends[is_new]
     return text, {
         "bucket": hashes[anchor[starts]].view(np.int64),
         "start": (starts - bounds[text]).astype(np.int32),
@@ -63,10 +63,10 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     }
 
 
-def _echoes(data: bytes, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
+def _echoes(data: bytes, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """Flags the runs that directly follow a run of the same bytes."""
     is_echo = np.zeros(len(starts), bool)
-    alike = np.flatnonzero((buckets[1:] == buckets[:-1]) & (starts[1:] == ends[:-1] - length + 1))
+    alike = np.flatnonzero((buckets[1:] == buckets[:-1]) & (text[1:] == text[:-1]))
     start, end = starts.tolist(), ends.tolist()
     is_echo[alike + 1] = [data[start[run] : end[run]] == data[start[run + 1] : end[run + 1]] for run in alike.tolist()]
     return is_echo
