@@ -44,11 +44,12 @@ def expand_replies(
     examples together grow with the square of its length, so those of a long one are spread over tasks.
     """
     conversations = _conversations(turns, reply_role, keep_unanswered)
-    shares = F.least(F.ceil(F.size("targets") / examples_per_task), F.lit(shuffle_partitions(turns.sparkSession)))
+    tasks = shuffle_partitions(turns.sparkSession)
+    shares = F.least(F.ceil(F.size("targets") / examples_per_task), F.lit(tasks))
     spread = (
         conversations.where(shares > 1)
         .select("*", shares.alias("shares"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "share")
+        .repartition(tasks)
         .selectExpr("conv_id", "written", "filter(targets, (target, place) -> place % shares = share) AS targets")
     )
     examples = (
