@@ -24,9 +24,10 @@ class Tokens(NamedTuple):
     hashes: np.ndarray
     first_bytes: np.ndarray
 
-    def stems(self, length: int) -> np.ndarray:
-        """A hash of each token's first bytes, at most eight, which the forms of a word have in common."""
-        return scramble(self.first_bytes & _LOW_BYTES[length])
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For tokens of at least ``length`` bytes, up to eight: their text and a hash of those, as word forms share."""
+        long = np.flatnonzero(self.first_bytes > _LOW_BYTES[length - 1])
+        return self.text[long], scramble(self.first_bytes[long] & _LOW_BYTES[length])
 
 
 class SparseRows(NamedTuple):

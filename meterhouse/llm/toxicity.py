@@ -19,13 +19,25 @@ from meterhouse.llm.classifiers import MAX_ENTRIES, MAX_EXAMPLES, score_column,
 from meterhouse.llm.terms import SparseRows, count_terms, sigmoid, tokenize
 
 HASH_BITS = 24
-STEM_BYTES = 4
+STEM_BYTES = (4, 6, 8)
+RECURRING_SHARE = 0.002
 
 
 def term_features(texts: pa.Array) -> SparseRows:
-    """The tokens of each text and their stems. The model asks only whether a term occurs."""
+    """The tokens of each text and their stems. The model asks only whether a term occurs.
+
+    One that recurs, in at least a small share of the tokens, is a term of its own besides, since a
+    word that a text dwells on says more than a passing mention.
+    """
     tokens = tokenize(texts)
-    return count_terms(len(texts), HASH_BITS, (tokens.text, tokens.hashes), (tokens.text, tokens.stems(STEM_BYTES)))
+    stems = map(tokens.stems, STEM_BYTES)
+    counts = count_terms(len(texts), HASH_BITS - 1, (tokens.text, tokens.hashes), *stems)
+    often = np.maximum(RECURRING_SHARE * np.bincount(tokens.text, minlength=len(texts)), 2)
+    copies = 1 + (counts.values >= counts.spread(often))
+    places = bounds_of(copies)
+    columns = np.repeat(2 * counts.columns + 1, copies)
+    columns[places[:-1]] -= 1
+    return SparseRows(places[counts.bounds], columns, np.ones(len(columns), np.float32))
 
 
 def _only(rows: SparseRows, terms: np.ndarray) -> SparseRows:
