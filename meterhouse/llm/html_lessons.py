@@ -54,7 +54,8 @@ class Layouts:
 
     def __init__(self, texts: Sequence[str], seed: int = 0) -> None:
         self._random = Random(seed)
-        self._texts = [text.replace(_MARK, "?") for text in texts]
+        self._texts = [escape(text.replace(_MARK, "?")) for text in texts]
+        self._texts += [self._gibberish() for _ in range(len(texts) // 6 + 50)]
         self._tag_chance = self._name_chance = 1.0
 
     def lesson(self) -> Lesson:
@@ -64,6 +65,11 @@ class Layouts:
         page.blocks = [block._replace(text=block.text.replace(_MARK, "")) for block in page.blocks]
         return page, labels
 
+    @property
+    def _is_hinted(self) -> bool:
+        """Whether every surrounding part of the current page has a telling tag or name."""
+        return self._name_chance > 0
+
     def _page(self) -> str:
         article = self._article() if self._chance(0.96) else ""
         middle = self._some(0.15, "menu", "advert", "notice") + article
@@ -79,7 +85,7 @@ class Layouts:
 
     def _article(self) -> str:
         headline = self._pick(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(_MARK + self._words(12))
-        hinted = self._name_chance > 0
+        hinted = self._is_hinted
         if hinted and self._chance(0.2):
             headline = self._wrap("header", headline)
         body = "".join(
@@ -87,7 +93,8 @@ class Layouts:
             for _ in range(self._pick([1, 1, 2, 3, 4, 6, 8, 12, 25]))
         )
         if self._chance(0.3):
-            body = self._pick(['<div class="entry-content">{}</div>', "<section>{}</section>", "<div>{}</div>"]).format(body)
+            holder = self._pick(['<div class="entry-content">{}</div>', "<section>{}</section>", "<div>{}</div>"])
+            body = holder.format(body)
         ending = self._some(0.15 * hinted, "sharing", "footer", "comments", "menu")
         return self._wrap(self._pick(["article", "article", "content"]), headline + body + ending)
 
@@ -96,8 +103,8 @@ class Layouts:
             return _MARK + (self._pick(self._pick(list(_PHRASES.values()))) if self._chance(0.03) else self._text())
 
         if self._chance(0.75):
-            linked = f"<p>{{}} <a>{self._words(3).replace('{', '').replace('}', '')}</a></p>"
-            return self._pick(["<p>{}</p>"] * 8 + [linked, "<div>{}</div>"]).format(text())
+            paragraph = self._pick(["<p>{}</p>"] * 8 + ["<p>{} <a>{}</a></p>", "<div>{}</div>"])
+            return paragraph.format(text(), self._words(3))
         outer, item = self._pick(
             [
                 ("{}", "<h2>{}</h2>"),
@@ -125,19 +132,27 @@ class Layouts:
     def _surrounding(self, part: str) -> str:
         tag = self._pick(["p", "div", "span", "h2", "h3", "h4"] + ["h1"] * 4 * (part == "header"))
         phrase = f"<{tag}>{self._pick(_PHRASES[part])}</{tag}>"
+        if self._is_hinted and self._chance(0.4 if part == "comments" else 0.2):
+            return phrase * self._chance(0.4) + self._lookalike(part)
         if part == "comments":
-            return phrase * self._chance(0.6 if self._name_chance else 1) + self._comments()
+            return phrase * self._chance(0.6 if self._is_hinted else 1) + self._comments()
         if part in ("menu", "sharing"):
             return phrase * self._chance(0.2) + self._links()
         forms = ["{}", "{}", "<p>{}</p>", "<p>{}</p>", '<div class="text">{}</div>', "<article><p>{}</article>"]
         prose = "".join(self._pick(forms).format(self._text()) for _ in range(self._pick([1, 1, 1, 2, 4])))
         plain = [phrase, phrase + self._links(), self._links(), f"<a>{self._text()}</a>"]
-        return self._pick(plain + [prose, prose, prose, phrase + prose, prose + self._links()] * (self._name_chance > 0))
+        return self._pick(plain + [prose, prose, prose, phrase + prose, prose + self._links()] * self._is_hinted)
+
+    def _lookalike(self, part: str) -> str:
+        """Passages that only the hint around them tells from those of the article."""
+        passages = "".join(self._passage() for _ in range(self._pick([1, 1, 2, 3]))).replace(_MARK, "")
+        named = f'<article class="{self._pick(PART_NAMES[part])}">{{}}</article>'
+        return self._pick(["{}"] * 4 + [named, "<article>{}</article>", '<div class="body">{}</div>']).format(passages)
 
     def _comments(self) -> str:
-        tag, name = self._pick(["div", "div", "li", "article"]), self._pick(["comment" * (self._name_chance > 0), ""])
-        author = self._pick(["<div><a>{}</a> says:</div>", "<h4><a>{}</a></h4>"] + ["", "<b>{}</b>"] * (self._name_chance > 0))
-        body = self._pick(["<p>{}</p>", "{}", '<div class="content"><p>{}</p></div>' if self._name_chance else "{}"])
+        tag, name = self._pick(["div", "div", "li", "article"]), self._pick(["comment" * self._is_hinted, ""])
+        author = self._pick(["<div><a>{}</a> says:</div>", "<h4><a>{}</a></h4>"] + ["", "<b>{}</b>"] * self._is_hinted)
+        body = self._pick(["<p>{}</p>", "{}", '<div class="content"><p>{}</p></div>' if self._is_hinted else "{}"])
         return "".join(
             f'<{tag} class="{name}">{author.format(self._words(2))}{body.format(self._text())}</{tag}>'
             for _ in range(self._pick([1, 2, 3, 5, 10]))
@@ -152,7 +167,7 @@ class Layouts:
     def _wrap(self, part: str, inside: str) -> str:
         """An element for the part, with as many hints as the style of the current page gives."""
         has_tag = part in _TAG_OF_PART and self._chance(self._tag_chance)
-        has_name = self._chance(self._name_chance) if has_tag else self._name_chance > 0
+        has_name = self._chance(self._name_chance) if has_tag else self._is_hinted
         if part in MAIN_PARTS and self._chance(0.2):
             has_name = False
         tag = _TAG_OF_PART[part] if has_tag else self._pick(["div"] * 6 + ["section", "section", "td"])
@@ -163,10 +178,11 @@ class Layouts:
         return f"<table><tr>{element}</table>" if tag == "td" else element
 
     def _text(self) -> str:
-        if self._texts and self._chance(0.85):
-            return escape(self._pick(self._texts))
-        words = (f"{self._random.getrandbits(16):x}" for _ in range(self._random.randint(8, 60)))
-        return " ".join(words) + "."
+        return self._pick(self._texts)
+
+    def _gibberish(self) -> str:
+        """Stands in for languages that the sample lacks."""
+        return " ".join(f"{self._random.getrandbits(16):x}" for _ in range(self._random.randint(8, 60))) + "."
 
     def _words(self, most: int) -> str:
         return " ".join(self._text().split(" ", most)[: self._random.randint(1, most)])
