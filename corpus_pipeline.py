@@ -50,8 +50,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeated or not: ``doc_id``, its token ids with their offsets, and ``n_tokens``. Null has no tokens."""
-    return encode_texts(docs, corpus_tokenizer()).selectExpr("*", "CAST(size(token_ids) AS BIGINT) AS n_tokens")
+    """Per row, repeated or not: ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    tokens = encode_texts(docs, corpus_tokenizer())
+    return tokens.selectExpr("doc_id", "token_ids", "CAST(size(token_ids) AS BIGINT) AS n_tokens")
 
 
 STAGES = [
