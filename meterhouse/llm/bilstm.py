@@ -111,7 +111,7 @@ class BiLstm(NamedTuple):
 
 
 def fit_bilstm(
-    items: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int = 24, epochs: int = 8, batch_size: int = 48
+    items: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int = 24, epochs: int = 8, batch_size: int = 24
 ) -> BiLstm:
     """Train on the sequences into which ``bounds`` cuts the items and their labels. Reruns give the same network."""
     network = BiLstm.untrained(items.shape[1], size)
