@@ -37,9 +37,15 @@ GROUP BY anio_mes, distrito, proveedor_nombre, metodo_pago_nombre, tarifa_tipo
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make each stored table, as it is now, a temporary view under its own name."""
-    for table in filter(warehouse.exists, (*STAR_TABLES, *DERIVED_TABLES)):
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    """Make each stored table, as it is now, a temporary view under its own name.
+
+    The view of a table that this warehouse lacks is dropped, since it could only be another warehouse's.
+    """
+    for table in (*STAR_TABLES, *DERIVED_TABLES):
+        if warehouse.exists(table):
+            warehouse.read(table).createOrReplaceTempView(table.name)
+        else:
+            warehouse.spark.catalog.dropTempView(table.name)
 
 
 def star_ad_hoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.analytics.routes import route_totals
+from meterhouse.functions.clock import Period
 from meterhouse.functions.columns import named, rows_of, union_all
 from meterhouse.model import PICKUP_TIME, PICKUP_ZONE
 from meterhouse.operators.joins import join_groups
@@ -23,7 +24,7 @@ ROUTE_SKETCH_BITS = 14
 _LOT_SHIFT = 56
 
 
-def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_measure_quantiles(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Monthly quantiles of distance, duration and total, off by at most 0.05% of the ranks.
 
     Unlike means, they show a bad load without being moved by a few wild values.
@@ -38,7 +39,7 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         for name in QUANTILE_MEASURES
     )
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: ["anio_mes"]})
         .groupBy("anio_mes")
         .agg(*named(trips="count(*)", **sketches))
@@ -46,7 +47,7 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """The number of different routes served per day, per month and overall, with a standard error of 0.8%.
 
     Each day gets one theta sketch. Months and the total are unions of those, not further scans.
@@ -54,7 +55,7 @@ def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     periods = "array(CAST(pickup_date AS STRING), date_format(pickup_date, 'yyyy-MM'), 'all')"
     sketch = f"theta_sketch_agg(xxhash64({', '.join(ROUTE_KEYS)}), {ROUTE_SKETCH_BITS})"
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: [PICKUP_DATE]})
         .groupBy("pickup_date")
         .agg(*named(trips="count(*)", sketch=sketch))
@@ -64,18 +65,22 @@ def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_frequent_routes(spark: SparkSession, folder: str, one_trip_in: int = 500) -> DataFrame:
+def approx_frequent_routes(
+    spark: SparkSession, folder: str, one_trip_in: int = 500, period: Period | None = None
+) -> DataFrame:
     """The routes that carry at least one in ``one_trip_in`` trips.
 
     The zone dimension bounds the number of routes, so counting them map-side is cheaper than a
     frequent-items sketch would be, and the estimates come out exact.
     """
-    routes = route_totals(Star(spark, folder)).selectExpr(*ROUTE_IDS, "trips AS estimated_trips")
+    routes = route_totals(Star(spark, folder, period)).selectExpr(*ROUTE_IDS, "trips AS estimated_trips")
     all_trips = routes.selectExpr("sum(estimated_trips)").scalar()
     return routes.where(F.expr(f"estimated_trips * {one_trip_in}") >= all_trips)
 
 
-def stratified_trip_sample(spark: SparkSession, folder: str, one_in: int = 100, seed: int = 0) -> DataFrame:
+def stratified_trip_sample(
+    spark: SparkSession, folder: str, one_in: int = 100, seed: int = 0, period: Period | None = None
+) -> DataFrame:
     """Exactly ceiling(n / ``one_in``) of each pickup zone's n facts, drawn at random but repeatably.
 
     A fact's ticket is a hash of its id, and the lowest tickets win. Counting tickets per lot shows
@@ -83,7 +88,7 @@ def stratified_trip_sample(spark: SparkSession, folder: str, one_in: int = 100,
     """
     zone = PICKUP_ZONE.key
     tickets = (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .facts.selectExpr("viaje_id", zone, "monto_total_usd", f"xxhash64({seed}L, viaje_id) AS ticket")
         .selectExpr("*", f"shiftright(ticket, {_LOT_SHIFT}) AS lot")
     )

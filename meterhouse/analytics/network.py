@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.analytics.routes import route_totals
+from meterhouse.functions.clock import Period
 from meterhouse.functions.columns import named
 from meterhouse.model import ZONES
 from meterhouse.operators.graph import linked_groups, page_rank, shortest_paths
@@ -17,28 +18,28 @@ FEWEST_TRIPS_PER_LEG = 3
 _AS_EDGE = ("pickup_location_id AS src", "dropoff_location_id AS dst")
 
 
-def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Every zone's PageRank in the network of trips: where a taxi that follows the demand ends up."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     zones = star.table(ZONES).selectExpr("location_id AS id", "zona")
     scores = page_rank(zones, route_totals(star).selectExpr(*_AS_EDGE, "trips AS weight"))
     return zones.join(scores, "id").selectExpr("id AS location_id", "zona", "score")
 
 
-def zone_fastest_paths(spark: SparkSession, folder: str) -> DataFrame:
+def zone_fastest_paths(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """The least travel time between zones, also where nobody rode directly, by chaining observed routes.
 
     A route with enough trips is a leg, and takes its median duration.
     """
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     medians = exact_percentiles(star.facts.where("duracion_minutos >= 1"), ROUTE_KEYS, "duracion_minutos", {"cost": 50})
     legs = star.label(medians.where(f"n >= {FEWEST_TRIPS_PER_LEG}"), ROUTE_LABELS).selectExpr(*_AS_EDGE, "cost")
     return shortest_paths(legs).toDF("from_location_id", "to_location_id", "minutes", "legs")
 
 
-def zone_market_areas(spark: SparkSession, folder: str) -> DataFrame:
+def zone_market_areas(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Zones grouped into market areas by linking each to the other zone that it sends most trips to."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     favourites = (
         route_totals(star)
         .where("pickup_location_id <> dropoff_location_id")

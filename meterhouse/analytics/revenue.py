@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.clock import Period
 from meterhouse.functions.columns import named, rows_of
 from meterhouse.functions.money import as_money, cents, mean, mean_in_cents, money_sum, ratio
-from meterhouse.functions.text import folded
+from meterhouse.functions.text import folded, spacing
 from meterhouse.model import CHARGES, PAYMENT, PICKUP_TIME, RATE, VENDOR, Role
 from meterhouse.star import SUMMED_TRIPS_AND_REVENUE, TRIPS_AND_REVENUE, Star
 
@@ -16,17 +17,16 @@ TOP_TIP_BAND = 50
 _TRIP_SHARE = f"{ratio('trips', 'sum(trips) OVER ()')} AS trip_share"
 
 
-def _per_member(spark: SparkSession, folder: str, role: Role, labels: list[str], **figures: str) -> DataFrame:
+def _per_member(star: Star, role: Role, labels: list[str], **figures: str) -> DataFrame:
     """Figures per member of a code dimension. Facts are grouped by key first, so few rows are joined."""
-    star = Star(spark, folder)
     return star.label(star.facts.groupBy(role.key).agg(*named(**TRIPS_AND_REVENUE, **figures)), {role: labels})
 
 
-def vendor_summary(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_summary(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Trips and mean total per vendor name, busiest first. Names that differ only in case or accents are one."""
     return (
-        _per_member(spark, folder, VENDOR, ["proveedor_nombre AS name"])
-        .groupBy(*named(folded_name=folded("name")))
+        _per_member(Star(spark, folder, period), VENDOR, ["proveedor_nombre AS name"])
+        .groupBy(*named(folded_name=folded("name"), spacing=spacing("name")))
         .agg(
             *named(
                 proveedor_nombre="min(name)",
@@ -34,12 +34,12 @@ def vendor_summary(spark: SparkSession, folder: str) -> DataFrame:
                 tarifa_promedio=mean_in_cents("sum(revenue)", "sum(trips)"),
             )
         )
-        .drop("folded_name")
+        .drop("folded_name", "spacing")
         .orderBy(["total_viajes", "proveedor_nombre"], ascending=[False, True])
     )
 
 
-def vendor_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_comparison(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Per vendor: trips, market share, revenue, and mean distance, duration and tip."""
     labels = ["vendor_id", "proveedor_nombre"]
     means = {
@@ -47,11 +47,11 @@ def vendor_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "mean_duration": mean("duracion_minutos"),
         "mean_tip": mean("propina_usd"),
     }
-    vendors = _per_member(spark, folder, VENDOR, labels, **means)
+    vendors = _per_member(Star(spark, folder, period), VENDOR, labels, **means)
     return vendors.selectExpr(*labels, "trips", _TRIP_SHARE, "revenue", *means)
 
 
-def payment_tips(spark: SparkSession, folder: str) -> DataFrame:
+def payment_tips(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Per payment method: its share of trips and how its riders tip. ``tip_ratio`` is all tips over all fares."""
     labels = ["payment_type", "metodo_pago_nombre", "es_electronico"]
     tips = {
@@ -59,13 +59,14 @@ def payment_tips(spark: SparkSession, folder: str) -> DataFrame:
         "mean_tip": mean("propina_usd"),
         "tip_ratio": ratio(money_sum("propina_usd"), "sum(tarifa_base_usd)"),
     }
-    return _per_member(spark, folder, PAYMENT, labels, **tips).selectExpr(*labels, "trips", _TRIP_SHARE, *tips)
+    methods = _per_member(Star(spark, folder, period), PAYMENT, labels, **tips)
+    return methods.selectExpr(*labels, "trips", _TRIP_SHARE, *tips)
 
 
-def rate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def rate_revenue(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Per rate: revenue in total, per trip and per mile."""
     labels = ["rate_code_id", "tarifa_tipo"]
-    return _per_member(spark, folder, RATE, labels, miles=money_sum("distancia_millas")).select(
+    return _per_member(Star(spark, folder, period), RATE, labels, miles=money_sum("distancia_millas")).select(
         *labels,
         "trips",
         "revenue",
@@ -74,9 +75,9 @@ def rate_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tip_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def tip_rate_distribution(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Per payment method: how its trips spread over bands of the tip as a percentage of the fare."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     whole_bands = f"100 * {cents('propina_usd')} DIV ({TIP_BAND_PERCENT} * {cents('tarifa_base_usd')})"
     bands = (
         star.facts.where("tarifa_base_usd > 0 AND propina_usd >= 0")
@@ -93,12 +94,12 @@ def tip_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def monthly_revenue_components(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_components(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Each pickup month's revenue split into its six charges and what they leave unexplained."""
     amounts = {**{charge: charge for charge in CHARGES}, "unexplained": f"revenue - ({' + '.join(CHARGES)})"}
     components = rows_of({"component": f"'{name}'", "amount": as_money(amount)} for name, amount in amounts.items())
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: ["anio_mes"]})
         .groupBy("anio_mes")
         .agg(*named(revenue=money_sum("monto_total_usd"), **{charge: money_sum(charge) for charge in CHARGES}))
@@ -107,7 +108,7 @@ def monthly_revenue_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def vendor_payment_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_payment_rate_cube(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Totals for every combination of month, vendor, payment method and rate; null stands for all.
 
     The facts are reduced to the finest cells first, so only those are repeated for the 16 subtotals.
@@ -115,7 +116,7 @@ def vendor_payment_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
     labels = {PICKUP_TIME: ["anio_mes"], VENDOR: ["vendor_id"], PAYMENT: ["payment_type"], RATE: ["rate_code_id"]}
     axes = [name for (name,) in labels.values()]
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips(labels)
         .groupBy(*axes)
         .agg(*named(**TRIPS_AND_REVENUE, tips="sum(propina_usd)", passengers="sum(pasajeros_cantidad)"))

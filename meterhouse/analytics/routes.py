@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.clock import Period
 from meterhouse.functions.columns import first_label, named
 from meterhouse.functions.money import cents, ratio
 from meterhouse.model import DROPOFF_ZONE, PICKUP_ZONE, RATE
@@ -24,21 +25,23 @@ def route_totals(star: Star) -> DataFrame:
     return star.label(star.facts.groupBy(*ROUTE_KEYS).agg(*named(**TRIPS_AND_REVENUE)), labels).drop(*ROUTE_KEYS)
 
 
-def top_routes(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+def top_routes(spark: SparkSession, folder: str, count: int = 20, period: Period | None = None) -> DataFrame:
     """The routes that bring the most revenue; ties go to the lower zone ids."""
     place = f"row_number() OVER (ORDER BY revenue DESC, {', '.join(ROUTE_IDS)}) AS place"
     return (
-        route_totals(Star(spark, folder))
+        route_totals(Star(spark, folder, period))
         .orderBy(["revenue", *ROUTE_IDS], ascending=[False, True, True])
         .limit(count)
         .selectExpr(place, *ROUTE_IDS, "pickup_zone", "dropoff_zone", "trips", "revenue")
     )
 
 
-def top_destinations_per_zone(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def top_destinations_per_zone(
+    spark: SparkSession, folder: str, count: int = 3, period: Period | None = None
+) -> DataFrame:
     """For every pickup zone, the destinations that bring the most revenue and their share of its trips."""
     return (
-        route_totals(Star(spark, folder))
+        route_totals(Star(spark, folder, period))
         .selectExpr(
             "pickup_location_id",
             "row_number() OVER (PARTITION BY pickup_location_id ORDER BY revenue DESC, dropoff_location_id) AS place",
@@ -51,18 +54,18 @@ def top_destinations_per_zone(spark: SparkSession, folder: str, count: int = 3)
     )
 
 
-def route_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def route_duration_percentiles(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Exact typical and worst-case travel times per route: observed values, never interpolated."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
     durations = exact_percentiles(star.facts, ROUTE_KEYS, "duracion_minutos", percents)
     return star.label(durations, ROUTE_LABELS).selectExpr(*ROUTE_IDS, "n AS trips", *percents)
 
 
-def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def route_fare_outliers(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """The trips whose base fare lies beyond the quartile fences of the fares on the same route and rate."""
     peers = [*ROUTE_KEYS, RATE.key]
-    paid = Star(spark, folder).facts.where("tarifa_base_usd > 0").select("viaje_id", "tarifa_base_usd", *peers)
+    paid = Star(spark, folder, period).facts.where("tarifa_base_usd > 0").select("viaje_id", "tarifa_base_usd", *peers)
     quartiles = exact_percentiles(paid, peers, "tarifa_base_usd", {"q1": 25, "q3": 75})
     fare, q1, q3 = map(cents, ("tarifa_base_usd", "q1", "q3"))
     fence = f"{FENCE_IN_QUARTILE_RANGES}D * ({q3} - {q1})"

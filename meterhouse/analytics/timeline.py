@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, minute_number, minute_start
+from meterhouse.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, Period, minute_number, minute_start
 from meterhouse.functions.columns import first_label, named, rows_of, union_all
 from meterhouse.functions.money import as_money, cents, mean, money_sum, ratio
 from meterhouse.model import PICKUP_TIME, PICKUP_ZONE
@@ -13,23 +13,23 @@ from meterhouse.star import PICKUP_DATE, SUMMED_TRIPS_AND_REVENUE, TRIPS_AND_REV
 _PICKUP_MINUTE = f"{minute_number('fecha_completa')} AS minute_no"
 
 
-def demand_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
+def demand_by_hour_weekday(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Trips, mean duration and revenue per pickup weekday (Monday is 1) and hour."""
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: ["dia_semana", "hora"]})
         .groupBy("dia_semana", "hora")
         .agg(*named(trips="count(*)", mean_duration=mean("duracion_minutos"), revenue=money_sum("monto_total_usd")))
     )
 
 
-def time_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def time_rollup(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Trips and revenue per pickup hour, day, month and year and overall. Subtotals are made from the hours."""
     levels = {"year": "anio", "month": "mes", "day": "dia", "hour": "hora"}
     parts = list(levels.values())
     grain = first_label({name: f"grouping({part}) = 0" for name, part in reversed(levels.items())}, "all")
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: parts})
         .groupBy(*parts)
         .agg(*named(**TRIPS_AND_REVENUE))
@@ -39,13 +39,16 @@ def time_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Revenue per day, empty days included, with its seven-day mean, month to date and change in a week.
 
     The windows run over one row per day, never over trips.
     """
     days = (
-        Star(spark, folder).trips({PICKUP_TIME: [PICKUP_DATE]}).groupBy("pickup_date").agg(*named(**TRIPS_AND_REVENUE))
+        Star(spark, folder, period)
+        .trips({PICKUP_TIME: [PICKUP_DATE]})
+        .groupBy("pickup_date")
+        .agg(*named(**TRIPS_AND_REVENUE))
     )
     last_quiet_day = "coalesce(lead(pickup_date) OVER (ORDER BY pickup_date) - 1, pickup_date)"
     every_day = (
@@ -64,11 +67,11 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+def zone_monthly_growth(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Each pickup zone's trips, growth and place in every month, empty months included."""
     month = "trunc(CAST(fecha_completa AS DATE), 'month') AS month"
     served = (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: [month], PICKUP_ZONE: ["location_id"]})
         .groupBy("location_id", "month")
         .agg(*named(**TRIPS_AND_REVENUE))
@@ -104,7 +107,7 @@ def zone_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+def trips_in_progress(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Per hour: the most trips under way at once, when that was, and the minutes driven. It sizes the fleet.
 
     A trip is +1 at its first minute and -1 after its last, however long it is. The running sum of
@@ -114,7 +117,7 @@ def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     ends = [{"minute": "minute_no", "change": "1L"}, {"minute": "minute_no + duracion_minutos", "change": "-1L"}]
     day_no = f"floor(minute / {MINUTES_PER_DAY})"
     changes = (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: [_PICKUP_MINUTE]})
         .where("duracion_minutos > 0")
         .selectExpr(rows_of(ends))
@@ -155,13 +158,13 @@ def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+def zone_peak_hour(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Each pickup zone's busiest 60 minutes, wherever they start; ties go to the earliest.
 
     A span is the difference of two running sums over counts per minute, one zone and day at a time.
     The first hour of a day is also lent to the day before, for the spans that cross midnight.
     """
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     reach = MINUTES_PER_HOUR - 1
     own_day = f"floor(minute_no / {MINUTES_PER_DAY})"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.clock import Period
 from meterhouse.functions.columns import named, rows_of
 from meterhouse.functions.money import cents, mean, money_sum, ratio
 from meterhouse.model import DROPOFF_TIME, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, ZONE_LIST
@@ -15,9 +16,9 @@ TOP_SPEED_MPH = 90
 _VOLUMES = {"trips": "count(*)", "passengers": "sum(pasajeros_cantidad)", "revenue": money_sum("monto_total_usd")}
 
 
-def top_zones(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+def top_zones(spark: SparkSession, folder: str, count: int = 20, period: Period | None = None) -> DataFrame:
     """The pickup zones with the most trips and their share of all trips; ties go to the lower id."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     labels = ["location_id", "zona", "distrito", "es_aeropuerto"]
     return (
         star.label(star.facts.groupBy(PICKUP_ZONE.key).agg(*named(trips="count(*)")), {PICKUP_ZONE: labels})
@@ -31,7 +32,7 @@ def top_zones(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     )
 
 
-def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def borough_flow_matrix(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Flows between boroughs on working days and weekends, with each flow's share of its origin's trips."""
     labels = {
         PICKUP_TIME: ["es_fin_semana"],
@@ -40,7 +41,7 @@ def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     }
     outflow = "sum(trips) OVER (PARTITION BY pickup_borough, es_fin_semana)"
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips(labels)
         .groupBy("pickup_borough", "dropoff_borough", "es_fin_semana")
         .agg(*named(**_VOLUMES))
@@ -48,9 +49,9 @@ def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def airport_traffic(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Trips from and to each airport by hour of the day. Each end counts without regard to the other."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     ends = {"from": (PICKUP_ZONE, PICKUP_TIME), "to": (DROPOFF_ZONE, DROPOFF_TIME)}
     # Both ends take the pickup's key names, so that one lookup per dimension serves them.
     either_end = star.facts.selectExpr(
@@ -70,7 +71,7 @@ def airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_net_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def zone_net_flow_by_hour(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Drop-offs minus pickups per zone for all 24 hours of the day: where taxis pile up or run short."""
     labels = {
         PICKUP_TIME: ["hora AS pickup_hour"],
@@ -84,7 +85,7 @@ def zone_net_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     ]
     counts = {name: f"coalesce(try_element_at(by_hour, hora).{name}, 0)" for name in ("pickups", "dropoffs")}
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips(labels)
         .selectExpr(rows_of(ends))
         .groupBy("location_id", "hora")
@@ -103,12 +104,12 @@ def zone_net_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def speed_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_borough_hour(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Travel speed by pickup borough, kind of day and hour. Trips that stand still or top 90 mph are set aside."""
     plausible = f"distancia_millas > 0 AND 60 * {cents('distancia_millas')} <= 100 * {TOP_SPEED_MPH} * duracion_minutos"
     miles, minutes = (f"sum({name}) FILTER (WHERE plausible)" for name in ("distancia_millas", "duracion_minutos"))
     return (
-        Star(spark, folder)
+        Star(spark, folder, period)
         .trips({PICKUP_TIME: ["es_fin_semana", "hora"], PICKUP_ZONE: ["distrito"]})
         .selectExpr("*", f"({plausible}) AS plausible")
         .groupBy("distrito", "es_fin_semana", "hora")
@@ -122,9 +123,9 @@ def speed_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_zone_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def late_zone_restatement(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """How past trips and revenue would move between boroughs once the newest zone list is merged."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, period)
     listed, _ = screen_zone_list(star.table(ZONE_LIST))
     per_zone = star.facts.groupBy(PICKUP_ZONE.key).agg(*named(**TRIPS_AND_REVENUE))
     return (

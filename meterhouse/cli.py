@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 
 from meterhouse.analytics.ad_hoc import star_ad_hoc_sql
 from meterhouse.catalog import PACKAGES, reports
-from meterhouse.functions.clock import current_run_time
-from meterhouse.model import DERIVED_TABLES, STAR_TABLES, ZONES
+from meterhouse.functions.clock import Period, current_run_time
+from meterhouse.model import DERIVED_TABLES, HOLIDAY_LIST, STAR_TABLES, ZONES, ddl
 from meterhouse.operators.policy import LENIENT, STRICT, LoadPolicy
-from meterhouse.plans import dimensions, end_to_end, facts, maintenance, marts, setup, staging
+from meterhouse.plans import corrections, dimensions, end_to_end, facts, maintenance, marts, merging, setup, staging
 from meterhouse.quality.after_load import file_outcomes, load_summary, table_counts
 from meterhouse.quality.constraints import IntegrityError
 from meterhouse.session import build_session
 from meterhouse.sources.warehouse import ConcurrentWriteError, Warehouse
-from meterhouse.sources.zone_list import read_zone_list
+from meterhouse.sources.zone_list import STARTER, read_zone_list
 from meterhouse.streaming import loads, summaries
 
 POLICIES = {"strict": STRICT, "lenient": LENIENT}
@@ -46,13 +46,18 @@ _ARGUMENTS = {
     "first_day": {**_DAY, "help": "YYYY-MM-DD"},
     "last_day": {**_DAY, "help": "YYYY-MM-DD, included"},
     "zone_file": {"help": "the zone list as CSV"},
+    "holiday_file": {"help": "CSV with a header and the fields id, date and name"},
+    "rows": {"help": "a Parquet file or folder whose columns are named like those of staging"},
+    "source": {"help": "the warehouse folder to take members and facts from"},
     "batch_size": {"type": int, "help": "staged rows per batch"},
     "stream": {"choices": STREAMS},
     "name": {"choices": reports(), "metavar": "name", "help": "one of those that the list command shows"},
     "statement": {"help": "a Spark SQL statement"},
     "--now": {**_TIME, "help": "the run time to stamp on rows (default: the clock)"},
     "--mode": {"choices": setup.MODES, "default": "keep"},
-    "--zones": {"metavar": "FILE", "help": "the zone list as CSV (default: a few starter zones)"},
+    "--zones": {"metavar": "FILE", "help": f"the zone list as CSV, or '{STARTER}' for a few zones to try things on"},
+    "--period": {**_TIME, "nargs": 2, "help": "report on pickups from the first time up to the second"},
+    "--order": {"metavar": "COLUMN", "help": "the numeric column that new ids follow (default: the files' order)"},
     "--policy": {"choices": POLICIES, "default": "strict"},
     "--window": {**_TIME, "nargs": 2, "help": "take only pickups from the first time up to the second"},
     "--clamp": {"action": "store_true", "help": "move measures that don't fit to their limit instead of rejecting"},
@@ -105,6 +110,12 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
     staging.reload_staging(warehouse, args.landing, _now(args))
 
 
+@_command("append", "rows", "--order", "--now")
+def _append(warehouse: Warehouse, args: Namespace) -> None:
+    """Append typed rows to staging. Omitted columns take their defaults."""
+    staging.append_typed_rows(warehouse, warehouse.spark.read.parquet(args.rows), _now(args), args.order)
+
+
 @_command("reset")
 def _reset(warehouse: Warehouse, args: Namespace) -> None:
     """Put every staged row back to waiting."""
@@ -119,6 +130,13 @@ def _dimensions(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return table_counts(warehouse.spark, warehouse.folder)
 
 
+@_command("holidays", "holiday_file", "--now")
+def _holidays(warehouse: Warehouse, args: Namespace) -> None:
+    """Mark the listed dates, and no others, as holidays in the calendar."""
+    reader = warehouse.spark.read.schema(ddl(HOLIDAY_LIST.columns)).options(header="true", escape='"', mode="FAILFAST")
+    dimensions.mark_holidays(warehouse, reader.csv(args.holiday_file), _now(args))
+
+
 @_command("load", *_POLICY, "--limit", "--now", *_RESULT)
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load waiting staged trips into the fact table."""
@@ -159,6 +177,19 @@ def _monthly(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return file_outcomes(warehouse.spark, warehouse.folder).orderBy("archivo_origen")
 
 
+@_command("correct", "landing", *_POLICY, "--now", *_RESULT)
+def _correct(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Let corrected CSV files replace the staged rows, facts and rejects of their earlier versions."""
+    return corrections.replace_files(warehouse, args.landing, _now(args), _policy(args)).orderBy("file_name")
+
+
+@_command("merge", "source", "--now", *_RESULT)
+def _merge(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Add another warehouse's members and facts, translated to this one's keys."""
+    moves = merging.merge_into(Warehouse(warehouse.spark, args.source), warehouse, _now(args))
+    return moves.groupBy("table_name", "merge_action").count()
+
+
 @_command("stream", "stream", "landing", "--every")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a stream over what has arrived since its last run."""
@@ -189,6 +220,12 @@ def _quarantine_orphans(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return maintenance.quarantine_orphans(warehouse).groupBy("broken_keys").count()
 
 
+@_command("repair-orphans", "--now", *_RESULT)
+def _repair_orphans(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Point broken keys at the unknown members, and move facts with unknown times to quarantine."""
+    return maintenance.repair_orphans(warehouse, _now(args)).groupBy("outcome").count()
+
+
 @_command("compact")
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files that frequent loads leave behind."""
@@ -215,10 +252,15 @@ def _refresh_summary(warehouse: Warehouse, args: Namespace) -> None:
     marts.refresh_daily_summary(warehouse, rebuild=args.rebuild)
 
 
-@_command("report", "name", *_RESULT)
+@_command("report", "name", "--period", *_RESULT)
 def _report(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a report, check, model or rehearsal. The warehouse stays as it is."""
-    return reports()[args.name](warehouse.spark, warehouse.folder)
+    report = reports()[args.name]
+    if not args.period:
+        return report(warehouse.spark, warehouse.folder)
+    if "period" not in inspect.signature(report).parameters:
+        raise ValueError(f"{args.name} takes no period")
+    return report(warehouse.spark, warehouse.folder, period=Period(*args.period))
 
 
 @_command("sql", "statement", *_RESULT)

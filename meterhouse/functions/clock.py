@@ -7,6 +7,7 @@ take them as they are, so everything here is built on those two.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -14,6 +15,36 @@ MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 
 
+@dataclass(frozen=True)
+class Period:
+    """The wall-clock times from ``start`` up to, but excluding, ``end``. A date stands for its midnight."""
+
+    start: date | datetime
+    end: date | datetime
+
+    def __post_init__(self) -> None:
+        if _as_time(self.end) < _as_time(self.start):
+            raise ValueError(f"a period cannot end at {self.end}, before its start at {self.start}")
+
+    @property
+    def previous(self) -> Period:
+        """The equally long period that ends where this one starts."""
+        start = _as_time(self.start)
+        return Period(start - (_as_time(self.end) - start), start)
+
+    def holds(self, time: str) -> str:
+        return f"({time} >= {wall_time(self.start)} AND {time} < {wall_time(self.end)})"
+
+    def touches(self, day: str) -> str:
+        """Whether any time of the date lies in the period."""
+        last = _as_time(self.end) - datetime.resolution
+        return f"({day} >= DATE '{_as_time(self.start).date()}' AND {day} <= DATE '{last.date()}')"
+
+
+def _as_time(moment: date | datetime) -> datetime:
+    return datetime.fromisoformat(moment.isoformat())
+
+
 def current_run_time() -> datetime:
     """The local wall-clock time in whole seconds, for a job that isn't given its run time."""
     return datetime.now().replace(microsecond=0)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 
 def folded(text: str) -> str:
-    """The text under a collation that ignores case and accents, but not white space."""
+    """The text under a collation that ignores case and accents. It also takes all kinds of space for one."""
     return f"collate({text}, 'UNICODE_CI_AI')"
 
 
+def spacing(text: str) -> str:
+    """The text's spaces and invisible characters, with a dot for each stretch between: what ``folded`` blurs."""
+    return rf"regexp_replace({text}, r'[^\p{{Z}}\p{{Cc}}\p{{Cf}}]+', '.')"
+
+
 def folded_contains(text: str, part: str) -> str:
     """Whether ``text`` contains ``part``, ignoring case and accents."""
     return f"contains({folded(text)}, {part})"

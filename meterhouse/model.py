@@ -19,7 +19,7 @@ class Table:
     ``columns`` maps names to Spark types. The first is the primary key and, in a dimension, the
     second is the natural key. ``tracking`` holds the lineage columns that this library's jobs add;
     tables imported from elsewhere lack them. ``defaults`` gives the SQL value of columns that an
-    insert may omit.
+    insert may omit. In a table with ``revised_by``, a row outdates earlier ones that agree in those columns.
     """
 
     name: str
@@ -27,6 +27,7 @@ class Table:
     tracking: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    revised_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -48,6 +49,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 AUDIT_COLUMNS = {"creacion_fecha": "timestamp_ntz", "actualizacion_fecha": "timestamp_ntz"}
 
+# The columns that take the run time if an insert omits them.
+CLOCK_COLUMNS = ("fecha_carga", *AUDIT_COLUMNS)
+
 # The fields of a trip, in the order in which a CSV line holds them.
 TRIP_FIELDS = {
     "vendorid": "bigint",
@@ -234,13 +238,32 @@ STAR_TABLES = (STAGE, FACTS, *DIMENSIONS)
 
 # Inputs that are delivered as tables.
 TRIP_LINES = Table("trip_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"})
+CORRECTED_LINES = Table("corrected_lines", TRIP_LINES.columns)
+HOLIDAY_LIST = Table("holiday_list", {"holiday_id": "bigint", "holiday_date": "date", "holiday_name": "string"})
 ZONE_LIST = Table(
     "zone_lookup", {"locationid": "bigint", "borough": "string", "zone_name": "string", "service_zone": "string"}
 )
 
 # Tables that the loads keep beside the star.
-STAGED_FILES = Table("staged_files", {"file_name": "string"})
-LOAD_LOG = Table("load_log", {"stage_id": "bigint", "processed_at": "timestamp_ntz"})
+STAGED_FILES = Table(
+    "staged_files",
+    {"file_name": "string", "line_count": "bigint", "content_hash": "bigint", "in_staging": "boolean"},
+    defaults={"in_staging": "true"},
+)
+LOAD_LOG = Table(
+    "load_ranges",
+    {
+        "entry_no": "bigint",
+        "first_id": "bigint",
+        "last_id": "bigint",
+        "condition": "string",
+        "processed_at": "timestamp_ntz",
+    },
+)
+WITHDRAWALS = {
+    table: Table(f"{table.name}_withdrawals", {"file_name": "string", "last_key": "bigint"}) for table in (STAGE, FACTS)
+}
+MERGE_LOG = Table("merge_log", {"source_folder": "string", "last_id": "bigint"})
 REJECTS = Table("rejected_trips", {**STAGE.stored_columns, "reason": "string", "rejected_at": "timestamp_ntz"})
 REJECTED_ZONES = Table("rejected_zones", {**ZONE_LIST.columns, "reason": "string"})
 MALFORMED_LINES = Table(
@@ -255,6 +278,7 @@ MALFORMED_LINES = Table(
     },
 )
 ORPHANS = Table("orphan_facts", {**FACTS.stored_columns, "broken_keys": "string", "broken_count": "int"})
+QUARANTINED_FACTS = Table("quarantined_facts", {**ORPHANS.columns, "source_folder": "string"})
 
 # Tables for reporting tools.
 WIDE_TRIPS = Table(
@@ -311,6 +335,9 @@ HOURLY_DEMAND = Table(
         "passengers": "bigint",
         "amount": "decimal(20,2)",
     },
+    tracking={"revision": "bigint"},
+    defaults={"revision": "0"},
+    revised_by=("pulocationid", "hour_start"),
 )
 FILE_QUALITY = Table(
     "file_quality",
@@ -325,15 +352,18 @@ FILE_QUALITY = Table(
         "faulty_rows": "bigint",
     },
 )
-DISTINCT_TRIPS = Table("distinct_trips", TRIP_FIELDS, tracking={"pickup_month": "date"}, partition_by="pickup_month")
+DISTINCT_TRIPS = Table("distinct_trips", TRIP_FIELDS, tracking={"pickup_date": "date"}, partition_by="pickup_date")
 
 DERIVED_TABLES = (
     STAGED_FILES,
     LOAD_LOG,
+    *WITHDRAWALS.values(),
+    MERGE_LOG,
     REJECTS,
     REJECTED_ZONES,
     MALFORMED_LINES,
     ORPHANS,
+    QUARANTINED_FACTS,
     WIDE_TRIPS,
     DAILY_SUMMARY,
     DAILY_SUMMARY_COVERAGE,

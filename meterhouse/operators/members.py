@@ -78,8 +78,8 @@ def rekey(
     """The dimension and the facts after every ``old_key`` in ``mapping`` has become its ``new_key``.
 
     All keys change at once, so old and new keys may overlap. Members that aren't mapped, and fact
-    keys without a member, stay. Facts that change get ``now`` as their ``rekeyed_at``. Raises
-    ``ValueError`` unless each member ends with one key of its own.
+    keys without a member, stay. Members that change get ``now`` as their change time, and facts as
+    their ``rekeyed_at``. Raises ``ValueError`` unless each member ends with one key of its own.
     """
     members = dimension.selectExpr(f"{table.key} AS old_key")
     moves = freeze(
@@ -98,4 +98,5 @@ def rekey(
     for role in roles_of(table):
         stamp = F.expr(f"IF(new_key <> {role.key}, {wall_time(now)}, rekeyed_at)")
         facts = moved(facts, FACTS.key, role.key, rekeyed_at=stamp)
-    return moved(dimension, table.key, table.key), facts
+    changed_at = F.expr(f"IF(new_key <> {table.key}, {wall_time(now)}, actualizacion_fecha)")
+    return moved(dimension, table.key, table.key, actualizacion_fecha=changed_at), facts

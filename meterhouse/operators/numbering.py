@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.session import shuffle_partitions
 from meterhouse.sources.scratch import freeze
 
 TASK_ROWS_SETTING = "spark.meterhouse.rowsPerTask"
@@ -49,15 +51,16 @@ def number_in_ranges(
 ) -> DataFrame:
     """As ``number_rows``, for about ``count`` rows, and always spread over many tasks.
 
-    ``spread_by`` is an order column, by default the last, that holds non-null numbers with few
-    repeats. Its values are cut into ranges of about equal size. Rows are numbered within their
+    ``spread_by`` is an order column, by default the last, that holds non-null numbers or times with
+    few repeats. Its values are cut into ranges of about equal size. Rows are numbered within their
     range, and only the ranges' sizes pass through a running sum.
     """
     ranges = min((count // rows_per_task(rows.sparkSession) + 1) * _RANGES_PER_TASK, _MOST_RANGES)
     spread_by = spread_by or order[-1]
-    cuts = rows.approxQuantile(spread_by, [step / ranges for step in range(1, ranges)], 0.2 / ranges)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=spread_by, outputCol="range_no").transform(rows)
+    is_time = dict(rows.dtypes)[spread_by].startswith("timestamp")
+    spread = rows.selectExpr("*", f"{f'unix_timestamp({spread_by})' if is_time else spread_by} AS spread_value")
+    cuts = spread.approxQuantile("spread_value", [step / ranges for step in range(1, ranges)], 0.2 / ranges)
+    ranged = _with_range_no(spread, "spread_value", cuts)
 
     range_order = [*order[: list(order).index(spread_by)], "range_no"]
     range_key = [*within, *range_order]
@@ -77,6 +80,26 @@ def number_in_ranges(
     )
 
 
+def range_cuts(spark: SparkSession, column: str) -> str:
+    """An aggregate for ``freeze_numbered``: values that cut a numeric column into ranges of about equal size."""
+    ranges = min(shuffle_partitions(spark) * _RANGES_PER_TASK // 4, _MOST_RANGES)
+    shares = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
+    return f"percentile_approx(CAST({column} AS DOUBLE), array({shares}), {5 * ranges})"
+
+
+def freeze_numbered(rows: DataFrame, name: str, order: Sequence[str], cuts: Sequence[float] | None) -> DataFrame:
+    """Write the rows out with ``name``, their exact position by ``order``, while evaluating them only once.
+
+    ``cuts`` are the ``range_cuts`` of the first order column. They affect the balance, never the numbers.
+    """
+    ranged = _with_range_no(rows, order[0], cuts or [])
+    frozen = freeze(ranged.selectExpr("*", f"row_number() {_over(['range_no'], order)} AS place_in_range"))
+    sizes = dict(frozen.groupBy(F.col("range_no").cast("int")).count().collect())
+    before = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=0)
+    rows_before = f"array({', '.join(f'{count}L' for count in before)})[CAST(range_no AS INT)]"
+    return frozen.selectExpr(*rows.columns, f"{rows_before} + place_in_range AS {name}")
+
+
 def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     """The ``count`` rows with the lowest unique ids. Only the ids are searched; the rest is a filter on the scan."""
     if count < 1:
@@ -90,6 +113,11 @@ def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     return rows.where("false" if last is None else f"{row_id} <= {last}L")
 
 
+def _with_range_no(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol="range_no").transform(rows)
+
+
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"OVER ({partitioning}ORDER BY {', '.join(order)})"

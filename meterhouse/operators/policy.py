@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from meterhouse.functions.clock import MINUTES_PER_HOUR, elapsed_minutes, wall_time
-from meterhouse.functions.columns import all_present
+from meterhouse.functions.columns import all_present, literal
 from meterhouse.functions.money import or_zero
 from meterhouse.model import DROPOFF_TIME, DROPOFF_ZONE, PAYMENT, PICKUP_TIME, PICKUP_ZONE, RATE, VENDOR
 from meterhouse.sources.seeds import DEFAULT_MEMBERS, UNKNOWN_PAYMENT, UNKNOWN_RATE, Seed
@@ -25,6 +25,7 @@ class LoadPolicy:
     ``grain_minutes``: a time takes the lowest calendar key within its period of that length.
     ``needs_vendor``: trips without a vendor keep waiting instead of being rejected.
     ``pickup_window``: only pickups from its start up to, but excluding, its end are taken.
+    ``files``: only rows from the files with these names are taken.
     ``null_values``: the SQL value that stands in for a null code or flag.
     ``surcharge_fields``: the staged amounts that add up to ``recargo_usd``.
     ``default_members``, ``adds_zones``: members stored, where absent, before keys are looked up.
@@ -34,6 +35,7 @@ class LoadPolicy:
     grain_minutes: int = 1
     needs_vendor: bool = False
     pickup_window: tuple[date | datetime, date | datetime] | None = None
+    files: tuple[str, ...] = ()
     null_values: Mapping[str, str] = field(default_factory=dict)
     surcharge_fields: tuple[str, ...] = ("extra", "congestion_surcharge")
     default_members: tuple[Seed, ...] = ()
@@ -53,6 +55,8 @@ class LoadPolicy:
         if self.pickup_window:
             start, end = map(wall_time, self.pickup_window)
             conditions += [f"{PICKUP_TIME.field} >= {start}", f"{PICKUP_TIME.field} < {end}"]
+        if self.files:
+            conditions.append(f"archivo_origen IN ({', '.join(map(literal, self.files))})")
         return f"({' AND '.join(conditions)})"
 
     def value_of(self, staged_field: str) -> str:

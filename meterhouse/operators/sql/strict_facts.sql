@@ -1,7 +1,6 @@
--- Fragment: the facts made from the taken rows in `judged`. New ids keep the spacing of the staged ids.
+-- Fragment: the facts made from the taken rows in `judged`. A new id is the highest plus the row's place.
 SELECT stage_id,
-       (SELECT coalesce(max(viaje_id), 0) FROM fact_trips) + stage_id - (SELECT min(stage_id) FROM judged) + 1
-           AS viaje_id,
+       (SELECT coalesce(max(viaje_id), 0) FROM fact_trips) + place AS viaje_id,
        tiempo_recogida_id, tiempo_destino_id, ubicacion_recogida_id, ubicacion_destino_id,
        proveedor_id, pago_id, tarifa_id,
        distance::DECIMAL(8, 2) AS distancia_millas, minutes AS duracion_minutos,
@@ -9,5 +8,5 @@ SELECT stage_id,
        tax::DECIMAL(8, 2) AS impuesto_mta_usd, tip::DECIMAL(8, 2) AS propina_usd, tolls::DECIMAL(8, 2) AS peaje_usd,
        improvement::DECIMAL(8, 2) AS mejora_recargo_usd, total::DECIMAL(8, 2) AS monto_total_usd,
        passengers AS pasajeros_cantidad, store_and_fwd_flag
-FROM judged
+FROM (SELECT *, row_number() OVER (ORDER BY stage_id) AS place FROM judged)
 WHERE reason IS NULL

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.columns import named, union_all
 from meterhouse.model import CALENDAR, DIMENSIONS, REJECTED_ZONES, STAGE, ZONES, Table
-from meterhouse.operators.calendar import calendar_minutes
+from meterhouse.operators.calendar import calendar_minutes, with_holidays
 from meterhouse.operators.members import absent_members, as_new_members, upsert
 from meterhouse.operators.zones import PLACEHOLDER_ORDER, placeholder_zones, screen_zone_list
 from meterhouse.session import for_each, run_together
@@ -38,6 +38,11 @@ def extend_calendar(warehouse: Warehouse, first_day: date, last_day: date, now:
     return add_absent(warehouse, CALENDAR, calendar_minutes(warehouse.spark, first_day, last_day), ["minute_no"], now)
 
 
+def mark_holidays(warehouse: Warehouse, holidays: DataFrame, now: datetime) -> None:
+    """Make the listed dates the calendar's only holidays. Marking again changes nothing."""
+    warehouse.replace(CALENDAR, with_holidays(warehouse.read(CALENDAR), holidays, now))
+
+
 def add_placeholder_zones(warehouse: Warehouse, trips: DataFrame, now: datetime) -> DataFrame:
     """Add a placeholder for each zone of the staged ``trips`` that has no member."""
     return add_absent(warehouse, ZONES, placeholder_zones(trips), PLACEHOLDER_ORDER, now)
@@ -64,7 +69,7 @@ def merge_zone_list(warehouse: Warehouse, zone_list: DataFrame, now: datetime) -
     """Merge a zone list and quarantine its unusable rows. A known zone takes only its name and borough."""
     members, set_aside = screen_zone_list(zone_list)
     merged = upsert(warehouse.read(ZONES), members, ZONES, ["zona", "distrito"], now, zone_list.count())
-    warehouse.replace_together({ZONES: merged, REJECTED_ZONES: set_aside})
+    warehouse.commit(replaced={ZONES: merged, REJECTED_ZONES: set_aside})
 
 
 def update_dimensions(

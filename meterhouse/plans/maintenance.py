@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterhouse.functions.clock import wall_time
+from meterhouse.functions.columns import union_all
 from meterhouse.model import (
+    CALENDAR,
     DIMENSIONS,
     DISTINCT_TRIPS,
     FACTS,
     FOREIGN_KEYS,
+    HOURLY_DEMAND,
     MEASURE_NAMES,
     ORPHANS,
     PICKUP_TIME,
+    QUARANTINED_FACTS,
     REJECTS,
     STAGE,
     STAGED_FILES,
     ZONES,
+    Role,
     Table,
+    roles_of,
 )
 from meterhouse.operators.duplicates import later_copies
 from meterhouse.operators.joins import broadcast_if_small, is_small
-from meterhouse.operators.members import judge_deletes, rekey
+from meterhouse.operators.members import as_new_members, judge_deletes, rekey
 from meterhouse.operators.numbering import number_rows
-from meterhouse.quality.constraints import find_orphans
+from meterhouse.quality.constraints import checked_facts, find_orphans, is_broken, require_no_orphans
+from meterhouse.session import for_each
 from meterhouse.sources.scratch import freeze, gathered, row_bound
+from meterhouse.sources.seeds import UNKNOWN_MEMBERS, Seed
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.star import Star
 
@@ -54,7 +65,7 @@ def rekey_members(warehouse: Warehouse, table: Table, mapping: DataFrame, now: d
     """
     members = warehouse.read(table)
     dimension, facts = rekey(members, warehouse.read(FACTS), table, mapping, now)
-    warehouse.replace_together({table: dimension, FACTS: _still_by_day(facts, members)})
+    warehouse.commit(replaced={table: dimension, FACTS: _still_by_day(facts, members)})
 
 
 def renumber_members(warehouse: Warehouse, table: Table, now: datetime) -> None:
@@ -80,6 +91,49 @@ def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ORPHANS)
 
 
+def repair_orphans(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Leave no broken key, and return each fact that had one, as stored now, with its ``outcome``.
+
+    A fact with a broken time key moves to quarantine as it is. In the others, each broken key is
+    pointed at its dimension's unknown member, which is added if absent. All this is one commit.
+    """
+    star = Star(warehouse.spark, warehouse.folder)
+    orphans = freeze(gathered(find_orphans(star)))
+    appended, replaced = {}, {}
+
+    def unknown_key(seed: Seed) -> int:
+        table, members = seed.table, star.table(seed.table)
+        is_unknown = f"{table.natural_key} = {seed.rows[0][0]}"
+        key, highest = members.selectExpr(f"min({table.key}) FILTER (WHERE {is_unknown})", f"max({table.key})").first()
+        if key is not None:
+            return key
+        appended[table] = as_new_members(members, seed.frame(warehouse.spark), table, now, [table.natural_key], 1)
+        return (highest or 0) + 1
+
+    keys = zip(UNKNOWN_MEMBERS, for_each(warehouse.spark, unknown_key, UNKNOWN_MEMBERS))
+    stand_ins = {role: key for seed, key in keys for role in roles_of(seed.table)}
+    undated = orphans.where(" OR ".join(f"find_in_set('{role.key}', broken_keys) > 0" for role in roles_of(CALENDAR)))
+    if row_bound(orphans):
+        appended[QUARANTINED_FACTS] = undated
+        replaced[FACTS] = _still_by_day(_repaired(star, stand_ins, now), star.table(CALENDAR).select(CALENDAR.key))
+    if appended:
+        warehouse.commit(appended, replaced)
+    require_no_orphans(warehouse.spark, warehouse.folder)
+
+    repaired = warehouse.read(FACTS).join(broadcast_if_small(orphans.select(FACTS.key)), FACTS.key, "left_semi")
+    outcomes = {"repaired": repaired, "quarantined": undated}
+    return union_all(facts.selectExpr(*FACTS.columns, f"'{name}' AS outcome") for name, facts in outcomes.items())
+
+
+def _repaired(star: Star, stand_ins: Mapping[Role, int], now: datetime) -> DataFrame:
+    """The facts with known times, in which each broken key has become the stand-in for its role."""
+    changes = {role.key: f"IF({is_broken(role)}, {key}L, {role.key})" for role, key in stand_ins.items()}
+    changed = " OR ".join(map(is_broken, stand_ins))
+    changes["actualizacion_fecha"] = f"IF({changed}, {wall_time(now)}, actualizacion_fecha)"
+    dated = checked_facts(star).where(f"NOT ({' OR '.join(map(is_broken, roles_of(CALENDAR)))})")
+    return dated.withColumns({name: F.expr(value) for name, value in changes.items()})
+
+
 def compact_facts(warehouse: Warehouse) -> None:
     """Rewrite the fact table as one part with few, large files per pickup date.
 
@@ -92,10 +146,10 @@ def compact_facts(warehouse: Warehouse) -> None:
 
 
 def compact_tables(warehouse: Warehouse) -> None:
-    """Rewrite every table that jobs append to as one part. Staging absorbs its load log on the way."""
+    """Rewrite every table that jobs append to as one part. Each absorbs its amendments on the way."""
     compact_facts(warehouse)
-    appended = filter(warehouse.exists, (STAGE, STAGED_FILES, REJECTS, DISTINCT_TRIPS, *DIMENSIONS))
-    warehouse.replace_together({table: warehouse.read(table) for table in appended})
+    appended = filter(warehouse.exists, (STAGE, STAGED_FILES, REJECTS, DISTINCT_TRIPS, HOURLY_DEMAND, *DIMENSIONS))
+    warehouse.commit(replaced={table: warehouse.read(table) for table in appended})
 
 
 def _still_by_day(facts: DataFrame, joined_with: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def refresh_daily_summary(warehouse: Warehouse, created_before: datetime = datet
     coverage = warehouse.spark.range(1, numPartitions=1).select(
         *named(edition=literal(edition), last_id=literal(target.last_id), created_before=wall_time(created_before))
     )
-    warehouse.replace_together({DAILY_SUMMARY: summary, DAILY_SUMMARY_COVERAGE: coverage})
+    warehouse.commit(replaced={DAILY_SUMMARY: summary, DAILY_SUMMARY_COVERAGE: coverage})
 
 
 def _stored_coverage(warehouse: Warehouse, edition: str) -> _Coverage | None:

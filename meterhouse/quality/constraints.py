@@ -19,6 +19,7 @@ from meterhouse.model import (
     STAGE,
     TRIP_IDENTITY,
     ZONE_LIST,
+    Role,
     Table,
 )
 from meterhouse.operators.calendar import CALENDAR_ATTRIBUTES
@@ -159,17 +160,22 @@ def check_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(check, DIMENSIONS))
 
 
+def is_broken(role: Role) -> str:
+    """Whether a row of ``checked_facts`` has no member in this role."""
+    return f"{role.name}_found IS NULL"
+
+
+def checked_facts(star: Star) -> DataFrame:
+    """All facts, with what ``is_broken`` needs."""
+    return star.trips({role: [f"true AS {role.name}_found"] for role in ROLES}, keep_unknown=True)
+
+
 def find_orphans(star: Star) -> DataFrame:
     """The facts with keys that have no member: ``broken_keys`` names them and ``broken_count`` counts them."""
-    found = {role: f"{role.name}_found" for role in ROLES}
-    names = ", ".join(f"IF({column} IS NULL, '{role.key}', NULL)" for role, column in found.items())
-    missing = [f"{column} IS NULL" for column in found.values()]
-    return (
-        star.trips({role: [f"true AS {column}"] for role, column in found.items()}, keep_unknown=True)
-        .where(" OR ".join(missing))
-        .select("*", *named(broken_keys=f"concat_ws(',', {names})", broken_count=" + ".join(map(flag, missing))))
-        .drop(*found.values())
-    )
+    names = ", ".join(f"IF({is_broken(role)}, '{role.key}', NULL)" for role in ROLES)
+    missing = list(map(is_broken, ROLES))
+    verdict = named(broken_keys=f"concat_ws(',', {names})", broken_count=" + ".join(map(flag, missing)))
+    return checked_facts(star).where(" OR ".join(missing)).select(*FACTS.stored_columns, *verdict)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:

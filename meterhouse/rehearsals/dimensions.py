@@ -7,12 +7,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.model import AUDIT_COLUMNS, CALENDAR, DIMENSIONS, STAGE, ZONE_LIST, ZONES
+from meterhouse.analytics.periods import holiday_demand
+from meterhouse.model import AUDIT_COLUMNS, CALENDAR, DIMENSIONS, FACTS, HOLIDAY_LIST, STAGE, ZONE_LIST, ZONES
 from meterhouse.plans.dimensions import (
     add_codes,
     add_placeholder_zones,
     dimension_growth,
     extend_calendar,
+    mark_holidays,
     merge_codes,
     merge_zone_list,
     update_dimensions,
@@ -100,3 +102,10 @@ def _merged_codes(spark: SparkSession, folder: str, now: datetime, standard: See
 def _natural_key_first(members: DataFrame) -> DataFrame:
     key, natural_key, *attributes = members.columns
     return members.select(natural_key, key, *attributes)
+
+
+def calendar_mark_holidays(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
+    """The demand on each holiday beside that of like days, once the calendar is marked from the holiday list."""
+    warehouse = private_branch(spark, folder, CALENDAR, FACTS, HOLIDAY_LIST)
+    mark_holidays(warehouse, warehouse.read(HOLIDAY_LIST), now)
+    return holiday_demand(spark, warehouse.folder)

@@ -32,7 +32,6 @@ from meterhouse.operators.trips import with_keys
 from meterhouse.plans.dimensions import add_codes, add_placeholder_zones, extend_calendar
 from meterhouse.plans.fact_load import FactLoad
 from meterhouse.plans.facts import backfill, fetch_batch, freeze_batch, load_facts, load_in_batches, retry_rejects
-from meterhouse.quality.after_load import fact_preview
 from meterhouse.quality.before_load import compare_policies
 from meterhouse.rehearsals.setting import STAGED_FIRST_DAY, STAGED_LAST_DAY, STAGED_RUN_TIME, private_branch
 from meterhouse.session import run_together
@@ -71,7 +70,7 @@ def load_facts_lenient(
     """The facts that an hour-grain load of a pickup window appends, with the codes their keys stand for."""
     warehouse = private_branch(spark, folder, *STAR_TABLES)
     load = load_facts(warehouse, LENIENT.between(start, end), now)
-    log.info("first facts: %s", fact_preview(spark, warehouse.folder).collect())
+    log.info("first new facts: %s", load.new_facts().orderBy("viaje_id").take(5))
     codes = {VENDOR: ["vendor_id"], PAYMENT: ["payment_type"], RATE: ["rate_code_id"]}
     return (
         Star(spark, warehouse.folder)

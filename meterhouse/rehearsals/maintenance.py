@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.clock import wall_time
 from meterhouse.functions.columns import named
-from meterhouse.model import CALENDAR, DAILY_SUMMARY, DIMENSIONS, FACTS, ZONE_LIST, ZONES
+from meterhouse.model import AUDIT_COLUMNS, CALENDAR, DAILY_SUMMARY, DIMENSIONS, FACTS, FOREIGN_KEYS, ZONE_LIST, ZONES
 from meterhouse.plans.maintenance import (
     compact_facts,
     deduplicate_facts,
     delete_unlisted_zones,
     quarantine_orphans,
     renumber_members,
+    repair_orphans,
 )
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
 from meterhouse.rehearsals.setting import STAGED_RUN_TIME, private_branch
@@ -45,6 +46,12 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.select("viaje_id", "broken_keys", "broken_count", "monto_total_usd")
 
 
+def repair_orphan_facts(spark: SparkSession, folder: str, now: datetime = STAGED_RUN_TIME) -> DataFrame:
+    """Each fact with a broken key after the repair: pointed at the unknown members, or in quarantine."""
+    mended = repair_orphans(private_branch(spark, folder, FACTS, *DIMENSIONS), now)
+    return mended.select("viaje_id", "outcome", *FOREIGN_KEYS, "monto_total_usd", *AUDIT_COLUMNS)
+
+
 def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The trips and revenue in each date folder after the fact table is compacted; null holds the undated ones."""
     warehouse = private_branch(spark, folder, FACTS, CALENDAR)

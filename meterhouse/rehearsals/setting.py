@@ -30,10 +30,10 @@ def private_branch(spark: SparkSession, folder: str, *tables: Table) -> Warehous
     return Warehouse(spark, folder).branch(scratch_folder(spark, "warehouse"), tables)
 
 
-def land_files(spark: SparkSession, folder: str) -> str:
+def land_files(spark: SparkSession, folder: str, lines: Table = TRIP_LINES) -> str:
     """A new landing folder with the CSV files whose lines ``folder`` archives."""
     landing = f"{scratch_folder(spark, 'landing')}/files"
-    write_files(Warehouse(spark, folder).read(TRIP_LINES), landing)
+    write_files(Warehouse(spark, folder).read(lines), landing)
     return landing
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -15,15 +14,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may go without the setting."""
+    """The folder that all executors share. A local session without the setting uses Spark's own warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,6 +48,15 @@ def freeze(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan whose files are dealt to tasks once and for all, so that every pass over it sees the same partitions.
+
+    Otherwise each pass cuts its own splits, by the settings and the number of executors at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Rows that a filter has left thinly spread over a large scan, regrouped so that they make few files."""
     return rows.hint("rebalance")

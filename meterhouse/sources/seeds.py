@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.columns import literal
-from meterhouse.model import PAYMENTS, RATES, VENDORS, ZONE_LIST, Table
+from meterhouse.model import PAYMENTS, RATES, VENDORS, ZONE_LIST, ZONES, Table
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,14 @@ DEFAULT_RATES = Seed(RATES, ("rate_code_id", "tarifa_tipo"), ((UNKNOWN_RATE, "De
 
 DEFAULT_MEMBERS = (DEFAULT_VENDORS, DEFAULT_RATES)
 
+# Per code dimension, the one member that stands for a value nobody knows.
+UNKNOWN_MEMBERS = (
+    Seed(ZONES, ("location_id", "zona", "distrito"), ((0, "Zona 0", "Desconocido"),)),
+    DEFAULT_VENDORS.only(0),
+    STANDARD_PAYMENTS.only(UNKNOWN_PAYMENT),
+    DEFAULT_RATES,
+)
+
 # A short stand-in for a zone file, enough to try a load; every other zone becomes a placeholder.
 STARTER_ZONES = Seed(
     ZONE_LIST,

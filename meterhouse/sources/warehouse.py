@@ -15,38 +15,47 @@ import json
 import posixpath
 import re
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import cached_property, partial
 from itertools import groupby
+from types import MappingProxyType
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import named, union_all
-from meterhouse.model import LOAD_LOG, STAGE, Table, ddl
+from meterhouse.functions.clock import current_run_time, wall_time
+from meterhouse.functions.columns import literal, named, union_all
+from meterhouse.model import CLOCK_COLUMNS, FACTS, LOAD_LOG, STAGE, WITHDRAWALS, Table, ddl
 from meterhouse.session import run_together
+from meterhouse.sources.amendments import LoadState, newest_revisions, without_withdrawn
 from meterhouse.sources.files import Files
 
+Contents = Mapping[Table, DataFrame]
+
+_NONE: Contents = MappingProxyType({})
 _COMMITS = "_commits"
 _ORIGIN = "_origin.json"
 _STARTED_OVER = "started-over"
 _PART = re.compile(r"part=(?P<number>\d+)-(?P<kind>add|full)-(?P<commit>\w+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_AMENDMENTS = {STAGE: (LOAD_LOG, WITHDRAWALS[STAGE]), FACTS: (WITHDRAWALS[FACTS],)}
 
 
 class ConcurrentWriteError(Exception):
     """Another job committed to a table during a write to it. This is a safety net, not a lock."""
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """The rows with exactly the table's columns and types.
 
-    An omitted column takes its declared default, or null. An explicit null stays null.
+    An omitted column takes its declared default, or null. That of the load and audit times is ``now``,
+    or else the clock. An explicit null stays null.
     """
-    given = set(rows.columns)
+    given = set(map(str.lower, rows.columns))
+    defaults = {**dict.fromkeys(CLOCK_COLUMNS, wall_time(now or current_run_time())), **table.defaults}
     return rows.selectExpr(
         *(
-            f"CAST({name if name in given else table.defaults.get(name, 'NULL')} AS {kind}) AS {name}"
+            f"CAST({name if name in given else defaults.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in table.stored_columns.items()
         )
     )
@@ -70,50 +79,68 @@ class Warehouse:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The table's current rows. An absent table is an error unless ``missing_ok``."""
-        rows = self._open(table, self._parts(table) if missing_ok else self._existing_parts(table))
-        return self._with_load_state(rows) if table is STAGE else rows
+        rows = self._standing(table, self._parts(table) if missing_ok else self._existing_parts(table))
+        if table.revised_by:
+            return newest_revisions(rows, table)
+        return self.load_state().apply(rows) if table is STAGE else rows
+
+    def load_state(self) -> LoadState:
+        """The load log, which has one row per load since staging was last replaced, reset or compacted."""
+        return LoadState(self.read(LOAD_LOG).collect() if self.exists(LOAD_LOG) else [])
+
+    def log_load(self, first_id: int, last_id: int, condition: str, now: datetime) -> None:
+        """From now on, read the staged rows within the ids that meet the condition as processed at ``now``."""
+        entry = {"entry_no": self.highest_key(LOAD_LOG) + 1, "first_id": first_id, "last_id": last_id}
+        values = {name: literal(value) for name, value in {**entry, "condition": condition}.items()}
+        self.append(LOAD_LOG, self.spark.sql("SELECT 1").select(*named(**values, processed_at=wall_time(now))))
 
-    def read_as_staged(self) -> DataFrame:
-        """Staging as it was written, before the load log marks any of its rows as processed."""
-        return self._open(STAGE, self._existing_parts(STAGE))
+    def log_reset(self) -> None:
+        """From now on, read all rows that are staged so far as waiting."""
+        self.replace(LOAD_LOG, self.read(STAGE).selectExpr("1 AS entry_no", "coalesce(max(stage_id), 0) AS last_id"))
 
     def stored_types(self, table: Table) -> dict[str, str]:
         """The column types found in the table's files, whatever is declared."""
         return dict(self.spark.read.parquet(self._existing_parts(table)[0]).dtypes)
 
-    def highest_key(self, table: Table) -> int:
-        """The greatest primary key, 0 without rows. Appends raise it, so only the newest rows are read."""
+    def highest_key(self, table: Table, column: str | None = None) -> int:
+        """The greatest primary key or ``column``, 0 without rows. Appends raise it, so only new rows are read."""
         for part in reversed(self._parts(table)):
-            highest = self._open(table, [part]).selectExpr(f"max({table.key})").first()[0]
+            highest = self._open(table, [part]).selectExpr(f"max({column or table.key})").first()[0]
             if highest is not None:
                 return highest
         return 0
 
     def edition(self, table: Table) -> str:
-        """A name that changes whenever the table is replaced, but not when rows are appended."""
-        return posixpath.basename(self._existing_parts(table)[0])
+        """A name that changes whenever the table is replaced or loses rows, but not when rows are appended."""
+        withdrawals = self._parts(WITHDRAWALS[table]) if table in WITHDRAWALS else []
+        return "+".join(map(posixpath.basename, [self._existing_parts(table)[0], *withdrawals[-1:]]))
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add all of the rows or none. ``has_commit(label)`` tells later runs that it happened."""
-        self.append_together({table: rows}, label)
-
-    def append_together(self, contents: Mapping[Table, DataFrame], label: str | None = None) -> None:
-        """Add rows to several tables so that readers see all of them or none."""
-        self._commit(contents, "add", label)
+        self.commit(appended={table: rows}, label=label)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
-        self.replace_together({table: rows})
+        self.commit(replaced={table: rows})
 
-    def replace_together(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables so that readers see all of the changes or none."""
-        if STAGE in contents and self.exists(LOAD_LOG):
-            contents = {**contents, LOAD_LOG: empty_table(self.spark, LOAD_LOG)}
-        self._commit(contents, "full", None)
+    def commit(self, appended: Contents = _NONE, replaced: Contents = _NONE, label: str | None = None) -> None:
+        """Add rows to some tables and replace others, so that readers see all of the changes or none."""
+        absorbed = (amendment for table in replaced for amendment in _AMENDMENTS.get(table, ()))
+        replaced = {**replaced, **{table: empty_table(self.spark, table) for table in filter(self.exists, absorbed)}}
+        commit = uuid4().hex
+        before = {table: self._parts(table) for table in (*appended, *replaced)}
+        run_together(
+            self.spark,
+            *(partial(self._write, table, rows, "add", commit) for table, rows in appended.items()),
+            *(partial(self._write, table, rows, "full", commit) for table, rows in replaced.items()),
+        )
+        if overtaken := [table.name for table in before if self._parts(table) != before[table]]:
+            raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)} meanwhile; run this one again")
+        self._files.create(f"{self.folder}/{_COMMITS}/{commit}" + (f".{label}" if label else ""))
 
     def start_over(self, tables: Iterable[Table]) -> None:
         """Empty the tables together and begin a new ``generation``."""
-        self._commit({table: empty_table(self.spark, table) for table in tables}, "full", _STARTED_OVER)
+        self.commit(replaced={table: empty_table(self.spark, table) for table in tables}, label=_STARTED_OVER)
 
     @property
     def generation(self) -> int:
@@ -124,9 +151,9 @@ class Warehouse:
         return label in self._commits().values()
 
     def read_commit(self, table: Table, label: str) -> DataFrame:
-        """The rows that the append with this label added, as it wrote them."""
+        """The rows that the append with this label added, as it wrote them, unless they were withdrawn."""
         commits = tuple(commit for commit, its_label in self._commits().items() if its_label == label)
-        return self._open(table, [part for part in self._parts(table) if part.endswith(commits)])
+        return self._standing(table, [part for part in self._parts(table) if part.endswith(commits)])
 
     def superseded(self, table: Table) -> list[str]:
         """Folders of replaced or unfinished writes, which may be expired while no job is running."""
@@ -190,24 +217,11 @@ class Warehouse:
                 frames.append(reader.parquet(*paths).drop("part"))
         return union_all(frames) if frames else empty_table(self.spark, table)
 
-    def _with_load_state(self, staged: DataFrame) -> DataFrame:
-        """Staging as the loads left it. They log the ids they took instead of rewriting the table."""
-        if not self.exists(LOAD_LOG):
-            return staged
-        marks = self.read(LOAD_LOG).groupBy("stage_id").agg(*named(processed_at="max(processed_at)"))
-        state = {
-            "procesado": F.expr("IF(processed_at IS NULL, procesado, 1)"),
-            "fecha_procesamiento": F.expr("coalesce(processed_at, fecha_procesamiento)"),
-        }
-        return staged.join(marks, "stage_id", "left").withColumns(state).drop("processed_at")
-
-    def _commit(self, contents: Mapping[Table, DataFrame], kind: str, label: str | None) -> None:
-        commit = uuid4().hex
-        before = {table: self._parts(table) for table in contents}
-        run_together(self.spark, *(partial(self._write, table, rows, kind, commit) for table, rows in contents.items()))
-        if overtaken := [table.name for table in contents if self._parts(table) != before[table]]:
-            raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)} meanwhile; run this one again")
-        self._files.create(f"{self.folder}/{_COMMITS}/{commit}" + (f".{label}" if label else ""))
+    def _standing(self, table: Table, parts: list[str]) -> DataFrame:
+        rows = self._open(table, parts)
+        if table in WITHDRAWALS and self.exists(WITHDRAWALS[table]):
+            return without_withdrawn(rows, table, self.read(WITHDRAWALS[table]))
+        return rows
 
     def _write(self, table: Table, rows: DataFrame, kind: str, commit: str) -> None:
         number = 1 + max((int(write["number"]) for write in self._writes(table)), default=0)

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.model import ZONE_LIST, ddl
 from meterhouse.sources.seeds import STARTER_ZONES
+from meterhouse.sources.warehouse import empty_table
+
+STARTER = "starter"
 
 # An empty field is null, a quoted empty field is empty text, and spaces belong to the value.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_zone_list(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The zones in the file at ``path``, or the built-in starter zones without one."""
+    """The zones in the file at ``path``, and none without one. ``STARTER`` asks for a few zones to try things on."""
     if path is None:
+        return empty_table(spark, ZONE_LIST)
+    if path == STARTER:
         return STARTER_ZONES.frame(spark)
     return spark.read.schema(ddl(ZONE_LIST.columns)).options(**_DIALECT, multiLine="true", nullValue="\\N").csv(path)
 

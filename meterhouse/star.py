@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.clock import Period
 from meterhouse.functions.money import money_sum
-from meterhouse.model import DIMENSIONS, DROPOFF_ZONE, FACTS, PICKUP_ZONE, STAGE, Role, Table
-from meterhouse.operators.joins import broadcast_if_small, look_up
+from meterhouse.model import CALENDAR, DIMENSIONS, DROPOFF_ZONE, FACTS, PICKUP_TIME, PICKUP_ZONE, STAGE, Role, Table
+from meterhouse.operators.joins import broadcast_if_small, is_small, look_up
+from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import Warehouse
 
 Labels = Mapping[Role, Sequence[str]]
@@ -29,10 +31,14 @@ ROUTE_LABELS = {
 
 
 class Star:
-    """A read-only view of a warehouse folder in which each table is opened once."""
+    """A read-only view of a warehouse folder in which each table is opened once.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With a ``period``, its facts are those with a known pickup time in it, and other days' folders aren't read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None) -> None:
         self._warehouse = Warehouse(spark, folder)
+        self._period = period
         self._tables: dict[Table, DataFrame] = {}
 
     def table(self, table: Table) -> DataFrame:
@@ -42,7 +48,7 @@ class Star:
 
     @property
     def facts(self) -> DataFrame:
-        return self.table(FACTS)
+        return self.trips({})
 
     @property
     def staging(self) -> DataFrame:
@@ -60,7 +66,7 @@ class Star:
         how = "left" if keep_unknown else "inner"
         are_facts = FACTS.key in rows.columns
         for role, expressions in labels.items():
-            members = self.table(role.dimension).selectExpr(f"{role.dimension.key} AS {role.key}", *expressions)
+            members = self._members(role, expressions)
             if are_facts:
                 rows = look_up(rows, members, [role.key], FACTS.key, how)
             else:
@@ -69,4 +75,17 @@ class Star:
 
     def trips(self, labels: Labels, keep_unknown: bool = False) -> DataFrame:
         """The facts with the labels of their members."""
-        return self.label(self.facts, labels, keep_unknown)
+        facts, labels = self.table(FACTS), dict(labels)
+        if self._period:
+            # Imported facts have no date folder, so the calendar has the last word.
+            facts = facts.where(f"{FACTS.partition_by} IS NULL OR {self._period.touches(FACTS.partition_by)}")
+            facts = self.label(facts, {PICKUP_TIME: labels.pop(PICKUP_TIME, [])})
+        return self.label(facts, labels, keep_unknown)
+
+    def _members(self, role: Role, expressions: Sequence[str]) -> DataFrame:
+        """The minutes of a period can be broadcast long after the whole calendar can't."""
+        columns = [f"{role.dimension.key} AS {role.key}", *expressions]
+        if role is not PICKUP_TIME or not self._period:
+            return self.table(role.dimension).selectExpr(*columns)
+        minutes = self.table(CALENDAR).where(self._period.holds(CALENDAR.natural_key)).selectExpr(*columns)
+        return minutes if is_small(minutes) else freeze(minutes)

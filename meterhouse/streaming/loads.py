@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import current_run_time
 from meterhouse.functions.columns import covering, named
-from meterhouse.model import DISTINCT_TRIPS, PICKUP_TIME, STAGE, TRIP_FIELDS
+from meterhouse.model import DISTINCT_TRIPS, STAGE, TRIP_FIELDS
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.policy import STRICT, LoadPolicy
 from meterhouse.plans.dimensions import add_placeholder_zones
-from meterhouse.plans.fact_load import FactLoad
+from meterhouse.plans.fact_load import SOURCE, STAGED_PICKUP_DATE, FactLoad
 from meterhouse.plans.staging import append_to_staging
 from meterhouse.session import run_together
-from meterhouse.sources.landing import scan_lines
+from meterhouse.sources.landing import whole_files
 from meterhouse.sources.scratch import freeze
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.runner import arriving_rows, file_stream, run_stream
+from meterhouse.streaming.runner import arriving_paths, arriving_rows, run_stream
 
 
 def stage_arriving_files(
@@ -26,10 +27,10 @@ def stage_arriving_files(
 ) -> None:
     """Append each CSV file that arrives under ``landing`` to staging, exactly once."""
 
-    def stage(scan: DataFrame, label: str) -> None:
-        append_to_staging(warehouse, scan, landing, now or current_run_time(), label)
+    def stage(arrived: DataFrame, label: str) -> None:
+        _stage(warehouse, arrived, now or current_run_time(), label)
 
-    run_stream(warehouse, "stage_files", scan_lines(file_stream(warehouse.spark), landing), stage, every=every)
+    run_stream(warehouse, "stage_files", arriving_paths(warehouse.spark, landing), stage, every=every)
 
 
 def load_arriving_files(
@@ -44,11 +45,11 @@ def load_arriving_files(
     A batch reads only its own staged rows, so its cost doesn't grow with the warehouse.
     """
 
-    def stage_and_load(scan: DataFrame, label: str) -> None:
+    def stage_and_load(arrived: DataFrame, label: str) -> None:
         run_time = now or current_run_time()
-        _load(warehouse, append_to_staging(warehouse, scan, landing, run_time, label), policy, run_time, mark=True)
+        _load(warehouse, _stage(warehouse, arrived, run_time, label), policy, run_time, mark=True)
 
-    run_stream(warehouse, "load_files", scan_lines(file_stream(warehouse.spark), landing), stage_and_load, every=every)
+    run_stream(warehouse, "load_files", arriving_paths(warehouse.spark, landing), stage_and_load, every=every)
 
 
 def load_arriving_rows(
@@ -61,14 +62,21 @@ def load_arriving_rows(
     """Load the waiting rows among staged rows that another system delivers. A row sent again adds nothing."""
 
     def load(batch: DataFrame, label: str) -> None:
-        # Looking for repeated ids shuffles one column, whereas dropping them shuffles whole rows.
-        if not batch.groupBy("stage_id").count().where("count > 1").isEmpty():
-            batch = freeze(batch.dropDuplicates(["stage_id"]))
+        # Looking for repeats shuffles only their sources, whereas dropping them shuffles whole rows.
+        sourced = batch.selectExpr("*", SOURCE)
+        if not sourced.groupBy("source").count().where("count > 1").isEmpty():
+            waiting = sourced.selectExpr("*", f"{policy.eligible} AS is_eligible")
+            batch = freeze(waiting.dropDuplicates(["source", "is_eligible"]).select(*batch.columns))
         _load(warehouse, batch, policy, now or current_run_time(), mark=False)
 
     run_stream(warehouse, "load_rows", arriving_rows(warehouse.spark, inbox, STAGE), load, every=every)
 
 
+def _stage(warehouse: Warehouse, arrived: DataFrame, now: datetime, label: str) -> DataFrame:
+    """A batch may end between the pieces of a file, so it is read whole, and skipped when its other pieces come."""
+    return append_to_staging(warehouse, whole_files([file.path for file in arrived.collect()]), now, label)
+
+
 def _load(warehouse: Warehouse, staged: DataFrame, policy: LoadPolicy, now: datetime, mark: bool) -> None:
     """Nobody is there to add a zone in time, so each new one gets its placeholder before its trips load."""
     load, _ = run_together(
@@ -82,21 +90,28 @@ def _load(warehouse: Warehouse, staged: DataFrame, policy: LoadPolicy, now: date
 def keep_distinct_trips(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
     """Append each trip among the arriving staged rows that was never seen before; null equals null.
 
-    The stored table is the memory, and a batch reads only the pickup months it touches. Without a
-    watermark, ``dropDuplicates`` would hold a second copy of every trip in the state store forever.
+    The stored table is the memory. Without a watermark, ``dropDuplicates`` would hold a second copy of
+    every trip in the state store forever.
     """
-    month = DISTINCT_TRIPS.partition_by
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        if warehouse.has_commit(label):
-            return
-        trips = batch.selectExpr(*TRIP_FIELDS, f"trunc(CAST({PICKUP_TIME.field} AS DATE), 'month') AS {month}")
-        marked = trips.selectExpr("*", "false AS seen")
-        if warehouse.exists(DISTINCT_TRIPS):
-            touched = covering(f"unix_date({month})", trips.selectExpr(f"collect_set(unix_date({month}))").first()[0])
-            stored = warehouse.read(DISTINCT_TRIPS).where(f"{month} IS NULL OR {touched}")
-            marked = marked.unionByName(stored.selectExpr("*", "true AS seen"))
-        unseen = marked.groupBy(*TRIP_FIELDS, month).agg(*named(seen="any(seen)")).where("NOT seen")
-        warehouse.append(DISTINCT_TRIPS, unseen, label)
+        if not warehouse.has_commit(label):
+            warehouse.append(DISTINCT_TRIPS, unseen_trips(warehouse, batch), label)
 
     run_stream(warehouse, DISTINCT_TRIPS.name, arriving_rows(warehouse.spark, inbox, STAGE), append_unseen, every=every)
+
+
+def unseen_trips(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The distinct trips of a batch that aren't stored yet, gathered by pickup date.
+
+    Only the batch's pickup days are read, and only stored trips whose hash the batch has are compared.
+    """
+    day, trip_hash = DISTINCT_TRIPS.partition_by, f"xxhash64({', '.join(TRIP_FIELDS)}) AS trip_hash"
+    trips = batch.selectExpr(*TRIP_FIELDS, f"{STAGED_PICKUP_DATE} AS {day}", "false AS seen")
+    if warehouse.exists(DISTINCT_TRIPS):
+        days, undated = trips.selectExpr(f"collect_set(unix_date({day}))", f"count_if({day} IS NULL) > 0").first()
+        touched = f"{covering(f'unix_date({day})', days)} OR ({undated} AND {day} IS NULL)"
+        stored = warehouse.read(DISTINCT_TRIPS).where(touched).selectExpr("*", "true AS seen", trip_hash)
+        hashes = broadcast_if_small(batch.selectExpr(trip_hash).distinct())
+        trips = trips.unionByName(stored.join(hashes, "trip_hash", "left_semi").drop("trip_hash"))
+    return trips.groupBy(*TRIP_FIELDS, day).agg(*named(seen="any(seen)")).where("NOT seen").hint("rebalance", day)

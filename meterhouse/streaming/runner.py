@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from threading import Lock
 
@@ -10,16 +11,30 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from meterhouse.model import Table, ddl
 from meterhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from meterhouse.sources.files import Files
 from meterhouse.sources.scratch import scratch_scope
 from meterhouse.sources.warehouse import Warehouse
 
+BATCH_BYTES_SETTING = "spark.meterhouse.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 256 * 1024**3
+
 # Starting a stream touches state that the whole session shares, so threads take turns at it.
 _STARTING = Lock()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every unseen file. By default Spark skips those a week older than the newest."""
-    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
+    """A reader that takes every unseen file, in batches of bounded size.
+
+    By default Spark takes a whole backlog at once, and skips files a week older than the newest.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
+
+
+def arriving_paths(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``path`` of each file that arrives under ``inbox``. Its content isn't read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return file_stream(spark).format("binaryFile").schema(schema).load(inbox).select("path")
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
@@ -39,17 +54,19 @@ def run_stream(
 
     Progress is kept in the warehouse under ``name``, so the next run resumes from there. After a
     failure, ``store`` gets the same batch again with the same label and must not count it twice.
+    Batch numbers start again if the progress is lost, so a label also has the id that Spark keeps with it.
     """
-    stream = f"{name}-{warehouse.generation}"
+    checkpoint = f"{warehouse.folder}/_streams/{name}-{warehouse.generation}"
 
     def store_batch(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Files(warehouse.spark).read_text(f"{checkpoint}/metadata"))["id"]
         with scratch_scope():
-            store(batch, f"{stream}-{number}")
+            store(batch, f"{name}-{stream_id}-{number}")
 
     with _STARTING:
         writer = (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{warehouse.folder}/_streams/{stream}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(store_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )

@@ -27,6 +27,8 @@ from meterhouse.sources.warehouse import Warehouse
 from meterhouse.star import Star
 from meterhouse.streaming.runner import arriving_rows, run_stream
 
+REVISIONS_KEPT = 200
+
 
 def track_vendor_totals(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
     """Keep trips, revenue and mean total per known vendor current while facts arrive."""
@@ -62,7 +64,10 @@ def track_file_quality(warehouse: Warehouse, inbox: str, every: str | None = Non
 
 
 def track_hourly_demand(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
-    """Keep pickups per zone and hour current while staged rows arrive. A late trip revises its own hour."""
+    """Keep pickups per zone and hour current while staged rows arrive. A late trip revises its own hour.
+
+    A batch appends only the hours that it changes, and the table is compacted every ``REVISIONS_KEPT`` batches.
+    """
     figures = {
         "trips": "count(*)",
         "passengers": "sum(coalesce(passenger_count, 1))",
@@ -74,11 +79,11 @@ def track_hourly_demand(warehouse: Warehouse, inbox: str, every: str | None = No
         .groupBy(PICKUP_ZONE.field, *named(hour_start=hour_start(PICKUP_TIME.field)))
         .agg(*named(**figures))
     )
-    key = [PICKUP_ZONE.field, "hour_start"]
 
     def store(revised: DataFrame, label: str) -> None:
-        stored = warehouse.read(HOURLY_DEMAND, missing_ok=True).selectExpr(*key, f"struct({', '.join(figures)}) AS old")
-        current = (f"coalesce({name}, old.{name}) AS {name}" for name in figures)
-        warehouse.replace(HOURLY_DEMAND, revised.join(stored, key, "full").selectExpr(*key, *current))
+        revision = warehouse.highest_key(HOURLY_DEMAND, "revision") + 1
+        warehouse.append(HOURLY_DEMAND, revised.selectExpr("*", f"{revision}L AS revision"))
+        if revision >= REVISIONS_KEPT:
+            warehouse.replace(HOURLY_DEMAND, warehouse.read(HOURLY_DEMAND))
 
     run_stream(warehouse, HOURLY_DEMAND.name, demand, store, "update", every)

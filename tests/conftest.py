@@ -11,7 +11,7 @@ from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = build_session(
         "local[*]",
@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # On tiny local tables, checksum files, listing jobs and plan descriptions cost more than the work.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -31,13 +32,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def larger_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_folder(data_dir):
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_folder(data_dir):
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from meterhouse.model import FOREIGN_KEYS, TRIP_FIELDS
+from meterhouse.model import FOREIGN_KEYS, HOLIDAY_LIST, TRIP_FIELDS
 from tests.support import HEADER, at, calendar, csv_line, fact, minute_key, trip, zone
 
 _DAYS = (date(2018, 10, 31), date(2019, 1, 1), date(2019, 1, 2), date(2019, 1, 20), date(2019, 3, 10))
@@ -49,7 +49,7 @@ def odd_tables():
     """Rows per table name. The same on every call."""
     chance = random.Random(7)
     minutes = [row for day in _DAYS for row in calendar(day, day)]
-    return {
+    tables = {
         "dim_tiempo": [
             row for row in minutes if row["fecha_completa"].replace(minute=0) != _MISSING_HOUR and row["tiempo_id"] % 97
         ],
@@ -77,7 +77,30 @@ def odd_tables():
         "stage_trips": [_staged(chance, stage_id) for stage_id in range(3, 900, 3)],
         "fact_trips": [_fact(chance, viaje_id) for viaje_id in range(2, 600, 2)],
         "trip_lines": _lines(chance),
+        "holiday_list": [
+            dict(zip(HOLIDAY_LIST.columns, row))
+            for row in (
+                (9, _DAYS[1], "Later name"),
+                (2, _DAYS[1], None),
+                (5, _DAYS[1], " 🎉" * 30),
+                (3, _DAYS[2], None),
+                (4, _DAYS[3], ""),
+                (1, None, "No date"),
+                (7, date(2020, 1, 1), "Beyond the calendar"),
+            )
+        ],
     }
+    return {**tables, "corrected_lines": _corrections(tables["trip_lines"])}
+
+
+def _corrections(lines):
+    """One file comes again as it was, one with two lines swapped, one cut to its header, and one is new."""
+
+    def of(name):
+        return [line for line in lines if line["file_name"].startswith(name)]
+
+    swapped = [{**line, "line_no": {2: 3, 3: 2}.get(line["line_no"], line["line_no"])} for line in of("_2019-03")]
+    return [*of("Z"), *swapped, of("trips")[0], *({**line, "file_name": "new [1].csv"} for line in of("trips")[:30])]
 
 
 def _some_time(chance):

@@ -1,7 +1,8 @@
 """Small made-up tables for the tests, and ways to compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from meterhouse.model import STAR_TABLES, TRIP_FIELDS, TRIP_LINES, ZONE_LIST
+from meterhouse.model import CORRECTED_LINES, HOLIDAY_LIST, STAR_TABLES, TRIP_FIELDS, TRIP_LINES, ZONE_LIST
+from meterhouse.sources.warehouse import Warehouse
 
-INPUT_TABLES = (*STAR_TABLES, TRIP_LINES, ZONE_LIST)
+INPUT_TABLES = (*STAR_TABLES, TRIP_LINES, CORRECTED_LINES, HOLIDAY_LIST, ZONE_LIST)
 
 # The calendar covers the night in which the test session's zone skips from 02:00 to 03:00.
 FIRST_DAY, LAST_DAY = date(2019, 3, 9), date(2019, 3, 10)
@@ -25,6 +27,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(8,2)": pa.decimal128(8, 2),
@@ -218,6 +221,27 @@ def assert_same_rows(actual, expected):
         assert all(map(agree, left, right)), f"{dict(zip(names, left))} != {dict(zip(names, right))}"
 
 
+def plan_of(frame, mode="simple"):
+    """The physical plan as text, with nothing left to adaptive execution and nothing abbreviated."""
+    whole = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
+    with settings(frame.sparkSession, whole), redirect_stdout(io.StringIO()) as printed:
+        frame.select("*").explain(mode)
+    return printed.getvalue()
+
+
+class FailingWarehouse(Warehouse):
+    """The same folder, but every write to one table fails."""
+
+    def __init__(self, warehouse, table):
+        super().__init__(warehouse.spark, warehouse.folder)
+        self._failing_table = table
+
+    def _write(self, table, *arguments):
+        if table is self._failing_table:
+            raise OSError("made-up failure")
+        super()._write(table, *arguments)
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings while the context is open."""

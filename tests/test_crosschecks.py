@@ -18,7 +18,9 @@ SIZE_DEPENDENT = [
     "load_facts_in_batches",
     "load_next_batch",
     "lost_trips",
+    "pickup_period_report",
     "refund_matching",
+    "repair_orphan_facts",
     "route_fare_outliers",
     "stage_duplicate_trips",
     "stage_reload_from_csv",
@@ -37,6 +39,7 @@ DEFINED_ON_NOTHING = [
     "check_value_ranges",
     "load_dimensions",
     "load_facts_in_batches",
+    "pickup_period_report",
     "post_load_audit",
     "stage_quality_profile",
     "stream_zone_hourly_demand",

@@ -3,11 +3,11 @@ from datetime import date, timedelta
 import pytest
 
 from meterhouse.functions.clock import week_in_year
-from meterhouse.model import CALENDAR, DIMENSIONS, REJECTED_ZONES, ZONE_LIST, ZONES
+from meterhouse.model import CALENDAR, DIMENSIONS, HOLIDAY_LIST, REJECTED_ZONES, ZONE_LIST, ZONES
 from meterhouse.operators.calendar import calendar_minutes
-from meterhouse.plans.dimensions import extend_calendar, merge_zone_list, update_dimensions
+from meterhouse.plans.dimensions import extend_calendar, mark_holidays, merge_zone_list, update_dimensions
 from meterhouse.quality.constraints import check_calendar_attributes, check_dimension_values
-from meterhouse.sources.zone_list import read_zone_list
+from meterhouse.sources.zone_list import STARTER, read_zone_list
 from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, at, calendar, lookup, minute, records, trip, zone
 
 
@@ -74,7 +74,7 @@ def test_updating_the_dimensions_again_changes_nothing(spark, make_warehouse):
     warehouse = make_warehouse(dim_ubicacion=[], stage_trips=[trip(1, pulocationid=900, dolocationid=800)])
 
     def update(now):
-        update_dimensions(warehouse, read_zone_list(spark), LAST_DAY, LAST_DAY + timedelta(days=1), now)
+        update_dimensions(warehouse, read_zone_list(spark, STARTER), LAST_DAY, LAST_DAY + timedelta(days=1), now)
         return [records(warehouse.read(table), table.key) for table in DIMENSIONS]
 
     first = update(NOW)
@@ -84,6 +84,28 @@ def test_updating_the_dimensions_again_changes_nothing(spark, make_warehouse):
     assert [row["zona"] for row in zones[-2:]] == ["Zona 900", "Zona 800"]
 
 
+def test_without_a_zone_list_no_zone_is_named_or_flagged(spark, make_warehouse):
+    warehouse = make_warehouse(stage_trips=[trip(1, pulocationid=262)])
+    update_dimensions(warehouse, read_zone_list(spark), LAST_DAY, LAST_DAY, NOW)
+    flags = lookup(warehouse.read(ZONES), "zona", "es_aeropuerto")
+    assert flags == {"Quarter 1": 0, "Quarter 2": 0, "Quarter 3": 0, "Zona 262": 0}
+
+
+def test_only_minutes_whose_holiday_changes_are_stamped(make_warehouse):
+    minutes = [
+        minute(at("08:00"), es_feriado=0),
+        minute(at("2019-03-10 02:30"), es_feriado=0),
+        minute(at("2019-03-11 08:00"), es_feriado=1, nombre_feriado="Abolished"),
+    ]
+    holiday = {"holiday_id": 1, "holiday_date": LAST_DAY, "holiday_name": "Spring Day"}
+    warehouse = make_warehouse(dim_tiempo=minutes, holiday_list=[holiday])
+    for now in (NOW, NOW + timedelta(days=1)):
+        mark_holidays(warehouse, warehouse.read(HOLIDAY_LIST), now)
+    stored = records(warehouse.read(CALENDAR), "tiempo_id")
+    marks = [(row["es_feriado"], row["nombre_feriado"], row["actualizacion_fecha"]) for row in stored]
+    assert marks == [(0, None, None), (1, "Spring Day", NOW), (0, None, NOW)]
+
+
 def test_calendar_attributes_that_break_their_rule_are_found(spark, make_warehouse):
     year_end = at("2019-12-30 00:00")
     warehouse = make_warehouse(dim_tiempo=[minute(at("08:00"), dia_semana=7), minute(at("09:00")), minute(year_end)])

@@ -2,13 +2,20 @@ from decimal import Decimal
 
 import pytest
 
-from meterhouse.model import DAILY_SUMMARY, FACTS, VENDORS, ZONES
+from meterhouse.model import DAILY_SUMMARY, FACTS, QUARANTINED_FACTS, VENDORS, ZONES
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
-from meterhouse.plans.maintenance import compact_tables, deduplicate_facts, delete_members, rekey_members
+from meterhouse.plans.maintenance import (
+    compact_tables,
+    deduplicate_facts,
+    delete_members,
+    rekey_members,
+    repair_orphans,
+)
 from meterhouse.plans.marts import export_wide_trips, refresh_daily_summary
+from meterhouse.plans.merging import member_usage, merge_into
 from meterhouse.quality.constraints import IntegrityError, require_no_orphans
-from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, fact, lookup, records, settings, trip
+from tests.support import EARLIER, FIRST_DAY, LAST_DAY, NOW, fact, lookup, records, settings, trip, zone
 
 
 def mapping(spark, pairs):
@@ -31,6 +38,7 @@ def test_swapped_keys_reach_both_roles_and_leave_orphans_alone(spark, make_wareh
     rekey_members(warehouse, ZONES, mapping(spark, "(101, 102), (102, 101), (109, 500)"), NOW)
 
     assert lookup(warehouse.read(ZONES), "location_id", "ubicacion_id") == {1: 102, 2: 101, 3: 103}
+    assert lookup(warehouse.read(ZONES), "location_id", "actualizacion_fecha") == {1: NOW, 2: NOW, 3: EARLIER}
     swapped.update(ubicacion_recogida_id=102, ubicacion_destino_id=101, rekeyed_at=NOW)
     assert records(warehouse.read(FACTS), "viaje_id") == [swapped, untouched]
 
@@ -82,6 +90,38 @@ def test_orphans_fail_the_integrity_guard(spark, make_warehouse):
         require_no_orphans(spark, make_warehouse(fact_trips=[fact(1), fact(2, tarifa_id=5)]).folder)
 
 
+def test_orphans_are_repaired_or_moved_once(make_warehouse):
+    """Zone key 104 is broken now, and is also the key that the unknown zone is about to get."""
+    facts = [fact(1), fact(2, origin=4, pago_id=9), fact(3, tiempo_destino_id=-1, pago_id=9)]
+    warehouse = make_warehouse(fact_trips=facts)
+    sound, mendable, _ = records(warehouse.read(FACTS), "viaje_id")
+
+    assert lookup(repair_orphans(warehouse, NOW), "viaje_id", "outcome") == {2: "repaired", 3: "quarantined"}
+    assert repair_orphans(warehouse, EARLIER).isEmpty()
+
+    mended = {**mendable, "pago_id": 105, "actualizacion_fecha": NOW}
+    assert records(warehouse.read(FACTS), "viaje_id") == [sound, mended]
+    assert lookup(warehouse.read(QUARANTINED_FACTS), "viaje_id", "pago_id") == {3: 9}
+    assert lookup(warehouse.read(ZONES), "zona", "ubicacion_id")["Zona 0"] == 104
+
+
+def test_a_merge_translates_keys_and_takes_each_fact_once(make_warehouse):
+    target = make_warehouse(dim_ubicacion=[zone(2, ubicacion_id=101, zona="Ours")], fact_trips=[fact(7, destination=1)])
+    source = make_warehouse(fact_trips=[fact(7), fact(8, pago_id=9)], stage_trips=[trip(1, pulocationid=3)])
+
+    moves = merge_into(source, target, NOW).where("table_name = 'dim_ubicacion'")
+    load_facts(source, STRICT, NOW)
+    merge_into(source, target, NOW)
+
+    assert lookup(moves, "old_key", "new_key") == {102: 101, 101: 102, 103: 103}
+    changed_at = lookup(target.read(ZONES), "zona", "actualizacion_fecha")
+    assert changed_at == {"Ours": EARLIER, "Quarter 1": NOW, "Quarter 3": EARLIER}
+    assert lookup(target.read(FACTS), "viaje_id", "ubicacion_recogida_id") == {7: 101, 8: 102, 9: 103}
+    assert lookup(target.read(QUARANTINED_FACTS), "viaje_id", "broken_keys") == {8: "pago_id"}
+    uses = member_usage(target).where("table_name = 'dim_ubicacion'")
+    assert lookup(uses, "member_key", "fact_references") == {101: 4, 102: 1, 103: 1}
+
+
 def test_a_second_export_replaces_the_first(make_warehouse):
     warehouse = make_warehouse(fact_trips=[fact(1), fact(2, tiempo_recogida_id=-1)])
     export_wide_trips(warehouse)

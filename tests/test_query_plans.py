@@ -1,64 +1,101 @@
 """Properties of the plans that decide whether a job still works on very large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from meterhouse.analytics.revenue import vendor_summary
 from meterhouse.catalog import reports
+from meterhouse.functions.clock import Period
 from meterhouse.model import FACTS, REJECTS, STAGE
 from meterhouse.operators.policy import LENIENT, STRICT
 from meterhouse.operators.trips import judge
+from meterhouse.plans.fact_load import FactLoad
+from meterhouse.plans.facts import eligible_rows, load_facts
 from meterhouse.plans.staging import staged_rows
-from meterhouse.sources.landing import open_delivery, scan_lines
+from meterhouse.quality.after_load import pending_count, post_load_audit
+from meterhouse.sources.amendments import LoadState
+from meterhouse.sources.landing import open_delivery
 from meterhouse.sources.warehouse import conform
 from meterhouse.star import Star
-from tests.support import FIRST_DAY, LAST_DAY, NOW, csv_line, settings, write_csv
+from tests.support import FIRST_DAY, LAST_DAY, NOW, at, csv_line, fact, plan_of, settings, trip, write_csv
 
 # The JVM interprets, and never compiles, a method with more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture
-def explain(spark, capsys):
-    def plan_of(frame, mode="simple"):
-        with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}):
-            frame.select("*").explain(mode)
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 def longest_method(generated_code):
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)), default=0)
 
 
 @pytest.mark.parametrize("name", reports("quality", "analytics"))
-def test_reports_stay_in_compiled_code_and_join_on_keys(spark, sample_folder, explain, name):
+def test_reports_stay_in_compiled_code_and_join_on_keys(spark, sample_folder, name):
     report = reports()[name](spark, sample_folder)
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", explain(report))
-    assert longest_method(explain(report, "codegen")) < LONGEST_COMPILED_METHOD
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(report))
+    assert longest_method(plan_of(report, "codegen")) < LONGEST_COMPILED_METHOD
 
 
-def test_a_report_reads_only_the_fact_columns_it_needs(spark, sample_folder, explain):
-    assert "struct<proveedor_id:bigint,monto_total_usd:decimal(8,2)>" in explain(vendor_summary(spark, sample_folder))
+def test_a_report_reads_only_the_fact_columns_it_needs(spark, sample_folder):
+    assert "struct<proveedor_id:bigint,monto_total_usd:decimal(8,2)>" in plan_of(vendor_summary(spark, sample_folder))
 
 
 @pytest.mark.parametrize("policy", [STRICT, LENIENT.between(FIRST_DAY, LAST_DAY)], ids=["strict", "lenient"])
-def test_trips_are_judged_in_one_scan_without_a_shuffle(spark, sample_folder, explain, policy):
+def test_trips_are_judged_in_one_scan_without_a_shuffle(spark, sample_folder, policy):
     star = Star(spark, sample_folder)
     judged = judge(star.staging.where(policy.eligible), star.dimensions, policy)
-    plan = explain(judged)
+    plan = plan_of(judged)
     assert plan.count("BroadcastHashJoin") == 7 and "hashpartitioning" not in plan
     assert plan.count("stage_trips.parquet") == 1 and "EqualTo(procesado,0)" in plan
     for table, rows in ((FACTS, "reason IS NULL"), (REJECTS, "reason IS NOT NULL")):
-        assert longest_method(explain(conform(judged.where(rows), table), "codegen")) < LONGEST_COMPILED_METHOD
+        assert longest_method(plan_of(conform(judged.where(rows), table), "codegen")) < LONGEST_COMPILED_METHOD
 
 
-def test_staging_numbers_and_parses_lines_without_a_shuffle(spark, tmp_path, explain):
+def test_staging_numbers_and_parses_lines_without_a_shuffle(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [csv_line()])
-    with open_delivery(scan_lines(spark.read, str(tmp_path)), str(tmp_path)) as delivery:
-        rows = conform(staged_rows(delivery.data_lines, NOW), STAGE)
-        plan = explain(rows)
-        assert not re.search(r"(?<!Broadcast)Exchange|Sort", plan) and plan.count("from_csv") == 1
-        assert longest_method(explain(rows, "codegen")) < LONGEST_COMPILED_METHOD
+    rows = conform(staged_rows(open_delivery(spark, str(tmp_path)).data_lines, NOW), STAGE)
+    plan = plan_of(rows)
+    assert not re.search(r"(?<!Broadcast)Exchange|Sort|InMemoryRelation", plan) and plan.count("from_csv") == 1
+    assert longest_method(plan_of(rows, "codegen")) < LONGEST_COMPILED_METHOD
+
+
+def test_after_its_verdicts_a_load_never_reads_staging_again(make_warehouse):
+    warehouse = make_warehouse(stage_trips=[trip(1), trip(2, vendorid=9)])
+    load = FactLoad(warehouse, warehouse.read(STAGE), STRICT, NOW)
+    assert load.verdicts.count() == 2
+    # Deliberately corrupted, so that any further scan fails.
+    Path(warehouse.folder.removeprefix("file:"), "stage_trips.parquet").write_bytes(b"unreadable")
+    load.run()
+    assert (warehouse.read(FACTS).count(), warehouse.read(REJECTS).count()) == (1, 1)
+
+
+def test_the_load_state_is_a_filter_and_not_a_join(spark, make_warehouse):
+    warehouse = make_warehouse(stage_trips=[trip(1), trip(2, pulocationid=None), trip(3), trip(4)])
+    load_facts(warehouse, STRICT, NOW, limit=2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pending = pending_count(spark, warehouse.folder)
+        assert pending.first()[0] == 2 and not re.search("Join|hashpartitioning", plan_of(pending))
+    assert "Or(LessThan(stage_id,1),GreaterThan(stage_id,3))" in plan_of(eligible_rows(warehouse, STRICT))
+
+
+def test_the_batches_of_a_stream_make_one_range_of_ids():
+    entry = Row("entry_no", "first_id", "last_id", "condition", "processed_at")
+    state = LoadState(entry(n, 10 * n + 1, 10 * n + 10, "true", NOW) for n in range(1000))
+    assert state.searched("true") == "(stage_id >= 1L AND stage_id <= 10000L)"
+
+
+def test_the_audit_scans_the_facts_once(spark, sample_folder):
+    assert plan_of(post_load_audit(spark, sample_folder)).count("fact_trips.parquet") == 1
+
+
+def test_a_report_on_a_period_reads_only_its_date_folders(spark, make_warehouse):
+    next_day = {"tpep_pickup_datetime": at("2019-03-10 00:00"), "tpep_dropoff_datetime": at("2019-03-10 00:10")}
+    imported = [fact(1, "23:59"), fact(2, "2019-03-10 00:00")]
+    warehouse = make_warehouse(stage_trips=[trip(1), trip(2, **next_day)], fact_trips=imported)
+    load_facts(warehouse, STRICT, NOW)
+
+    report = vendor_summary(spark, warehouse.folder, Period(FIRST_DAY, LAST_DAY))
+
+    assert report.first().total_viajes == 2
+    assert re.search(r"PartitionFilters: \[[^]]*fecha_recogida#\d+ <= 2019-03-09", plan_of(report))

@@ -6,6 +6,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from meterhouse.analytics.ad_hoc import EXAMPLE_STATEMENT, star_ad_hoc_sql
 from meterhouse.analytics.estimates import (
@@ -18,7 +19,7 @@ from meterhouse.analytics.estimates import (
 from meterhouse.analytics.network import zone_fastest_paths, zone_flow_rank
 from meterhouse.analytics.revenue import vendor_summary
 from meterhouse.analytics.timeline import zone_peak_hour
-from meterhouse.model import FACTS
+from meterhouse.model import FACTS, REJECTS
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
 from tests.support import NOW, ask_duckdb, assert_same_rows, at, fact, lookup, records, trip
@@ -33,6 +34,14 @@ def test_vendors_come_busiest_first_and_half_cents_go_away_from_zero(spark, make
     assert list(map(tuple, summary)) == [("Fleet 2", 4, Decimal("-1.01")), ("Fleet 1", 2, Decimal("1.01"))]
 
 
+def test_vendor_names_differ_by_their_kind_of_space_but_not_by_case_or_accents(spark, make_warehouse):
+    names = ["Taxi Sur", "TAXÍ SUR", "Taxi\u00a0Sur", "Taxi\u2003Sur"]
+    vendors = [{"proveedor_id": key, "vendor_id": key, "proveedor_nombre": name} for key, name in enumerate(names)]
+    warehouse = make_warehouse(dim_proveedor=vendors, fact_trips=[fact(key, proveedor_id=key) for key in range(4)])
+    trips = lookup(vendor_summary(spark, warehouse.folder), "proveedor_nombre", "total_viajes")
+    assert trips == {"TAXÍ SUR": 2, "Taxi\u00a0Sur": 1, "Taxi\u2003Sur": 1}
+
+
 def test_the_busiest_hour_may_cross_midnight(spark, make_warehouse):
     pickups = ["12:00", "12:30", "13:00", "23:59", "2019-03-10 00:10", "2019-03-10 00:58", "2019-03-10 01:10"]
     warehouse = make_warehouse(fact_trips=[fact(n, pickup) for n, pickup in enumerate(pickups)])
@@ -51,6 +60,14 @@ def test_ad_hoc_sql_sees_load_state_and_derived_tables(spark, make_warehouse):
     assert records(star_ad_hoc_sql(spark, warehouse.folder, statement)) == [{"reason": "vendor", "procesado": 1}]
 
 
+def test_ad_hoc_sql_never_answers_from_another_warehouse(spark, make_warehouse):
+    first, statement = make_warehouse(), "SELECT * FROM rejected_trips"
+    first.append(REJECTS, spark.sql("SELECT 1 AS stage_id"))
+    assert star_ad_hoc_sql(spark, first.folder, statement).count() == 1
+    with pytest.raises(AnalysisException, match="rejected_trips"):
+        star_ad_hoc_sql(spark, make_warehouse().folder, statement)
+
+
 def test_fastest_paths_chain_the_medians_of_well_travelled_routes(spark, make_warehouse):
     minutes = {(1, 2): [2, 4, 9, 90], (2, 3): [5, 5, 5], (1, 3): [20, 30, 40], (3, 1): [1, 1, 0], (3, 9): [1, 1, 1]}
     rides = [(route, duration) for route, durations in minutes.items() for duration in durations]

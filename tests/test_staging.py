@@ -5,8 +5,8 @@ import pytest
 from meterhouse.model import MALFORMED_LINES, STAGE, TRIP_LINES, ZONE_LIST
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
-from meterhouse.plans.staging import check_delivery, reload_staging, reset_processed
-from meterhouse.sources.landing import open_delivery, scan_lines, write_files
+from meterhouse.plans.staging import append_typed_rows, check_delivery, reload_staging, reset_processed
+from meterhouse.sources.landing import AmbiguousFileError, open_delivery, write_files
 from meterhouse.sources.zone_list import read_zone_list, write_zone_list
 from tests.odd_tables import odd_tables
 from tests.support import HEADER, NOW, csv_line, lookup, records, settings, trip, write_csv
@@ -14,12 +14,12 @@ from tests.support import HEADER, NOW, csv_line, lookup, records, settings, trip
 
 @pytest.mark.parametrize("split_bytes", ["700", "134217728"])
 def test_rows_are_numbered_by_file_and_line_however_files_are_split(spark, make_warehouse, tmp_path, split_bytes):
-    names = ["Z.csv", "a b+%41.csv", "late/trips.csv", "more/trips.csv", "ñ.csv"]
+    names = ["Z.csv", "a b+%41.csv", "z/late.csv", "a/more.csv", "ñ.csv"]
     expected = []
     for size, name in zip((3, 90, 40, 0, 25), names):
         lines = ["" if n % 7 == 0 else csv_line(passenger_count=n) for n in range(size)]
         write_csv(tmp_path / name, lines, header="" if size == 40 else HEADER)
-        expected += [(name, n + 2, n) for n in range(size) if n % 7]
+        expected += [(name.rpartition("/")[2], n + 2, n) for n in range(size) if n % 7]
     warehouse = make_warehouse()
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}):
@@ -30,15 +30,31 @@ def test_rows_are_numbered_by_file_and_line_however_files_are_split(spark, make_
     assert [(row["archivo_origen"], row["fila_origen"], row["passenger_count"]) for row in rows] == expected
 
 
-def test_line_numbers_survive_the_loss_of_persisted_lines(spark, tmp_path):
-    """Dropping the cached blocks stands in for lost executors, with which the size of a split changes too."""
+def test_line_numbers_survive_a_change_of_split_size_between_the_passes(spark, tmp_path):
+    """The size of a split changes with the number of executors."""
     write_csv(tmp_path / "a.csv", map(str, range(1, 500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        with open_delivery(scan_lines(spark.read, str(tmp_path)), str(tmp_path)) as delivery:
-            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-                blocks.unpersist(True)
-            spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-            assert lookup(delivery.data_lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
+        delivery = open_delivery(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        assert lookup(delivery.data_lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
+
+
+def test_the_content_hash_sees_the_order_of_lines_but_not_the_splits(spark, tmp_path):
+    for name in ("abba", "baab", "abab"):
+        write_csv(tmp_path / name, [letter * 20 for letter in name * 10])
+    whole = lookup(open_delivery(spark, str(tmp_path)).files, "content_hash", "file_name")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert lookup(open_delivery(spark, str(tmp_path)).files, "content_hash", "file_name") == whole
+    assert len(whole) == 3
+
+
+def test_files_of_one_name_count_once_if_equal_and_are_refused_if_not(spark, tmp_path):
+    for folder in ("2019", "backup"):
+        write_csv(tmp_path / folder / "a.csv", ["1", "2"])
+    assert lookup(open_delivery(spark, str(tmp_path)).data_lines, "sequence_no", "line_text") == {1: "1", 2: "2"}
+    write_csv(tmp_path / "2020" / "a.csv", ["2", "1"])
+    with pytest.raises(AmbiguousFileError, match="a.csv"):
+        open_delivery(spark, str(tmp_path))
 
 
 def test_a_reload_leaves_nothing_of_the_earlier_staging_and_reports_on_the_new(make_warehouse, tmp_path):
@@ -59,8 +75,7 @@ def test_a_reload_leaves_nothing_of_the_earlier_staging_and_reports_on_the_new(m
 def test_archived_lines_survive_being_laid_out_as_files(spark, make_warehouse, tmp_path):
     archived, landing = make_warehouse(trip_lines=odd_tables()["trip_lines"]).read(TRIP_LINES), str(tmp_path / "files")
     write_files(archived, landing)
-    with open_delivery(scan_lines(spark.read, landing), landing) as delivery:
-        read_back = records(delivery.lines, "file_name", "line_no")
+    read_back = records(open_delivery(spark, landing).lines, "file_name", "line_no")
     lines = records(archived, "file_name", "line_no")
     assert read_back == [{**line, "line_text": line["line_text"].removeprefix("\ufeff")} for line in lines]
 
@@ -96,6 +111,16 @@ def test_a_reset_clears_stored_and_logged_load_state_and_nothing_else(make_wareh
 
     waiting = [{**row, "procesado": 0, "fecha_procesamiento": None} for row in before]
     assert records(warehouse.read(STAGE), "stage_id") == waiting
+    assert [file.rpartition("/")[2] for file in warehouse.read(STAGE).inputFiles()] == ["stage_trips.parquet"]
+
+
+def test_typed_rows_take_defaults_only_for_the_columns_they_omit(spark, make_warehouse):
+    warehouse = make_warehouse(stage_trips=[trip(7, procesado=1)])
+    reset_processed(warehouse)
+    append_typed_rows(warehouse, spark.sql("SELECT * FROM VALUES (2), (1) AS delivery(VendorID)"), NOW)
+    append_typed_rows(warehouse, spark.sql("SELECT 1 AS stage_id, NULL AS procesado, NULL AS fecha_carga"), NOW)
+    rows = records(warehouse.read(STAGE).select("stage_id", "vendorid", "procesado", "fecha_carga"), "stage_id")
+    assert [tuple(row.values()) for row in rows[1:]] == [(8, 2, 0, NOW), (9, 1, 0, NOW), (10, None, None, None)]
 
 
 def test_a_zone_list_survives_being_written_and_read(spark, make_warehouse, tmp_path):

@@ -1,4 +1,7 @@
 import os
+import re
+import shutil
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -24,9 +27,24 @@ from meterhouse.streaming.loads import (
     load_arriving_files,
     load_arriving_rows,
     stage_arriving_files,
+    unseen_trips,
 )
+from meterhouse.streaming.runner import BATCH_BYTES_SETTING
 from meterhouse.streaming.summaries import track_file_quality, track_hourly_demand, track_vendor_totals
-from tests.support import FIRST_DAY, LAST_DAY, NOW, at, csv_line, fact, lookup, trip, write_csv, write_parquet
+from tests.support import (
+    FIRST_DAY,
+    LAST_DAY,
+    NOW,
+    at,
+    csv_line,
+    fact,
+    lookup,
+    plan_of,
+    settings,
+    trip,
+    write_csv,
+    write_parquet,
+)
 
 
 class CrashingWarehouse(Warehouse):
@@ -36,16 +54,9 @@ class CrashingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.folder)
         self._fatal_table = table
 
-    def append_together(self, contents, label=None):
-        super().append_together(contents, label)
-        self._crash_after(contents)
-
-    def replace_together(self, contents):
-        super().replace_together(contents)
-        self._crash_after(contents)
-
-    def _crash_after(self, contents):
-        if self._fatal_table in contents:
+    def commit(self, **changes):
+        super().commit(**changes)
+        if self._fatal_table in (*changes.get("appended", ()), *changes.get("replaced", ())):
             raise RuntimeError("made-up crash")
 
 
@@ -95,6 +106,29 @@ def test_a_replaced_warehouse_reads_its_files_again(make_warehouse, tmp_path):
     assert lookup(warehouse.read(STAGE), "stage_id", "archivo_origen") == {1: "a.csv"}
 
 
+def test_a_warehouse_that_lost_its_checkpoint_stages_a_new_file_once(spark, make_warehouse, tmp_path):
+    original, landing = make_warehouse(), tmp_path / "landing"
+    write_csv(landing / "a.csv", [csv_line()])
+    stage_arriving_files(original, str(landing))
+    shutil.copytree(original.folder.removeprefix("file:"), tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    write_csv(landing / "b [1] 100%.csv", [csv_line()])
+
+    copy = Warehouse(spark, tmp_path / "copy")
+    for _ in range(2):
+        stage_arriving_files(copy, str(landing))
+
+    assert lookup(copy.read(STAGE), "stage_id", "archivo_origen") == {1: "a.csv", 2: "b [1] 100%.csv"}
+
+
+def test_a_file_in_pieces_is_staged_whole_though_batches_are_small(spark, make_warehouse, tmp_path):
+    warehouse = make_warehouse()
+    write_csv(tmp_path / "file_name=big.csv" / "part-0", [csv_line(vendorid=1)])
+    write_csv(tmp_path / "file_name=big.csv" / "part-1", [csv_line(vendorid=3)], header=csv_line(vendorid=2))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        stage_arriving_files(warehouse, str(tmp_path))
+    assert lookup(warehouse.read(STAGE), "fila_origen", "vendorid") == {2: 1, 3: 2, 4: 3}
+
+
 def test_monthly_runs_after_a_build_take_each_file_once(spark, tmp_path):
     warehouse, landing = Warehouse(spark, tmp_path / "warehouse"), tmp_path / "landing"
     write_csv(landing / "first.csv", three_trips())
@@ -122,6 +156,13 @@ def test_rows_that_are_delivered_again_add_nothing(make_warehouse, tmp_path):
     assert lookup(warehouse.read(REJECTS), "stage_id", "reason") == {6: "vendor"}
 
 
+def test_trips_of_two_files_that_share_ids_all_load(make_warehouse, tmp_path):
+    warehouse = make_warehouse()
+    write_parquet(tmp_path / "1.parquet", STAGE, [trip(1, archivo_origen=name) for name in ("jan", "feb", "feb")])
+    load_arriving_rows(warehouse, str(tmp_path))
+    assert lookup(warehouse.read(FACTS), "viaje_id", "archivo_origen") == {1: "feb", 2: "jan"}
+
+
 def test_a_late_trip_revises_its_hour_once_even_across_a_crash(make_warehouse, tmp_path):
     warehouse, skipped_hour = make_warehouse(), at("2019-03-10 02:00")
     write_parquet(tmp_path / "1.parquet", STAGE, [trip(1), trip(2, tpep_pickup_datetime=at("2019-03-10 02:30"))])
@@ -131,6 +172,8 @@ def test_a_late_trip_revises_its_hour_once_even_across_a_crash(make_warehouse, t
     crash_and_restart(track_hourly_demand, warehouse, tmp_path, after=HOURLY_DEMAND)
 
     assert lookup(warehouse.read(HOURLY_DEMAND), "hour_start", "trips") == {at("10:00"): 2, skipped_hour: 1}
+    ever_written = warehouse.spark.read.parquet(f"{warehouse.folder}/{HOURLY_DEMAND.name}")
+    assert ever_written.where("day(hour_start) = 10").count() == 1
 
 
 def test_vendor_totals_survive_a_crash(make_warehouse, tmp_path):
@@ -163,3 +206,16 @@ def test_copies_are_recognised_across_deliveries_and_crashes(make_warehouse, tmp
     crash_and_restart(keep_distinct_trips, warehouse, tmp_path, after=DISTINCT_TRIPS)
 
     assert lookup(warehouse.read(DISTINCT_TRIPS), "store_and_fwd_flag", "vendorid") == {"N": 1, "n": 1, None: 1}
+
+
+def test_a_small_delivery_neither_reads_other_days_nor_shuffles_the_stored_trips(make_warehouse):
+    warehouse = make_warehouse(stage_trips=[trip(1), trip(2, tpep_pickup_datetime=at("2019-03-10 08:00"))])
+    warehouse.append(DISTINCT_TRIPS, unseen_trips(warehouse, warehouse.read(STAGE)))
+
+    unseen = unseen_trips(warehouse, warehouse.read(STAGE).where("stage_id = 1"))
+
+    assert unseen.isEmpty()
+    stored_side = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*?distinct_trips[^\n]*)", plan_of(unseen), re.DOTALL)[1]
+    assert "Exchange" not in stored_side
+    day_number = (FIRST_DAY - date(1970, 1, 1)).days
+    assert re.search(rf"PartitionFilters: \[[^]]*pickup_date[^]]*= {day_number}\)", stored_side)

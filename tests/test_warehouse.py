@@ -44,7 +44,7 @@ def test_a_failed_write_changes_none_of_its_tables(spark, make_warehouse):
     failing = spark.range(1).selectExpr("raise_error('made-up failure') AS tarifa_id")
 
     with pytest.raises(PySparkException, match="made-up failure"):
-        warehouse.replace_together({VENDORS: vendor(spark, 200), RATES: failing})
+        warehouse.commit(replaced={VENDORS: vendor(spark, 200), RATES: failing})
     warehouse.append(VENDORS, vendor(spark, 300))
 
     assert vendor_keys(warehouse.read(VENDORS)) == [101, 102, 300]
