@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.columns import one_of
 from meterhouse.session import shuffle_partitions
 from meterhouse.sources.scratch import freeze, row_bound
 
@@ -68,16 +67,18 @@ def salted_join(
     """A shuffle join in which the rows of each hot key are spread by ``row_id``.
 
     A key is hot if it has more rows than one salt's share. One pass with a fixed-size sketch finds
-    those keys, and only their matches are repeated per salt.
+    and counts those keys. Each gets salts by its share of the rows, and its match is repeated per salt.
     """
     salts = min(shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION, _MOST_SALTS)
     # Equal values of different types have different hashes.
     table = table.withColumns({key: F.expr(f"CAST({key} AS {kind})") for key, kind in rows.dtypes if key in keys})
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], 1 / salts).first()[0]
-    is_hot = one_of(key_hash, hot_hashes)
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(xxhash64({row_id}), {salts}), 0) AS salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {salts - 1}, 0))) AS salt")
+    total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {salts}, {8 * salts})").first()
+    shares = {value: count * salts // total for value, count in frequent if count > 1}
+    hot = ", ".join(f"{value}L, {min(4 * share, salts)}" for value, share in shares.items() if share)
+    key_salts = f"coalesce(try_element_at(map({hot}), {key_hash}), 1)" if hot else "1"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {key_salts}) AS salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0L, {key_salts} - 1)) AS salt")
     return _join(salted, repeated, [*keys, "salt"], how, nulls_match).drop("salt")
 
 
