@@ -42,8 +42,10 @@ def term_features(texts: pa.Array) -> SparseRows:
 
 def _only(rows: SparseRows, terms: np.ndarray) -> SparseRows:
     """The rows without all but the sorted ``terms``, and with a term's place among those as its column."""
-    known = np.isin(rows.columns, terms, kind="table")
-    return SparseRows(bounds_of(known)[rows.bounds], np.searchsorted(terms, rows.columns[known]), rows.values[known])
+    is_term = np.zeros(1 << HASH_BITS, bool)
+    is_term[terms] = True
+    kept = np.flatnonzero(is_term[rows.columns])
+    return SparseRows(np.searchsorted(kept, rows.bounds), np.searchsorted(terms, rows.columns[kept]), rows.values[kept])
 
 
 @dataclass(frozen=True)
