@@ -95,14 +95,18 @@ def tip_rate_distribution(spark: SparkSession, folder: str, period: Period | Non
 
 
 def monthly_revenue_components(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
-    """Each pickup month's revenue split into its six charges and what they leave unexplained."""
+    """Each pickup month's revenue split into its six charges and what they leave unexplained.
+
+    Facts are summed per minute before they are labelled, so none is shuffled however long the calendar is.
+    """
     amounts = {**{charge: charge for charge in CHARGES}, "unexplained": f"revenue - ({' + '.join(CHARGES)})"}
     components = rows_of({"component": f"'{name}'", "amount": as_money(amount)} for name, amount in amounts.items())
+    star, sums = Star(spark, folder, period), named(**{name: money_sum(name) for name in ("revenue", *CHARGES)})
+    per_minute = star.facts.withColumnRenamed("monto_total_usd", "revenue").groupBy(PICKUP_TIME.key).agg(*sums)
     return (
-        Star(spark, folder, period)
-        .trips({PICKUP_TIME: ["anio_mes"]})
+        star.label(per_minute, {PICKUP_TIME: ["anio_mes"]})
         .groupBy("anio_mes")
-        .agg(*named(revenue=money_sum("monto_total_usd"), **{charge: money_sum(charge) for charge in CHARGES}))
+        .agg(*sums)
         .selectExpr("anio_mes", "revenue", components)
         .select("anio_mes", "component", "amount", *named(revenue_share=ratio("amount", "revenue")))
     )
@@ -111,15 +115,13 @@ def monthly_revenue_components(spark: SparkSession, folder: str, period: Period
 def vendor_payment_rate_cube(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Totals for every combination of month, vendor, payment method and rate; null stands for all.
 
-    The facts are reduced to the finest cells first, so only those are repeated for the 16 subtotals.
+    The facts are summed per key and then per finest cell, so only those cells are repeated for the 16 subtotals.
     """
     labels = {PICKUP_TIME: ["anio_mes"], VENDOR: ["vendor_id"], PAYMENT: ["payment_type"], RATE: ["rate_code_id"]}
     axes = [name for (name,) in labels.values()]
-    return (
-        Star(spark, folder, period)
-        .trips(labels)
-        .groupBy(*axes)
-        .agg(*named(**TRIPS_AND_REVENUE, tips="sum(propina_usd)", passengers="sum(pasajeros_cantidad)"))
-        .cube(*axes)
-        .agg(*named(**SUMMED_TRIPS_AND_REVENUE, tips=money_sum("tips"), passengers="sum(passengers)"))
+    star = Star(spark, folder, period)
+    per_key = star.facts.groupBy(*(role.key for role in labels)).agg(
+        *named(**TRIPS_AND_REVENUE, tips="sum(propina_usd)", passengers="sum(pasajeros_cantidad)")
     )
+    sums = named(**SUMMED_TRIPS_AND_REVENUE, tips=money_sum("tips"), passengers="sum(passengers)")
+    return star.label(per_key, labels).groupBy(*axes).agg(*sums).cube(*axes).agg(*sums)

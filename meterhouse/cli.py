@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -234,10 +235,10 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command("superseded")
 def _superseded(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that no table of this warehouse needs any more."""
-    for table in (*STAR_TABLES, *DERIVED_TABLES):
-        for folder in warehouse.superseded(table):
-            print(folder)
+    """List the folders and commit markers that no table of this warehouse needs any more."""
+    tables = (*STAR_TABLES, *DERIVED_TABLES)
+    for path in chain(*map(warehouse.superseded, tables), warehouse.spent_markers(tables)):
+        print(path)
 
 
 @_command("export")

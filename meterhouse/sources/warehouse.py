@@ -136,7 +136,7 @@ class Warehouse:
         )
         if overtaken := [table.name for table in before if self._parts(table) != before[table]]:
             raise ConcurrentWriteError(f"another job changed {', '.join(overtaken)} meanwhile; run this one again")
-        self._files.create(f"{self.folder}/{_COMMITS}/{commit}" + (f".{label}" if label else ""))
+        self._files.create(self._marker(commit, label))
 
     def start_over(self, tables: Iterable[Table]) -> None:
         """Empty the tables together and begin a new ``generation``."""
@@ -161,6 +161,20 @@ class Warehouse:
         written = [f"{folder}/{name}" for name in self._files.names(folder) if _PART.fullmatch(name)]
         return sorted(set(written) - set(self._parts(table)))
 
+    def spent_markers(self, tables: Iterable[Table]) -> list[str]:
+        """Markers that no current part of ``tables`` needs, which may be expired too. Listings then stay short.
+
+        Those that count generations stay, and so does each stream's last, since that batch may come again.
+        """
+        in_use = {part.rpartition("-")[2] for table in tables for part in self._parts(table)}
+        commits, last_batches = self._commits(), {}
+        for stream, _, batch in (label.rpartition("-") for label in commits.values()):
+            if batch.isdigit():
+                last_batches[stream] = max(int(batch), last_batches.get(stream, 0))
+        needed = {_STARTED_OVER, *(f"{stream}-{batch}" for stream, batch in last_batches.items())}
+        spent = (commit for commit, label in commits.items() if commit not in in_use and label not in needed)
+        return [self._marker(commit, commits[commit]) for commit in spent]
+
     def branch(self, folder: str, tables: Iterable[Table]) -> Warehouse:
         """A new warehouse that starts with the current rows of ``tables`` without copying them.
 
@@ -178,6 +192,9 @@ class Warehouse:
         path = f"{self.folder}/{_ORIGIN}"
         return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
 
+    def _marker(self, commit: str, label: str | None) -> str:
+        return f"{self.folder}/{_COMMITS}/{commit}" + (f".{label}" if label else "")
+
     def _commits(self) -> dict[str, str]:
         markers = (name.partition(".") for name in self._files.names(f"{self.folder}/{_COMMITS}"))
         return {commit: label for commit, _, label in markers}

@@ -1,8 +1,8 @@
 import pytest
 
 from meterhouse.cli import main
-from meterhouse.model import DAILY_SUMMARY, FACTS, ORPHANS, WIDE_TRIPS, ZONES
-from tests.support import FIRST_DAY, csv_line, fact, lookup, write_csv
+from meterhouse.model import CALENDAR, DAILY_SUMMARY, FACTS, ORPHANS, STAGE, WIDE_TRIPS, ZONES
+from tests.support import FIRST_DAY, LAST_DAY, csv_line, fact, lookup, write_csv
 
 
 def test_a_warehouse_is_built_step_by_step(spark, tmp_path, capsys):
@@ -41,6 +41,26 @@ def test_a_loaded_warehouse_is_maintained(make_warehouse, tmp_path, capsys):
     assert expendable and not any(folder in in_use for folder in expendable)
 
 
+def test_input_from_outside_is_taken_in(spark, make_warehouse, tmp_path):
+    warehouse, other = make_warehouse(fact_trips=[fact(1, pago_id=9)]), make_warehouse(fact_trips=[fact(1)])
+    write_csv(tmp_path / "landing" / "a.csv", [csv_line()])
+    write_csv(tmp_path / "holidays.csv", [f'1,{LAST_DAY},"Spring, at last"'], header="id,date,name")
+    spark.sql("SELECT 2 AS vendorid").write.parquet(str(tmp_path / "typed"))
+
+    main(["repair-orphans", warehouse.folder])
+    main(["merge", warehouse.folder, other.folder])
+    main(["correct", warehouse.folder, str(tmp_path / "landing")])
+    main(["append", warehouse.folder, str(tmp_path / "typed")])
+    main(["holidays", warehouse.folder, str(tmp_path / "holidays.csv")])
+    options = ["--period", "2019-03-09T10:46", "2019-03-09T10:47", "--output", str(tmp_path / "report")]
+    main(["report", warehouse.folder, "pickup_period_report", *options])
+
+    payments = spark.read.parquet(str(tmp_path / "report")).where("breakdown = 'payment'")
+    assert lookup(payments, "code", "trips") == {1: 2, 5: 1}
+    assert lookup(warehouse.read(STAGE), "vendorid", "procesado") == {1: 1, 2: 0}
+    assert warehouse.read(CALENDAR).where("nombre_feriado = 'Spring, at last'").count() == 1440
+
+
 @pytest.mark.parametrize("mistyped", ["landing", "zones"])
 def test_a_mistyped_path_does_not_empty_the_warehouse(make_warehouse, tmp_path, mistyped):
     warehouse, day = make_warehouse(fact_trips=[fact(1)]), str(FIRST_DAY)

@@ -20,7 +20,7 @@ from meterhouse.sources.amendments import LoadState
 from meterhouse.sources.landing import open_delivery
 from meterhouse.sources.warehouse import conform
 from meterhouse.star import Star
-from tests.support import FIRST_DAY, LAST_DAY, NOW, at, csv_line, fact, plan_of, settings, trip, write_csv
+from tests.support import FIRST_DAY, LAST_DAY, NOW, at, csv_line, fact, lookup, plan_of, settings, trip, write_csv
 
 # The JVM interprets, and never compiles, a method with more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -79,10 +79,12 @@ def test_the_load_state_is_a_filter_and_not_a_join(spark, make_warehouse):
     assert "Or(LessThan(stage_id,1),GreaterThan(stage_id,3))" in plan_of(eligible_rows(warehouse, STRICT))
 
 
-def test_the_batches_of_a_stream_make_one_range_of_ids():
+def test_the_batches_of_a_stream_make_one_range_of_ids(make_warehouse):
     entry = Row("entry_no", "first_id", "last_id", "condition", "processed_at")
     state = LoadState(entry(n, 10 * n + 1, 10 * n + 10, "true", NOW) for n in range(1000))
     assert state.searched("true") == "(stage_id >= 1L AND stage_id <= 10000L)"
+    staged = make_warehouse(stage_trips=[trip(9995), trip(10_001)]).read(STAGE)
+    assert lookup(state.apply(staged), "stage_id", "fecha_procesamiento") == {9995: NOW, 10_001: None}
 
 
 def test_the_audit_scans_the_facts_once(spark, sample_folder):

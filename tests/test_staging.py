@@ -1,6 +1,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from meterhouse.model import MALFORMED_LINES, STAGE, TRIP_LINES, ZONE_LIST
 from meterhouse.operators.policy import STRICT
@@ -39,6 +40,14 @@ def test_line_numbers_survive_a_change_of_split_size_between_the_passes(spark, t
         assert lookup(delivery.data_lines, "sequence_no", "line_text") == {n: str(n) for n in range(1, 500)}
 
 
+def test_lines_that_the_first_pass_did_not_count_are_an_error(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["111"])
+    delivery = open_delivery(spark, str(tmp_path))
+    write_csv(tmp_path / "a.csv", ["1", "2"])
+    with pytest.raises(PySparkException, match="changed while it was read"):
+        delivery.data_lines.collect()
+
+
 def test_the_content_hash_sees_the_order_of_lines_but_not_the_splits(spark, tmp_path):
     for name in ("abba", "baab", "abab"):
         write_csv(tmp_path / name, [letter * 20 for letter in name * 10])

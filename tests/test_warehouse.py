@@ -39,6 +39,15 @@ def test_an_opened_table_keeps_its_rows_while_the_table_changes(spark, make_ware
     assert len(warehouse.superseded(VENDORS)) == 1
 
 
+def test_after_a_compaction_only_the_last_batch_of_a_stream_keeps_its_marker(spark, make_warehouse):
+    warehouse = make_warehouse()
+    for batch in (9, 10):
+        warehouse.append(VENDORS, vendor(spark, batch), label=f"stream-{batch}")
+    assert warehouse.spent_markers([VENDORS]) == []
+    warehouse.replace(VENDORS, warehouse.read(VENDORS))
+    assert [marker.rpartition(".")[2] for marker in warehouse.spent_markers([VENDORS])] == ["stream-9"]
+
+
 def test_a_failed_write_changes_none_of_its_tables(spark, make_warehouse):
     warehouse = make_warehouse()
     failing = spark.range(1).selectExpr("raise_error('made-up failure') AS tarifa_id")
