@@ -29,9 +29,10 @@ from meterhouse.llm.steps import map_batches, valid_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ENCODED_COLUMNS = ("token_ids", "token_starts", "token_ends")
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _WORDS_AT_ONCE = 64
-_WORDS_REMEMBERED = 500_000
+_BYTES_REMEMBERED = 1 << 22
 
 
 def byte_characters() -> str:
@@ -136,7 +137,7 @@ class _Encoder:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
-        if len(self._words) < _WORDS_REMEMBERED and self._words.nbytes < 4 * _BYTES_AT_ONCE:
+        if self._words.nbytes < _BYTES_REMEMBERED:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
@@ -162,7 +163,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 def _decode(spellings: pa.Array, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     unknown = len(spellings) - 1
     counts = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
-    for part in portions(counts, _BYTES_AT_ONCE // 4):
+    for part in portions(counts, _TOKENS_AT_ONCE):
         ids = pc.list_flatten(batch["token_ids"][part]).fill_null(unknown).to_numpy()
         data, bounds = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         decoded = cut_bytes(data, bounds[bounds_of(counts[part])])
