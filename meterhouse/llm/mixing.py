@@ -114,16 +114,16 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .selectExpr("row_key", "source", "size", "explode(sequence(1L, count)) AS repeat")
     )
     targets = stored(source_targets(sizes, recipe))
-    budget = (targets.agg(F.sum("source_size")).first()[0] or 0) * recipe.budget
+    words = targets.agg(F.sum("source_size")).first()[0] or 0
     sized = look_up(sizes, targets, ["source"], "row_key", nulls_match=True)
 
     ranges = shuffle_partitions(docs.sparkSession) * _RANGES_PER_PARTITION
-    queued = stored(_with_finish_times(sized, recipe, ranges))
-    # Words arrive at an even rate in virtual time, so equal spans of it make equal ranges.
-    in_ranges = queued.withColumn("range", F.floor(F.least("finish", F.lit(2.0)) * ranges))
+    queued = stored(_with_finish_times(sized, recipe, max(words / ranges, 1.0)))
+    # Words arrive at an even rate until time 1 and ever more slowly after it, so later ranges span more time.
+    in_ranges = queued.withColumn("range", F.floor(F.log1p("finish") * ranges))
     merged = _with_words_before(in_ranges, [], ["finish", "source"])
     positions = (
-        merged.where(F.col("words_before") + F.col("size") <= budget)
+        merged.where(F.col("words_before") + F.col("size") <= words * recipe.budget)
         .groupBy("row_key", "repeat")
         .agg(F.sort_array(F.collect_list("words_before")).alias("positions"))
     )
@@ -132,14 +132,14 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _with_finish_times(sized: DataFrame, recipe: Recipe, ranges: int) -> DataFrame:
+def _with_finish_times(sized: DataFrame, recipe: Recipe, words_per_range: float) -> DataFrame:
     """A row per document and epoch that its source's target reaches into. The target is met at time 1."""
     last_epoch = f"least(floor(target / source_size), {recipe.max_epochs - 1})"
     shuffled = (
         sized.where("size > 0 AND target > 0")
         .selectExpr("*", f"explode(sequence(0L, {last_epoch})) AS epoch")
         .withColumn("lot", F.xxhash64(F.lit(recipe.seed), "epoch", "row_key", "repeat"))
-        .withColumn("range", F.floor(F.col("lot") / 2.0**64 * ranges))
+        .withColumn("range", F.floor((F.col("lot") / 2.0**64 + 0.5) * F.col("source_size") / words_per_range))
     )
     return _with_words_before(shuffled, ["source", "epoch"], ["lot", "row_key", "repeat"]).selectExpr(
         "row_key", "repeat", "source", "size", "(epoch * source_size + words_before + size) / target AS finish"
