@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from meterhouse.model import DAILY_SUMMARY, FACTS, QUARANTINED_FACTS, VENDORS, ZONES
+from meterhouse.model import DAILY_SUMMARY, FACTS, LOAD_LOG, QUARANTINED_FACTS, STAGE, VENDORS, ZONES
 from meterhouse.operators.policy import STRICT
 from meterhouse.plans.facts import load_facts
 from meterhouse.plans.maintenance import (
@@ -82,7 +82,8 @@ def test_compaction_files_imported_facts_under_their_dates(make_warehouse):
     assert records(facts.drop("fecha_recogida"), "viaje_id") == before
     assert lookup(facts, "viaje_id", "fecha_recogida") == {1: FIRST_DAY, 2: LAST_DAY, 3: None, 4: FIRST_DAY}
     assert len(facts.inputFiles()) == 3
-    assert lookup(warehouse.read_as_staged(), "stage_id", "fecha_procesamiento") == {1: NOW}
+    assert warehouse.read(LOAD_LOG).isEmpty()
+    assert lookup(warehouse.read(STAGE), "stage_id", "fecha_procesamiento") == {1: NOW}
 
 
 def test_orphans_fail_the_integrity_guard(spark, make_warehouse):
