@@ -29,6 +29,7 @@ from meterhouse.llm.suffix_sort import repeated_windows
 LONGEST_MIN_LENGTH = 1 << 20
 
 _PIECE_COLUMNS = "bucket long, crowd long, start int, lead int, echo int, bytes binary"
+_PIECES_PER_SHARE = 100
 _SORTED_AT_ONCE = 1 << 17
 _FETCHED_AT_ONCE = 1 << 22
 
@@ -81,7 +82,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, bucket_pieces: int =
     levels, spans = [pieces], []
     reach = min_length - gram_length(min_length) + 1
     while not (crowded := levels[-1].where(F.col("crowd") > bucket_pieces)).isEmpty():
-        folded = stored(_fold_copies(crowded, bucket_pieces))
+        folded = stored(_fold_copies(crowded))
         spans.append(folded.where("is_copied").selectExpr("row_key", "start", "start + size + echo AS end"))
         reach = math.ceil(reach / 4)
         levels.append(_refine(folded.where("bytes IS NOT NULL"), min_length, reach))
@@ -124,9 +125,9 @@ def _fetch_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("bytes", pa.array(pieces, pa.binary()))
 
 
-def _fold_copies(crowded: DataFrame, bucket_pieces: int) -> DataFrame:
+def _fold_copies(crowded: DataFrame) -> DataFrame:
     """Flag the equal pieces within salted shares of each bucket. One of them keeps its bytes, to stand for all."""
-    share = F.pmod(F.xxhash64("row_key", "start"), F.ceil(F.col("crowd") / bucket_pieces))
+    share = F.pmod(F.xxhash64("row_key", "start"), F.ceil(F.col("crowd") / _PIECES_PER_SHARE))
     equal = Window.partitionBy("bucket", "share", "bytes").orderBy("row_key", "start")
     is_first, is_last = F.lag("start").over(equal).isNull(), F.lead("start").over(equal).isNull()
     return crowded.withColumn("share", share).select(
