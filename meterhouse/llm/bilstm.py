@@ -14,6 +14,7 @@ from meterhouse.llm.adam import Adam
 from meterhouse.llm.batches import bounds_of, owners
 from meterhouse.llm.terms import sigmoid
 
+_STEP_SIZE = 0.012
 _DIRECTIONS = np.arange(2)[:, None]
 
 
@@ -122,5 +123,5 @@ def fit_bilstm(
         cuts = bounds_of(lengths[chosen])
         rows = np.arange(cuts[-1]) + (bounds[chosen] - cuts[:-1])[owners(cuts)]
         gradients = network.gradients(items[rows], cuts, labels[rows].astype(items.dtype))
-        optimiser.step(gradients, 0.02 * (1 - first / len(order)))
+        optimiser.step(gradients, _STEP_SIZE * (1 - first / len(order)))
     return network

@@ -37,8 +37,11 @@ PART_TAGS = {
 }
 MAIN_PARTS = frozenset({"article", "content"})
 
+# Every page has these two, whether or not it spells them out, so they say nothing about a block.
+_WHOLE_PAGE = frozenset({"html", "body"})
+_PATH_TAGS = BLOCK_TAGS - _WHOLE_PAGE
 _PART_OF_NAME = {name: part for part, names in PART_NAMES.items() for name in names}
-_STEP_COLUMN = {step: column for column, step in enumerate([*(f"<{tag}>" for tag in sorted(BLOCK_TAGS)), *PART_NAMES])}
+_STEP_COLUMN = {step: column for column, step in enumerate([*(f"<{tag}>" for tag in sorted(_PATH_TAGS)), *PART_NAMES])}
 _STEPS = len(_STEP_COLUMN)
 _PATH_BYTES = (3 * _STEPS + 7) // 8
 _WORD_BITS = 6
@@ -49,7 +52,7 @@ WIDTH = 8 * _PATH_BYTES + (1 << _WORD_BITS) + _MEASURES
 
 def parts_named(element: Element) -> set[str]:
     """The parts of a page that an element's tag and names hint at. Names on the body describe the whole page."""
-    parts = {_PART_OF_NAME.get(name) for name in element.names if element.tag not in ("html", "body")}
+    parts = {_PART_OF_NAME.get(name) for name in element.names if element.tag not in _WHOLE_PAGE}
     return (parts | {PART_TAGS.get(element.tag)}) - {None}
 
 
@@ -87,7 +90,7 @@ def _paths(page: Page) -> list[bytes]:
         own, inner, outer = paths[element.parent]
         parts = parts_named(element) if element.names or element.tag in PART_TAGS else ()
         bits = sum(1 << _STEP_COLUMN[part] for part in parts)
-        if element.tag in BLOCK_TAGS:
+        if element.tag in _PATH_TAGS:
             own = bits = bits | 1 << _STEP_COLUMN[f"<{element.tag}>"]
         if parts and parts <= MAIN_PARTS:
             inner, outer = 0, inner | outer

@@ -72,6 +72,8 @@ class Layouts:
 
     def _page(self) -> str:
         article = self._article() if self._chance(0.96) else ""
+        if self._chance(0.05):
+            return article
         middle = self._some(0.15, "menu", "advert", "notice") + article
         middle += self._some(0.3, "sharing", "advert", "sidebar", "comments", "form")
         if self._chance(0.5):
@@ -81,7 +83,7 @@ class Layouts:
             middle = f'<div class="content with-sidebar">{middle}</div>'
         page = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert") + middle
         page += self._some(0.2, "advert", "form") + self._some(0.8, "footer") + self._some(0.15, "notice")
-        return self._pick(["{}", "<body>{}", "<body>{}", "<body><div>{}</div>"] * 6 + ["<body><form>{}"]).format(page)
+        return self._pick(["{}"] * 18 + ["<div>{}</div>"] * 6 + ["<form>{}</form>"]).format(page)
 
     def _article(self) -> str:
         headline = self._pick(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(_MARK + self._words(12))
@@ -96,7 +98,8 @@ class Layouts:
             holder = self._pick(['<div class="entry-content">{}</div>', "<section>{}</section>", "<div>{}</div>"])
             body = holder.format(body)
         ending = self._some(0.15 * hinted, "sharing", "footer", "comments", "menu")
-        return self._wrap(self._pick(["article", "article", "content"]), headline + body + ending)
+        article = headline + body + ending
+        return self._wrap(self._pick(["article", "article", "content"]), article) if self._chance(0.88) else article
 
     def _passage(self) -> str:
         def text() -> str:
