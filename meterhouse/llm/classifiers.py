@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import cut_lists, flat_lists, text_portions
-from meterhouse.llm.steps import bounded_sample, map_batches, stored, valid_text
+from meterhouse.llm.steps import bounded_sample, map_batches, stored, stores_result, valid_text
 from meterhouse.llm.terms import SparseRows
 from meterhouse.sources.scratch import scratch_scope
 
+Features = Callable[[pa.Array], SparseRows]
+
 MAX_EXAMPLES = 16_000
 MAX_ENTRIES = 8_000_000
 
@@ -25,40 +27,40 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
-def training_set(
-    docs: DataFrame,
-    labels: DataFrame,
-    features: Callable[[pa.Array], SparseRows],
-    max_examples: int = MAX_EXAMPLES,
-    max_entries: int = MAX_ENTRIES,
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a repeatable sample of the documents that have a ``label`` of 0 or 1.
+@stores_result
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """A repeatable sample of the documents that have a ``label`` of 0 or 1, with their ``text`` and a random ``lot``.
 
-    The sample has at most ``max_examples`` rows and ``max_entries`` feature values, so it fits in
-    memory whatever the texts' lengths. An id with both labels counts as 1, and a repeated row once.
+    It has at most ``max_examples`` rows. An id with both labels counts as 1, and a repeated row once.
     """
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    present = stored(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    chosen = F.broadcast(bounded_sample(present, "doc_id", max_examples))
+    texts = docs.select("doc_id", valid_text("text").alias("text")).join(chosen, "doc_id")
+    examples = stored(texts.selectExpr("xxhash64(doc_id, text) AS lot", "label", "text").distinct())
+    # One id may have several texts.
+    last_lot = examples.select("lot").orderBy("lot").limit(max_examples).agg(F.max("lot")).first()[0]
+    return examples.where(F.col("lot") <= F.lit(last_lot))
+
+
+def training_set(sample: DataFrame, features: Features, max_entries: int) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of as many rows of the sample as have ``max_entries`` feature values together.
+
+    So it fits in memory whatever the texts' lengths.
+    """
     with scratch_scope():
-        present = stored(known.join(docs.select("doc_id").distinct(), "doc_id"))
-        chosen = F.broadcast(bounded_sample(present, "doc_id", max_examples))
-        texts = docs.select("doc_id", valid_text("text").alias("text")).join(chosen, "doc_id")
-        examples = stored(_with_features(texts.selectExpr("xxhash64(doc_id, text) AS lot", "label", "text"), features))
-
-        so_far = Window.orderBy("lot")
-        fitting = (
-            examples.select("lot", "entries")
-            .distinct()
-            .select("lot", F.count("*").over(so_far).alias("rows"), F.sum("entries").over(so_far).alias("entries"))
-            .where((F.col("rows") <= max_examples) & (F.col("entries") <= max_entries))
-        )
-        last_lot = fitting.agg(F.max("lot")).first()[0]
-        table = examples.where(F.col("lot") <= F.lit(last_lot)).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+        examples = stored(with_features(sample, features))
+        so_far = examples.select("lot", F.sum("entries").over(Window.orderBy("lot")).alias("entries"))
+        last_lot = so_far.where(F.col("entries") <= max_entries).agg(F.max("lot")).first()[0]
+        table = examples.where(F.col("lot") <= F.lit(last_lot)).toArrow().sort_by("lot")
     columns, bounds = flat_lists(table["columns"].combine_chunks())
     values, _ = flat_lists(table["values"].combine_chunks())
     return SparseRows(bounds, columns, values), table["label"].to_numpy()
 
 
-def _with_features(texts: DataFrame, features: Callable[[pa.Array], SparseRows]) -> DataFrame:
+def with_features(sample: DataFrame, features: Features) -> DataFrame:
+    """The sample with each text replaced by its feature ``columns`` and ``values``, and their number in ``entries``."""
+
     def add(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batch["text"], _BYTES_AT_ONCE):
             bounds, columns, values = features(batch["text"][part])
@@ -67,12 +69,12 @@ def _with_features(texts: DataFrame, features: Callable[[pa.Array], SparseRows])
                     "lot": batch["lot"][part],
                     "label": batch["label"][part],
                     "entries": np.diff(bounds),
-                    "columns": cut_lists(columns, bounds),
+                    "columns": cut_lists(columns.astype(np.int32), bounds),
                     "values": cut_lists(values, bounds),
                 }
             )
 
-    return map_batches(texts, add, "lot long, label int, entries long, columns array<int>, values array<float>")
+    return map_batches(sample, add, "lot long, label int, entries long, columns array<int>, values array<float>")
 
 
 def score_column(name: str, probabilities: Callable[[pa.Array], np.ndarray]) -> Column:

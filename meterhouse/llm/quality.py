@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterhouse.llm.batches import scramble
-from meterhouse.llm.classifiers import MAX_ENTRIES, MAX_EXAMPLES, score_column, training_set
+from meterhouse.llm.classifiers import MAX_ENTRIES, MAX_EXAMPLES, labelled_sample, score_column, training_set
 from meterhouse.llm.terms import SparseRows, count_terms, sigmoid, tokenize
+from meterhouse.sources.scratch import scratch_scope
 
 HASH_BITS = 20
 
@@ -80,11 +81,12 @@ def fit_quality(
     max_examples: int = MAX_EXAMPLES,
     max_entries: int = MAX_ENTRIES,
 ) -> QualityModel:
-    """Learn from ``labels`` of ``doc_id`` and ``label``, 1 for good, within the bounds of ``training_set``.
+    """Learn from ``labels`` of ``doc_id`` and ``label``, 1 for good, on a sample within the two bounds.
 
     Null labels and ids teach nothing. Without any example, every text scores 0.5.
     """
-    return trainer.fit(*training_set(docs, labels, ngram_features, max_examples, max_entries))
+    with scratch_scope():
+        return trainer.fit(*training_set(labelled_sample(docs, labels, max_examples), ngram_features, max_entries))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -8,15 +8,26 @@ together though harmless apart, which weights that only add up cannot express.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.llm.adam import Adam
 from meterhouse.llm.batches import bounds_of
-from meterhouse.llm.classifiers import MAX_ENTRIES, MAX_EXAMPLES, score_column, training_set
+from meterhouse.llm.classifiers import (
+    MAX_ENTRIES,
+    MAX_EXAMPLES,
+    labelled_sample,
+    score_column,
+    training_set,
+    with_features,
+)
+from meterhouse.llm.steps import stored
 from meterhouse.llm.terms import SparseRows, count_terms, sigmoid, tokenize
+from meterhouse.sources.scratch import scratch_scope
 
 HASH_BITS = 24
 STEM_BYTES = (4, 6, 8)
@@ -40,8 +51,9 @@ def term_features(texts: pa.Array) -> SparseRows:
     return SparseRows(places[counts.bounds], columns, np.ones(len(columns), np.float32))
 
 
-def _only(rows: SparseRows, terms: np.ndarray) -> SparseRows:
-    """The rows without all but the sorted ``terms``, and with a term's place among those as its column."""
+def chosen_features(terms: np.ndarray, texts: pa.Array) -> SparseRows:
+    """The ``term_features`` among the sorted ``terms``, with a term's place among those as its column."""
+    rows = term_features(texts)
     is_term = np.zeros(1 << HASH_BITS, bool)
     is_term[terms] = True
     kept = np.flatnonzero(is_term[rows.columns])
@@ -58,7 +70,7 @@ class FactorizationMachine:
     bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.margins(_only(term_features(texts), self.terms))[0])
+        return sigmoid(self.margins(chosen_features(self.terms, texts))[0])
 
     def margins(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's log-odds, and their derivative by the factors of each of its terms.
@@ -87,10 +99,9 @@ class MachineTrainer:
     steps: int = 200
     step_size: float = 0.5
 
-    def fit(self, rows: SparseRows, labels: np.ndarray) -> FactorizationMachine:
-        terms, doubt = _telling_terms(rows, labels, self.max_terms)
-        rows = _only(rows, terms)
-        factors = np.random.default_rng(0).normal(0, 0.1, (len(terms), self.rank))
+    def fit(self, rows: SparseRows, labels: np.ndarray, terms: np.ndarray, doubt: np.ndarray) -> FactorizationMachine:
+        """``rows`` are the ``chosen_features`` for the ``telling_terms``."""
+        factors = np.random.default_rng(0).normal(0, 0.1, (len(terms), self.rank)).astype(np.float32)
         prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         model = FactorizationMachine(terms, np.zeros(len(terms)), factors, np.array([prior]))
 
@@ -108,23 +119,32 @@ class MachineTrainer:
         return model
 
 
-def _telling_terms(rows: SparseRows, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def telling_terms(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms, of those in several examples, whose presence tells most about the label, and the doubt in each.
 
     The doubt is over 1 unless a term tells twice as much as the best of so many terms would by chance.
+    Spark counts the terms, and only the chosen ones are collected.
     """
-    terms, having = np.unique(rows.columns, return_counts=True)
-    terms, having = terms[having > 1], having[having > 1]
-    in_toxic = np.sort(rows.columns[rows.spread(labels == 1)])
-    toxic = np.searchsorted(in_toxic, terms, "right") - np.searchsorted(in_toxic, terms)
 
-    def entropy(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return -sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (ones, total - ones))
-
-    left = entropy(toxic, having) + entropy(labels.sum() - toxic, len(labels) - having)
-    gain = entropy(labels.sum(), len(labels)) - left
-    best = np.sort(np.argsort(left, kind="stable")[:count])
-    return terms[best], 2 * np.log1p(len(terms)) / np.maximum(gain[best], 1)
+    def entropy(ones: Column, total: Column) -> Column:
+        parts = (ones, total - ones)
+        return -sum(part * F.log(F.greatest(part, F.lit(1)) / F.greatest(total, F.lit(1))) for part in parts)
+
+    examples, toxic_examples = map(F.lit, sample.selectExpr("count(*)", "count_if(label = 1)").first())
+    having, toxic = F.col("having"), F.col("toxic")
+    left = entropy(toxic, having) + entropy(toxic_examples - toxic, examples - having)
+    with scratch_scope():
+        gains = stored(
+            with_features(sample, term_features)
+            .select("label", F.explode("columns").alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("having"), F.sum("label").alias("toxic"))
+            .where(having > 1)
+            .select("term", (entropy(toxic_examples, examples) - left).alias("gain"))
+        )
+        best, by_chance = gains.orderBy(F.desc("gain"), "term").limit(count).toArrow(), np.log1p(gains.count())
+    best = best.sort_by("term")
+    return best["term"].to_numpy(), 2 * by_chance / np.maximum(best["gain"].to_numpy(), 1)
 
 
 def fit_toxicity(
@@ -134,11 +154,14 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_entries: int = MAX_ENTRIES,
 ) -> FactorizationMachine:
-    """Learn from ``labels`` of ``doc_id`` and ``label``, 1 for toxic, within the bounds of ``training_set``.
+    """Learn from ``labels`` of ``doc_id`` and ``label``, 1 for toxic, on a sample within the two bounds.
 
     Null labels and ids teach nothing. Without any example, every text scores a third.
     """
-    return trainer.fit(*training_set(docs, labels, term_features, max_examples, max_entries))
+    with scratch_scope():
+        sample = labelled_sample(docs, labels, max_examples)
+        terms, doubt = telling_terms(sample, trainer.max_terms)
+        return trainer.fit(*training_set(sample, partial(chosen_features, terms), max_entries), terms, doubt)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

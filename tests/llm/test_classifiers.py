@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterhouse.llm.classifiers import training_set
+from meterhouse.llm.classifiers import labelled_sample, training_set
 from meterhouse.llm.quality import Ftrl, fit_quality, ngram_features, score_quality
 from meterhouse.llm.queries import quality_scores, read_table, toxicity_scores
 from meterhouse.llm.terms import tokenize
-from meterhouse.llm.toxicity import MachineTrainer, drop_toxic, fit_toxicity, score_toxicity, term_features
+from meterhouse.llm.toxicity import MachineTrainer, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose, tuples
 
 CLASSIFIERS = {"toxicity": (fit_toxicity, score_toxicity), "quality": (fit_quality, score_quality)}
@@ -38,11 +38,12 @@ def test_tokens_ignore_case_and_never_span_texts():
     assert tokens.hashes[0] == tokens.hashes[3] and len(set(tokens.hashes.tolist())) == 8
 
 
-def test_factors_learn_pairs_that_additive_weights_miss():
+def test_factors_learn_pairs_that_additive_weights_miss(spark):
     (texts, labels), (new_texts, new_labels) = remarks(400, 1), remarks(400, 2)
+    docs, labels = documents(spark, list(enumerate(texts.to_pylist()))), labels_of(spark, enumerate(labels.tolist()))
 
     def accuracy(trainer):
-        return np.mean((trainer.fit(term_features(texts), labels).probabilities(new_texts) >= 0.5) == new_labels)
+        return np.mean((fit_toxicity(docs, labels, trainer).probabilities(new_texts) >= 0.5) == new_labels)
 
     assert accuracy(MachineTrainer()) > 0.97
     assert accuracy(MachineTrainer(factor_penalty=1e9)) < 0.8
@@ -92,8 +93,8 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, name):
 
 
 def test_an_insult_at_the_end_of_a_very_long_text_is_caught(spark):
-    texts = pa.array([prose(n, 30) + " zorp" * (n % 4 == 0) for n in range(200)])
-    model = MachineTrainer().fit(term_features(texts), (np.arange(200) % 4 == 0).astype(int))
+    examples = documents(spark, [(n, prose(n, 30) + " zorp" * (n % 4 == 0)) for n in range(200)])
+    model = fit_toxicity(examples, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)]))
     docs = documents(spark, [(1, prose(999, 100_000)), (2, prose(999, 100_000) + " ZORP"), (3, None)])
     assert sorted(tuples(drop_toxic(docs, model), "doc_id", "score")) == [(1, "extra"), (3, "extra")]
 
@@ -101,5 +102,6 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_caught(spark):
 def test_the_training_set_keeps_both_of_its_bounds(spark):
     docs = documents(spark, [(n, prose(n, 10)) for n in range(100)])
     labels = labels_of(spark, [(n, n % 2) for n in range(1000)])
-    assert len(training_set(docs, labels, ngram_features, max_examples=30)[1]) == 30
-    assert 180 < len(training_set(docs, labels, ngram_features, max_entries=200)[0].columns) <= 200
+    sample = labelled_sample(docs, labels, max_examples=30)
+    assert sample.count() == 30
+    assert 180 < len(training_set(sample, ngram_features, max_entries=200)[0].columns) <= 200
