@@ -13,7 +13,7 @@ from meterhouse.sources.scratch import freeze, row_bound
 BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-# What a row takes in memory: its entry in a hash table, a word per column, and room for each text.
+# What a row takes in memory: its entry in a hash table, a word per column or field, and room for each text.
 _ROW_BYTES = 16
 _COLUMN_BYTES = 8
 _TEXT_BYTES = 64
@@ -30,7 +30,8 @@ def is_small(rows: DataFrame) -> bool:
     almost nothing.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    width = _ROW_BYTES + sum(_COLUMN_BYTES + _TEXT_BYTES * kind.count("string") for _, kind in rows.dtypes)
+    widths = (_COLUMN_BYTES * (1 + kind.count(":")) + _TEXT_BYTES * kind.count("string") for _, kind in rows.dtypes)
+    width = _ROW_BYTES + sum(widths)
     return row_bound(rows) * width < limit
 
 
