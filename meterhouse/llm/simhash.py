@@ -15,14 +15,14 @@ from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterhouse.llm.components import LINK_SCHEMA, Links, spanning_links, with_leaders
-from meterhouse.llm.steps import row_key, stored, stores_result, utf8
+from meterhouse.llm.steps import one_per_key, row_key, stored, stores_result, utf8
 from meterhouse.llm.tiles import each_tile, in_tiles, map_tiles
-from meterhouse.operators.joins import salted_join
+from meterhouse.operators.joins import broadcast_if_small, salted_join
 
 BITS = 64
 HASH_SEED = 42
@@ -74,15 +74,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that ``simhash_groups`` finds.
 
-    It is the one with the smallest ``doc_id``, nulls last. A hash of their values decides among rows with that id.
+    It is the one with the smallest ``doc_id``, nulls last. Their values decide among rows with that id.
     """
     memberships = _memberships(docs, shingle_words, max_distance, tile_side)
-    leaders = stored(memberships.where("row_key = leader").groupBy("row_key").count())
-    kept = docs.select(F.struct("*").alias("document"), row_key("text")).join(leaders, "row_key")
-    if leaders.where("count > 1").isEmpty():
-        return kept.select("document.*")
-    among_repeats = Window.partitionBy("row_key.doc_id", "row_key.content").orderBy(F.xxhash64(F.to_json("document")))
-    return kept.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").select("document.*")
+    per_key = memberships.groupBy("row_key").agg(F.count("*").alias("rows"), F.expr("any(row_key = leader) AS leads"))
+    # Most rows simply stay. While the others' keys are few enough to broadcast, no text is shuffled.
+    others = stored(per_key.where("rows > 1 OR NOT leads"))
+    rows = docs.select(F.struct("*").alias("document"), row_key("text"))
+    kept = rows.join(broadcast_if_small(others), "row_key", "left_anti")
+    if not others.where("leads").isEmpty():
+        repeated = rows.join(broadcast_if_small(others.where("leads")), "row_key", "left_semi")
+        kept = kept.unionByName(one_per_key(repeated))
+    return kept.select("document.*")
 
 
 @stores_result

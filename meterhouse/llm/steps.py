@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import whole_groups
@@ -69,6 +69,15 @@ def attach(docs: DataFrame, key: Column, found: DataFrame, how: str) -> DataFram
     return wrapped.join(found, "row_key", how).select("document.*", *added)
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Of the rows of ``row_key`` and ``document`` that share a key, the first by their other columns.
+
+    Spark applies this limit in every task before it shuffles.
+    """
+    among_repeats = Window.partitionBy("row_key").orderBy(F.to_json(F.col("document").dropFields("text")))
+    return rows.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").drop("place")
+
+
 def bounded_sample(rows: DataFrame, row_id: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their id, so that reruns agree however the rows are partitioned."""
     lot = F.pmod(F.xxhash64(row_id), F.lit(_LOTS))
