@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.steps import row_key, stored, stores_result
+from meterhouse.llm.steps import one_per_key, row_key, stored, stores_result
 from meterhouse.operators.joins import broadcast_if_small, look_up
 from meterhouse.session import shuffle_partitions
 
@@ -73,11 +73,13 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Of rows that are equal in id, source and text, one stands for all.
     """
-    taken = _plan(docs, recipe).select("row_key", F.explode("positions").alias("position"))
+    plan = _plan(docs, recipe)
     rows = docs.select(F.struct("*").alias("document"), row_key("source", "text"))
-    among_repeats = Window.partitionBy("row_key").orderBy(F.to_json(F.col("document").dropFields("text")))
-    distinct = rows.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
-    return distinct.join(taken, "row_key").orderBy("position").select("document.*")
+    if not plan.where("repeat > 1").isEmpty():
+        rows = one_per_key(rows)
+    # Storing the chosen rows frees the join's shuffle files before the sort makes its own.
+    chosen = stored(rows.join(plan.where("size(positions) > 0"), "row_key").select("document", "positions"))
+    return chosen.select("document", F.explode("positions").alias("position")).orderBy("position").select("document.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
