@@ -43,6 +43,17 @@ def expand_replies(
     A conversation is gathered into one row, which is as large as its own last example. All its
     examples together grow with the square of its length, so those of a long one are spread over tasks.
     """
+    short, long = examples_by_length(turns, reply_role, keep_unanswered, examples_per_task)
+    return short.unionByName(long)
+
+
+def examples_by_length(
+    turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False, examples_per_task: int = 32
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``expand_replies`` in two parts: for the conversations that one task expands, and for the others.
+
+    The first part is still partitioned by ``conv_id``, so grouping it by conversation moves no text.
+    """
     conversations = _conversations(turns, reply_role, keep_unanswered)
     tasks = shuffle_partitions(turns.sparkSession)
     shares = F.least(F.ceil(F.size("targets") / examples_per_task), F.lit(tasks))
@@ -52,16 +63,18 @@ def expand_replies(
         .repartition(tasks)
         .selectExpr("conv_id", "written", "filter(targets, (target, place) -> place % shares = share) AS targets")
     )
-    examples = (
-        conversations.where(shares <= 1)
-        .unionByName(spread)
-        .select("conv_id", "written", F.inline("targets"))
+    return _examples(conversations.where(shares <= 1)), _examples(spread)
+
+
+def _examples(conversations: DataFrame) -> DataFrame:
+    return (
+        conversations.select("conv_id", "written", F.inline("targets"))
         .withColumn("formatted", F.array_join(F.slice("written", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("formatted") - len(TURN_END))
-    )
-    return examples.selectExpr(
-        *("conv_id", "n_turns", "formatted", "loss_end - loss_chars AS loss_start", "loss_end"),
-        "n_turns = size(written) AS is_last",
+        .selectExpr(
+            *("conv_id", "n_turns", "formatted", "loss_end - loss_chars AS loss_start", "loss_end"),
+            "n_turns = size(written) AS is_last",
+        )
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterhouse.llm.byte_bpe import decode_tokens, encode_texts, load_tokenizer
-from meterhouse.llm.chat import expand_replies, read_turns, trained_text
+from meterhouse.llm.chat import examples_by_length, read_turns, trained_text
 from meterhouse.llm.classifiers import is_held_out
 from meterhouse.llm.html_extraction import extract_main_text, fit_block_labeller
 from meterhouse.llm.lattice_dedup import embedding_groups
@@ -111,7 +111,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     The turns are parsed from its last example, and the trained texts are cut from all by their masks.
     """
-    examples = expand_replies(turns, keep_unanswered=True)
+    short, long = map(_read_back, examples_by_length(turns, keep_unanswered=True))
+    return short.unionByName(long)
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
     parsed = examples.select(
         "conv_id",
         F.struct("n_turns", trained_text().alias("text")).alias("reply"),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from meterhouse.crosscheck import sql_for
-from meterhouse.llm.chat import expand_replies
+from meterhouse.llm.chat import examples_by_length, expand_replies
 from meterhouse.llm.queries import chat_digests, read_table
 from tests.llm.corpus import frame, prose, tuples
 from tests.support import assert_same_rows, plan_of
@@ -52,5 +52,12 @@ def test_a_long_conversation_is_expanded_by_several_tasks_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(chat_digests(turns)))
 
 
+def test_examples_of_short_conversations_are_grouped_without_a_second_shuffle(spark):
+    turns = spark.range(400).selectExpr("id % 100 AS conv_id", "id AS turn", "'assistant' AS role", "'yes' AS text")
+    short, long = examples_by_length(turns)
+    plan = plan_of(short.groupBy("conv_id").agg(F.max("formatted")))
+    assert short.count() == 400 and long.isEmpty() and plan.count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(conversations(spark, [])).isEmpty()
