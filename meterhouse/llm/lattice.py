@@ -9,7 +9,6 @@ from itertools import product
 import numpy as np
 
 from meterhouse.llm.batches import scramble
-from meterhouse.llm.vectors import best_columns
 
 _GRID = 2.0**-18
 
@@ -18,11 +17,14 @@ def _roots() -> np.ndarray:
     whole = np.array(list(product((-1.0, 0.0, 1.0), repeat=8)))
     halves = np.array(list(product((-0.5, 0.5), repeat=8)))
     points = np.concatenate([whole, halves])
-    return points[((points**2).sum(axis=1) == 2) & (points.sum(axis=1) % 2 == 0)]
+    roots = points[((points**2).sum(axis=1) == 2) & (points.sum(axis=1) % 2 == 0)]
+    forward = roots[roots @ 2.0 ** np.arange(8) > 0]
+    return np.concatenate([forward, -forward])
 
 
-# The 240 steps from a lattice point to those whose cells touch its own.
+# The 240 steps from a lattice point to those whose cells touch its own: 120, and then their opposites.
 ROOTS = _roots()
+_FORWARD = ROOTS[: len(ROOTS) // 2]
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
@@ -59,6 +61,10 @@ class LatticeHash:
     spread: float = 0.11
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.tables, self.blocks) < 1 or not 0 <= self.probes <= self.blocks * len(_FORWARD):
+            raise ValueError(f"a lattice hash needs a table and a block, and at most {len(_FORWARD)} probes per block")
+
     def cells(self, units: np.ndarray, table: int, threshold: float) -> np.ndarray:
         """Per unit vector, the keys of its home cell and then of its probed cells in one table."""
         dimension, width = units.shape[1], 8 * self.blocks
@@ -69,13 +75,23 @@ class LatticeHash:
         # On a grid all sums are exact, so any task on any machine puts a vector into the same cells.
         points = (_on_grid(units) @ _on_grid(axes) + _on_grid(random.uniform(0, 2, width))).reshape(-1, 8)
         home = nearest_points(points)
-        steps = best_columns(((points - home) @ ROOTS.T).reshape(len(units), -1), self.probes)
+        steps, signs = _largest(((points - home) @ _FORWARD.T).reshape(len(units), -1), self.probes)
 
         # A key is linear in the coordinates before it is scrambled, so a step to a neighbour is one addition.
         factors = random.integers(-(1 << 63), 1 << 63, (self.blocks, 8))
         home_keys = (2 * home).astype(np.int64).reshape(len(units), -1) @ factors.reshape(-1, 1) + factors.sum()
-        step_keys = (factors @ (2 * ROOTS.T).astype(np.int64)).ravel()
-        return scramble(np.hstack([home_keys, home_keys + step_keys[steps]]).view(np.uint64)).view(np.int64)
+        step_keys = signs * (factors @ (2 * _FORWARD.T).astype(np.int64)).ravel()[steps]
+        return scramble(np.hstack([home_keys, home_keys + step_keys]).view(np.uint64)).view(np.int64)
+
+
+def _largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the columns and signs of the ``count`` values farthest from zero. Ties go to the first column."""
+    rows, sizes = np.arange(len(values)), np.abs(values)
+    columns = np.empty((len(values), count), np.intp)
+    for place in range(count):
+        columns[:, place] = sizes.argmax(axis=1)
+        sizes[rows, columns[:, place]] = -1
+    return columns, np.where(np.take_along_axis(values, columns, 1) < 0, -1, 1)
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ counts a link only at the first place where its two nodes meet, and passes on a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import numbers
+from meterhouse.llm.cell_sieve import sifted_entries
 from meterhouse.llm.components import LINK_SCHEMA, Links, pooled, spanning_links, with_leaders
 from meterhouse.llm.lattice import LatticeHash
-from meterhouse.llm.steps import map_batches, stored, stores_result
+from meterhouse.llm.steps import stored, stores_result
 from meterhouse.llm.tiles import each_tile, in_tiles, map_tiles
 from meterhouse.llm.vectors import has_direction, unit_rows
 from meterhouse.operators.joins import salted_join
+from meterhouse.sources.scratch import row_bound
 
 Cells = Callable[[np.ndarray, int], np.ndarray]
 
@@ -56,7 +59,7 @@ def embedding_groups(
     )
 
     cells = partial(lattice.cells, threshold=threshold)
-    tiles = in_tiles(_meetings(nodes, cells, lattice.tables), ["cell"], "node", tile_side).drop("cell")
+    tiles = in_tiles(_meetings(nodes, cells, lattice), ["cell"], "node", tile_side).drop("cell")
     found = stored(
         map_tiles(
             tiles.join(nodes.select("node", "copies", "vector"), "node"),
@@ -76,10 +79,10 @@ def embedding_groups(
 
 
 @stores_result
-def _meetings(nodes: DataFrame, cells: Cells, tables: int) -> DataFrame:
+def _meetings(nodes: DataFrame, cells: Cells, lattice: LatticeHash) -> DataFrame:
     """The hosts and guests of the cells that are the home of one node and have another."""
-    schema = "cell long, node long, table int, is_home boolean"
-    entries = stored(map_batches(nodes.select("node", "vector"), partial(_enter, cells, tables), schema))
+    keys, entries_per_table = partial(_keys, cells, lattice.tables), row_bound(nodes) * (1 + lattice.probes)
+    entries = stored(sifted_entries(nodes.select("node", "vector"), keys, entries_per_table))
     shared = entries.groupBy("cell").agg(F.expr("any(is_home) AND count(*) > 1 AS is_shared")).where("is_shared")
     return entries.join(stored(shared), "cell", "left_semi").selectExpr(
         "cell", "node", "table", "explode(IF(is_home, array(true, false), array(false))) AS is_host"
@@ -91,15 +94,11 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.filter(lengths == length) for length in np.unique(lengths))
 
 
-def _enter(cells: Cells, tables: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for first in range(0, batch.num_rows, _VECTORS_AT_ONCE):
-        for nodes in _by_length(batch[first : first + _VECTORS_AT_ONCE]):
-            units = unit_rows(nodes["vector"])
-            keys = np.stack([cells(units, table) for table in range(tables)], axis=1)
-            row, table, probe = np.indices(keys.shape, np.int32).reshape(3, -1)
-            yield pa.record_batch(
-                {"cell": keys.ravel(), "node": nodes["node"].take(row), "table": table, "is_home": probe == 0}
-            )
+def _keys(cells: Cells, tables: int, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for nodes in _by_length(batch):
+        parts = np.array_split(unit_rows(nodes["vector"]), math.ceil(nodes.num_rows / _VECTORS_AT_ONCE))
+        for table in range(tables):
+            yield table, nodes["node"].to_numpy(), np.concatenate([cells(units, table) for units in parts])
 
 
 def _verify(cells: Cells, threshold: float, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -136,6 +135,6 @@ def _first_meetings(cells: Cells, units: np.ndarray, guest: np.ndarray, host: np
         visits, is_visited = (guest_keys == host_keys[:, :1]).any(axis=1), (host_keys == guest_keys[:, :1]).any(axis=1)
 
         here = table[undecided] == current
-        is_first[undecided[here & ((right < left) | ~is_visited)]] = True
+        is_first[undecided[here & visits & ((right < left) | ~is_visited)]] = True
         undecided, current = undecided[~(here | visits | is_visited)], current + 1
     return guest[is_first], host[is_first]

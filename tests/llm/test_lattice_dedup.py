@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from meterhouse.llm.cell_sieve import sifted_entries
 from meterhouse.llm.lattice import ROOTS, LatticeHash, nearest_points
 from meterhouse.llm.lattice_dedup import embedding_groups
 from tests.llm.corpus import at_cosine, embeddings, random_units, reachable, tuples
@@ -31,6 +32,26 @@ def test_pairs_at_the_threshold_nearly_always_meet_and_strangers_hardly_ever(dim
     assert share_meeting(random_units(1000, dimension, seed=2)) < 0.005
 
 
+def test_the_sieve_keeps_every_meeting_and_no_lone_entry(spark):
+    cells = np.random.default_rng(0).integers(-6000, 6000, (3000, 3))
+    cells[::3, 0], cells[1::3, 1] = 7000, 7001
+    step = 1_000_003
+
+    def keys(batch):
+        nodes = batch["node"].to_numpy()
+        yield 2, nodes, cells[nodes // step * 500 + nodes % step] << 40
+
+    nodes = spark.range(len(cells), numPartitions=4).selectExpr(f"id DIV 500 * {step} + id % 500 AS node")
+    sifted = tuples(sifted_entries(nodes, keys, cells.size, shard_size=500))
+
+    kept = Counter((cell >> 40, node // step * 500 + node % step, is_home) for cell, node, _, is_home in sifted)
+    entries = [(cell, row, column == 0) for (row, column), cell in np.ndenumerate(cells)]
+    sizes, homes = Counter(cells.ravel()), set(cells[:, 0])
+    with_company = [entry for entry in entries if sizes[entry[0]] > 1]
+    assert Counter(entry for entry in with_company if entry[0] in homes) <= kept <= Counter(with_company)
+    assert {table for _, _, table, _ in sifted} == {2}
+
+
 def test_links_and_groups_match_brute_force_in_crowded_cells(spark):
     loners = random_units(80)
     chain = [loners[:1]]
