@@ -11,20 +11,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.batches import owners, run_bounds
+from meterhouse.llm.batches import cut_lists, owners, run_bounds
 from meterhouse.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from meterhouse.llm.components import Links, pooled
 from meterhouse.llm.steps import bounded_sample, map_batches, stored, stores_result
 from meterhouse.llm.tiles import each_tile, in_tiles, map_tiles
 from meterhouse.llm.vectors import has_direction, unit_rows
 
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 _VECTORS_AT_ONCE = 128
 _PAIRS_AT_ONCE = 8192
 _SUMMING_ERROR = 1e-12
@@ -39,7 +40,8 @@ class ListPlan:
     to ``replicas`` lists whose centroids are within ``replica_ratio`` times the distance of its nearest.
     A query finds ``breadth`` times the root of the number of lists, and keeps the first ``min_probes`` and
     those within ``probe_ratio`` times the distance of its nearest. The defaults suit even vectors without
-    any clusters; clustered ones are pruned far more.
+    any clusters; clustered ones are pruned far more. The lists are searched in ``passes`` shares, one after
+    the other, so that the executors' disks hold only that share of the replicas at a time.
     """
 
     list_size: int = 24
@@ -51,6 +53,7 @@ class ListPlan:
     min_probes: int = 16
     probe_ratio: float = 1.5
     tile_side: int = 1024
+    passes: int = 4
 
     def posted(self, graph: CentroidGraph, units: np.ndarray) -> Links:
         """Pairs of a vector and a list that holds it.
@@ -100,13 +103,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, plan: Lis
     centroids = balanced_centroids(unit_rows(sample).astype(np.float32), lists)
     graph = CentroidGraph.over(np.unique(centroids, axis=0))
     postings = _to_lists(candidates, partial(plan.posted, graph))
-    return _best_in_lists(postings, _to_lists(queries, partial(plan.probed, graph)), k, plan.tile_side)
+    return _best_in_lists(postings, _to_lists(queries, partial(plan.probed, graph)), k, plan.tile_side, plan.passes)
 
 
 @stores_result
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_side: int = 2048) -> DataFrame:
     """What ``nearest_neighbours`` approximates: each query against all vectors, which have one length, in tiles."""
-    postings, probes = (_usable(rows).withColumn("list", F.lit(0)) for rows in (vectors, queries))
+    postings, probes = (_usable(rows).withColumn("lists", F.lit([0])) for rows in (vectors, queries))
     return _best_in_lists(postings, probes, k, tile_side)
 
 
@@ -135,17 +138,24 @@ def _to_lists(rows: DataFrame, choose: Callable[[np.ndarray], Links]) -> DataFra
         for first in range(0, batch.num_rows, _VECTORS_AT_ONCE):
             part = batch[first : first + _VECTORS_AT_ONCE]
             row, lists = choose(unit_rows(part["embedding"]).astype(np.float32))
-            yield part.take(row).append_column("list", pa.array(lists, pa.int32()))
+            bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
+            yield part.append_column("lists", cut_lists(lists.astype(np.int32), bounds))
 
-    return map_batches(rows, assign, f"{rows.schema.toDDL()}, list int")
+    return map_batches(rows, assign, f"{rows.schema.toDDL()}, lists array<int>")
 
 
-def _best_in_lists(postings: DataFrame, probes: DataFrame, k: int, tile_side: int) -> DataFrame:
-    rows = postings.withColumn("is_host", F.lit(True)).unionByName(probes.withColumn("is_host", F.lit(False)))
-    tiles = in_tiles(stored(rows), ["list"], "vec_id", tile_side).drop("list")
+def _best_in_lists(postings: DataFrame, probes: DataFrame, k: int, tile_side: int, passes: int = 1) -> DataFrame:
+    """Both inputs have each vector once, with its ``lists``. It is repeated only on its way to them."""
+    rows = stored(postings.withColumn("is_host", F.lit(True)).unionByName(probes.withColumn("is_host", F.lit(False))))
+
+    def search(share: int) -> DataFrame:
+        in_share = F.explode(F.filter("lists", lambda number: number % passes == share)).alias("list")
+        tiles = in_tiles(rows.select("vec_id", "embedding", "is_host", in_share), ["list"], "vec_id", tile_side)
+        return stored(map_tiles(tiles.drop("list"), partial(_best_in_tiles, k), _FOUND_COLUMNS))
+
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        map_tiles(tiles, partial(_best_in_tiles, k), "query_id long, vec_id long, score double")
+        reduce(DataFrame.unionByName, map(search, range(passes)))
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")

@@ -49,6 +49,13 @@ def test_recall_against_brute_force(spark):
         assert score == pytest.approx(cosines[query // 50, other], abs=1e-12)
 
 
+def test_the_number_of_passes_does_not_change_the_answers(spark):
+    vectors = embeddings(spark, list(enumerate(with_a_crowd(900))))
+    queries = vectors.where("vec_id % 50 = 0")
+    at_once, in_three = (sorted(tuples(nearest_neighbours(vectors, queries, 5, ListPlan(passes=n)))) for n in (1, 3))
+    assert len(at_once) == 90 and at_once == in_three
+
+
 def test_ties_copies_and_odd_rows(spark):
     rows = [(n, [1, 2, 3]) for n in range(10, 200)] + [(5, [2, 4, 6]), (5, [2, 4, 6]), (1, [1, 2, 2.9])]
     rows += [(None, [1, 2, 3]), (2, None), (3, [0, 0, 0]), (4, [1, 2, math.nan]), (6, [1, None, 3]), (7, [1, 2])]
