@@ -7,6 +7,7 @@ together though harmless apart, which weights that only add up cannot express.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.adam import Adam
-from meterhouse.llm.batches import bounds_of
+from meterhouse.llm.batches import bounds_of, flat_lists, numbers, owners
 from meterhouse.llm.classifiers import (
     MAX_ENTRIES,
     MAX_EXAMPLES,
@@ -33,6 +34,8 @@ HASH_BITS = 24
 STEM_BYTES = (4, 6, 8)
 RECURRING_SHARE = 0.002
 
+_EXAMPLES_AT_ONCE = 1024
+
 
 def term_features(texts: pa.Array) -> SparseRows:
     """The tokens of each text and their stems. The model asks only whether a term occurs.
@@ -85,19 +88,21 @@ class FactorizationMachine:
 
 @dataclass(frozen=True)
 class MachineTrainer:
-    """Fits ``rank`` factors for the ``max_terms`` terms that say most about the label, by proximal Adam.
+    """Fits a weight and ``rank`` factors for each of the ``telling_terms``, by proximal Adam.
 
     The penalties keep the weights and factors of chance terms at zero. That on the factors is the
-    higher, so that pairs explain only what single terms cannot. It sets in gradually, since a factor
-    can only grow while its partner isn't zero.
+    higher, so that pairs explain only what single terms cannot. It is multiplied by the root of the number
+    of examples, as the evidence for a chance pair is, and sets in gradually, since a factor can only grow
+    while its partner isn't zero. Factors take shorter steps than weights, since each acts in many pairs.
     """
 
     rank: int = 8
     max_terms: int = 512
-    weight_penalty: float = 0.02
-    factor_penalty: float = 3.0
+    weight_penalty: float = 0.005
+    factor_penalty: float = 0.25
     steps: int = 200
-    step_size: float = 0.5
+    weight_step: float = 0.5
+    factor_step: float = 0.1
 
     def fit(self, rows: SparseRows, labels: np.ndarray, terms: np.ndarray, doubt: np.ndarray) -> FactorizationMachine:
         """``rows`` are the ``chosen_features`` for the ``telling_terms``."""
@@ -105,17 +110,15 @@ class MachineTrainer:
         prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         model = FactorizationMachine(terms, np.zeros(len(terms)), factors, np.array([prior]))
 
-        optimiser = Adam([model.weights, model.factors, model.bias])
+        singles, pairs = Adam([model.weights, model.bias]), Adam([model.factors])
+        on_weights, on_factors = self.weight_penalty * (1 + doubt**4), self.factor_penalty * np.sqrt(len(labels))
         for progress in np.arange(self.steps) / self.steps:
             margins, by_factors = model.margins(rows)
             errors = sigmoid(margins) - labels
             blame = rows.spread(errors)
             by_weights, *by_rank = (np.bincount(rows.columns, blame * by, len(terms)) for by in (1, *by_factors.T))
-            optimiser.step(
-                [by_weights, np.transpose(by_rank), errors.sum(keepdims=True)],
-                self.step_size * (1 - progress),
-                [self.weight_penalty * (1 + doubt**4), self.factor_penalty * min(10 * progress, 1)],
-            )
+            singles.step([by_weights, errors.sum(keepdims=True)], self.weight_step * (1 - progress), [on_weights])
+            pairs.step([np.transpose(by_rank)], self.factor_step * (1 - progress), [on_factors * min(10 * progress, 1)])
         return model
 
 
@@ -123,6 +126,7 @@ def telling_terms(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray
     """The sorted terms, of those in several examples, whose presence tells most about the label, and the doubt in each.
 
     The doubt is over 1 unless a term tells twice as much as the best of so many terms would by chance.
+    To these ``count`` terms come those, among the ``count`` most common of the doubtful, that tell in pairs.
     Spark counts the terms, and only the chosen ones are collected.
     """
 
@@ -134,19 +138,53 @@ def telling_terms(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray
     having, toxic = F.col("having"), F.col("toxic")
     left = entropy(toxic, having) + entropy(toxic_examples - toxic, examples - having)
     with scratch_scope():
+        featured = stored(with_features(sample, term_features).select("label", "columns"))
         gains = stored(
-            with_features(sample, term_features)
-            .select("label", F.explode("columns").alias("term"))
+            featured.select("label", F.explode("columns").alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("having"), F.sum("label").alias("toxic"))
             .where(having > 1)
-            .select("term", (entropy(toxic_examples, examples) - left).alias("gain"))
+            .withColumns({"gain": entropy(toxic_examples, examples) - left, "share": having / examples})
         )
-        best, by_chance = gains.orderBy(F.desc("gain"), "term").limit(count).toArrow(), np.log1p(gains.count())
+        by_chance = np.log1p(gains.count())
+        common = gains.where(F.col("gain") < 2 * by_chance).orderBy(having.desc(), "term").limit(count).toArrow()
+        centred = featured.withColumn("label", F.col("label") - F.try_divide(toxic_examples, examples))
+        paired = gains.where(F.col("term").isin(_telling_in_pairs(centred, common.sort_by("term"))))
+        best = gains.orderBy(F.desc("gain"), "term").limit(count).union(paired).distinct().toArrow()
     best = best.sort_by("term")
     return best["term"].to_numpy(), 2 * by_chance / np.maximum(best["gain"].to_numpy(), 1)
 
 
+def _telling_in_pairs(examples: DataFrame, candidates: pa.Table) -> list[int]:
+    """The candidates of any pair whose product goes with the centred label twice as well as chance would allow.
+
+    Presence is centred by each term's ``share``, so what the two terms tell alone doesn't count.
+    """
+    terms, shares = candidates["term"].to_numpy(), candidates["share"].to_numpy()
+
+    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        evidence, variance = np.zeros((2, len(terms), len(terms)))
+        for batch in batches:
+            for first in range(0, batch.num_rows, _EXAMPLES_AT_ONCE):
+                part = batch[first : first + _EXAMPLES_AT_ONCE]
+                (labels,), (columns, bounds) = numbers(part, "label"), flat_lists(part["columns"])
+                known, presence = np.isin(columns, terms), np.tile(-shares, (part.num_rows, 1))
+                presence[owners(bounds)[known], np.searchsorted(terms, columns[known])] += 1
+                evidence += (presence.T * labels) @ presence
+                variance += (presence.T * labels) ** 2 @ presence**2
+        pairs = left, right = np.triu_indices(len(terms), 1)
+        sums = {"evidence": evidence[pairs], "variance": variance[pairs]}
+        yield pa.record_batch({"term": terms[left], "partner": terms[right], **sums})
+
+    telling = (
+        examples.mapInArrow(pair_sums, "term int, partner int, evidence double, variance double")
+        .groupBy("term", "partner")
+        .agg(F.expr("try_divide(pow(sum(evidence), 2), 2 * sum(variance)) AS gain"))
+        .where(F.col("gain") > 2 * np.log1p(len(terms) ** 2 / 2))
+    )
+    return [term for (term,) in telling.select(F.explode(F.array("term", "partner"))).distinct().collect()]
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -38,8 +38,9 @@ def test_tokens_ignore_case_and_never_span_texts():
     assert tokens.hashes[0] == tokens.hashes[3] and len(set(tokens.hashes.tolist())) == 8
 
 
-def test_factors_learn_pairs_that_additive_weights_miss(spark):
-    (texts, labels), (new_texts, new_labels) = remarks(400, 1), remarks(400, 2)
+@pytest.mark.parametrize("examples", [400, 4000])
+def test_factors_learn_pairs_that_additive_weights_miss(spark, examples):
+    (texts, labels), (new_texts, new_labels) = remarks(examples, 1), remarks(400, 2)
     docs, labels = documents(spark, list(enumerate(texts.to_pylist()))), labels_of(spark, enumerate(labels.tolist()))
 
     def accuracy(trainer):
