@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from meterhouse.model import (
     DISTINCT_TRIPS,
@@ -21,6 +22,7 @@ from meterhouse.model import (
 from meterhouse.plans.end_to_end import build_warehouse, load_month
 from meterhouse.plans.setup import create_tables
 from meterhouse.quality.after_load import file_outcomes
+from meterhouse.rehearsals.setting import replay_table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.loads import (
     keep_distinct_trips,
@@ -219,3 +221,16 @@ def test_a_small_delivery_neither_reads_other_days_nor_shuffles_the_stored_trips
     assert "Exchange" not in stored_side
     day_number = (FIRST_DAY - date(1970, 1, 1)).days
     assert re.search(rf"PartitionFilters: \[[^]]*pickup_date[^]]*= {day_number}\)", stored_side)
+
+
+def test_a_replay_delivers_every_row_once_without_sorting(spark, make_warehouse, monkeypatch):
+    warehouse = make_warehouse(fact_trips=[fact(viaje_id) for viaje_id in (*range(30), 7)])
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
+
+    arrived = [
+        sorted(row.viaje_id for row in spark.read.parquet(inbox, recursiveFileLookup=True).collect())
+        for inbox in replay_table(spark, warehouse.folder, FACTS, count=3)
+    ]
+
+    assert 0 < len(arrived[0]) < len(arrived[1]) < len(arrived[2])
+    assert arrived[2] == sorted([*range(30), 7])
