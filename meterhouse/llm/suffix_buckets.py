@@ -29,6 +29,11 @@ def gram_length(length: int) -> int:
     return max(length // 3, 1)
 
 
+def windows_per_run(length: int) -> int:
+    """How many windows a run has on average, in text that isn't periodic."""
+    return (length - gram_length(length)) // 2 + 1
+
+
 def find_runs(length: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The runs of a batch of ``row_key`` and ``bytes``. Every window of every text is in exactly one."""
     for texts in text_portions(batch["bytes"], _WINDOWS_AT_ONCE):
@@ -40,7 +45,7 @@ def find_runs(length: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     gram = gram_length(length)
-    hashes = _gram_hashes(data, gram)
+    hashes = gram_hashes(data, gram)
     ranked = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     lowest = _sliding(ranked, length - gram + 1, np.minimum)
     anchor = (lowest & (1 << _POSITION_BITS) - 1).view(np.int64)
@@ -72,7 +77,7 @@ def _echoes(data: bytes, text: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return is_echo
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of the ``gram`` bytes from each position on. A collision only makes a bucket larger."""
     factors = iter(scramble(np.arange(1, _POSITION_BITS + 2, dtype=np.uint64)) | 3)
     return _sliding(data * next(factors), gram, lambda left, right: left * next(factors) + right)

@@ -1,7 +1,8 @@
 """Exact removal of repeated passages, by a suffix sort that is spread over buckets.
 
 1. One scan puts every suffix into a q-gram bucket (``suffix_buckets``). Only positions are shuffled.
-2. A suffix that is alone in its bucket is finished. For the others, the bytes are fetched as *pieces*.
+2. A suffix is finished if it is alone in its bucket, or if the scan saw a copy that stands for it
+   (``suffix_sieve``). For the others, the bytes are fetched as *pieces*.
 3. A bucket that is too full for one task is refined by longer and longer q-grams until it fits.
 4. Tasks finish their buckets by bucket-pointer refinement (``suffix_sort``), and read the repeats off
    neighbouring suffixes.
@@ -22,15 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import bounds_of, cut_lists, flat_bytes, numbers, portions, run_bounds
-from meterhouse.llm.steps import attach, map_batches, map_groups, row_key, stored, stores_result, utf8
-from meterhouse.llm.suffix_buckets import RUN_COLUMNS, find_runs, gram_length
+from meterhouse.llm.steps import attach, map_batches, map_groups, row_key, small_batches, stored, stores_result, utf8
+from meterhouse.llm.suffix_buckets import gram_length
+from meterhouse.llm.suffix_sieve import sifted_runs
 from meterhouse.llm.suffix_sort import repeated_windows
 
 LONGEST_MIN_LENGTH = 1 << 20
 
 _PIECE_COLUMNS = "bucket long, crowd long, start int, lead int, echo int, bytes binary"
 _PIECES_PER_SHARE = 100
-_SORTED_AT_ONCE = 1 << 17
+_SORTED_AT_ONCE = 1 << 18
 _FETCHED_AT_ONCE = 1 << 22
 
 
@@ -58,14 +60,17 @@ def strip_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     ``n_chars`` follows a changed text, and a document of which nothing is left is dropped. The others
     stay as they are, null and empty texts included.
     """
-    edited = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")), min_length)
+    # The text is left out of the wrapped row, or it would be shuffled twice over.
+    wrapped = F.struct("*").withField("text", F.lit("")).alias("document")
+    edited = remove_repeats(docs.select("doc_id", "text", wrapped), min_length)
+    whole = F.col("document").withField("text", F.col("text"))
     stripped = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         stripped = stripped.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     untouched = F.size("spans") == 0
     # A filter on the remaining text would make Spark work it out twice.
-    outcome = F.when(untouched, F.array("document")).when(F.col("kept_text") != "", F.array(stripped))
-    return edited.select(F.inline(outcome))
+    outcome = F.when(untouched, F.array(whole)).when(F.col("kept_text") != "", F.array(stripped))
+    return edited.select(F.explode(outcome).alias("outcome")).select("outcome.*")
 
 
 @stores_result
@@ -76,14 +81,16 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, bucket_pieces: int =
     texts = docs.select(row_key("text"), utf8("text").alias("bytes")).where(F.length("bytes") >= min_length)
     key = f"row_key {texts.schema['row_key'].dataType.simpleString()}"
 
-    wanted = _runs_with_company(map_batches(texts, partial(_runs_of_batch, min_length), f"{key}, {RUN_COLUMNS}"))
-    pieces = stored(map_batches(texts.join(wanted, "row_key"), _fetch_pieces, f"{key}, {_PIECE_COLUMNS}"))
+    with small_batches(docs.sparkSession):
+        runs = stored(sifted_runs(texts, min_length))
+        wanted = _runs_with_company(runs.where("NOT is_copied"))
+        pieces = stored(map_batches(texts.join(wanted, "row_key"), _fetch_pieces, f"{key}, {_PIECE_COLUMNS}"))
 
-    levels, spans = [pieces], []
+    levels, spans = [pieces], [_copied_spans(runs)]
     reach = min_length - gram_length(min_length) + 1
     while not (crowded := levels[-1].where(F.col("crowd") > bucket_pieces)).isEmpty():
         folded = stored(_fold_copies(crowded))
-        spans.append(folded.where("is_copied").selectExpr("row_key", "start", "start + size + echo AS end"))
+        spans.append(_copied_spans(folded))
         reach = math.ceil(reach / 4)
         levels.append(_refine(folded.where("bytes IS NOT NULL"), min_length, reach))
 
@@ -92,15 +99,14 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, bucket_pieces: int =
     return _merge(reduce(DataFrame.unionByName, spans))
 
 
-def _runs_of_batch(length: int, batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-    runs = list(find_runs(length, batch))
-    return [pa.concat_batches(runs)] if runs else []
+def _copied_spans(folded: DataFrame) -> DataFrame:
+    return folded.where("is_copied").selectExpr("row_key", "start", "start + size + echo AS end")
 
 
 @stores_result
 def _runs_with_company(runs: DataFrame) -> DataFrame:
     """Per document, the ``runs`` that aren't alone in their bucket."""
-    shared = _with_crowd(stored(runs))
+    shared = _with_crowd(runs)
     return shared.groupBy("row_key").agg(F.expr("collect_set(struct(bucket, crowd, start, size, lead, echo)) AS runs"))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from meterhouse.llm.batches import eight_bytes, owners, portions, run_bounds
+from meterhouse.llm.batches import eight_bytes, portions, run_bounds
+from meterhouse.llm.suffix_buckets import gram_hashes
 
 _GRAM = 8
 _SWEEPS = 12
+_COMPARED_AT_ONCE = 1 << 19
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -29,14 +31,15 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     pointer[order] = np.repeat(bounds[:-1] + 1, sizes)
     shared = np.full(len(data) + depth, depth, np.int32)
     shared[: len(data)] = _GRAM
+    bits = len(data).bit_length()
 
     def refine(slots: np.ndarray) -> np.ndarray:
         """Split the buckets that fill these slots, and return the slots of the parts that aren't finished."""
         suffixes = order[slots]
         known = shared[suffixes]
         later = suffixes + known
-        keys = pointer[suffixes] << 32 | pointer[later]
-        by_key = np.argsort(keys)
+        keys = pointer[suffixes] << bits | pointer[later]
+        by_key = _order_of(keys, 2 * bits)
         suffixes, known = suffixes[by_key], np.minimum(known + shared[later], depth)[by_key]
         parts = run_bounds(keys[by_key])
         part_sizes = np.diff(parts)
@@ -52,18 +55,48 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _order_of(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """Where keys leave room for their own places, sorting both as one number is twice as fast as ``argsort``."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << place_bits | np.arange(len(keys))) & (1 << place_bits) - 1
+
+
 def repeated_windows(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
     """Flags the positions at which a string of ``length`` bytes starts that occurs more than once.
 
     ``bounds`` cuts ``data`` into pieces, which no string crosses, and ``copies`` says how often each piece occurs.
+    Every piece holds at least one string.
     """
-    piece = owners(bounds)
-    order = suffix_array(data, length)
-    starts = order[(np.arange(len(data)) + length <= bounds[1:][piece])[order]]
-
-    windows = sliding_window_view(data, length)[starts]
-    groups = np.flatnonzero(np.r_[True, (windows[1:] != windows[:-1]).any(axis=1), True])
-    occurrences = np.add.reduceat(copies[piece[starts]], groups[:-1])
-    repeated = np.zeros(len(data), bool)
-    repeated[starts] = np.repeat(occurrences > 1, np.diff(groups))
+    sizes = np.diff(bounds)
+    windows = sizes - length + 1
+    is_start = np.repeat(np.tile([True, False], len(sizes)), np.c_[windows, sizes - windows].ravel())
+    repeated = is_start & np.repeat(copies > 1, sizes)
+
+    unfinished = np.flatnonzero(np.repeat(_unfinished(data, is_start, windows, length), sizes))
+    if len(unfinished):
+        order = unfinished[suffix_array(data[unfinished], length)]
+        starts = order[is_start[order]]
+        like_next = _like_next(sliding_window_view(data, length), starts)
+        repeated[starts[like_next]] = repeated[starts[like_next + 1]] = True
     return repeated
+
+
+def _unfinished(data: np.ndarray, is_start: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Flags the pieces that need sorting: those with a suffix that shares even the bucket of its longest q-gram."""
+    buckets = gram_hashes(data, length)[is_start[: len(data) - length + 1]]
+    piece_bits = len(windows).bit_length()
+    piece = np.repeat(np.arange(len(windows), dtype=np.uint64), windows)
+    entries = np.sort(buckets >> piece_bits << piece_bits | piece)
+    like_next = np.flatnonzero(entries[1:] >> piece_bits == entries[:-1] >> piece_bits)
+    flags = np.zeros(len(windows), bool)
+    flags[entries[np.r_[like_next, like_next + 1]] & (1 << piece_bits) - 1] = True
+    return flags
+
+
+def _like_next(strings: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places in ``starts`` whose string has the same bytes as the next one."""
+    step = max(_COMPARED_AT_ONCE // strings.shape[1], 1)
+    parts = (strings[starts[first : first + step + 1]] for first in range(0, len(starts), step))
+    return np.flatnonzero(np.concatenate([(part[1:] == part[:-1]).all(axis=1) for part in parts]))

@@ -9,10 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterhouse.llm import suffix_sort
+from meterhouse.llm.batches import flat_bytes
 from meterhouse.llm.queries import repeated_passages
+from meterhouse.llm.steps import row_key, utf8
 from meterhouse.llm.suffix_buckets import find_runs
 from meterhouse.llm.suffix_dedup import remove_repeats, strip_repeats
-from meterhouse.llm.suffix_sort import suffix_array
+from meterhouse.llm.suffix_sieve import pack_runs, sifted_runs
+from meterhouse.llm.suffix_sort import repeated_windows, suffix_array
 from tests.llm.corpus import documents, prose, tuples
 
 FEW_LETTERS = st.text("\0ab", max_size=120).map(str.encode)
@@ -74,6 +78,51 @@ def test_removal_matches_brute_force(spark, length, bucket_pieces):
     assert Counter((doc_id, tuple(spans), bytes(kept)) for doc_id, spans, kept in found) == Counter(expected)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(FEW_LETTERS, st.integers(1, 2)), min_size=1, max_size=5), st.integers(1, 20))
+def test_repeated_windows_match_brute_force(pieces, length):
+    texts, copies = [text.ljust(length, b"a") for text, _ in pieces], np.array([count for _, count in pieces])
+    strings = [[text[start : start + length] for start in range(len(text))] for text in texts]
+    counts = Counter(string for own, count in zip(strings, copies.tolist()) for string in own * count)
+    expected = [len(string) == length and counts[string] > 1 for own in strings for string in own]
+    assert repeated_windows(*flat_bytes(pa.array(texts)), copies, length).tolist() == expected
+
+
+def test_pieces_that_share_no_window_are_not_sorted(monkeypatch):
+    passage, sorted_bytes = prose(0, 50), []
+    meeting = [f"<{passage}>", f"[{passage}]"]
+    pieces = [*meeting, *(f"{prose(n, 20)}{n}{passage[:80]}{n}{prose(50 + n, 20)}" for n in range(1, 10))]
+
+    def recording(data, depth):
+        sorted_bytes.append(data.tobytes())
+        return suffix_array(data, depth)
+
+    monkeypatch.setattr(suffix_sort, "suffix_array", recording)
+    repeated = repeated_windows(*flat_bytes(pa.array(pieces)), np.ones(len(pieces)), 200)
+
+    assert sorted_bytes == ["".join(meeting).encode()]
+    assert repeated.sum() == 2 * (len(passage.encode()) - 199)
+
+
+def test_neither_lone_runs_nor_copies_within_a_batch_become_rows(spark):
+    passage = prose(0, 300)
+    rows = [*((n, passage) for n in range(50)), *((n, prose(n, 300)) for n in range(50, 100))]
+    texts = documents(spark, rows, partitions=1).select(row_key("text"), utf8("text").alias("bytes"))
+
+    runs = sifted_runs(texts, 200).collect()
+
+    stretches = [(run.row_key.doc_id, run.start, run.size + run.echo) for run in runs if run.is_copied]
+    assert sorted(stretches) == [(n, 0, len(passage.encode())) for n in range(50)]
+    assert len(runs) <= len(stretches) + 1
+
+
+def test_a_line_in_every_text_swells_no_shard():
+    texts = [f"{n:04}{prose(0, 33)}{n:04}".encode() for n in range(2000)]
+    (packed,) = pack_runs(200, 20, pa.record_batch({"row_key": pa.array(range(2000)), "bytes": texts}))
+    sizes = packed["bucket"].value_lengths().to_numpy()
+    assert sizes.sum() >= 2000 and sizes.max() < 1.2 * sizes.sum() / 20
+
+
 def test_stripping_leaves_valid_text_and_untouched_rows(spark):
     """é and è begin with the same byte, so the repeat ends inside a character."""
     passage = prose(0, 50)
